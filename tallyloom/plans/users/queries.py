@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.event_time import is_late
 from tallyloom.plans.loaders import shift
 from tallyloom.plans.periods import FIRST_DAY, FIRST_DEVICE_DAY, LAST_DAY, LAST_DEVICE_DAY
-from tallyloom.plans.users import jobs, model, reports
+from tallyloom.plans.users import identity, jobs, model, reports
 from tallyloom.sources.raw import read_source, read_sources
 from tallyloom.sources.warehouse import Warehouse
 
@@ -81,3 +81,8 @@ def rolling_active_users(
     """Exact daily, weekly and monthly active users per browser and date."""
     activity = model.browser_activity(*_events_and_devices(spark, sources))
     return reports.rolling_active_users(activity, first_day, last_day)
+
+
+def identity_groups(spark: SparkSession, sources: str) -> DataFrame:
+    """Users resolved into the groups that chains of shared devices link."""
+    return identity.identity_groups(read_source(spark, sources, "web_events"))

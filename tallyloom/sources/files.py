@@ -55,9 +55,17 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Make a subfolder under a new random name, which lives until the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.make_folder(name)
-        self._system.deleteOnExit(self._at(name))
-        return self / name
+
+class TemporaryFolder(Folder):
+    """A folder that is made under a new random name, and lives until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.cancelDeleteOnExit(self._made)
+        self._system.delete(self._made, True)

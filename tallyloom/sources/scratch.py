@@ -1,10 +1,16 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyloom.sources.files import Folder
+from tallyloom.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,8 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lives until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary_folder(purpose)
+    """A new, empty folder in shared storage that lives until the scratch scope or else the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, on leaving, the scratch folders that this thread made within. Keeps long-running jobs tidy."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,3 +62,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows``, and return them with the value of one aggregate over them."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]

@@ -104,6 +104,10 @@ class Warehouse:
         """The published rows of a table, or of some partitions. Later writes don't change the DataFrame."""
         return self._scan(table, table.folders_of(self._latest()["tables"].get(table.name, []), partitions))
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values, as text, of the published partitions of a partitioned table."""
+        return sorted({folder.rpartition("=")[2] for folder in self._latest()["tables"].get(table.name, [])})
+
     def mark(self, name: str, default=None):
         """A progress mark, as last published."""
         return self._latest()["marks"].get(name, default)
@@ -127,16 +131,17 @@ class Warehouse:
             self.folder.create_text(receipt, json.dumps(folders))
         return Load(table, folders, written, replaces, marks)
 
-    def publish(self, *loads: Load) -> None:
-        """Make staged loads and their progress marks visible, all at once."""
+    def publish(self, *loads: Load, marks: Marks = None) -> None:
+        """Make staged loads, their progress marks and any further ``marks`` visible, all at once."""
         with self._lock:
-            tables, marks = (dict(self._latest()[part]) for part in ("tables", "marks"))
+            latest = self._latest()
+            tables, progress = dict(latest["tables"]), {**latest["marks"], **(marks or {})}
             for load in loads:
                 live = set(tables.get(load.table.name, []))
                 kept = live.difference(load.table.folders_of(live, load.replaces))
                 tables[load.table.name] = sorted(kept.union(load.folders))
-                marks.update(load.marks or {})
-            manifest = json.dumps({"tables": tables, "marks": marks}, indent=1)
+                progress.update(load.marks or {})
+            manifest = json.dumps({"tables": tables, "marks": progress}, indent=1)
             self.folder.create_text(_manifest_name(self._version + 1), manifest)
 
     def write(self, table: Table, rows: DataFrame, replaces: Sequence | None = None, marks: Marks = None) -> DataFrame:
@@ -151,20 +156,14 @@ class Warehouse:
             return None
         return [row[0] for row in table.with_folder_column(rows).select(table.folder_column).distinct().collect()]
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks = None
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
-
-        ``changes`` is read more than once; checkpoint it first unless it is cheap to compute.
-        """
+    def stage_merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Load:
+        """Stage the partitions that ``changes`` touch, rewritten as ``combine(their stored rows)``."""
         touched = self.touched_partitions(table, changes)
-        if touched != []:
-            self.write(table, combine(self.read(table, touched), changes), touched, marks)
+        return self.stage(table, combine(self.read(table, touched)), touched)
 
-    def upsert(self, table: Table, changes: DataFrame, on: Sequence[str] | None = None) -> None:
-        """Insert ``changes``, replacing the stored rows that agree with them ``on`` some columns (default: the key)."""
-        self.merge(table, changes, lambda stored, rows: replace_by_key(stored, rows, on or table.key))
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Insert or replace rows by key. ``changes`` is read more than once, so checkpoint it unless it is cheap."""
+        self.publish(self.stage_merge(table, changes, lambda stored: replace_by_key(stored, changes, table.key)))
 
     def _latest(self) -> dict:
         with self._lock:
