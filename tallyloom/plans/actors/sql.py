@@ -21,6 +21,11 @@ def states(through: int, name: str = "states", credits: str = "actor_films") ->
         GROUP BY actorid, quality_class, is_active, run)"""
 
 
+def history(through: int) -> str:
+    """The type-2 history as of a year."""
+    return f"WITH {states(through)} SELECT *, {through} AS current_year FROM states_runs"
+
+
 CUMULATIVE_BACKFILL = f"""
 WITH {states(2022)}
 SELECT s.actor, s.actorid,
@@ -32,7 +37,7 @@ GROUP BY ALL"""
 
 CUMULATIVE_INCREMENT = f"SELECT * FROM ({CUMULATIVE_BACKFILL}) WHERE current_year = 2022"
 
-HISTORY_BACKFILL = f"WITH {states(2021)} SELECT *, 2021 AS current_year FROM states_runs"
+HISTORY_BACKFILL = history(2021)
 
 COLLAPSED_HISTORY_BACKFILL = f"""
 WITH {states(2021)}

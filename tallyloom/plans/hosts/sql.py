@@ -6,6 +6,8 @@ daily AS (
            count(DISTINCT user_id) AS visitors, count(*) FILTER (loaded_at > event_time + INTERVAL 24 HOUR) AS late
     FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL)"""
 
+_ARRAYS = "list(hits::FLOAT ORDER BY date) AS hit_array, list(visitors::FLOAT ORDER BY date) AS unique_visitors"
+
 _LATEST_EVENT_DAY = "(SELECT max(date) FROM daily d WHERE d.month = m.month)"
 
 
@@ -19,7 +21,11 @@ def _calendar(last_day: str, counted: str = "true") -> str:
         LEFT JOIN daily USING (month, host, date))"""
 
 
-_ARRAYS = "list(hits::FLOAT ORDER BY date) AS hit_array, list(visitors::FLOAT ORDER BY date) AS unique_visitors"
+def arrays_through(day: str) -> str:
+    """The monthly arrays as of a day."""
+    calendar = _calendar(f"least(last_day(month), DATE '{day}')", f"date <= DATE '{day}'")
+    return f"WITH {calendar} SELECT month, host, {_ARRAYS} FROM calendar GROUP BY ALL"
+
 
 DAILY_METRICS = f"WITH {_DAILY} SELECT date, host, hits AS daily_hits, visitors AS daily_unique_visitors FROM daily"
 
@@ -36,9 +42,7 @@ ARRAYS_BACKFILL = f"WITH {_calendar(_LATEST_EVENT_DAY)} SELECT month, host, {_AR
 
 ARRAYS_OF_WHOLE_MONTHS = f"WITH {_calendar('last_day(month)')} SELECT month, host, {_ARRAYS} FROM calendar GROUP BY ALL"
 
-ARRAYS_UPSERT = f"""
-WITH {_calendar("least(last_day(month), DATE '2023-02-01')", "date <= DATE '2023-02-01'")}
-SELECT month, host, {_ARRAYS} FROM calendar GROUP BY ALL"""
+ARRAYS_UPSERT = arrays_through("2023-02-01")
 
 ARRAYS_LATE_REPAIR = f"""
 WITH {_calendar("last_day(month)")}

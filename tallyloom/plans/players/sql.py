@@ -26,7 +26,8 @@ def _runs(state: str, through: int, start: str, end: str) -> str:
     GROUP BY player_name, {state}, run"""
 
 
-def _history(through: int) -> str:
+def history(through: int) -> str:
+    """The type-2 history as of a season."""
     runs = _runs("scoring_class, is_active", through, "start_season", "end_season")
     return f"SELECT *, {through} AS current_season FROM ({runs})"
 
@@ -35,9 +36,9 @@ CUMULATIVE_BACKFILL = f"WITH {_PLAYERS} SELECT * FROM players"
 
 CUMULATIVE_INCREMENT = f"{CUMULATIVE_BACKFILL} WHERE current_season = 2023"
 
-HISTORY_BACKFILL = _history(2021)
+HISTORY_BACKFILL = history(2021)
 
-HISTORY_INCREMENT = _history(2022)
+HISTORY_INCREMENT = history(2022)
 
 SCORING_STREAKS = _runs("scoring_class", 2023, "start_date", "end_date")
 
