@@ -9,6 +9,14 @@ def json_object(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def json_of_integers(*members: str) -> Column:
+    """``json_object`` for integer columns. They need no escaping, so the text is built in generated code."""
+    parts = []
+    for member in members:
+        parts += [F.lit(f'{"," if parts else "{"}"{member}":'), F.coalesce(F.col(member).cast("string"), F.lit("null"))]
+    return F.concat(*parts, F.lit("}"))
+
+
 def json_array(*items: Column | str) -> Column:
     """An array of values of any types. Spark's arrays have one element type, so each item is encoded alone."""
     encoded = [F.to_json(F.array(item)) for item in items]

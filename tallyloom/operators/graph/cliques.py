@@ -6,39 +6,39 @@ vertices is the total weight of the cliques that hold both.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.pairs import meetings
-
-
-def clique_id(first: Column, second: Column) -> Column:
-    """A 128-bit id from two BIGINT halves."""
-    return F.struct(first.alias("first"), second.alias("second")).alias("clique")
+from tallyloom.sources.scratch import materialize
 
 
 def fold_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """One clique per distinct set of two or more members, weighted by the number of groups with just that set.
 
-    ``members`` has one row per group and ``vertex``. Sets are told apart by a 128-bit digest that doesn't depend on
-    order, so no group is gathered in one place.
+    ``members`` has one row per group and ``vertex``. Sets are told apart by their size and a 128-bit digest that
+    doesn't depend on order, so no group is gathered in one place.
     """
-    digest = clique_id(*(F.bit_xor(F.xxhash64(F.lit(half), "vertex")) for half in (1, 2)))
-    distinct_sets = (
+    digest = {half: F.bit_xor(F.xxhash64(F.lit(half), "vertex")).alias(half) for half in ("_upper", "_lower")}
+    distinct_sets = materialize(
         members.groupBy(*group)
-        .agg(digest, F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), *digest.values())
         .where("size > 1")
-        .groupBy("clique", "size")
+        .groupBy("size", *digest)
         .agg(F.count("*").alias("weight"), F.min(F.struct(*group)).alias("example"))
-        .select("clique", "size", "weight", "example.*")
+        .select(F.monotonically_increasing_id().alias("clique"), "size", "weight", "example.*")
     )
     return members.join(distinct_sets, list(group)).select("clique", "vertex", "weight", "size")
 
 
-def edges_as_cliques(edges: DataFrame) -> DataFrame:
-    """Each edge as a clique of two."""
-    ends = F.explode(F.array("a", "b")).alias("vertex")
-    return edges.select(clique_id(F.col("a"), F.col("b")), ends, "weight", F.lit(2).cast("bigint").alias("size"))
+def with_cliques(cliques: DataFrame, added: DataFrame) -> DataFrame:
+    """Store ``cliques`` with one more for each row of ``added``: a short array ``vertices``, and the other columns.
+
+    The old ids are made even and the new ones odd. They are stored at once, so no retried task can draw others.
+    """
+    numbered = added.withColumn("clique", F.monotonically_increasing_id() * 2 + 1)
+    members = numbered.select("*", F.explode("vertices").alias("vertex"), F.size("vertices").alias("size"))
+    return materialize(cliques.withColumn("clique", F.col("clique") * 2).unionByName(members.drop("vertices")))
 
 
 def clique_edges(cliques: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
 def _measure(graph: DataFrame) -> tuple[DataFrame, float]:
     """Each vertex's ``volume`` of edge weight and ``share`` of all, and the modularity if each stood alone."""
     inner = F.sum(F.when(F.col("vertex") == F.col("neighbour"), F.col("weight")).otherwise(0))
-    volumes = materialize(both_directions(graph).groupBy("vertex").agg(F.sum("weight").alias("volume"), inner.alias("inner")))
+    by_vertex = both_directions(graph).groupBy("vertex")
+    volumes = materialize(by_vertex.agg(F.sum("weight").alias("volume"), inner.alias("inner")))
     total, within, squares = volumes.agg(F.sum("volume"), F.sum("inner"), F.sum(F.pow("volume", 2))).first()
     shares = volumes.select("vertex", "volume", (F.col("volume") / total).alias("share"))
     return shares, within / total - squares / total**2
@@ -74,10 +75,11 @@ def _merges(graph: DataFrame, volumes: DataFrame) -> DataFrame:
     )
     picks = both_directions(gains).groupBy("vertex").agg(F.max(F.struct("gain", "lot", "neighbour")).alias("best"))
     # Gains are mutual, so a community is picked back exactly if its pick is also the best of those that pick it.
-    told = both_directions(picks.selectExpr("vertex AS a", "best.neighbour AS b", "vertex AS picker", "best.gain", "best.lot"))
+    proposals = picks.selectExpr("vertex AS a", "best.neighbour AS b", "vertex AS picker", "best.gain", "best.lot")
     is_picker = F.col("vertex") == F.col("picker")
     roles = (
-        told.unionByName(volumes.select("vertex"), allowMissingColumns=True)
+        both_directions(proposals)
+        .unionByName(volumes.select("vertex"), allowMissingColumns=True)
         .groupBy("vertex")
         .agg(
             F.max(F.when(is_picker, F.col("neighbour"))).alias("pick"),

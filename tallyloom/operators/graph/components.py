@@ -19,9 +19,9 @@ def star_edges(members: DataFrame, group: Sequence[str]) -> DataFrame:
 def label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``vertices`` a ``label`` that two of them share exactly if a chain of ``edges`` links them.
 
-    In each pass every vertex is renamed to the first of itself and its neighbours in a freshly hashed order, and
-    edges within one name vanish. The graph shrinks by a constant share per pass, so even a long chain needs only
-    logarithmically many.
+    In each pass a vertex's leader is the first of itself and its neighbours in a freshly hashed order. Every vertex
+    is renamed to its leader's leader, and edges within one name vanish. The graph shrinks by a constant share per
+    pass, so even a long chain needs only logarithmically many.
     """
     edges = materialize(edges.select("a", "b").where("a <> b"))
     relabellings = []
@@ -29,7 +29,8 @@ def label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         salt = F.lit(len(relabellings))
         own, other = F.xxhash64(salt, "vertex"), F.xxhash64(salt, "neighbour")
         first = F.min_by(F.when(own < other, F.col("vertex")).otherwise(F.col("neighbour")), F.least(own, other))
-        labels = materialize(both_directions(edges).groupBy("vertex").agg(first.alias("label")))
+        leaders = both_directions(edges).groupBy("vertex").agg(first.alias("leader"))
+        labels = materialize(leaders.join(leaders.toDF("leader", "label"), "leader").drop("leader"))
         edges = materialize(relabel(edges, labels).where("a <> b").distinct())
         relabellings.append(labels)
     return follow_labels(vertices, relabellings)

@@ -19,7 +19,8 @@ def distances(cliques: DataFrame, source: int) -> DataFrame:
     hops = 0
     while True:
         hops += 1
-        entries = cliques.join(frontier, "vertex", "left_semi").groupBy("clique", "size").agg(F.min("vertex").alias("via"))
+        in_frontier = cliques.join(frontier, "vertex", "left_semi")
+        entries = in_frontier.groupBy("clique", "size").agg(F.min("vertex").alias("via"))
         reached = cliques.join(entries, "clique").groupBy("vertex").agg(F.min("via").alias("via"))
         level = reached.join(frontier.unionByName(previous), "vertex", "left_anti").withColumn("hops", F.lit(hops))
         previous, frontier = frontier, materialize(level)

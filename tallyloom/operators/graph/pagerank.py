@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.cliques import clique_id
+from tallyloom.operators.graph.cliques import with_cliques
 from tallyloom.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PLAN = 8
@@ -36,7 +36,7 @@ def pagerank(vertices: DataFrame, cliques: DataFrame, damping: float = 0.85, tol
     spectrum = 1 - damping, 1 + damping * min(echo_share or 0, 1)
 
     linked = vertices.where("strength > 0")
-    members = materialize(_members(linked, cliques))
+    members = _members(linked, cliques)
     scores, residual = linked.select("vertex", F.lit(1.0).alias("score")), 1.0
     while residual and residual > tolerance * base:
         for length in [*_chebyshev_lengths(*spectrum, tolerance * base / residual), 1.0]:
@@ -51,9 +51,9 @@ def _members(linked: DataFrame, cliques: DataFrame) -> DataFrame:
     That clique cancels what the others echo back to the vertex. It also hands the vertex its old score, so a step
     reads the scores only once and steps can be chained in one plan.
     """
-    shared = cliques.join(linked, "vertex").select("clique", "vertex", "strength", "weight", F.lit(False).alias("own"))
-    vertex = F.col("vertex")
-    return shared.union(linked.select(clique_id(vertex, vertex), vertex, "strength", -F.col("echo"), F.lit(True)))
+    shared = cliques.join(linked.select("vertex", "strength"), "vertex")
+    own = linked.select(F.array("vertex").alias("vertices"), "strength", (-F.col("echo")).alias("weight"))
+    return with_cliques(shared, own)
 
 
 def _step(scores: DataFrame, members: DataFrame, base: float, damping: float, length: float) -> DataFrame:
@@ -61,7 +61,7 @@ def _step(scores: DataFrame, members: DataFrame, base: float, damping: float, le
     flow = F.col("flow")
     sent = members.join(scores, "vertex")
     flows = sent.groupBy("clique", "weight").agg(F.sum(F.col("score") / F.col("strength")).alias("flow"))
-    old = F.max(F.when(F.col("own"), flow * F.col("strength")))
+    old = F.max(F.when(F.col("size") == 1, flow * F.col("strength")))
     residual = base + damping * F.sum(flow * F.col("weight")) - old
     received = members.drop("weight").join(flows, "clique")
     return received.groupBy("vertex").agg((old + length * residual).alias("score"), residual.alias("residual"))

@@ -1,9 +1,7 @@
 """Small models fitted by Spark ML. A fitted model is handed back as a column, so scoring stays in generated code."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.sources.scratch import checkpoint
 
 # With fewer examples than this for each feature, a model would only learn noise.
@@ -26,7 +25,7 @@ def is_finite(value: Column) -> Column:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
-    """The least-squares prediction of ``label``; null where it isn't finite, or if there is too little to learn from."""
+    """The least-squares prediction of ``label``; null where it isn't finite or if too little can be learned."""
     training = _training_set(examples, features, label, weight)
     if not _is_learnable(training, features):
         return F.lit(None).cast("double")
@@ -34,7 +33,9 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, w
     return _linear_form(features, model.coefficients, model.intercept)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
+) -> Column:
     """The predicted probability of a true ``label``; null if there is too little to learn from."""
     training = _training_set(examples, features, label, weight)
     if not _is_learnable(training, features):
@@ -58,9 +59,8 @@ def cluster(rows: DataFrame, features: Sequence[Column], clusters: int, restarts
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        runs = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit), seed) for seed in range(restarts)]
-    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    models = map_concurrently(rows.sparkSession, fit, range(restarts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

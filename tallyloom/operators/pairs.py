@@ -1,44 +1,61 @@
-"""Meetings between the members of a group, for results that are defined on pairs."""
+"""Meetings between the members of a group, for results that are themselves defined on pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.partitioning import is_crowded, spread
+from tallyloom.sources.scratch import materialize
+
 BLOCK_SIZE = 256
 
 
-def meetings(members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def meetings(
+    rows: DataFrame,
+    group: Sequence[str],
+    member: str,
+    to_members: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
     """Stream each two members of a group once, as structs ``high`` and ``low`` ordered by the ``member`` column.
 
-    ``members`` has one row per group and member. Aggregate the result directly: it is generated after the last
-    shuffle, so pairs are combined in the task that makes them.
+    ``to_members`` reduces ``rows`` to one per group and member. Aggregate the result directly: it is generated after
+    the last shuffle, so pairs are combined in the task that makes them.
 
-    A group of more than ``block_size`` members is hashed into blocks, and each two blocks form a tile that goes to
-    a task of its own. A task thus holds about two blocks at a time, whatever the size of the group, and no pair is
-    lost. An ordinary group is a single tile.
+    Group sizes are checked first. If all fit in a block, one shuffle serves both the reduction and the pairing.
+    Otherwise large groups are hashed into blocks, and each two blocks form a tile that is shuffled on its own.
+    Either way a task holds about two blocks at a time, whatever the size of a group, and no pair is lost.
     """
-    crowded = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
+    if is_crowded(rows, group, block_size):
+        pairs = _pairs_by_tile(materialize(to_members(rows)), group, member, block_size)
+    else:
+        members = to_members(spread(rows, group))
+        blocks = members.groupBy(*group).agg(F.collect_list(_member(members, group)).alias("_members"))
+        pairs = blocks.withColumn("high", F.explode("_members")).withColumn("low", F.explode("_members"))
+    return pairs.where(F.col("high")[member] > F.col("low")[member]).select(*group, "high", "low")
+
+
+def _member(members: DataFrame, group: Sequence[str]) -> Column:
+    return F.struct(*(column for column in members.columns if column not in group))
+
+
+def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
+    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     blocks = F.coalesce("_blocks", F.lit(1))
-    placed = members.join(crowded, list(group), "left").select(
+    placed = members.join(materialize(sizes.where("_blocks > 1")), list(group), "left").select(
         *group,
-        F.struct(*(column for column in members.columns if column not in group)).alias("row"),
-        F.pmod(F.xxhash64(member), blocks).alias("block"),
+        _member(members, group).alias("_member"),
+        F.pmod(F.xxhash64(member), blocks).alias("_block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
-    tile = [*group, "_first_block", "_second_block"]
-    # A fixed task count: adaptive execution would size tasks by the tiles' bytes, not by the pairs that they yield.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        placed.withColumns({"_first_block": F.least("block", "_other"), "_second_block": F.greatest("block", "_other")})
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct("block", "row")).alias("_members"))
-    )
+    corners = {"_first_block": F.least("_block", "_other"), "_second_block": F.greatest("_block", "_other")}
+    tile = [*group, *corners]
     return (
-        tiles.select("*", F.inline("_members").alias("_high_block", "high"))
+        spread(placed.withColumns(corners), tile)
+        .groupBy(*tile)
+        .agg(F.collect_list(F.struct("_block", "_member")).alias("_members"))
+        .select("*", F.inline("_members").alias("_high_block", "high"))
         .select("*", F.inline("_members").alias("_low_block", "low"))
-        .where(F.col("high")[member] > F.col("low")[member])
         .where("_first_block = _second_block OR _high_block <> _low_block")
-        .select(*group, "high", "low")
     )

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.sources.scratch import materialize
+
 EXAMPLES_IN_ERROR = 3
 
 
@@ -15,16 +17,22 @@ class ValidationError(ValueError):
 
 
 def require_valid(rows: DataFrame, name: str, key: Sequence[str], domains: Mapping[str, Sequence]) -> None:
-    """Raise unless the key is unique and free of nulls and every column of ``domains`` holds a listed value."""
+    """Raise unless the key is unique and free of nulls and every column of ``domains`` holds a listed value.
+
+    Only 8-byte hashes of the keys are shuffled at first. The keys themselves are compared where hashes repeat.
+    """
     outside = [~F.col(column).isin(*allowed) for column, allowed in domains.items()]
     forbidden = reduce(or_, outside, _any_null([*key, *domains]))
-    examples = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("copies"), F.bool_or(forbidden).alias("forbidden_value"))
-        .where("copies > 1 OR forbidden_value")
-        .orderBy(*key)
-        .take(EXAMPLES_IN_ERROR)
-    )
+
+    def faults(checked: DataFrame, *by: str) -> DataFrame:
+        groups = checked.groupBy(*by).agg(F.count("*").alias("copies"), F.bool_or(forbidden).alias("forbidden_value"))
+        return groups.where("copies > 1 OR forbidden_value")
+
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    suspects = faults(hashed, "_hash")
+    if suspects.isEmpty():
+        return
+    examples = faults(hashed.join(materialize(suspects), "_hash", "left_semi"), *key).take(EXAMPLES_IN_ERROR)
     if examples:
         raise ValidationError(f"invalid rows for {name}, such as {[row.asDict() for row in examples]}")
 

@@ -1,13 +1,11 @@
 """Jobs that keep the actor tables of a warehouse."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.dedupe import replace_by_key
 from tallyloom.plans.actors.model import ACTOR_HISTORY, ACTORS, CAREER, RANGES, active_years
+from tallyloom.plans.loaders import HistoryLoader, SnapshotLoader, refresh
 from tallyloom.plans.periods import FIRST_YEAR
-from tallyloom.plans.loaders import HistoryLoader, SnapshotLoader, refresh_steps, run_steps
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
@@ -23,19 +21,17 @@ def history_loader(warehouse: Warehouse, films: DataFrame, first_year: int = FIR
     return HistoryLoader(warehouse, ACTOR_HISTORY, RANGES, actors_loader(warehouse, films, first_year))
 
 
-def yearly_steps(
-    spark: SparkSession, sources: str, output: str, target_year: int, backfill_through: int | None = None
-) -> Iterator[tuple[str, int]]:
-    """The writes that bring ``actors`` and its history up to ``target_year``, made as the iterator is consumed."""
-    history = history_loader(Warehouse(spark, output), read_source(spark, sources, "actor_films"))
-    return refresh_steps([history.source, history], target_year, backfill_through)
-
-
 def refresh_actors(
-    spark: SparkSession, sources: str, output: str, target_year: int, backfill_through: int | None = None
+    spark: SparkSession,
+    sources: str,
+    output: str,
+    target_year: int,
+    backfill_through: int | None = None,
+    stop_after: tuple[str, int] | None = None,
 ) -> None:
     """Entry point: bring ``actors`` and its history in ``output`` up to ``target_year``, from wherever they are."""
-    run_steps(yearly_steps(spark, sources, output, target_year, backfill_through))
+    history = history_loader(Warehouse(spark, output), read_source(spark, sources, "actor_films"))
+    refresh([history.source, history], target_year, backfill_through, stop_after)
 
 
 def restate_history(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.actors import jobs, model, reports
 from tallyloom.plans.periods import FIRST_YEAR, LAST_YEAR
-from tallyloom.plans.loaders import run_steps
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.warehouse import Warehouse
 
@@ -61,7 +60,7 @@ def yearly_refresh(spark: SparkSession, sources: str, target_year: int = LAST_YE
     """
     warehouse, since = Warehouse.scratch(spark), target_year - years
     job = (spark, sources, warehouse.folder.path, target_year, since)
-    run_steps(jobs.yearly_steps(*job), stop_after=(model.ACTORS.name, target_year - 1))
+    jobs.refresh_actors(*job, stop_after=(model.ACTORS.name, target_year - 1))
     jobs.refresh_actors(*job)
 
     recent_years = F.explode(F.sequence(F.greatest("start_date", F.lit(since)), "end_date")).alias("current_year")

@@ -41,12 +41,10 @@ def key_violations(spark: SparkSession, sources: str) -> DataFrame:
     details, games = read_sources(spark, sources, "game_details", "games")
     fact_keys = details.select(*LINE_KEY).distinct().join(game_dates(games), "game_id")
     checked[GAME_FACT.name] = (fact_keys, ("game_date_est", "team_id", "player_id"))
-    findings = (
-        quality.key_violations(rows, key).select(
-            F.lit(name).alias("table_name"), json_array(*key).alias("key_value"), "row_count", "distinct_rows", "has_null"
-        )
-        for name, (rows, key) in checked.items()
-    )
+    findings = []
+    for name, (rows, key) in checked.items():
+        labels = F.lit(name).alias("table_name"), json_array(*key).alias("key_value")
+        findings.append(quality.key_violations(rows, key).select(*labels, "row_count", "distinct_rows", "has_null"))
     return reduce(DataFrame.unionByName, findings)
 
 

@@ -12,6 +12,8 @@ STYLE_FIGURES = ("pts", "reb", "ast", "stl", "blk")
 # A player's form is their mean over this many earlier game days, pulled towards 0 as if by a few blank games.
 FORM_DAYS = 40
 PRIOR_GAMES = 3
+MEASURES = ("pts", "plus_minus", "margin")
+FORM_COLUMNS = (*MEASURES, "novelty")
 
 
 def home_wins(details: DataFrame, games: DataFrame, season: int) -> DataFrame:
@@ -36,35 +38,32 @@ def home_wins(details: DataFrame, games: DataFrame, season: int) -> DataFrame:
             (side * (F.col("pts_home").cast("bigint") - F.col("pts_away"))).alias("margin"),
         )
     )
-    measures = ("pts", "plus_minus", "margin")
     at_home, away = F.col("side") == 1, F.col("side") == -1
-    leads = [(F.avg(F.when(at_home, F.col(m))) - F.avg(F.when(away, F.col(m)))).alias(m) for m in (*measures, "novelty")]
-    matchups = listed.drop(*measures).join(_form(listed, measures), ["player_id", "game_date_est"]).groupBy("game_id")
+    leads = [(F.avg(F.when(at_home, F.col(m))) - F.avg(F.when(away, F.col(m)))).alias(m) for m in FORM_COLUMNS]
+    matchups = listed.drop(*MEASURES).join(_form(listed), ["player_id", "game_date_est"]).groupBy("game_id")
     decided = checkpoint(
         headers.where(F.col("home_team_wins").isin(0, 1) & (F.col("season") <= season))
         .select("game_id", "season", (F.col("home_team_wins") == 1).alias("home_won"))
         .join(matchups.agg(*leads), "game_id", "left")
     )
-    features = [F.coalesce(name, F.lit(0.0)) for name in (*measures, "novelty")]
+    features = [F.coalesce(name, F.lit(0.0)) for name in FORM_COLUMNS]
     model = fit_logistic(decided.where(F.col("season") < season), features, F.col("home_won"))
     probability = F.coalesce(model, F.lit(0.5)).alias("home_win_probability")
     return decided.where(F.col("season") == season).select("game_id", "home_won", probability)
 
 
-def _form(listed: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+def _form(listed: DataFrame) -> DataFrame:
     """Each player's form before each of their game days, and as ``novelty`` how much of it is only the prior."""
     earlier = Window.partitionBy("player_id").orderBy("game_date_est").rowsBetween(-FORM_DAYS, -1)
     evidence = F.count("*").over(earlier) + PRIOR_GAMES
-    days = listed.groupBy("player_id", "game_date_est").agg(*(F.avg(measure).alias(measure) for measure in measures))
-    form = {measure: F.coalesce(F.sum(measure).over(earlier), F.lit(0)) / evidence for measure in measures}
+    days = listed.groupBy("player_id", "game_date_est").agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
+    form = {measure: F.coalesce(F.sum(measure).over(earlier), F.lit(0)) / evidence for measure in MEASURES}
     return days.withColumns({**form, "novelty": PRIOR_GAMES / evidence})
 
 
 def playing_styles(details: DataFrame, styles: int = 4) -> DataFrame:
     """Each player's per-game averages, and the ``cluster_id`` of their style among the standardised averages."""
     complete = counted_lines(details, ["game_id", "player_id"], through="blk").dropna(subset=STYLE_FIGURES)
-    means = {f"avg_{figure}": F.avg(figure) for figure in STYLE_FIGURES}
-    players = checkpoint(
-        complete.groupBy("player_id").agg(F.count("*").alias("num_games"), *(m.alias(name) for name, m in means.items()))
-    )
-    return cluster(players, standardised(players, list(means)), styles)
+    means = [F.avg(figure).alias(f"avg_{figure}") for figure in STYLE_FIGURES]
+    players = checkpoint(complete.groupBy("player_id").agg(F.count("*").alias("num_games"), *means))
+    return cluster(players, standardised(players, [f"avg_{figure}" for figure in STYLE_FIGURES]), styles)

@@ -49,8 +49,8 @@ def user_returns(events: DataFrame, cutoff: date) -> DataFrame:
     known_earlier = users.where(F.col("first_day") <= earlier)
     examples = known_earlier.select(F.col("earlier_word").alias("word"), (recent_days > 0).alias("came_back"))
     model = fit_logistic(examples.groupBy("word", "came_back").count(), features, F.col("came_back"), F.col("count"))
-    probability = F.coalesce(model, (recent_days + 1) / (WEEK + 2))
-    return users.select("user_id", recent_days.alias("recent_days"), "returned", probability.alias("return_probability"))
+    probability = F.coalesce(model, (recent_days + 1) / (WEEK + 2)).alias("return_probability")
+    return users.select("user_id", recent_days.alias("recent_days"), "returned", probability)
 
 
 def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
@@ -79,8 +79,8 @@ def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
     weight = 1 / (1 + F.col("high"))
     without_bursts = F.least("actual_hits", 3 * F.col("high") + 3)
     model = fit_linear(_week_after(hosts, earlier), features, without_bursts, weight)
-    predicted = F.greatest(F.coalesce(model, factor * F.col("middle")), F.lit(0.0))
-    return _week_after(hosts, cutoff).select("host", "date", "last_week_hits", "actual_hits", predicted.alias("predicted_hits"))
+    predicted = F.greatest(F.coalesce(model, factor * F.col("middle")), F.lit(0.0)).alias("predicted_hits")
+    return _week_after(hosts, cutoff).select("host", "date", "last_week_hits", "actual_hits", predicted)
 
 
 def _hits_on(day: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_text import json_object
+from tallyloom.functions.json_text import json_object, json_of_integers
 from tallyloom.operators.dedupe import best_per_key
 from tallyloom.operators.pairs import meetings
 from tallyloom.plans.games.model import counted_headers, counted_lines, line_points
@@ -35,7 +35,8 @@ EDGES = Table(
 
 def with_properties(elements: DataFrame, members: str) -> DataFrame:
     """Replace the JSON of vertices or edges by one column for each of the ``members``, given as in DDL."""
-    return elements.withColumn("properties", F.from_json("properties", members)).select("*", "properties.*").drop("properties")
+    parsed = elements.withColumn("properties", F.from_json("properties", members))
+    return parsed.select("*", "properties.*").drop("properties")
 
 
 def _vertices(rows: DataFrame, kind: str, *properties: Column | str) -> DataFrame:
@@ -43,9 +44,11 @@ def _vertices(rows: DataFrame, kind: str, *properties: Column | str) -> DataFram
     return rows.select(identifier, F.lit(kind), json_object(*properties)).toDF(*VERTICES.schema.names)
 
 
-def _edges(rows: DataFrame, player: str, target: str, target_type: str, edge_type: Column, *properties: str) -> DataFrame:
+def _edges(
+    rows: DataFrame, player: str, target: str, target_type: str, edge_type: Column, properties: Column
+) -> DataFrame:
     ends = F.col(player).cast("string"), F.lit("player"), F.col(target).cast("string"), F.lit(target_type)
-    return rows.select(*ends, edge_type, json_object(*properties)).toDF(*EDGES.schema.names)
+    return rows.select(*ends, edge_type, properties).toDF(*EDGES.schema.names)
 
 
 def game_vertices(games: DataFrame) -> DataFrame:
@@ -80,15 +83,16 @@ def team_vertices(teams: DataFrame) -> DataFrame:
 def plays_in_edges(details: DataFrame) -> DataFrame:
     """One edge from each player to each game they are listed in, with position, points and team."""
     lines = counted_lines(details, ["game_id", "player_id"], through="start_position")
-    properties = "start_position", "pts", "team_id", "team_abbreviation"
-    return _edges(lines, "player_id", "game_id", "game", F.lit("plays_in"), *properties)
+    properties = json_object("start_position", "pts", "team_id", "team_abbreviation")
+    return _edges(lines, "player_id", "game_id", "game", F.lit("plays_in"), properties)
 
 
 def plays_on_edges(details: DataFrame) -> DataFrame:
     """One edge from each player to each team they were listed for, with their games and points for it."""
     totals = F.count("*").alias("num_games"), F.sum("pts").alias("total_points")
     stays = line_points(details).groupBy("player_id", "team_id").agg(*totals)
-    return _edges(stays, "player_id", "team_id", "team", F.lit("plays_on"), "num_games", "total_points")
+    properties = json_of_integers("num_games", "total_points")
+    return _edges(stays, "player_id", "team_id", "team", F.lit("plays_on"), properties)
 
 
 def pair_totals(details: DataFrame, distinct_names: bool = True) -> DataFrame:
@@ -97,8 +101,11 @@ def pair_totals(details: DataFrame, distinct_names: bool = True) -> DataFrame:
     Players are teammates if their lines have the same non-null team abbreviation. With ``distinct_names``, lines
     only meet if both have a name and the names differ, so one person filed under two ids doesn't meet themselves.
     """
-    lines = counted_lines(details, ["game_id", "player_id"], through="player_name").drop("team_id")
-    pairs = meetings(lines, ["game_id"], "player_id")
+
+    def one_line_each(lines: DataFrame) -> DataFrame:
+        return counted_lines(lines, ["game_id", "player_id"], through="player_name").drop("team_id")
+
+    pairs = meetings(details, ["game_id"], "player_id", one_line_each)
     if distinct_names:
         pairs = pairs.where("high.player_name <> low.player_name")
     totals = pairs.groupBy(
@@ -116,7 +123,7 @@ def pair_totals(details: DataFrame, distinct_names: bool = True) -> DataFrame:
 
 def player_edges(totals: DataFrame) -> DataFrame:
     """The edges that hold the given pair totals."""
-    return _edges(totals, "subject_id", "object_id", "player", F.col("edge_type"), *PAIR_TOTALS)
+    return _edges(totals, "subject_id", "object_id", "player", F.col("edge_type"), json_of_integers(*PAIR_TOTALS))
 
 
 def stored_pair_totals(edges: DataFrame) -> DataFrame:

@@ -18,16 +18,22 @@ players AS (SELECT DISTINCT player_id FROM game_details),
 teammates AS (
     SELECT p.player_id, q.player_id AS partner_id, count(DISTINCT game_id) AS num_games
     FROM game_details p JOIN game_details q USING (game_id, team_id) WHERE p.player_id <> q.player_id GROUP BY ALL),
-degrees AS (SELECT player_id, count(partner_id) AS degree FROM players LEFT JOIN teammates USING (player_id) GROUP BY 1)"""
+degrees AS (
+    SELECT player_id, count(partner_id) AS degree FROM players LEFT JOIN teammates USING (player_id) GROUP BY 1)"""
 
 
-def _vertex(kind: str, properties: str) -> str:
-    return f"{kind}_id::VARCHAR AS identifier, '{kind}' AS type, to_json(struct_pack({properties}))::VARCHAR AS properties"
+def _properties(members: str) -> str:
+    return f"to_json(struct_pack({members}))::VARCHAR AS properties"
 
 
-def _edge(player: str, target: str, target_type: str, edge_type: str, properties: str) -> str:
-    return f"""{player}::VARCHAR AS subject_identifier, 'player' AS subject_type, {target}::VARCHAR AS object_identifier,
-    '{target_type}' AS object_type, {edge_type} AS edge_type, to_json(struct_pack({properties}))::VARCHAR AS properties"""
+def _vertex(kind: str, members: str) -> str:
+    return f"{kind}_id::VARCHAR AS identifier, '{kind}' AS type, {_properties(members)}"
+
+
+def _edge(player: str, target: str, target_type: str, edge_type: str, members: str) -> str:
+    return f"""
+    {player}::VARCHAR AS subject_identifier, 'player' AS subject_type, {target}::VARCHAR AS object_identifier,
+    '{target_type}' AS object_type, {edge_type} AS edge_type, {_properties(members)}"""
 
 
 GAME_VERTICES = f"""

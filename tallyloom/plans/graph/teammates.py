@@ -4,10 +4,10 @@ A link's weight is the number of such games. The network is held as lineups rath
 distances and PageRank work on lineups directly; the other analyses pair up each distinct lineup only once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.cliques import clique_edges, edges_as_cliques, fold_groups
+from tallyloom.operators.graph.cliques import clique_edges, fold_groups, with_cliques
 from tallyloom.operators.graph.communities import label_communities
 from tallyloom.operators.graph.components import label_components, star_edges
 from tallyloom.operators.graph.distance import distances
@@ -26,13 +26,11 @@ def _players(details: DataFrame) -> DataFrame:
 
 def _appearances(details: DataFrame) -> DataFrame:
     """One row per game and player, with the ``teams`` that listed them: one, unless a line was misfiled."""
-    listed = details.where("game_id IS NOT NULL AND player_id IS NOT NULL").withColumnRenamed("player_id", "vertex")
-    return listed.groupBy("game_id", "vertex").agg(F.collect_set("team_id").alias("teams"))
+    return details.groupBy("game_id", "player_id").agg(F.collect_set("team_id").alias("teams"))
 
 
-def _per_pair(appearances: DataFrame):
-    pairs = meetings(appearances, ["game_id"], "vertex")
-    return pairs.groupBy(F.col("high.vertex").alias("a"), F.col("low.vertex").alias("b"))
+def _by_pair(pairs: DataFrame) -> GroupedData:
+    return pairs.groupBy(F.col("high.player_id").alias("a"), F.col("low.player_id").alias("b"))
 
 
 def teammate_cliques(details: DataFrame) -> DataFrame:
@@ -41,11 +39,12 @@ def teammate_cliques(details: DataFrame) -> DataFrame:
     Two players who are both listed for both teams of a game share two lineups but one game. A clique of the two
     with a negative weight takes the surplus back.
     """
-    appearances = _appearances(details)
-    lineups = fold_groups(appearances.select("game_id", F.explode("teams").alias("team_id"), "vertex"), LINEUP)
+    appearances = materialize(_appearances(details))
+    lineups = fold_groups(appearances.selectExpr("game_id", "explode(teams) AS team_id", "player_id AS vertex"), LINEUP)
+    listed_twice = meetings(appearances.where(F.size("teams") > 1), ["game_id"], "player_id")
     surplus = F.greatest(F.size(F.array_intersect("high.teams", "low.teams")) - 1, F.lit(0))
-    corrections = _per_pair(appearances.where(F.size("teams") > 1)).agg((-F.sum(surplus)).alias("weight"))
-    return materialize(lineups.unionByName(edges_as_cliques(corrections.where("weight < 0"))))
+    corrections = _by_pair(listed_twice).agg((-F.sum(surplus)).alias("weight")).where("weight < 0")
+    return with_cliques(lineups, corrections.select(F.array("a", "b").alias("vertices"), "weight"))
 
 
 def top_partners(details: DataFrame, places: int = 3) -> DataFrame:
@@ -57,7 +56,7 @@ def top_partners(details: DataFrame, places: int = 3) -> DataFrame:
 
 def neighbour_counts(details: DataFrame) -> DataFrame:
     """Each player's distinct games, teams, teammates, opponents, and people met in both roles."""
-    relations = _per_pair(_appearances(details)).agg(
+    relations = _by_pair(meetings(details, ["game_id"], "player_id", _appearances)).agg(
         F.bool_or(F.arrays_overlap("high.teams", "low.teams")).alias("with"),
         F.bool_or(F.expr("size(high.teams) > 1 OR high.teams <> low.teams")).alias("against"),
     )

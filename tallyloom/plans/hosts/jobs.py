@@ -13,7 +13,7 @@ from tallyloom.plans.hosts.model import (
     HOST_CUMULATED,
     HOST_LISTS,
     daily_metrics,
-    host_events,
+    host_days,
 )
 from tallyloom.plans.loaders import MonthArrayLoader, SnapshotLoader
 from tallyloom.plans.periods import FIRST_DAY
@@ -23,7 +23,7 @@ from tallyloom.sources.warehouse import Warehouse
 
 def lists_loader(warehouse: Warehouse, events: DataFrame, first_day: date = FIRST_DAY) -> SnapshotLoader:
     """The loader of ``host_cumulated``, counting activity from ``first_day``."""
-    return SnapshotLoader(warehouse, HOST_CUMULATED, HOST_LISTS, host_events(events).where(F.col("date") >= first_day))
+    return SnapshotLoader(warehouse, HOST_CUMULATED, HOST_LISTS, host_days(events).where(F.col("date") >= first_day))
 
 
 def arrays_loader(warehouse: Warehouse, events: DataFrame, first_day: date | None = None) -> MonthArrayLoader:

@@ -30,6 +30,11 @@ def host_events(events: DataFrame) -> DataFrame:
     return events.where("host IS NOT NULL AND event_time IS NOT NULL").select("*", event_date())
 
 
+def host_days(events: DataFrame) -> DataFrame:
+    """One row per host and active ``date``."""
+    return host_events(events).select("host", "date").distinct()
+
+
 def daily_metrics(events: DataFrame, *more: Column) -> DataFrame:
     """Hits and exact unique visitors per day and host, and any ``more`` aggregates of the events.
 

@@ -38,7 +38,7 @@ def lists_increment(spark: SparkSession, sources: str, day: date = LAST_DAY) ->
 
 def lists_snapshot(spark: SparkSession, sources: str, day: date = LAST_DAY) -> DataFrame:
     """The date lists as of one day, by host, without building the days before it."""
-    activity = model.host_events(_events(spark, sources)).where(F.col("date") >= FIRST_DAY)
+    activity = model.host_days(_events(spark, sources)).where(F.col("date") >= FIRST_DAY)
     return model.HOST_LISTS.snapshot(activity, day).orderBy("host")
 
 
@@ -65,7 +65,7 @@ def arrays_late_repair(spark: SparkSession, sources: str) -> DataFrame:
 
 def activity_streaks(spark: SparkSession, sources: str) -> DataFrame:
     """Each host's span, longest run of active days and longest silence, over all events."""
-    return reports.activity_streaks(model.HOST_LISTS.collect(model.host_events(_events(spark, sources))))
+    return reports.activity_streaks(model.HOST_LISTS.collect(model.host_days(_events(spark, sources))))
 
 
 def arrays_daily_totals(spark: SparkSession, sources: str) -> DataFrame:

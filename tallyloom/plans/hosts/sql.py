@@ -15,7 +15,8 @@ def _calendar(last_day: str, counted: str = "true") -> str:
     """Common table expressions: ``calendar`` has every host's every day of a month, up to ``last_day``."""
     return f"""{_DAILY},
     calendar AS (
-        SELECT month, host, date, coalesce(hits, 0) AS hits, coalesce(visitors, 0) AS visitors, coalesce(late, 0) AS late
+        SELECT month, host, date, coalesce(hits, 0) AS hits, coalesce(visitors, 0) AS visitors,
+               coalesce(late, 0) AS late
         FROM (SELECT month, host, unnest(generate_series(month, {last_day}, INTERVAL 1 DAY))::DATE AS date
               FROM (SELECT DISTINCT month, host FROM daily WHERE {counted}) m)
         LEFT JOIN daily USING (month, host, date))"""

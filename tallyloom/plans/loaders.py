@@ -6,14 +6,16 @@ period again replaces it, and a restarted job knows where to go on.
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from operator import methodcaller
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.operators.activity_words import ActivityWords
 from tallyloom.operators.cumulative import Cumulative, Period
 from tallyloom.operators.date_lists import DateLists
@@ -164,38 +166,43 @@ class MonthArrayLoader(Loader):
         return self.warehouse.stage(self.table, rows, [month], marks, step)
 
 
-def refresh_steps(
-    loaders: Sequence[Loader], target: Period, backfill_through: Period | None = None
-) -> Iterator[tuple[str, Period]]:
-    """Bring several tables of one warehouse up to ``target`` together, yielding (table, period) after each write.
+def refresh(
+    loaders: Sequence[Loader],
+    target: Period,
+    backfill_through: Period | None = None,
+    stop_after: tuple[str, Period] | None = None,
+) -> None:
+    """Bring several tables of one warehouse up to ``target`` together, one period after the other.
 
     If a table is missing, all are first backfilled through ``backfill_through`` (default: the target). A period's
     writes are published in one step after the last of them, so readers never see a part of a period. A run that
     stops at any point is completed by the next, which picks up the unfinished period's finished writes.
+    ``stop_after``, a table name and a period, ends the run right after that write, to rehearse such a restart.
     """
     warehouse = loaders[0].warehouse
     if not all(Coverage.of(warehouse, loader.table) for loader in loaders):
         through = min(backfill_through or target, target)
-        loads = []
-        for loader in loaders:
-            loads.append(loader.stage_backfill(through, step=f"through-{through}"))
-            yield loader.table.name, through
-        warehouse.publish(*loads)
+        backfill = methodcaller("stage_backfill", through, f"through-{through}")
+        warehouse.publish(*map_concurrently(warehouse.spark, backfill, loaders))
+        log.info("backfilled through %s", through)
 
     period = min(loader.coverage.last for loader in loaders)
     while period < target:
         period = shift(period, 1)
-        staged = {}
-        for loader in loaders:
-            if loader.coverage.last < period:
-                staged[loader.table.name] = loader.stage_period(period, staged, step=str(period))
-                yield loader.table.name, period
-        warehouse.publish(*staged.values())
-
-
-def run_steps(steps: Iterator[tuple[str, Period]], stop_after: tuple[str, Period] | None = None) -> None:
-    """Run a refresh to its end, or until it has made the write ``stop_after``, and log its progress."""
-    for step in steps:
-        log.info("wrote %s for %s", *step)
-        if step == stop_after:
+        due = [loader for loader in loaders if loader.coverage.last < period]
+        writes = [(loader.table.name, period) for loader in due]
+        if stop_after in writes:
+            _stage_period(due[: writes.index(stop_after) + 1], period)
             return
+        warehouse.publish(*_stage_period(due, period))
+        log.info("published %s", period)
+
+
+def _stage_period(loaders: Sequence[Loader], period: Period) -> list[Load]:
+    """Stage a period for all ``loaders`` at once, except that histories wait for the snapshots that they merge."""
+    staged: dict[str, Load] = {}
+    for histories in (False, True):
+        wave = [loader for loader in loaders if isinstance(loader, HistoryLoader) == histories]
+        stage = methodcaller("stage_period", period, staged, str(period))
+        staged |= {load.table.name: load for load in map_concurrently(loaders[0].warehouse.spark, stage, wave)}
+    return list(staged.values())

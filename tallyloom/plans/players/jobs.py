@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.plans.loaders import HistoryLoader, SnapshotLoader, refresh
 from tallyloom.plans.periods import FIRST_SEASON
-from tallyloom.plans.loaders import HistoryLoader, SnapshotLoader, refresh_steps, run_steps
 from tallyloom.plans.players.model import CAREER, PLAYER_HISTORY, PLAYERS, POINTS_FLOORS, RANGES, played_seasons
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.warehouse import Warehouse
@@ -36,4 +36,4 @@ def refresh_players(
 ) -> None:
     """Entry point: bring ``players`` and its history in ``output`` up to ``target_season``, from wherever they are."""
     history = history_loader(Warehouse(spark, output), read_source(spark, sources, "player_seasons"))
-    run_steps(refresh_steps([history.source, history], target_season, backfill_through))
+    refresh([history.source, history], target_season, backfill_through)

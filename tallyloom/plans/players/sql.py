@@ -21,7 +21,8 @@ def _runs(state: str, through: int, start: str, end: str) -> str:
     return f"""
     WITH {_PLAYERS}
     SELECT player_name, {state}, min(current_season) AS {start}, max(current_season) AS {end}
-    FROM (SELECT *, current_season - row_number() OVER (PARTITION BY player_name, {state} ORDER BY current_season) AS run
+    FROM (SELECT *, current_season - row_number() OVER (
+              PARTITION BY player_name, {state} ORDER BY current_season) AS run
           FROM players WHERE current_season <= {through})
     GROUP BY player_name, {state}, run"""
 

@@ -2,25 +2,20 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[], Sequence[Load]]
 
-STEPS_AT_ONCE = 4
-
 
 def complete_run(warehouse: Warehouse, run: str, steps: Mapping[str, Step]) -> list[str]:
     """Do the ``steps`` that the run with this name hasn't finished yet, and return their names.
 
     A step stages loads, which are published together with a mark that the run has done the step. A run that stops
     is therefore completed by starting it again under the same name, while a new name does every step afresh.
-    Several steps are submitted at once, so that the cluster stays busy while one commits its files.
     """
 
     def do(name: str) -> None:
@@ -28,7 +23,5 @@ def complete_run(warehouse: Warehouse, run: str, steps: Mapping[str, Step]) -> l
         log.info("run %s finished %s", run, name)
 
     pending = [name for name in steps if warehouse.mark(f"step.{name}") != run]
-    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(warehouse.spark)(do), name) for name in pending]:
-            outcome.result()
+    map_concurrently(warehouse.spark, do, pending)
     return pending

@@ -1,6 +1,5 @@
 """The daily refresh of the host lists, the user and browser lists, and the monthly arrays."""
 
-from collections.abc import Iterator
 from datetime import date
 from functools import partial, reduce
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.hosts import jobs as host_jobs
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS
-from tallyloom.plans.loaders import refresh_steps, run_steps
+from tallyloom.plans.loaders import refresh
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.plans.users import jobs as user_jobs
 from tallyloom.plans.users.model import BROWSER_LISTS, USER_DEVICES_CUMULATED
@@ -17,42 +16,31 @@ from tallyloom.sources.raw import read_sources
 from tallyloom.sources.warehouse import Table, Warehouse
 
 
-def daily_steps(
+def refresh_activity(
     spark: SparkSession,
     sources: str,
     output: str,
     target_day: date,
     backfill_through: date | None = None,
     first_day: date = FIRST_DAY,
-) -> Iterator[tuple[str, date]]:
-    """The writes that bring the three activity tables up to ``target_day``, made as the iterator is consumed."""
+    stop_after: tuple[str, date] | None = None,
+) -> None:
+    """Entry point: bring the three activity tables in ``output`` up to ``target_day``, from wherever they are."""
     warehouse, (events, devices) = Warehouse(spark, output), read_sources(spark, sources, "web_events", "devices")
     loaders = [
         host_jobs.lists_loader(warehouse, events, first_day),
         user_jobs.lists_loader(warehouse, events, devices, first_day),
         host_jobs.arrays_loader(warehouse, events, first_day),
     ]
-    return refresh_steps(loaders, target_day, backfill_through)
-
-
-def refresh_activity(
-    spark: SparkSession,
-    sources: str,
-    output: str,
-    target_day: date,
-    backfill_through: date | None = None,
-    first_day: date = FIRST_DAY,
-) -> None:
-    """Entry point: bring the three activity tables in ``output`` up to ``target_day``, from wherever they are."""
-    run_steps(daily_steps(spark, sources, output, target_day, backfill_through, first_day))
+    refresh(loaders, target_day, backfill_through, stop_after)
 
 
 def daily_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """For each date, what the stored tables hold: known and active hosts and pairs, hits, and visitors of hosts."""
 
     def known_and_active(table: Table, days: str, entities: str) -> DataFrame:
-        is_active = (F.array_max(days) == F.col("date")).cast("int")
-        return warehouse.read(table).select("date", F.lit(1), is_active).toDF("date", f"known_{entities}", f"active_{entities}")
+        active = (F.array_max(days) == F.col("date")).cast("int").alias(f"active_{entities}")
+        return warehouse.read(table).select("date", F.lit(1).alias(f"known_{entities}"), active)
 
     traffic = HOST_ARRAYS.to_daily(warehouse.read(HOST_ACTIVITY_REDUCED))
     parts = [

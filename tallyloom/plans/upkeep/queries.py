@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.hosts.model import HOST_CUMULATED
-from tallyloom.plans.loaders import run_steps, shift
+from tallyloom.plans.loaders import shift
 from tallyloom.plans.periods import FIRST_DAY, LAST_DAY
-from tallyloom.plans.upkeep.daily import daily_steps, daily_summary, refresh_activity
+from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity
 from tallyloom.plans.upkeep.rebuild import rebuild_warehouse
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ def daily_refresh(spark: SparkSession, sources: str, target_day: date = LAST_DAY
     """
     warehouse = Warehouse.scratch(spark)
     job = (spark, sources, warehouse.folder.path, target_day, shift(target_day, -days))
-    run_steps(daily_steps(*job), stop_after=(HOST_CUMULATED.name, shift(target_day, -1)))
+    refresh_activity(*job, stop_after=(HOST_CUMULATED.name, shift(target_day, -1)))
     refresh_activity(*job)
     return daily_summary(warehouse, FIRST_DAY, target_day)
 

@@ -20,5 +20,6 @@ def identity_groups(events: DataFrame) -> DataFrame:
         .groupBy("vertex")
         .agg(F.count("device_id").alias("devices"))
     )
-    groups = name_groups(label_components(users, star_edges(on_devices, ["device_id"])), F.sum("devices").alias("devices"))
+    labelled = label_components(users, star_edges(on_devices, ["device_id"]))
+    groups = name_groups(labelled, F.sum("devices").alias("devices"))
     return groups.toDF("user_id", "group_id", "group_users", "group_devices")

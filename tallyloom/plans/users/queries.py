@@ -46,7 +46,9 @@ def lists_late_repair(spark: SparkSession, sources: str, through: date = LAST_DE
     return jobs.repair_lists(warehouse, events.where(is_late()), devices)
 
 
-def activity_bits(spark: SparkSession, sources: str, as_of: date = LAST_DAY, with_current_day: bool = False) -> DataFrame:
+def activity_bits(
+    spark: SparkSession, sources: str, as_of: date = LAST_DAY, with_current_day: bool = False
+) -> DataFrame:
     """From raw events to a 32-bit activity word per user and browser, with monthly and weekly active flags."""
     words = model.browser_words(*_events_and_devices(spark, sources), FIRST_DAY, as_of, with_current_day)
     return reports.activity_flags(words)

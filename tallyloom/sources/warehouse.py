@@ -13,7 +13,7 @@ at a time; any number may read it.
 
 import json
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -35,14 +35,14 @@ Marks = Mapping[str, object] | None
 class Table:
     """Declaration of a modelled table.
 
-    ``key`` must be unique and free of nulls, and each column of ``domains`` may only hold the listed values.
+    A ``key`` must be unique and free of nulls, and a keyed table's ``domains`` columns may only hold the listed values.
     The table has one folder per value of the ``partition`` column or, with ``buckets``, per hash bucket of it.
     ``gather`` shuffles rows to their folder before a write, for tables that would otherwise get many small files.
     """
 
     name: str
     columns: str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     domains: Mapping[str, Sequence[str]] = field(default_factory=dict)
     partition: str | None = None
     buckets: int | None = None
@@ -54,16 +54,20 @@ class Table:
 
     @property
     def folder_column(self) -> str | None:
-        return "bucket" if self.buckets else self.partition
+        return f"{self.partition}_hash_mod_{self.buckets}" if self.buckets else self.partition
 
     def with_folder_column(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.partition), self.buckets)) if self.buckets else rows
+        if not self.buckets:
+            return rows
+        return rows.withColumn(self.folder_column, F.pmod(F.xxhash64(self.partition), self.buckets))
 
-    def folders_of(self, folders: Iterable[str], partitions: Iterable | None) -> list[str]:
+    def folders_of(self, folders: Collection[str], partitions: Iterable | None) -> list[str]:
         """Those ``folders`` that hold one of the given partitions; all of them for None."""
         if partitions is None:
             return list(folders)
         names = {f"{self.folder_column}={NULL_PARTITION if value is None else value}" for value in partitions}
+        if names and not all(f"/{self.folder_column}=" in folder for folder in folders):
+            raise ValueError(f"{self.name} is not stored by {self.folder_column}; replace it whole to change that")
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
@@ -126,7 +130,8 @@ class Warehouse:
             return Load(table, folders, self._scan(table, folders), replaces, marks)
         folders = self._write_files(table, rows)
         written = self._scan(table, folders)
-        require_valid(written, table.name, table.key, table.domains)
+        if table.key:
+            require_valid(written, table.name, table.key, table.domains)
         if receipt:
             self.folder.create_text(receipt, json.dumps(folders))
         return Load(table, folders, written, replaces, marks)

@@ -10,7 +10,7 @@ from tallyloom.operators.cumulative import Cumulative
 from tallyloom.plans.actors.model import UNNAMED_RANGES, quality_class
 from tallyloom.plans.periods import FIRST_YEAR, LAST_YEAR
 from tallyloom.sources.warehouse import Load, Table
-from tallyloom.streaming.job import StreamJob
+from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
 
 CLASS_BY_YEAR = Cumulative(("actorid",), "film_year", carried=("quality_class",))
 
@@ -25,23 +25,28 @@ class ActorHistoryStream(StreamJob):
 
     first_year: int = FIRST_YEAR
     last_year: int = LAST_YEAR
+    buckets: int = DEFAULT_BUCKETS
 
     inputs = ("actor_films",)
     keeps_state = True
-    table = Table(
-        "live_actors_history",
-        "actorid STRING, quality_class STRING, is_active BOOLEAN, start_date INT, end_date INT",
-        key=("actorid", "start_date"),
-        domains={"quality_class": CLASSES},
-        partition="actorid",
-        buckets=8,
-    )
+
+    @property
+    def table(self) -> Table:
+        return Table(
+            "live_actors_history",
+            "actorid STRING, quality_class STRING, is_active BOOLEAN, start_date INT, end_date INT",
+            key=("actorid", "start_date"),
+            domains={"quality_class": CLASSES},
+            partition="actorid",
+            buckets=self.buckets,
+        )
 
     def transform(self, films: DataFrame) -> DataFrame:
         counted = films.where(F.col("film_year").between(self.first_year, self.last_year))
         return counted.groupBy("actorid", "film_year").agg(quality_class(F.avg("rating")).alias("new_class"))
 
-    def stage(self, changes: DataFrame) -> list[Load]:
+    def stage(self, batch: DataFrame) -> list[Load]:
+        changes = self.settle(batch)
         touched = changes.select("actorid")
 
         def combine(stored: DataFrame) -> DataFrame:

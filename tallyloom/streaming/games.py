@@ -1,50 +1,45 @@
 """The game fact from a stream of lines and a stream of headers."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.games.model import GAME_FACT, LINE_KEY, counted_headers, counted_lines, fact_rows
+from tallyloom.plans.games.model import GAME_FACT, game_fact
 from tallyloom.sources.raw import SCHEMAS
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Load, Table
 from tallyloom.streaming.job import StreamJob
 
-BY_GAME = {"partition": "game_id", "buckets": 8}
-
-LINES = Table("live_game_lines", SCHEMAS["game_details"], key=LINE_KEY, **BY_GAME)
-HEADERS = Table("live_game_headers", SCHEMAS["games"], key=("game_id",), **BY_GAME)
+# Every line and header that has arrived, repeats included. Batches only append to them.
+ARRIVED_LINES = Table("arrived_game_details", SCHEMAS["game_details"])
+ARRIVED_HEADERS = Table("arrived_games", SCHEMAS["games"])
 
 
 class GameFactStream(StreamJob):
-    """Keeps the fact while lines and headers arrive in any order and correct each other.
+    """Keeps ``fact_game_details`` while lines and headers arrive in any order and correct each other.
 
-    The best line and the best header so far are held in tables of their own, so a line waits for its header for as
-    long as it takes. Each batch derives the games that it touches again, and all three tables change in one step.
+    Both are kept as they come, so a line waits for its header for as long as it takes. A batch derives the games
+    that it touches again, and rewrites the seasons that any of their headers has ever named.
     """
 
     inputs = ("game_details", "games")
-    table = replace(GAME_FACT, name="live_fact_game_details", **BY_GAME)
+    table = GAME_FACT
 
     def transform(self, details: DataFrame, games: DataFrame) -> DataFrame:
-        lines = details.select("game_id", F.struct("*").alias("line"))
-        return lines.unionByName(games.select("game_id", F.struct("*").alias("header")), allowMissingColumns=True)
-
-    def stage(self, changes: DataFrame) -> list[Load]:
-        buckets = self.warehouse.touched_partitions(self.table, changes)
-        touched = changes.select("game_id").distinct()
-
-        def of_touched_games(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "game_id", "left_semi")
-
-        def with_games(table: Table, rows: DataFrame) -> Load:
-            others = self.warehouse.read(table, buckets).join(touched, "game_id", "left_anti")
-            return self.warehouse.stage(table, others.unionByName(rows), buckets)
-
-        def candidates(table: Table, kind: str) -> DataFrame:
-            arrived = changes.where(F.isnotnull(kind)).select(f"{kind}.*")
-            return of_touched_games(self.warehouse.read(table, buckets)).unionByName(arrived)
-
-        lines = with_games(LINES, counted_lines(candidates(LINES, "line")))
-        headers = with_games(HEADERS, counted_headers(candidates(HEADERS, "header")))
-        return [lines, headers, with_games(self.table, fact_rows(lines.rows, of_touched_games(headers.rows)))]
+        lines = details.withColumn("kept_in", F.lit(ARRIVED_LINES.name))
+        return lines.unionByName(games.withColumn("kept_in", F.lit(ARRIVED_HEADERS.name)), allowMissingColumns=True)
+
+    def stage(self, batch: DataFrame) -> list[Load]:
+        arrivals = [
+            self.warehouse.stage(table, batch.where(F.col("kept_in") == table.name), replaces=[])
+            for table in (ARRIVED_LINES, ARRIVED_HEADERS)
+        ]
+        touched = materialize(DataFrame.union(*(load.rows.select("game_id") for load in arrivals)).distinct())
+        details, games = (
+            self.warehouse.read(load.table).union(load.rows).join(touched, "game_id", "left_semi") for load in arrivals
+        )
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return stored.join(touched, "game_id", "left_anti").unionByName(game_fact(details, games))
+
+        seasons = games.select(F.col("season").alias("dim_season"))
+        return [*arrivals, self.warehouse.stage_merge(self.table, seasons, combine)]

@@ -1,8 +1,9 @@
 """Hosts' hits and exact unique visitors from a stream of web events."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.month_arrays import days_in_month
@@ -32,12 +33,13 @@ class HostDayStream(StreamJob):
             .agg(F.count("*").alias("hits"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        # No visitor has more hits than the whole day, so the greatest count is the day's.
-        return batch.groupBy("date", "host").agg(
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """One row per touched host day. No visitor has more hits than the day, so the greatest count is the day's."""
+        days = batch.groupBy("date", "host").agg(
             F.max("hits").alias("daily_hits"),
             F.count_if(F.col("is_new") & F.isnotnull("user_id")).alias("daily_unique_visitors"),
         )
+        return self.settle(days)
 
 
 class DailyMetricsStream(HostDayStream):
@@ -51,7 +53,9 @@ class DailyMetricsStream(HostDayStream):
         gather=True,
     )
 
-    def stage(self, changes: DataFrame) -> list[Load]:
+    def stage(self, batch: DataFrame) -> list[Load]:
+        changes = self.changes(batch)
+
         def combine(stored: DataFrame) -> DataFrame:
             hits, visitors = "daily_hits", "daily_unique_visitors"
             days = stored.unionByName(changes).groupBy("date", "host")
@@ -73,16 +77,17 @@ class MonthArraysStream(HostDayStream):
         partition="month",
     )
 
-    def stage(self, changes: DataFrame) -> list[Load]:
-        arrays = EXACT_ARRAYS.build(changes, days_in_month())
+    def stage(self, batch: DataFrame) -> list[Load]:
+        arrays = EXACT_ARRAYS.build(self.changes(batch), days_in_month())
+
+        def merged(array: str, rule: Callable[[Column, Column], Column]) -> Column:
+            old, new = f"old.{array}", f"new.{array}"
+            return F.coalesce(F.zip_with(old, new, rule), old, new).alias(array)
 
         def combine(stored: DataFrame) -> DataFrame:
-            rules = {"hit_array": lambda old, new: F.greatest(old, new), "unique_visitors": lambda old, new: old + new}
-            merged = [
-                F.coalesce(F.zip_with(f"old.{array}", f"new.{array}", rule), f"old.{array}", f"new.{array}").alias(array)
-                for array, rule in rules.items()
-            ]
-            return stored.alias("old").join(arrays.alias("new"), ["month", "host"], "full").select("month", "host", *merged)
+            both = stored.alias("old").join(arrays.alias("new"), list(self.table.key), "full")
+            hits = merged("hit_array", lambda old, new: F.greatest(old, new))
+            return both.select(*self.table.key, hits, merged("unique_visitors", lambda old, new: old + new))
 
         return [self.warehouse.stage_merge(self.table, arrays, combine)]
 

@@ -13,18 +13,22 @@ from tallyloom.sources.raw import stream_source
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Load, Table, Warehouse
 
+# For tables without a natural partition. Choose more for a large table; the number is fixed once it is written.
+DEFAULT_BUCKETS = 8
+
 # State is never evicted, so it belongs on disk rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass
 class StreamJob(ABC):
-    """Turns the streams of its ``inputs`` into changes, and folds each batch of changes into its ``table``.
+    """Transforms the streams of its ``inputs``, and folds each batch of the result into its ``table``.
 
     A batch's loads are published together with its number. A batch that Spark delivers again after a failure is
     therefore recognised, and changes nothing.
@@ -40,13 +44,17 @@ class StreamJob(ABC):
         """The streaming part of the job. Its updated rows make up each batch."""
         return streams[0]
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """Shrink a batch to the changes that it brings. These are computed once and stored."""
-        return batch
-
     @abstractmethod
-    def stage(self, changes: DataFrame) -> list[Load]:
-        """Stage the table rows that follow from a batch's changes and the stored rows."""
+    def stage(self, batch: DataFrame) -> list[Load]:
+        """Stage the table rows that follow from a batch and the stored rows."""
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        """Compute what a batch brings just once, for a plan that reads it several times.
+
+        Reading it back through the warehouse's session also restores adaptive execution, which stateful streams
+        switch off.
+        """
+        return materialize(changes, self.warehouse.spark)
 
     def result(self) -> DataFrame:
         """The table as of the latest batch."""
@@ -55,12 +63,12 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch into the table, unless that has been done before."""
         mark = f"stream.{self.table.name}"
-        with scratch_scope():
-            # Even a repeated batch has to be computed, or Spark would not commit its state. Reading it back through
-            # the warehouse's session restores adaptive execution, which stateful streams switch off.
-            changes = materialize(self.reduce(batch), self.warehouse.spark)
-            if batch_id > self.warehouse.mark(mark, -1):
-                self.warehouse.publish(*self.stage(changes), marks={mark: batch_id})
+        if batch_id > self.warehouse.mark(mark, -1):
+            with scratch_scope():
+                self.warehouse.publish(*self.stage(batch), marks={mark: batch_id})
+        elif self.keeps_state:
+            # Spark only commits the state of a batch that has been computed.
+            batch.write.format("noop").mode("append").save()
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Go on from the last checkpoint: until the files in ``landing`` are used up or, with ``every``, for good."""

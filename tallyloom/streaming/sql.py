@@ -22,7 +22,8 @@ GROUP BY user_id, browser_type"""
 USER_SESSIONS = """
 WITH moments AS (
     SELECT user_id, host, event_time, count(*) AS n,
-           event_time > lag(event_time) OVER (PARTITION BY user_id, host ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+           event_time > lag(event_time) OVER (PARTITION BY user_id, host ORDER BY event_time)
+               + INTERVAL 30 MINUTE AS opens
     FROM web_events WHERE user_id IS NOT NULL AND host IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3)
 SELECT user_id, host, min(event_time) AS session_start, max(event_time) AS session_end, sum(n)::BIGINT AS hits
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id, host ORDER BY event_time) AS visit FROM moments)

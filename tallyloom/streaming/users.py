@@ -12,7 +12,7 @@ from tallyloom.functions.streaks import streak_summary
 from tallyloom.operators.sessions import merge_sessions, session_pieces
 from tallyloom.plans.users.model import BROWSER_LISTS, PAIR, USER_DEVICE_DAYS, browser_activity, device_days
 from tallyloom.sources.warehouse import Load, Table
-from tallyloom.streaming.job import StreamJob
+from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
 
 SESSION_KEY = ("user_id", "host")
 
@@ -26,44 +26,45 @@ class DeviceDaysStream(StreamJob):
     inputs = ("web_events",)
     table = USER_DEVICE_DAYS
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return device_days(batch, self.devices)
-
-    def stage(self, changes: DataFrame) -> list[Load]:
+    def stage(self, batch: DataFrame) -> list[Load]:
+        changes = self.settle(device_days(batch, self.devices))
         stored = self.warehouse.read(self.table, self.warehouse.touched_partitions(self.table, changes))
         return [self.warehouse.stage(self.table, changes.join(stored, list(self.table.key), "left_anti"), replaces=[])]
 
 
 @dataclass
 class DateListStream(StreamJob):
-    """Keeps each user and browser's active days and current streak. A batch rewrites the buckets that it touches."""
+    """Keeps each user and browser's active days and current streak.
+
+    A batch merges the lists of its own pairs, and rewrites those of the table's hash ``buckets`` that hold them.
+    """
 
     devices: DataFrame
+    buckets: int = DEFAULT_BUCKETS
 
     inputs = ("web_events",)
-    table = Table(
-        "live_user_device_datelist",
-        "user_id STRING, browser_type STRING, device_activity_datelist ARRAY<DATE>, last_active DATE, current_streak INT",
-        key=PAIR,
-        partition="user_id",
-        buckets=8,
-    )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return BROWSER_LISTS.collect(browser_activity(batch, self.devices))
+    @property
+    def table(self) -> Table:
+        columns = """user_id STRING, browser_type STRING, device_activity_datelist ARRAY<DATE>, last_active DATE,
+        current_streak INT"""
+        return Table("live_user_device_datelist", columns, key=PAIR, partition="user_id", buckets=self.buckets)
 
-    def stage(self, changes: DataFrame) -> list[Load]:
+    def stage(self, batch: DataFrame) -> list[Load]:
         days = BROWSER_LISTS.column
+        arrived = self.settle(BROWSER_LISTS.collect(browser_activity(batch, self.devices)))
 
         def combine(stored: DataFrame) -> DataFrame:
-            streak = F.when(F.isnull("arrived"), F.col("current_streak")).otherwise(streak_summary(F.col(days)).current_streak)
-            return (
-                stored.join(changes.withColumnRenamed(days, "arrived"), list(PAIR), "full")
-                .withColumn(days, F.coalesce(F.sort_array(F.array_union(days, "arrived")), days, "arrived"))
-                .withColumns({"last_active": F.array_max(days), "current_streak": streak})
+            known = stored.join(arrived, list(PAIR), "left_semi").select(*PAIR, F.col(days).alias("known"))
+            merged = (
+                arrived.join(known, list(PAIR), "left")
+                .withColumn(days, F.coalesce(F.sort_array(F.array_union(days, "known")), days))
+                .withColumn("last_active", F.array_max(days))
+                .withColumn("current_streak", streak_summary(F.col(days)).current_streak)
             )
+            return stored.join(arrived, list(PAIR), "left_anti").unionByName(merged.drop("known"))
 
-        return [self.warehouse.stage_merge(self.table, changes, combine)]
+        return [self.warehouse.stage_merge(self.table, arrived, combine)]
 
 
 @dataclass
@@ -79,17 +80,16 @@ class SessionStream(StreamJob):
     inputs = ("web_events",)
     table = Table(
         "live_user_sessions",
-        "user_id BIGINT, host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, hits BIGINT, end_day DATE",
+        """user_id BIGINT, host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, hits BIGINT,
+        end_day DATE""",
         key=(*SESSION_KEY, "session_start"),
         partition="end_day",
         gather=True,
     )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
+    def stage(self, batch: DataFrame) -> list[Load]:
         counted = batch.dropna(subset=[*SESSION_KEY, "event_time"])
-        return session_pieces(counted, SESSION_KEY, "event_time", self.gap_minutes)
-
-    def stage(self, changes: DataFrame) -> list[Load]:
+        changes = self.settle(session_pieces(counted, SESSION_KEY, "event_time", self.gap_minutes))
         reach = F.min("session_start") - F.expr(f"INTERVAL {self.gap_minutes:d} MINUTES")
         (since,) = changes.agg(reach.cast("date").cast("string")).first()
         if since is None:

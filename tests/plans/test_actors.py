@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.plans.actors import queries, sql
-from tests.support.compare import assert_matches_sql
+from tallyloom.plans.actors import jobs, queries, sql
+from tallyloom.plans.actors.model import ACTOR_HISTORY, ACTORS
+from tallyloom.sources.raw import read_source
+from tests.support.compare import assert_matches_sql, assert_rows
 
 EXPECTED = {
     queries.cumulative_backfill: sql.CUMULATIVE_BACKFILL,
@@ -23,3 +26,71 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+@pytest.fixture
+def films(spark, odd_sources):
+    return read_source(spark, odd_sources, "actor_films")
+
+
+def test_a_year_needs_only_the_stored_tables_and_its_own_credits_and_can_be_rerun(warehouse, films, odd_sources):
+    earlier = jobs.history_loader(warehouse, films)
+    for loader in (earlier.source, earlier.source, earlier):
+        loader.backfill(2021)
+    latest = jobs.history_loader(warehouse, films.where("film_year = 2022"))
+    for _ in range(2):
+        latest.source.advance(2022)
+        latest.advance(2022)
+        assert_matches_sql(warehouse.read(ACTORS), odd_sources, sql.CUMULATIVE_BACKFILL)
+        assert_matches_sql(warehouse.read(ACTOR_HISTORY), odd_sources, sql.HISTORY_INCREMENT)
+
+
+def test_a_year_is_refused_unless_the_one_before_is_stored(warehouse, films):
+    history = jobs.history_loader(warehouse, films)
+    with pytest.raises(ValueError, match="not been loaded"):
+        history.advance(2020)
+    history.source.seed(2019)
+    history.backfill(2019)
+    for loader in (history.source, history):
+        for year in (2018, 2019, 2021):
+            with pytest.raises(ValueError, match="not stored as of"):
+                loader.advance(year)
+
+
+def test_a_stopped_refresh_shows_no_half_year_and_is_completed_without_rewriting(spark, warehouse, odd_sources):
+    job = (spark, odd_sources, warehouse.folder.path, 2022, 2020)
+    jobs.refresh_actors(*job, stop_after=(ACTORS.name, 2022))
+    for table in (ACTORS, ACTOR_HISTORY):
+        assert_rows(warehouse.read(table).agg(F.max("current_year")), [(2021,)])
+    written = warehouse.folder.children(ACTORS.name)
+
+    jobs.refresh_actors(*job)
+    assert warehouse.folder.children(ACTORS.name) == written
+    assert_matches_sql(warehouse.read(ACTORS), odd_sources, sql.CUMULATIVE_BACKFILL)
+
+    version = warehouse.version
+    jobs.refresh_actors(*job)
+    assert warehouse.version == version
+
+
+def test_a_restatement_gives_the_full_history_and_finds_nothing_the_second_time(warehouse, films, odd_sources):
+    is_late = F.year("loaded_at") >= 2022
+    jobs.history_loader(warehouse, films.where(~is_late)).backfill(2021)
+    changes = jobs.restate_history(warehouse, films, films.where(is_late))
+    assert_rows(changes.select("action").distinct(), [("insert",), ("update",), ("delete",)])
+    assert_rows(jobs.restate_history(warehouse, films, films.where(is_late)), [])
+    assert_matches_sql(warehouse.read(ACTOR_HISTORY), odd_sources, sql.HISTORY_BACKFILL)
+
+
+def test_the_roster_is_sorted_by_code_point_with_the_nameless_last(spark, odd_sources):
+    names = [row.actor for row in queries.roster(spark, odd_sources).collect()]
+    assert None in names
+    assert names == sorted(names, key=lambda name: (name is None, name or ""))
+
+
+@pytest.mark.parametrize("name", ["", "Ana ", "nobody"])
+def test_any_name_can_be_looked_up(spark, odd_sources, name):
+    found = queries.history_lookup(spark, odd_sources, name)
+    assert_matches_sql(found, odd_sources, f"FROM ({sql.COLLAPSED_HISTORY_BACKFILL}) WHERE actor = '{name}'")
+    starts = [row.start_date for row in found.collect()]
+    assert starts == sorted(starts)

@@ -1,7 +1,9 @@
 import pytest
 
-from tallyloom.plans.games import queries, sql
-from tests.support.compare import assert_matches_sql
+from tallyloom.plans.games import jobs, queries, sql
+from tallyloom.plans.games.model import FACT_FINDINGS
+from tallyloom.sources.raw import read_sources
+from tests.support.compare import assert_matches_sql, assert_rows
 
 EXPECTED = {
     queries.fact_load: sql.FACT,
@@ -19,3 +21,12 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+def test_a_load_stores_its_findings_and_is_unmoved_by_reruns_and_exact_repeats(spark, warehouse, odd_sources):
+    details, games = read_sources(spark, odd_sources, "game_details", "games")
+    assert_matches_sql(jobs.load_fact(warehouse, details.union(details), games.union(games)), odd_sources, sql.FACT)
+    assert_matches_sql(jobs.load_fact(warehouse, details, games), odd_sources, sql.FACT)
+    findings = warehouse.read(FACT_FINDINGS)
+    assert_matches_sql(findings, odd_sources, sql.FACT_FINDINGS)
+    assert_rows(findings.select("finding").distinct(), [("shared_declared_key",), ("unreadable_minutes",)])

@@ -2,9 +2,12 @@ from collections import defaultdict
 
 import pytest
 
-from tallyloom.plans.graph import queries, sql
+from tallyloom.plans.graph import jobs, queries, reports, sql
+from tallyloom.plans.graph.model import EDGES, PLAYER_EDGE_TYPES, VERTICES
+from tallyloom.sources.raw import read_sources
 from tests.support import graphs
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.sources import write_sources
 
 EXPECTED = {
     queries.game_vertices_load: sql.GAME_VERTICES,
@@ -67,3 +70,34 @@ def test_communities_come_close_to_louvain_and_stay_within_components(spark, sou
         assert community <= component_of[row.player_id]
     reached = graphs.modularity(network, {row.player_id: row.community_id for row in rows})
     assert reached >= 0.93 * graphs.modularity(network, graphs.louvain(network))
+
+
+def test_distances_can_start_from_any_player(spark, tmp_path):
+    lines = [{"game_id": game, "team_id": 1, "player_id": player} for game, player in [(1, 0), (1, 1), (2, 1), (2, 2)]]
+    sources = write_sources(tmp_path, game_details=[*lines, {"game_id": 2, "team_id": 2, "player_id": 3}])
+    expected = [(0, 0, None), (1, 1, 0), (2, 2, 1), (3, None, None)]
+    assert_rows(queries.teammate_distance(spark, sources, source=0), expected)
+
+
+def test_reloading_a_part_leaves_the_other_types_alone(spark, warehouse, odd_sources):
+    jobs.build_graph(spark, odd_sources, warehouse.folder.path, parts=list(jobs.PARTS))
+    before = {table.name: warehouse.read(table) for table in (VERTICES, EDGES)}
+    for part in ("player_vertices", "player_edges"):
+        jobs.load_part(warehouse, odd_sources, part)
+    for table in (VERTICES, EDGES):
+        assert_rows(warehouse.read(table), before[table.name])
+    assert_matches_sql(reports.player_pairs(*before.values()), odd_sources, sql.PLAYER_PAIRS)
+    assert_matches_sql(reports.max_points(*before.values()), odd_sources, sql.MAX_POINTS)
+
+
+def test_a_season_is_added_to_the_edges_only_once(spark, warehouse, odd_sources):
+    details, games = read_sources(spark, odd_sources, "game_details", "games")
+    jobs.load_edges_before(warehouse, details, games, 2022)
+    new_lines = details.join(jobs.season_games(games, 2022), "game_id", "left_semi")
+    jobs.merge_season(warehouse, new_lines, games, 2022)
+    assert_rows(jobs.merge_season(warehouse, new_lines, games, 2022).select("action").distinct(), [("keep",)])
+    assert_matches_sql(warehouse.read(EDGES, PLAYER_EDGE_TYPES), odd_sources, sql.PLAYER_EDGES)
+
+    jobs.load_part(warehouse, odd_sources, "player_edges")
+    with pytest.raises(ValueError, match="not a base"):
+        jobs.merge_season(warehouse, details, games, 2022)

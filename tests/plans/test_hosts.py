@@ -1,6 +1,11 @@
+from datetime import date
+
 import pytest
 
-from tallyloom.plans.hosts import queries, sql
+from tallyloom.functions.event_time import event_date, is_late
+from tallyloom.plans.hosts import jobs, queries, sql
+from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_CUMULATED
+from tallyloom.sources.raw import read_source
 from tests.support.compare import assert_matches_sql
 
 EXPECTED = {
@@ -20,3 +25,25 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+@pytest.fixture
+def events(spark, odd_sources):
+    return read_source(spark, odd_sources, "web_events")
+
+
+def test_a_day_needs_only_the_stored_tables_and_its_own_events_and_can_be_rerun(warehouse, events, odd_sources):
+    day = date(2023, 1, 31)
+    for make_loader in (jobs.lists_loader, jobs.arrays_loader):
+        make_loader(warehouse, events).backfill(date(2023, 1, 30))
+        for _ in range(2):
+            make_loader(warehouse, events.where(event_date() == day)).advance(day)
+    assert_matches_sql(warehouse.read(HOST_CUMULATED), odd_sources, sql.LISTS_BACKFILL)
+    assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, sql.arrays_through("2023-01-31"))
+
+
+def test_a_repair_gives_the_arrays_of_all_events_however_often_it_runs(warehouse, events, odd_sources):
+    jobs.rebuild_arrays(warehouse, events.where(~is_late()), whole_months=True)
+    for _ in range(2):
+        jobs.repair_arrays(warehouse, events)
+        assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, sql.ARRAYS_OF_WHOLE_MONTHS)

@@ -1,7 +1,10 @@
 import pytest
 
-from tallyloom.plans.players import queries, sql
-from tests.support.compare import assert_matches_sql
+from tallyloom.plans.players import jobs, queries, sql
+from tallyloom.plans.players.model import PLAYER_HISTORY, PLAYERS
+from tallyloom.sources.raw import read_source
+from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.sources import write_sources
 
 EXPECTED = {
     queries.cumulative_backfill: sql.CUMULATIVE_BACKFILL,
@@ -19,3 +22,25 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+def test_a_refresh_by_seasons_equals_a_backfill(spark, warehouse, odd_sources):
+    jobs.refresh_players(spark, odd_sources, warehouse.folder.path, 2023, backfill_through=2021)
+    assert_matches_sql(warehouse.read(PLAYERS), odd_sources, sql.CUMULATIVE_BACKFILL)
+    assert_matches_sql(warehouse.read(PLAYER_HISTORY), odd_sources, sql.history(2023))
+
+
+def test_growth_comes_by_snapshot_with_unknown_growth_first(spark, odd_sources):
+    rows = queries.career_growth(spark, odd_sources).collect()
+    order = [(row.current_season, row.growth is not None, -(row.growth or 0)) for row in rows]
+    assert order == sorted(order)
+
+
+def test_one_player_can_be_followed_and_banded_by_other_floors(spark, warehouse, tmp_path):
+    rows = [("Ana", 1996, 0), ("Ana", 1999, 12), ("Bo", 1996, 5)]
+    sources = write_sources(tmp_path, player_seasons=[dict(zip(("player_name", "season", "pts"), row)) for row in rows])
+    assert_rows(queries.career_growth(spark, sources, at=[2001], name="Ana"), [(2001, "Ana", 12.0)])
+    floors = {"star": 20, "good": 15, "average": 10}
+    stored = jobs.players_loader(warehouse, read_source(spark, sources, "player_seasons"), floors=floors).seed(2001)
+    found = stored.select("player_name", "scoring_class", "year_since_last_season")
+    assert_rows(found, [("Ana", "average", 2), ("Bo", "bad", 5)])

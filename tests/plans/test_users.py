@@ -1,7 +1,14 @@
+from datetime import date, datetime
+
 import pytest
 
-from tallyloom.plans.users import queries, sql
-from tests.support.compare import assert_matches_sql
+from tallyloom.functions.event_time import event_date, is_late
+from tallyloom.plans.users import jobs, queries, reports, sql
+from tallyloom.plans.users.model import USER_ACTIVITY_WORDS, USER_DEVICE_DAYS, USER_DEVICES_CUMULATED
+from tallyloom.sources.raw import read_source
+from tests.support import graphs
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.sources import write_sources
 
 EXPECTED = {
     queries.device_days_load: sql.DEVICE_DAYS,
@@ -21,3 +28,55 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+@pytest.fixture
+def events(spark, odd_sources):
+    return read_source(spark, odd_sources, "web_events")
+
+
+@pytest.fixture
+def devices(spark, odd_sources):
+    return read_source(spark, odd_sources, "devices")
+
+
+def test_identity_groups_match_a_search_over_users_and_devices(spark, sources):
+    links = run_sql(sources, "SELECT DISTINCT user_id, device_id FROM web_events WHERE user_id IS NOT NULL").fetchall()
+    groups = [[("user", user)] + [("device", device)] * (device is not None) for user, device in links]
+    expected = []
+    for component in set(graphs.components(graphs.graph_of_groups(groups)).values()):
+        users = [number for kind, number in component if kind == "user"]
+        expected += [(user, min(users), len(users), len(component) - len(users)) for user in users]
+    assert_rows(queries.identity_groups(spark, sources), expected)
+
+
+def test_loading_the_days_again_doubles_nothing(warehouse, events, devices, odd_sources):
+    for _ in range(2):
+        jobs.load_device_days(warehouse, events, devices)
+    assert_matches_sql(warehouse.read(USER_DEVICE_DAYS), odd_sources, sql.DEVICE_DAYS)
+
+
+def test_words_roll_from_the_stored_words_and_one_day_and_can_be_rerun(warehouse, events, odd_sources):
+    day = date(2023, 1, 31)
+    jobs.words_loader(warehouse, events).seed(date(2023, 1, 30))
+    for _ in range(2):
+        jobs.words_loader(warehouse, events.where(event_date() == day)).advance(day)
+    assert_matches_sql(reports.word_measures(warehouse.read(USER_ACTIVITY_WORDS, [day])), odd_sources, sql.WORDS_ROLL)
+
+
+def test_a_repair_gives_the_full_lists_and_finds_nothing_the_second_time(warehouse, events, devices, odd_sources):
+    jobs.lists_loader(warehouse, events.where(~is_late()), devices).backfill(date(2023, 2, 1))
+    restated = jobs.repair_lists(warehouse, events.where(is_late()), devices)
+    assert_rows(restated.select("action").distinct(), [("insert",), ("update",)])
+    assert_rows(jobs.repair_lists(warehouse, events.where(is_late()), devices), [])
+    assert_matches_sql(warehouse.read(USER_DEVICES_CUMULATED), odd_sources, sql.LISTS_BACKFILL)
+
+
+@pytest.mark.parametrize("query", [queries.activity_bits, queries.list_bits])
+def test_the_current_day_only_sets_a_bit_on_request(spark, tmp_path, query):
+    visits = [{"user_id": day, "device_id": 1, "event_time": datetime(2023, 1, day)} for day in (24, 31)]
+    sources = write_sources(tmp_path, web_events=visits, devices=[{"device_id": 1, "browser_type": "Lynx"}])
+    columns = "user_id", "datelist_int", "dim_is_monthly_active", "dim_is_weekly_active"
+    assert_rows(query(spark, sources).select(*columns), [("24", 2**25, True, True), ("31", 0, False, False)])
+    with_current_day = query(spark, sources, with_current_day=True).select(*columns)
+    assert_rows(with_current_day, [("24", 2**24, True, False), ("31", 2**31, True, True)])

@@ -66,7 +66,8 @@ def _maybe(rng: random.Random, values, null_share: float = 0.12):
 
 
 def _event(rng: random.Random) -> dict:
-    day = datetime(2023, 1, 1) + timedelta(rng.choice([-33, -3, -2, -1, 0, 1, 2, 9, 16, 17, *range(19, 26), 29, 30, 31, 32]))
+    offsets = [-33, -3, -2, -1, 0, 1, 2, 9, 16, 17, *range(19, 26), 29, 30, 31, 32]
+    day = datetime(2023, 1, 1) + timedelta(rng.choice(offsets))
     time = day + timedelta(minutes=rng.choice([0, 30, 60, 700, 1410]), microseconds=rng.choice([0, 0, -1, 1]))
     delay = rng.choice([timedelta(minutes=5)] * 5 + [timedelta(1), timedelta(1, microseconds=1), timedelta(20)])
     user = rng.choice([-3, 0, 0, 0, 1, 1, 2**40, *range(2, 30, 2)])
@@ -96,6 +97,7 @@ def _device(rng: random.Random) -> dict:
 
 def _credit(rng: random.Random) -> dict:
     actor = min(rng.randrange(40), rng.randrange(40))
+    deliveries = [datetime(2000, 1, 1), datetime(2015, 1, 1), datetime(2021, 12, 31, 23), datetime(2022, 1, 1)]
     return {
         "actorid": f"a{actor}" if actor else "",
         "actor": _maybe(rng, ODD_TEXT, 0.4),
@@ -104,7 +106,7 @@ def _credit(rng: random.Random) -> dict:
         "film_year": _maybe(rng, [1969, 1970, 1971, 1999, *range(2016, 2024)]),
         "votes": _maybe(rng, [0, 10, 1e6]),
         "rating": _maybe(rng, [3, 6, 6.5, 7, 7.9, 8, 8.1, 9.5]),
-        "loaded_at": rng.choice([datetime(2000, 1, 1), datetime(2015, 1, 1), datetime(2021, 12, 31, 23), datetime(2022, 1, 1)]),
+        "loaded_at": rng.choice(deliveries),
     }
 
 
