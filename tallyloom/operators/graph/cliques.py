@@ -5,6 +5,7 @@ vertices is the total weight of the cliques that hold both.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +14,27 @@ from tallyloom.operators.pairs import meetings
 from tallyloom.sources.scratch import materialize
 
 
-def fold_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One clique per distinct set of two or more members, weighted by the number of groups with just that set.
+def cliques_of_sets(sets: DataFrame) -> DataFrame:
+    """One clique per row, of the short array ``vertices`` and with the row's other columns. To be stored."""
+    numbered = sets.withColumns({"clique": F.monotonically_increasing_id(), "size": F.size("vertices")})
+    return numbered.withColumn("vertex", F.explode("vertices")).drop("vertices")
 
-    ``members`` has one row per group and ``vertex``. Sets are told apart by their size and a 128-bit digest that
-    doesn't depend on order, so no group is gathered in one place.
-    """
-    digest = {half: F.bit_xor(F.xxhash64(F.lit(half), "vertex")).alias(half) for half in ("_upper", "_lower")}
-    distinct_sets = materialize(
-        members.groupBy(*group)
-        .agg(F.count("*").alias("size"), *digest.values())
-        .where("size > 1")
-        .groupBy("size", *digest)
-        .agg(F.count("*").alias("weight"), F.min(F.struct(*group)).alias("example"))
-        .select(F.monotonically_increasing_id().alias("clique"), "size", "weight", "example.*")
-    )
-    return members.join(distinct_sets, list(group)).select("clique", "vertex", "weight", "size")
 
+def cliques_of_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One clique of weight 1 per group of two or more, however large. ``members`` has each group's ``vertex`` once."""
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
+    numbered = materialize(sizes.withColumn("clique", F.monotonically_increasing_id()))
+    return members.join(numbered, list(group)).select("clique", "vertex", F.lit(1).alias("weight"), "size")
 
-def with_cliques(cliques: DataFrame, added: DataFrame) -> DataFrame:
-    """Store ``cliques`` with one more for each row of ``added``: a short array ``vertices``, and the other columns.
 
-    The old ids are made even and the new ones odd. They are stored at once, so no retried task can draw others.
-    """
-    numbered = added.withColumn("clique", F.monotonically_increasing_id() * 2 + 1)
-    members = numbered.select("*", F.explode("vertices").alias("vertex"), F.size("vertices").alias("size"))
-    return materialize(cliques.withColumn("clique", F.col("clique") * 2).unionByName(members.drop("vertices")))
+def store_cliques(*tables: DataFrame) -> DataFrame:
+    """Store clique tables as one, with their ids kept apart. Once stored, no retried task can draw other ids."""
+    parts = (table.withColumn("clique", F.col("clique") * len(tables) + index) for index, table in enumerate(tables))
+    return materialize(reduce(DataFrame.unionByName, parts))
 
 
 def clique_edges(cliques: DataFrame) -> DataFrame:
-    """The edge table of a clique table."""
+    """The edge table of a clique table, with each edge's ``weight``."""
     pairs = meetings(cliques.select("clique", "vertex", "weight"), ["clique"], "vertex")
     ends = F.col("high.vertex").alias("a"), F.col("low.vertex").alias("b")
     return pairs.groupBy(*ends).agg(F.sum("high.weight").alias("weight"))

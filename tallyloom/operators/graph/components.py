@@ -1,13 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.edges import both_directions, follow_labels, relabel
+from tallyloom.operators.graph.edges import follow_labels, relabel
 from tallyloom.sources.scratch import materialize
 
+# How many Arrow batches of edges, 10,000 each by default, a task holds at a time.
+BATCHES_PER_CHUNK = 100
+
 
 def star_edges(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Edges from each ``vertex`` of a group to the group's smallest, which connect just what all pairs would."""
@@ -19,18 +25,39 @@ def star_edges(members: DataFrame, group: Sequence[str]) -> DataFrame:
 def label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``vertices`` a ``label`` that two of them share exactly if a chain of ``edges`` links them.
 
-    In each pass a vertex's leader is the first of itself and its neighbours in a freshly hashed order. Every vertex
-    is renamed to its leader's leader, and edges within one name vanish. The graph shrinks by a constant share per
-    pass, so even a long chain needs only logarithmically many.
+    Each pass orders the vertices by a fresh hash, and renames every vertex to the first that any chunk of edges
+    connects it to. Edges within one name then vanish. However the edges are spread, a vertex sees at least all its
+    neighbours, so the graph shrinks by a constant share per pass and even a long chain needs only a few.
     """
     edges = materialize(edges.select("a", "b").where("a <> b"))
     relabellings = []
     while not edges.isEmpty():
-        salt = F.lit(len(relabellings))
-        own, other = F.xxhash64(salt, "vertex"), F.xxhash64(salt, "neighbour")
-        first = F.min_by(F.when(own < other, F.col("vertex")).otherwise(F.col("neighbour")), F.least(own, other))
-        leaders = both_directions(edges).groupBy("vertex").agg(first.alias("leader"))
-        labels = materialize(leaders.join(leaders.toDF("leader", "label"), "leader").drop("leader"))
+        offers = _firsts_within_chunks(edges, salt=len(relabellings))
+        labels = materialize(offers.groupBy("vertex").agg(F.min_by("first", "rank").alias("label")))
         edges = materialize(relabel(edges, labels).where("a <> b").distinct())
         relabellings.append(labels)
     return follow_labels(vertices, relabellings)
+
+
+def _firsts_within_chunks(edges: DataFrame, salt: int) -> DataFrame:
+    """For each chunk and ``vertex`` in it, the ``first`` vertex that the chunk links it to and its ``rank``."""
+
+    def lowest_linked(ends: np.ndarray, count: int) -> np.ndarray:
+        lowest = np.arange(count)
+        while (lowest[ends[0]] != lowest[ends[1]]).any():
+            np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        return lowest
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            ranks, found_at, ends = np.unique(np.concatenate([a_rank, b_rank]), return_index=True, return_inverse=True)
+            ids = np.concatenate([a, b])[found_at]
+            first = lowest_linked(ends.reshape(2, -1), len(ids))
+            yield pa.record_batch({"vertex": ids, "first": ids[first], "rank": ranks[first]})
+
+    # For a given salt, this hash is one-to-one on BIGINT, so a rank identifies its vertex.
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(salt), end).alias(f"{end}_rank") for end in "ab"))
+    return ranked.mapInArrow(contract, "vertex BIGINT, first BIGINT, rank BIGINT")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.cliques import with_cliques
+from tallyloom.operators.graph.cliques import cliques_of_sets, store_cliques
 from tallyloom.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PLAN = 8
@@ -53,7 +53,7 @@ def _members(linked: DataFrame, cliques: DataFrame) -> DataFrame:
     """
     shared = cliques.join(linked.select("vertex", "strength"), "vertex")
     own = linked.select(F.array("vertex").alias("vertices"), "strength", (-F.col("echo")).alias("weight"))
-    return with_cliques(shared, own)
+    return store_cliques(shared, cliques_of_sets(own))
 
 
 def _step(scores: DataFrame, members: DataFrame, base: float, damping: float, length: float) -> DataFrame:

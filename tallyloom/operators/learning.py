@@ -24,12 +24,12 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
+def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The least-squares prediction of ``label``; null where it isn't finite or if too little can be learned."""
-    training = _training_set(examples, features, label, weight)
+    training = _training_set(examples, features, label, weight=None)
     if not _is_learnable(training, features):
         return F.lit(None).cast("double")
-    model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(training)
+    model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
     return _linear_form(features, model.coefficients, model.intercept)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import is_crowded, spread
+from tallyloom.operators.partitioning import split_groups, spread
 from tallyloom.sources.scratch import materialize
 
 BLOCK_SIZE = 256
@@ -23,31 +23,33 @@ def meetings(
     ``to_members`` reduces ``rows`` to one per group and member. Aggregate the result directly: it is generated after
     the last shuffle, so pairs are combined in the task that makes them.
 
-    Group sizes are checked first. If all fit in a block, one shuffle serves both the reduction and the pairing.
-    Otherwise large groups are hashed into blocks, and each two blocks form a tile that is shuffled on its own.
+    Group sizes are checked first. For groups that fit in a block, one shuffle serves both the reduction and the
+    pairing. A larger group is hashed into blocks, and each two blocks form a tile that is shuffled on its own.
     Either way a task holds about two blocks at a time, whatever the size of a group, and no pair is lost.
     """
-    if is_crowded(rows, group, block_size):
-        pairs = _pairs_by_tile(materialize(to_members(rows)), group, member, block_size)
-    else:
-        members = to_members(spread(rows, group))
-        blocks = members.groupBy(*group).agg(F.collect_list(_member(members, group)).alias("_members"))
-        pairs = blocks.withColumn("high", F.explode("_members")).withColumn("low", F.explode("_members"))
-    return pairs.where(F.col("high")[member] > F.col("low")[member]).select(*group, "high", "low")
+    small, large = split_groups(rows, group, F.count("*") > block_size)
+    pairs = _pairs_by_group(to_members(spread(small, group)), group)
+    if large is not None:
+        pairs = pairs.unionByName(_pairs_by_tile(materialize(to_members(large)), group, member, block_size))
+    return pairs.where(F.col("high")[member] > F.col("low")[member])
 
 
 def _member(members: DataFrame, group: Sequence[str]) -> Column:
     return F.struct(*(column for column in members.columns if column not in group))
 
 
+def _pairs_by_group(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    blocks = members.groupBy(*group).agg(F.collect_list(_member(members, group)).alias("_members"))
+    return blocks.withColumn("high", F.explode("_members")).select(*group, "high", F.explode("_members").alias("low"))
+
+
 def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
-    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    placed = members.join(materialize(sizes.where("_blocks > 1")), list(group), "left").select(
+    sizes = materialize(members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")))
+    placed = members.join(sizes, list(group)).select(
         *group,
         _member(members, group).alias("_member"),
-        F.pmod(F.xxhash64(member), blocks).alias("_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
+        F.pmod(F.xxhash64(member), "_blocks").alias("_block"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
     )
     corners = {"_first_block": F.least("_block", "_other"), "_second_block": F.greatest("_block", "_other")}
     tile = [*group, *corners]
@@ -58,4 +60,5 @@ def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_
         .select("*", F.inline("_members").alias("_high_block", "high"))
         .select("*", F.inline("_members").alias("_low_block", "low"))
         .where("_first_block = _second_block OR _high_block <> _low_block")
+        .select(*group, "high", "low")
     )

@@ -2,18 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tallyloom.sources.scratch import materialize
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; one per core on a single machine that leaves the setting open."""
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle by ``key`` into the session's full number of partitions, ahead of a step that multiplies rows.
+    """Shuffle by ``key`` into the full number of tasks, ahead of a step that multiplies rows.
 
     Adaptive execution would merge partitions by the bytes that go into such a step, not by those that come out.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
 
+def split_groups(rows: DataFrame, group: Sequence[str], is_unusual: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of groups for which the aggregate ``is_unusual`` holds, if there are any.
 
-def is_crowded(rows: DataFrame, group: Sequence[str], limit: int) -> bool:
-    """Whether any group has more than ``limit`` rows. Runs a job that reads the group columns alone."""
-    return not rows.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+    This runs a narrow aggregation now. It lets a plan rely on a bound for most groups and treat the rest apart.
+    """
+    unusual = rows.groupBy(*group).agg(is_unusual.alias("_unusual")).where("_unusual").select(*group)
+    if unusual.isEmpty():
+        return rows, None
+    unusual = materialize(unusual)
+    return rows.join(unusual, list(group), "left_anti"), rows.join(unusual, list(group), "left_semi")

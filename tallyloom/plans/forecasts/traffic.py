@@ -1,20 +1,21 @@
 """Next-week forecasts from web events: whether a user comes back, and how many hits a host gets."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.bits import WORD_DAYS, active_days, day_bit
-from tallyloom.operators.learning import fit_linear, fit_logistic
+from tallyloom.operators.learning import fit_logistic
 from tallyloom.plans.hosts.model import host_events
 from tallyloom.plans.users.model import user_events
 from tallyloom.sources.scratch import checkpoint
 
 WEEK = 7
 
-# The number of days before a forecast that a host's level is taken from.
-LEVEL_DAYS = 2 * WEEK
+# The numbers of recent days that a host's level may be taken from.
+LEVEL_SPANS = (7, 11, 15, 21)
 
 
 def user_returns(events: DataFrame, cutoff: date) -> DataFrame:
@@ -56,12 +57,12 @@ def user_returns(events: DataFrame, cutoff: date) -> DataFrame:
 def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each known host's hits for the seven days after ``cutoff``, beside the actual ones and last week's.
 
-    A forecast is a level times a weekday factor that all hosts share. The level is a blend of quantiles of the last
-    two weeks, which one-day bursts don't move; the blend is learned by forecasting the week before the cutoff.
+    A forecast is the host's level times a weekday factor that is learned from all hosts. The level is a median of
+    recent days, which one-day bursts don't move. How many days serve best is learned by forecasting the week before
+    the cutoff with each of the ``LEVEL_SPANS``.
     """
-    earlier = cutoff - timedelta(WEEK)
-    day = F.col("date")
-    in_reach = day > earlier - timedelta(LEVEL_DAYS)
+    day, earlier = F.col("date"), cutoff - timedelta(WEEK)
+    in_reach = day > earlier - timedelta(max(LEVEL_SPANS))
     hosts = checkpoint(
         host_events(events)
         .where(day <= cutoff + timedelta(WEEK))
@@ -73,46 +74,46 @@ def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
             F.map_from_entries(F.collect_list(F.when(in_reach, F.struct("date", "count")))).alias("hits"),
         )
     )
-    factor = _weekday_factor(hosts, cutoff)
-    features = [factor * F.col(level) for level in ("low", "middle", "high", "latest")]
-    # Errors grow with the level. Weighting by its inverse keeps the few big hosts from deciding for all.
-    weight = 1 / (1 + F.col("high"))
-    without_bursts = F.least("actual_hits", 3 * F.col("high") + 3)
-    model = fit_linear(_week_after(hosts, earlier), features, without_bursts, weight)
-    predicted = F.greatest(F.coalesce(model, factor * F.col("middle")), F.lit(0.0)).alias("predicted_hits")
-    return _week_after(hosts, cutoff).select("host", "date", "last_week_hits", "actual_hits", predicted)
-
-
-def _hits_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("hits", day), F.lit(0))
-
-
-def _week_after(hosts: DataFrame, origin: date) -> DataFrame:
-    """One row per host known on ``origin`` and day of the next week, with the host's levels up to the origin."""
-
-    def ordered_hits(days: int) -> Column:
-        since = F.greatest("first_day", F.lit(origin - timedelta(days - 1)))
-        return F.sort_array(F.transform(F.sequence(since, F.lit(origin)), _hits_on))
-
-    def quantile(ordered: str, share: float) -> Column:
-        return F.get(ordered, F.floor((F.size(ordered) - 1) * share + 0.5).cast("int"))
-
-    known = hosts.where(F.col("first_day") <= origin)
-    levels = known.withColumns({"long": ordered_hits(LEVEL_DAYS), "short": ordered_hits(WEEK)}).select(
-        "host",
-        "hits",
-        quantile("long", 0.25).alias("low"),
-        quantile("long", 0.5).alias("middle"),
-        quantile("long", 0.75).alias("high"),
-        quantile("short", 0.5).alias("latest"),
-    )
-    week = levels.withColumn("date", F.explode(F.sequence(F.lit(origin) + 1, F.lit(origin) + WEEK)))
-    return week.withColumns({"last_week_hits": _hits_on(F.col("date") - WEEK), "actual_hits": _hits_on(F.col("date"))})
+    factors = _weekday_factors(hosts, cutoff)
+    errors = (F.sum(F.abs(F.col(f"by_{span}") - F.col("actual_hits"))) for span in LEVEL_SPANS)
+    backtest = _week_after(hosts, earlier, factors, LEVEL_SPANS).agg(*errors).first()
+    _, span = min((error or 0, span) for error, span in zip(backtest, LEVEL_SPANS))
+    return _week_after(hosts, cutoff, factors, [span]).withColumnRenamed(f"by_{span}", "predicted_hits")
+
+
+def _weekday_factors(hosts: DataFrame, cutoff: date) -> list[float]:
+    """How each weekday from Monday compares with the mean day, by its median total up to the cutoff."""
+    days = hosts.select(F.explode("hits").alias("date", "hits")).where(F.col("date") <= cutoff)
+    totals = days.groupBy("date").agg(F.sum("hits").alias("hits"))
+    typical = dict(totals.groupBy(F.weekday("date")).agg(F.median("hits")).take(WEEK))
+    mean = sum(typical.values()) / len(typical) if typical else 1
+    return [typical.get(weekday, mean) / mean for weekday in range(WEEK)]
 
 
-def _weekday_factor(hosts: DataFrame, cutoff: date) -> Column:
-    """How the weekday of ``date`` compares with the mean day, by the median total of each weekday up to the cutoff."""
-    totals = hosts.select(F.explode("hits").alias("date", "count")).where(F.col("date") <= cutoff).groupBy("date").sum()
-    typical = dict(totals.groupBy(F.weekday("date")).agg(F.median("sum(count)")).take(WEEK))
-    mean = sum(typical.values()) / len(typical) if typical else 1
-    return F.get(F.lit([typical.get(weekday, mean) / mean for weekday in range(WEEK)]), F.weekday("date"))
+def _week_after(hosts: DataFrame, origin: date, factors: list[float], spans: Sequence[int]) -> DataFrame:
+    """One row per host known on ``origin`` and day of the next week, with a forecast ``by_<span>`` for each span."""
+
+    def hits_on(day: Column) -> Column:
+        return F.coalesce(F.try_element_at("hits", day), F.lit(0))
+
+    def factor_on(day: Column) -> Column:
+        return F.get(F.lit(factors), F.weekday(day))
+
+    def level(span: int) -> Column:
+        days = F.sequence(F.greatest("first_day", F.lit(origin - timedelta(span - 1))), F.lit(origin))
+        adjusted = F.sort_array(F.transform(days, lambda day: hits_on(day) / factor_on(day)))
+        return F.get(adjusted, F.floor(F.size(days) / 2).cast("int"))
+
+    day = F.col("date")
+    return (
+        hosts.where(F.col("first_day") <= origin)
+        .withColumns({f"by_{span}": level(span) for span in spans})
+        .withColumn("date", F.explode(F.sequence(F.lit(origin) + 1, F.lit(origin) + WEEK)))
+        .select(
+            "host",
+            "date",
+            hits_on(day - WEEK).alias("last_week_hits"),
+            hits_on(day).alias("actual_hits"),
+            *((F.col(f"by_{span}") * factor_on(day)).alias(f"by_{span}") for span in spans),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.box_score import ABSENCE_CODES, clock_minutes, has_code
@@ -86,7 +86,7 @@ def game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
 def sides(headers: DataFrame) -> DataFrame:
     """Each header twice, as ``side`` 'home' and 'away', with that side's ``team_id``, ``points`` and ``conceded``."""
 
-    def side(name: str, team: str, points: str, conceded: str):
+    def side(name: str, team: str, points: str, conceded: str) -> Column:
         columns = {"side": F.lit(name), "team_id": F.col(team), "points": F.col(points), "conceded": F.col(conceded)}
         return F.struct(*(column.alias(alias) for alias, column in columns.items()))
 

@@ -7,14 +7,15 @@ distances and PageRank work on lineups directly; the other analyses pair up each
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.cliques import clique_edges, fold_groups, with_cliques
+from tallyloom.operators.graph.cliques import clique_edges, cliques_of_groups, cliques_of_sets, store_cliques
 from tallyloom.operators.graph.communities import label_communities
 from tallyloom.operators.graph.components import label_components, star_edges
 from tallyloom.operators.graph.distance import distances
 from tallyloom.operators.graph.edges import both_directions, name_groups
 from tallyloom.operators.graph.pagerank import pagerank
 from tallyloom.operators.graph.triangles import count_triangles
-from tallyloom.operators.pairs import meetings
+from tallyloom.operators.pairs import BLOCK_SIZE, meetings
+from tallyloom.operators.partitioning import split_groups
 from tallyloom.sources.scratch import materialize
 
 LINEUP = ("game_id", "team_id")
@@ -25,8 +26,9 @@ def _players(details: DataFrame) -> DataFrame:
 
 
 def _appearances(details: DataFrame) -> DataFrame:
-    """One row per game and player, with the ``teams`` that listed them: one, unless a line was misfiled."""
-    return details.groupBy("game_id", "player_id").agg(F.collect_set("team_id").alias("teams"))
+    """One row per game and player, with the ``teams`` that listed them and, if that is just one, the ``team``."""
+    listed = details.groupBy("game_id", "player_id").agg(F.collect_set("team_id").alias("teams"))
+    return listed.withColumn("team", F.when(F.size("teams") == 1, F.col("teams")[0]))
 
 
 def _by_pair(pairs: DataFrame) -> GroupedData:
@@ -36,15 +38,42 @@ def _by_pair(pairs: DataFrame) -> GroupedData:
 def teammate_cliques(details: DataFrame) -> DataFrame:
     """The network as weighted cliques.
 
-    Two players who are both listed for both teams of a game share two lineups but one game. A clique of the two
+    Players who are listed for both teams of a game share two lineups but only one game. A clique of those players
     with a negative weight takes the surplus back.
     """
+    is_irregular = (F.count("*") > BLOCK_SIZE) | (F.count_distinct("team_id") > 2)
+    regular, irregular = split_groups(details, ["game_id"], is_irregular)
+    if irregular is None:
+        return store_cliques(_folded_lineups(regular))
+    return store_cliques(_folded_lineups(regular), *_lineups_of_any_size(irregular))
+
+
+def _folded_lineups(details: DataFrame) -> DataFrame:
+    """The cliques of small games with at most two teams. Equal lineups become one, weighted by their number."""
+    lineups = F.col("lineups")
+    counted = F.transform(lineups, lambda lineup: F.struct(lineup.alias("vertices"), F.lit(1).alias("weight")))
+    in_both = F.array_intersect(lineups[0], F.get(lineups, 1)).alias("vertices")
+    return cliques_of_sets(
+        details.groupBy(*LINEUP)
+        .agg(F.sort_array(F.collect_set("player_id")).alias("lineup"))
+        .groupBy("game_id")
+        .agg(F.collect_list("lineup").alias("lineups"))
+        .select(F.inline(F.array_append(counted, F.struct(in_both, F.lit(-1).alias("weight")))))
+        .where(F.size("vertices") > 1)
+        .groupBy("vertices")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _lineups_of_any_size(details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lineups of any games as they are, and the surplus of each two players who share several in one game."""
     appearances = materialize(_appearances(details))
-    lineups = fold_groups(appearances.selectExpr("game_id", "explode(teams) AS team_id", "player_id AS vertex"), LINEUP)
+    members = appearances.selectExpr("game_id", "explode(teams) AS team_id", "player_id AS vertex")
     listed_twice = meetings(appearances.where(F.size("teams") > 1), ["game_id"], "player_id")
-    surplus = F.greatest(F.size(F.array_intersect("high.teams", "low.teams")) - 1, F.lit(0))
-    corrections = _by_pair(listed_twice).agg((-F.sum(surplus)).alias("weight")).where("weight < 0")
-    return with_cliques(lineups, corrections.select(F.array("a", "b").alias("vertices"), "weight"))
+    surplus = F.size(F.array_intersect("high.teams", "low.teams")) - 1
+    corrections = _by_pair(listed_twice.where(surplus > 0)).agg((-F.sum(surplus)).alias("weight"))
+    as_sets = corrections.select(F.array("a", "b").alias("vertices"), "weight")
+    return cliques_of_groups(members, LINEUP), cliques_of_sets(as_sets)
 
 
 def top_partners(details: DataFrame, places: int = 3) -> DataFrame:
@@ -56,9 +85,10 @@ def top_partners(details: DataFrame, places: int = 3) -> DataFrame:
 
 def neighbour_counts(details: DataFrame) -> DataFrame:
     """Each player's distinct games, teams, teammates, opponents, and people met in both roles."""
+    same_team = F.col("high.team") == F.col("low.team")
     relations = _by_pair(meetings(details, ["game_id"], "player_id", _appearances)).agg(
-        F.bool_or(F.arrays_overlap("high.teams", "low.teams")).alias("with"),
-        F.bool_or(F.expr("size(high.teams) > 1 OR high.teams <> low.teams")).alias("against"),
+        F.bool_or(F.coalesce(same_team, F.arrays_overlap("high.teams", "low.teams"))).alias("with"),
+        F.bool_or(F.coalesce(~same_team, F.lit(True))).alias("against"),
     )
     people = (
         both_directions(relations)

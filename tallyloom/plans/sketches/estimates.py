@@ -5,7 +5,7 @@ Every sketch has a fixed maximum size and is merged within map tasks first, so a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.plans.games.model import counted_headers, line_points
@@ -98,14 +98,16 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) ->
         *(F.expr(f"approx_top_k_accumulate({column}, {TRACKED_KEYS})").alias(column) for column in columns),
     )
 
-    def candidates(column: str):
+    def candidates(column: str) -> Column:
         # No more than 1 / cutoff values can reach the cutoff; twice that leaves room for overestimates.
         top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({column}, {TRACKED_KEYS}), {int(2 / cutoff)})")
         return F.transform(top, lambda found: F.struct(F.lit(column), found["item"].cast("string"), found["count"]))
 
-    merged = partial.agg(F.sum("_rows").alias("_rows"), F.concat(*map(candidates, columns)).alias("candidates"))
+    # Grouping by a constant spares the merge from empty partitions, for which it has no sketch to return.
     return (
-        merged.select("_rows", F.inline("candidates").alias("key_column", "key_value", "approx_events"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), F.concat(*map(candidates, columns)).alias("candidates"))
+        .select("_rows", F.inline("candidates").alias("key_column", "key_value", "approx_events"))
         .where(F.isnotnull("key_value") & (F.col("approx_events") >= cutoff * F.col("_rows")))
         .drop("_rows")
     )

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.operators.partitioning import SHUFFLE_PARTITIONS, task_count
 from tallyloom.sources.raw import stream_source
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Load, Table, Warehouse
@@ -81,7 +82,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.warehouse.folder / f"_streams/{self.table.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(spark, STATE_ON_DISK if self.keeps_state else {}):
+        state_settings = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(task_count(spark))}
+        with _defaults(spark, state_settings if self.keeps_state else {}):
             return writer.start()
 
     def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.cliques import clique_edges, fold_groups
+from tallyloom.operators.graph.cliques import clique_edges, cliques_of_groups
 from tallyloom.operators.graph.communities import label_communities
 from tallyloom.operators.graph.components import label_components, star_edges
 from tallyloom.operators.graph.distance import LEVELS_PER_PLAN, distances
@@ -32,9 +32,12 @@ def memberships(spark, groups):
     return members.select("vertex").distinct(), members
 
 
-def test_components_of_a_long_chain_a_hub_and_extreme_ids(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000], ids=["many chunks", "one chunk"])
+def test_components_of_a_long_chain_a_hub_and_extreme_ids(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     groups = [*chain(0, 1500), *star(5000, 300), (-(2**63), 2**63 - 1), (-1,)]
-    vertices, members = memberships(spark, groups)
+    vertices, members = memberships(session, groups)
     found = name_groups(label_components(vertices, star_edges(members, ["number"])))
     component_of = graphs.components(graphs.graph_of_groups(groups))
     assert_rows(found, [(vertex, min(component), len(component)) for vertex, component in component_of.items()])
@@ -42,7 +45,7 @@ def test_components_of_a_long_chain_a_hub_and_extreme_ids(spark):
 
 def test_distances_have_no_depth_limit(spark):
     groups = [*chain(0, LEVELS_PER_PLAN + 3), (1, 40, 41), (41, 40, 42), (90, 91)]
-    found = distances(fold_groups(memberships(spark, groups)[1], ["number"]), source=1)
+    found = distances(cliques_of_groups(memberships(spark, groups)[1], ["number"]), source=1)
     expected = graphs.search(graphs.graph_of_groups(groups), 1)
     assert_rows(found.select("vertex", "hops", "via"), [(vertex, *path) for vertex, path in expected.items()])
 
@@ -50,13 +53,13 @@ def test_distances_have_no_depth_limit(spark):
 def test_pagerank_meets_its_tolerance_on_bipartite_and_isolated_parts(spark):
     groups = [*star(100, 200), *chain(0, 30), (0, 1), (0, 1), (40, 41, 42, 0), (50,), (51,)]
     vertices, members = memberships(spark, groups)
-    found = pagerank(vertices, fold_groups(members, ["number"]), tolerance=1e-4).select("vertex", "score")
+    found = pagerank(vertices, cliques_of_groups(members, ["number"]), tolerance=1e-4).select("vertex", "score")
     assert dict(found.collect()) == pytest.approx(graphs.pagerank(graphs.graph_of_groups(groups)), rel=1e-4)
 
 
 def test_a_clique_too_large_to_pair_up_is_ranked_and_searched(spark):
     vertices = spark.range(200_000).toDF("vertex")
-    cliques = fold_groups(vertices.withColumn("number", F.lit(0)), ["number"])
+    cliques = cliques_of_groups(vertices.withColumn("number", F.lit(0)), ["number"])
     assert pagerank(vertices, cliques).agg(F.min("score"), F.max("score")).first() == pytest.approx((1, 1), rel=1e-3)
     assert_rows(distances(cliques, 5).groupBy("hops", "via").count(), [(0, None, 1), (1, 5, 199_999)])
 
@@ -66,7 +69,7 @@ def test_triangles_around_a_hub(spark):
     vertices, members = memberships(spark, groups)
     graph = graphs.graph_of_groups(groups)
     closed = {vertex: sum(b in graph[a] for a, b in combinations(graph[vertex], 2)) for vertex in graph}
-    found = count_triangles(vertices, clique_edges(fold_groups(members, ["number"]))).drop("clustering")
+    found = count_triangles(vertices, clique_edges(cliques_of_groups(members, ["number"]))).drop("clustering")
     assert_rows(found, [(vertex, len(graph[vertex]), closed[vertex]) for vertex in graph])
 
 
@@ -74,6 +77,7 @@ def test_communities_come_close_to_louvain_without_any_planted_structure(spark):
     rng = random.Random(1)
     groups = [rng.sample(range(150), 4) for _ in range(200)]
     vertices, members = memberships(spark, groups)
-    labels = label_communities(vertices, clique_edges(fold_groups(members, ["number"]))).select("vertex", "label")
+    edges = clique_edges(cliques_of_groups(members, ["number"]))
+    labels = label_communities(vertices, edges).select("vertex", "label")
     graph = graphs.graph_of_groups(groups)
     assert graphs.modularity(graph, dict(labels.collect())) >= 0.85 * graphs.modularity(graph, graphs.louvain(graph))
