@@ -14,6 +14,7 @@ from tallyloom.plans.actors.jobs import refresh_actors
 from tallyloom.plans.graph.jobs import CORE_PARTS, PARTS, build_graph
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.plans.players.jobs import refresh_players
+from tallyloom.plans.upkeep.catalog import register_views
 from tallyloom.plans.upkeep.daily import refresh_activity
 from tallyloom.plans.upkeep.rebuild import Horizon, rebuild_warehouse
 from tallyloom.session import build_session
@@ -66,6 +67,11 @@ def run_query(spark: SparkSession, sources: str, output: str | None, name: str)
     return result.write.parquet(output) if output else result
 
 
+def run_sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    register_views(Warehouse(spark, warehouse))
+    return spark.sql(statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per entry point; each option is named after the argument that it fills."""
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
@@ -106,6 +112,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes' (default: catch up once)")
     stream.add_argument("--files-per-batch", type=int)
 
+    sql = commands.add_parser("sql", help="run Spark SQL on the modelled tables and print the first rows")
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    sql.set_defaults(job=run_sql)
+
     queries = ready_made_queries()
     listing = "\n".join(f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items())
     query = commands.add_parser(

@@ -1,14 +1,15 @@
 """Reduced facts: one row per month and entity, with one array entry per day for each measure."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def days_in_month() -> Column:
-    """The length of the calendar month of a reduced row."""
-    return F.dayofmonth(F.last_day("month"))
+def days_in_month(through: date = date.max) -> Column:
+    """The number of days of a reduced row's month, counting only those ``through`` a given day."""
+    return F.dayofmonth(F.least(F.last_day("month"), F.lit(through)))
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,13 @@
 """Jobs that keep the actor tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.operators.dedupe import replace_by_key
 from tallyloom.plans.actors.model import ACTOR_HISTORY, ACTORS, CAREER, RANGES, active_years
 from tallyloom.plans.loaders import HistoryLoader, SnapshotLoader, refresh
 from tallyloom.plans.periods import FIRST_YEAR
 from tallyloom.sources.raw import read_source
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -39,12 +39,12 @@ def restate_history(
 ) -> DataFrame:
     """Correct the stored history for credits that arrived late, and return the inserts, updates and deletes.
 
-    ``films`` holds all credits, the late ones included. Only the actors in ``late_films`` are derived again.
+    ``films`` holds all credits, the late ones included. Only the actors in ``late_films`` are derived again. If the
+    warehouse has the ``actors`` table, which later years are merged from, that is corrected in the same step.
     """
-    loader = history_loader(warehouse, films, first_year)
-    through = loader.coverage.last
-    affected = late_films.where(late_films.film_year.between(first_year, through)).select("actorid").distinct()
-    restated = materialize(loader.ranges(loader.source.activity.join(affected, "actorid", "left_semi"), through))
-    stored = warehouse.read(ACTOR_HISTORY)
-    warehouse.write(ACTOR_HISTORY, replace_by_key(stored, restated, ["actorid"]))
-    return RANGES.changes(stored.join(restated, "actorid", "left_semi"), restated)
+    late_actors = materialize(late_films.where(F.col("film_year") >= first_year).select("actorid").distinct())
+    history = history_loader(warehouse, films.join(late_actors, "actorid", "left_semi"), first_year)
+    stored, restated = warehouse.read(ACTOR_HISTORY), checkpoint(history.ranges(history.coverage.last))
+    unaffected = stored.join(late_actors, "actorid", "left_anti")
+    warehouse.publish(warehouse.stage(ACTOR_HISTORY, unaffected.unionByName(restated)), *history.source.stage_repair())
+    return RANGES.changes(stored.join(late_actors, "actorid", "left_semi"), restated)

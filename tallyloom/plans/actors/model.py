@@ -21,6 +21,7 @@ ACTORS = Table(
     key=("actorid", "current_year"),
     domains={"quality_class": CLASSES},
     partition="current_year",
+    gather=True,
 )
 ACTOR_HISTORY = Table(
     "actors_history_scd",

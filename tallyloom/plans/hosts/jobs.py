@@ -15,7 +15,7 @@ from tallyloom.plans.hosts.model import (
     daily_metrics,
     host_days,
 )
-from tallyloom.plans.loaders import MonthArrayLoader, SnapshotLoader
+from tallyloom.plans.loaders import Coverage, MonthArrayLoader, SnapshotLoader
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.sources.scratch import checkpoint
 from tallyloom.sources.warehouse import Warehouse
@@ -51,17 +51,19 @@ def rebuild_arrays(warehouse: Warehouse, events: DataFrame, whole_months: bool =
 
 
 def repair_arrays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Recount the host days that have late events, upsert their rows as whole months, and return those rows.
+    """Recount the host days that have late events, upsert their monthly rows, and return those rows.
 
     Visitors cannot be added up, so ``events`` must hold all events of the days to check, late or not. Months
-    without a late event are not rewritten. ``action`` tells whether a row was an ``insert`` or an ``update``.
+    without a late event are not rewritten. A table that is loaded day by day is repaired up to its latest day, any
+    other in whole months. ``action`` tells whether a row was an ``insert`` or an ``update``.
     """
-    key = list(HOST_ACTIVITY_REDUCED.key)
-    recounted = daily_metrics(events, F.count_if(is_late()).alias("late_hits")).where("late_hits > 0")
-    affected = HOST_ARRAYS.by_month(recounted, F.sum("late_hits").alias("late_hits"))
+    key, coverage = list(HOST_ACTIVITY_REDUCED.key), Coverage.of(warehouse, HOST_ACTIVITY_REDUCED)
+    through = coverage.last if coverage else date.max
+    recounted = daily_metrics(events, F.count_if(is_late()).alias("late_hits")).where(F.col("date") <= through)
+    affected = HOST_ARRAYS.by_month(recounted.where("late_hits > 0"), F.sum("late_hits").alias("late_hits"))
     with_stored = affected.join(warehouse.read(HOST_ACTIVITY_REDUCED), key, "left").withColumn(
         "action", F.when(F.isnull("hit_array"), "insert").otherwise("update")
     )
-    repaired = checkpoint(HOST_ARRAYS.spread(with_stored, days_in_month()))
+    repaired = checkpoint(HOST_ARRAYS.spread(with_stored, days_in_month(through)))
     warehouse.upsert(HOST_ACTIVITY_REDUCED, repaired)
     return repaired.select(*key, "action", "late_hits", *HOST_ARRAYS.arrays)

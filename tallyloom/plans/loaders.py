@@ -19,8 +19,9 @@ from tallyloom.concurrency import map_concurrently
 from tallyloom.operators.activity_words import ActivityWords
 from tallyloom.operators.cumulative import Cumulative, Period
 from tallyloom.operators.date_lists import DateLists
-from tallyloom.operators.month_arrays import MonthArrays
+from tallyloom.operators.month_arrays import MonthArrays, days_in_month
 from tallyloom.operators.scd import History
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Load, Marks, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -118,6 +119,16 @@ class SnapshotLoader(Loader):
         rows = self.shape.advance(self.warehouse.read(self.table, [shift(period, -1)]), self.activity, period)
         return self.warehouse.stage(self.table, rows, [period], marks, step)
 
+    def stage_repair(self) -> list[Load]:
+        """Stage the table, if it is stored, with the snapshots of the entities in ``activity`` derived again."""
+        coverage = Coverage.of(self.warehouse, self.table)
+        if not coverage:
+            return []
+        rows = self.shape.snapshots(self.activity, coverage.last)
+        if coverage.first is not None:
+            rows = rows.where(F.col(self.table.partition) >= coverage.first)
+        return [self.warehouse.stage_upsert(self.table, materialize(rows))]
+
 
 @dataclass
 class HistoryLoader(Loader):
@@ -126,14 +137,14 @@ class HistoryLoader(Loader):
     shape: History
     source: SnapshotLoader
 
-    def ranges(self, activity: DataFrame, through: Period) -> DataFrame:
-        """The history rows of the entities in ``activity``."""
-        spans = self.source.shape.spans(activity, through, self.shape.start, self.shape.end)
+    def ranges(self, through: Period) -> DataFrame:
+        """The history as of a period, computed from the source's activity."""
+        spans = self.source.shape.spans(self.source.activity, through, self.shape.start, self.shape.end)
         return self._stamp(self.shape.backfill(spans), through)
 
     def stage_backfill(self, through: Period, step: str = "") -> Load:
         marks = Coverage(through, through).as_marks(self.table)
-        return self.warehouse.stage(self.table, self.ranges(self.source.activity, through), None, marks, step)
+        return self.warehouse.stage(self.table, self.ranges(through), None, marks, step)
 
     def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:
         marks = self._coverage_with(period)._replace(first=period - 1).as_marks(self.table)
@@ -154,8 +165,7 @@ class MonthArrayLoader(Loader):
     daily: DataFrame
 
     def stage_backfill(self, through: Period, step: str = "") -> Load:
-        length = F.dayofmonth(F.least(F.last_day("month"), F.lit(through)))
-        rows = self.shape.build(self.daily.where(F.col("date") <= through), length)
+        rows = self.shape.build(self.daily.where(F.col("date") <= through), days_in_month(through))
         return self.warehouse.stage(self.table, rows, None, Coverage(None, through).as_marks(self.table), step)
 
     def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:

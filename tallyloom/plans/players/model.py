@@ -25,6 +25,7 @@ PLAYERS = Table(
     key=("player_name", "current_season"),
     domains={"scoring_class": CLASSES},
     partition="current_season",
+    gather=True,
 )
 PLAYER_HISTORY = Table(
     "players_scd",

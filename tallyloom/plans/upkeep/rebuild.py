@@ -2,43 +2,25 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans import periods
 from tallyloom.plans.actors import jobs as actor_jobs
-from tallyloom.plans.actors.model import ACTOR_HISTORY, ACTORS
 from tallyloom.plans.games.jobs import stage_fact
 from tallyloom.plans.games.model import GAME_FACT
 from tallyloom.plans.graph.jobs import graph_steps
-from tallyloom.plans.graph.model import EDGES, VERTICES
 from tallyloom.plans.hosts import jobs as host_jobs
-from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_CUMULATED
 from tallyloom.plans.loaders import Loader
 from tallyloom.plans.players import jobs as player_jobs
-from tallyloom.plans.players.model import PLAYER_HISTORY, PLAYERS
 from tallyloom.plans.steps import Step, complete_run
+from tallyloom.plans.upkeep.catalog import row_counts
 from tallyloom.plans.users import jobs as user_jobs
-from tallyloom.plans.users.model import USER_DEVICE_DAYS, USER_DEVICES_CUMULATED, device_days
+from tallyloom.plans.users.model import USER_DEVICE_DAYS, device_days
 from tallyloom.sources.raw import read_sources
 from tallyloom.sources.warehouse import Load, Warehouse
 
-TABLES = (
-    ACTORS,
-    ACTOR_HISTORY,
-    PLAYERS,
-    PLAYER_HISTORY,
-    HOST_CUMULATED,
-    HOST_ACTIVITY_REDUCED,
-    USER_DEVICE_DAYS,
-    USER_DEVICES_CUMULATED,
-    GAME_FACT,
-    VERTICES,
-    EDGES,
-)
-
 
 @dataclass(frozen=True)
 class Horizon:
@@ -95,8 +77,4 @@ def rebuild_warehouse(
     warehouse = Warehouse(spark, output)
     for steps in rebuild_phases(warehouse, sources, horizon or Horizon()):
         complete_run(warehouse, run, steps)
-    counts = (
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in TABLES
-    )
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts(warehouse)

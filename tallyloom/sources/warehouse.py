@@ -37,7 +37,7 @@ class Table:
 
     A ``key`` must be unique and free of nulls, and a keyed table's ``domains`` columns may only hold the listed values.
     The table has one folder per value of the ``partition`` column or, with ``buckets``, per hash bucket of it.
-    ``gather`` shuffles rows to their folder before a write, for tables that would otherwise get many small files.
+    ``gather`` shuffles rows to their folder before a write to several, which would otherwise leave many small files.
     """
 
     name: str
@@ -81,6 +81,11 @@ class Load:
     replaces: Sequence | None
     marks: Marks
 
+    @property
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that this load has rows for."""
+        return _partition_values(self.folders)
+
 
 class Warehouse:
     """A folder of modelled tables."""
@@ -106,11 +111,11 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The published rows of a table, or of some partitions. Later writes don't change the DataFrame."""
-        return self._scan(table, table.folders_of(self._latest()["tables"].get(table.name, []), partitions))
+        return self._scan(table, table.folders_of(self._live_folders(table), partitions))
 
     def partitions(self, table: Table) -> list[str]:
         """The values, as text, of the published partitions of a partitioned table."""
-        return sorted({folder.rpartition("=")[2] for folder in self._latest()["tables"].get(table.name, [])})
+        return _partition_values(self._live_folders(table))
 
     def mark(self, name: str, default=None):
         """A progress mark, as last published."""
@@ -128,7 +133,7 @@ class Warehouse:
         if receipt and self.folder.exists(receipt):
             folders = json.loads(self.folder.read_text(receipt))
             return Load(table, folders, self._scan(table, folders), replaces, marks)
-        folders = self._write_files(table, rows)
+        folders = self._write_files(table, rows, gather=table.gather and len(replaces or ()) != 1)
         written = self._scan(table, folders)
         if table.key:
             require_valid(written, table.name, table.key, table.domains)
@@ -166,9 +171,16 @@ class Warehouse:
         touched = self.touched_partitions(table, changes)
         return self.stage(table, combine(self.read(table, touched)), touched)
 
+    def stage_upsert(self, table: Table, changes: DataFrame) -> Load:
+        """Stage an insert-or-replace by key, for a table whose key determines the partition.
+
+        ``changes`` is read more than once, so checkpoint it unless it is cheap.
+        """
+        return self.stage_merge(table, changes, lambda stored: replace_by_key(stored, changes, table.key))
+
     def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Insert or replace rows by key. ``changes`` is read more than once, so checkpoint it unless it is cheap."""
-        self.publish(self.stage_merge(table, changes, lambda stored: replace_by_key(stored, changes, table.key)))
+        """Stage and publish an upsert."""
+        self.publish(self.stage_upsert(table, changes))
 
     def _latest(self) -> dict:
         with self._lock:
@@ -177,7 +189,10 @@ class Warehouse:
                 self._version += 1
             return self._manifest
 
-    def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
+    def _live_folders(self, table: Table) -> list[str]:
+        return self._latest()["tables"].get(table.name, [])
+
+    def _write_files(self, table: Table, rows: DataFrame, gather: bool) -> list[str]:
         schema = table.schema
         rows = rows.select(schema.names)
         if rows.schema.simpleString() != schema.simpleString():
@@ -188,7 +203,7 @@ class Warehouse:
             rows.write.parquet(self.folder / load)
             return [load]
         rows = table.with_folder_column(rows)
-        if table.gather:
+        if gather:
             rows = rows.hint("rebalance", table.folder_column)
         rows.write.partitionBy(table.folder_column).parquet(self.folder / load)
         return [f"{load}/{name}" for name in self.folder.children(load) if name.startswith(f"{table.folder_column}=")]
@@ -201,5 +216,9 @@ class Warehouse:
         return reader.parquet(*(self.folder / folder for folder in folders)).select(schema.names)
 
 
+def _partition_values(folders: Iterable[str]) -> list[str]:
+    return sorted({folder.rpartition("=")[2] for folder in folders})
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"

@@ -1,45 +1,56 @@
 """The game fact from a stream of lines and a stream of headers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.plans.games.model import GAME_FACT, game_fact
 from tallyloom.sources.raw import SCHEMAS
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Load, Table
-from tallyloom.streaming.job import StreamJob
+from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
 
-# Every line and header that has arrived, repeats included. Batches only append to them.
-ARRIVED_LINES = Table("arrived_game_details", SCHEMAS["game_details"])
-ARRIVED_HEADERS = Table("arrived_games", SCHEMAS["games"])
+# This many consecutive game ids share a bucket, so a batch of recent games reads few buckets.
+GAMES_PER_RANGE = 4096
 
 
+@dataclass
 class GameFactStream(StreamJob):
     """Keeps ``fact_game_details`` while lines and headers arrive in any order and correct each other.
 
-    Both are kept as they come, so a line waits for its header for as long as it takes. A batch derives the games
-    that it touches again, and rewrites the seasons that any of their headers has ever named.
+    Both are appended to tables of their own as they come, so a line waits for its header for as long as it takes.
+    A batch derives the games that it touches again, from the ``buckets`` that hold them, and rewrites the seasons
+    that any of their headers has named.
     """
 
+    buckets: int = DEFAULT_BUCKETS
+
     inputs = ("game_details", "games")
     table = GAME_FACT
 
-    def transform(self, details: DataFrame, games: DataFrame) -> DataFrame:
-        lines = details.withColumn("kept_in", F.lit(ARRIVED_LINES.name))
-        return lines.unionByName(games.withColumn("kept_in", F.lit(ARRIVED_HEADERS.name)), allowMissingColumns=True)
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        details, games = (stream.withColumn("source", F.lit(name)) for stream, name in zip(streams, self.inputs))
+        both = details.unionByName(games, allowMissingColumns=True)
+        return both.withColumn("id_range", F.expr(f"game_id DIV {GAMES_PER_RANGE}"))
 
     def stage(self, batch: DataFrame) -> list[Load]:
-        arrivals = [
-            self.warehouse.stage(table, batch.where(F.col("kept_in") == table.name), replaces=[])
-            for table in (ARRIVED_LINES, ARRIVED_HEADERS)
-        ]
-        touched = materialize(DataFrame.union(*(load.rows.select("game_id") for load in arrivals)).distinct())
+        def append(source: str) -> Load:
+            columns = f"{SCHEMAS[source]}, id_range BIGINT"
+            arrived = Table(f"arrived_{source}", columns, partition="id_range", buckets=self.buckets)
+            return self.warehouse.stage(arrived, batch.where(F.col("source") == source), replaces=[])
+
+        new_lines, new_headers = map_concurrently(self.warehouse.spark, append, self.inputs)
+        buckets = {*new_lines.partitions, *new_headers.partitions}
+        touched = materialize(new_lines.rows.select("game_id").union(new_headers.rows.select("game_id")).distinct())
         details, games = (
-            self.warehouse.read(load.table).union(load.rows).join(touched, "game_id", "left_semi") for load in arrivals
+            self.warehouse.read(load.table, buckets).union(load.rows).join(touched, "game_id", "left_semi")
+            for load in (new_lines, new_headers)
         )
 
         def combine(stored: DataFrame) -> DataFrame:
             return stored.join(touched, "game_id", "left_anti").unionByName(game_fact(details, games))
 
         seasons = games.select(F.col("season").alias("dim_season"))
-        return [*arrivals, self.warehouse.stage_merge(self.table, seasons, combine)]
+        return [new_lines, new_headers, self.warehouse.stage_merge(self.table, seasons, combine)]

@@ -12,12 +12,14 @@ DELIVERIES = 3
 
 
 def delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    """The part that each row belongs to: by load time where the source records one, otherwise by a hash of the row."""
-    if "loaded_at" not in rows.columns:
-        return F.pmod(F.xxhash64(*rows.columns), deliveries)
-    day = F.unix_date(F.to_date("loaded_at"))
-    first, last = (bound or 0 for bound in rows.agg(F.min(day), F.max(day)).first())
-    return F.floor((F.coalesce(day, F.lit(last)) - first) * deliveries / (last - first + 1))
+    """Which of about equal parts each row belongs to: by load day where that splits the rows, otherwise by hash."""
+    if "loaded_at" in rows.columns:
+        day = F.unix_date(F.to_date("loaded_at"))
+        shares = [part / deliveries for part in range(1, deliveries + 1)]
+        (last_days,) = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()
+        if len(set(last_days or ())) == deliveries:
+            return sum(F.when(day > last, 1).otherwise(0) for last in last_days)
+    return F.pmod(F.xxhash64(*rows.columns), deliveries)
 
 
 def replay(job: StreamJob, sources: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -76,10 +76,12 @@ def test_a_stopped_refresh_shows_no_half_year_and_is_completed_without_rewriting
 def test_a_restatement_gives_the_full_history_and_finds_nothing_the_second_time(warehouse, films, odd_sources):
     is_late = F.year("loaded_at") >= 2022
     jobs.history_loader(warehouse, films.where(~is_late)).backfill(2021)
+    jobs.actors_loader(warehouse, films.where(~is_late)).backfill(2022)
     changes = jobs.restate_history(warehouse, films, films.where(is_late))
     assert_rows(changes.select("action").distinct(), [("insert",), ("update",), ("delete",)])
     assert_rows(jobs.restate_history(warehouse, films, films.where(is_late)), [])
     assert_matches_sql(warehouse.read(ACTOR_HISTORY), odd_sources, sql.HISTORY_BACKFILL)
+    assert_matches_sql(warehouse.read(ACTORS), odd_sources, sql.CUMULATIVE_BACKFILL)
 
 
 def test_the_roster_is_sorted_by_code_point_with_the_nameless_last(spark, odd_sources):

@@ -47,3 +47,9 @@ def test_a_repair_gives_the_arrays_of_all_events_however_often_it_runs(warehouse
     for _ in range(2):
         jobs.repair_arrays(warehouse, events)
         assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, sql.ARRAYS_OF_WHOLE_MONTHS)
+
+
+def test_a_table_that_is_loaded_daily_is_repaired_up_to_its_latest_day(warehouse, events, odd_sources):
+    jobs.arrays_loader(warehouse, events.where(~is_late())).backfill(date(2023, 1, 22))
+    jobs.repair_arrays(warehouse, events)
+    assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, sql.arrays_through("2023-01-22"))

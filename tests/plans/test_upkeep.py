@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_CUMULATED
 from tallyloom.plans.steps import complete_run
-from tallyloom.plans.upkeep import queries, rebuild, sql
+from tallyloom.plans.upkeep import catalog, queries, rebuild, sql
 from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity
 from tallyloom.plans.users.model import USER_DEVICES_CUMULATED
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -40,7 +40,7 @@ def test_a_failed_rebuild_is_completed_with_every_table_right(spark, warehouse,
 
     rebuild.rebuild_warehouse(spark, odd_sources, warehouse.folder.path)
     assert len(warehouse.folder.children(HOST_CUMULATED.name)) == 1
-    for table in rebuild.TABLES:
+    for table in catalog.TABLES:
         assert_matches_sql(warehouse.read(table), odd_sources, sql.REBUILT_TABLES[table.name])
 
 

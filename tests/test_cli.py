@@ -14,10 +14,12 @@ def test_a_query_is_written_whole(spark, odd_sources, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), odd_sources, host_sql.DAILY_METRICS)
 
 
-def test_a_refresh_fills_the_warehouse(warehouse, odd_sources):
+def test_a_refresh_fills_the_warehouse_and_sql_reads_it(warehouse, odd_sources, capsys):
     folders = ["--sources", odd_sources, "--output", warehouse.folder.path]
     cli.main(["refresh-activity", *folders, "--target-day", "2023-01-31"])
     assert_matches_sql(warehouse.read(HOST_CUMULATED), odd_sources, host_sql.LISTS_BACKFILL)
+    cli.main(["sql", "SELECT max(date) FROM host_cumulated", "--warehouse", warehouse.folder.path])
+    assert "2023-01-31" in capsys.readouterr().out
 
 
 def test_a_graph_build_prints_its_counts(warehouse, odd_sources, capsys):
