@@ -1,10 +1,10 @@
 """Communities of high weighted modularity, by parallel greedy merging followed by single-vertex moves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.edges import both_directions, follow_labels, relabel
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import checkpoint, materialize
 
 
 def label_communities(vertices: DataFrame, edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -23,7 +23,7 @@ def label_communities(vertices: DataFrame, edges: DataFrame, min_gain: float = 0
     strengths = volumes
     improving = True
     while improving:
-        merge = materialize(_merges(graph, volumes))
+        merge = materialize(_merges(graph, volumes, salt=len(merges)))
         merged = materialize(_contract(graph, merge))
         new_volumes, reached = _measure(merged)
         improving = reached - modularity > min_gain * abs(reached)
@@ -56,15 +56,12 @@ def _measure(graph: DataFrame) -> tuple[DataFrame, float]:
     return shares, within / total - squares / total**2
 
 
-def _best(choice: str, gain: Column, tie_break: Column) -> Column:
-    return F.max(F.struct(gain, tie_break, choice))[choice]
-
-
-def _merges(graph: DataFrame, volumes: DataFrame) -> DataFrame:
+def _merges(graph: DataFrame, volumes: DataFrame, salt: int) -> DataFrame:
     """Each community's label after this pass.
 
     Each picks the neighbour with which it gains most. Two that pick each other unite, and one that nobody picks
-    joins its pick. All others wait, so merges form stars and never long chains.
+    joins its pick. Along a chain of picks, coin tosses pair off neighbours. All others wait, so merges stay local
+    and yet a constant share of them happens in every pass.
     """
     gains = (
         graph.where("a <> b")
@@ -77,19 +74,22 @@ def _merges(graph: DataFrame, volumes: DataFrame) -> DataFrame:
     # Gains are mutual, so a community is picked back exactly if its pick is also the best of those that pick it.
     proposals = picks.selectExpr("vertex AS a", "best.neighbour AS b", "vertex AS picker", "best.gain", "best.lot")
     is_picker = F.col("vertex") == F.col("picker")
-    roles = (
+    roles = checkpoint(
         both_directions(proposals)
         .unionByName(volumes.select("vertex"), allowMissingColumns=True)
         .groupBy("vertex")
         .agg(
             F.max(F.when(is_picker, F.col("neighbour"))).alias("pick"),
             F.max(F.when(~is_picker, F.struct("gain", "lot", "neighbour"))).neighbour.alias("suitor"),
+            F.count_if(~is_picker).alias("suitors"),
         )
     )
+    own_coin, picks_coin = (F.xxhash64(F.lit(salt), column) > 0 for column in ("vertex", "pick"))
+    joins = (F.col("suitors") == 0) | ((F.col("suitors") == 1) & own_coin & ~picks_coin)
+    centre = F.coalesce(F.when(joins, F.col("pick")), "vertex")
     united = F.when(F.col("pick") == F.col("suitor"), F.least("vertex", "pick")).otherwise(F.col("vertex"))
-    followed = F.when(F.isnull("suitor"), F.coalesce("pick", "vertex")).otherwise(F.col("vertex"))
     centres = roles.select(F.col("vertex").alias("centre"), united.alias("label"))
-    return roles.select("vertex", followed.alias("centre")).join(centres, "centre").drop("centre")
+    return roles.select("vertex", centre.alias("centre")).join(centres, "centre").drop("centre")
 
 
 def _moves(edges: DataFrame, labels: DataFrame, strengths: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -106,4 +106,4 @@ def _moves(edges: DataFrame, labels: DataFrame, strengths: DataFrame, volumes: D
     )
     others_volume = F.col("label_volume") - F.when(F.col("is_own"), F.col("volume")).otherwise(0)
     gain = F.col("weight") - others_volume * F.col("share")
-    return options.groupBy("vertex").agg(_best("label", gain, F.col("is_own")).alias("label"))
+    return options.groupBy("vertex").agg(F.max(F.struct(gain, "is_own", "label")).label.alias("label"))

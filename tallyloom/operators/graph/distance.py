@@ -14,8 +14,8 @@ def distances(cliques: DataFrame, source: int) -> DataFrame:
     A level enters each clique through its smallest member in the frontier and so reaches all others, without any
     pair being listed. A neighbour of the frontier is new unless it lies in one of the last two levels.
     """
-    origin = F.lit(source).cast("bigint").alias("vertex"), F.lit(None).cast("bigint").alias("via")
-    found = previous = frontier = cliques.sparkSession.range(1, numPartitions=1).select(*origin, F.lit(0).alias("hops"))
+    origin = F.struct(F.lit(source).cast("bigint").alias("vertex"), F.lit(None).cast("bigint").alias("via"))
+    found = previous = frontier = cliques.sparkSession.tvf.inline(F.array(origin)).withColumn("hops", F.lit(0))
     hops = 0
     while True:
         hops += 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.cliques import cliques_of_sets, store_cliques
-from tallyloom.sources.scratch import materialize, materialize_and_measure
+from tallyloom.sources.scratch import materialize
 
 STEPS_PER_PLAN = 8
 
@@ -37,12 +37,14 @@ def pagerank(vertices: DataFrame, cliques: DataFrame, damping: float = 0.85, tol
 
     linked = vertices.where("strength > 0")
     members = _members(linked, cliques)
-    scores, residual = linked.select("vertex", F.lit(1.0).alias("score")), 1.0
+    scores, residual = linked.select("vertex", "strength", F.lit(1.0).alias("score")), 1.0
     while residual and residual > tolerance * base:
         for length in [*_chebyshev_lengths(*spectrum, tolerance * base / residual), 1.0]:
             scores = _step(scores, members, base, damping, length)
-        scores, residual = materialize_and_measure(scores, F.max(F.abs("residual")))
-    return vertices.join(scores, "vertex", "left").select("vertex", "strength", "score").fillna({"score": base})
+        scores = materialize(scores)
+        (residual,) = scores.agg(F.max(F.abs("residual"))).first()
+    scored = vertices.join(scores.drop("strength"), "vertex", "left")
+    return scored.select("vertex", "strength", "score").fillna({"score": base})
 
 
 def _members(linked: DataFrame, cliques: DataFrame) -> DataFrame:
@@ -57,14 +59,18 @@ def _members(linked: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _step(scores: DataFrame, members: DataFrame, base: float, damping: float, length: float) -> DataFrame:
-    """Move each score by ``length`` times its ``residual``."""
-    flow = F.col("flow")
-    sent = members.join(scores, "vertex")
-    flows = sent.groupBy("clique", "weight").agg(F.sum(F.col("score") / F.col("strength")).alias("flow"))
-    old = F.max(F.when(F.col("size") == 1, flow * F.col("strength")))
+    """Move each score by ``length`` times its ``residual``.
+
+    Both aggregations group by more than the key of the join that follows. That join then gets a shuffle of its own,
+    in which Spark can split a hub or a very large clique.
+    """
+    flow, strength = F.col("flow"), F.col("strength")
+    sent = members.drop("strength").join(scores, "vertex")
+    flows = sent.groupBy("clique", "weight").agg(F.sum(F.col("score") / strength).alias("flow"))
+    old = F.max(F.when(F.col("size") == 1, flow)) * strength
     residual = base + damping * F.sum(flow * F.col("weight")) - old
-    received = members.drop("weight").join(flows, "clique")
-    return received.groupBy("vertex").agg((old + length * residual).alias("score"), residual.alias("residual"))
+    received = members.drop("weight").join(flows, "clique").groupBy("vertex", "strength")
+    return received.agg((old + length * residual).alias("score"), residual.alias("residual"))
 
 
 def _chebyshev_lengths(lowest: float, highest: float, shrink_to: float) -> list[float]:

@@ -24,6 +24,15 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped by a key for a join, on that key, to a side in which it may be hot.
+
+    Spark only splits a skewed join if both sides come straight from a shuffle, so these rows must give up the
+    partitioning that they have. That moves the small side once more and lets the hot key spread over many tasks.
+    """
+    return rows.hint("rebalance")
+
+
 def split_groups(rows: DataFrame, group: Sequence[str], is_unusual: Column) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of groups for which the aggregate ``is_unusual`` holds, if there are any.
 

@@ -66,10 +66,13 @@ def domain_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """Non-null values of ``column`` that ``parents`` lack, as ``value`` and ``row_count``.
 
-    Values are counted before the join, so a hot value is a single row in it.
+    Values are counted before the join, so a hot value is a single row in it. Spark would move an anti join in front
+    of the counting; an outer join stays where it is.
     """
-    counted = rows.dropna(subset=column).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
-    return counted.join(parents.select(F.col(parent_column).alias("value")).distinct(), "value", "left_anti")
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+    known = parents.select(F.col(parent_column).alias("_known")).distinct()
+    matched = counted.join(known, F.col("value") == F.col("_known"), "left")
+    return matched.where("value IS NOT NULL AND _known IS NULL").drop("_known")
 
 
 def _any_null(columns: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.box_score import has_any_code, is_clock
 from tallyloom.functions.json_text import json_array
 from tallyloom.operators import quality
-from tallyloom.plans.games.model import GAME_FACT, LINE_KEY, game_dates
+from tallyloom.plans.games.model import GAME_FACT, LINE_KEY, with_header
 from tallyloom.sources.raw import read_source, read_sources
 
 # The key that each source is meant to have.
@@ -39,7 +39,7 @@ def key_violations(spark: SparkSession, sources: str) -> DataFrame:
     """Key values that are repeated or hold a null, in the sources and under the game fact's declared key."""
     checked = {name: (read_source(spark, sources, name), key) for name, key in SOURCE_KEYS.items()}
     details, games = read_sources(spark, sources, "game_details", "games")
-    fact_keys = details.select(*LINE_KEY).distinct().join(game_dates(games), "game_id")
+    fact_keys = with_header(details.select(*LINE_KEY).distinct(), games)
     checked[GAME_FACT.name] = (fact_keys, ("game_date_est", "team_id", "player_id"))
     findings = []
     for name, (rows, key) in checked.items():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.box_score import ABSENCE_CODES, clock_minutes, has_code
 from tallyloom.operators.dedupe import best_per_key
+from tallyloom.operators.partitioning import as_lookup
 from tallyloom.sources.warehouse import Table
 
 LINE_KEY = ("game_id", "team_id", "player_id")
@@ -60,14 +61,14 @@ def line_points(details: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     return details.groupBy(*key).agg(F.max("pts").alias("pts"))
 
 
-def game_dates(games: DataFrame) -> DataFrame:
-    """The ``game_date_est`` of the counted header per game, by a plain aggregation."""
-    return games.groupBy("game_id").agg(F.min("game_date_est").alias("game_date_est"))
+def with_header(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Add the counted header to each line, and drop the lines without one. A hot game is split over tasks."""
+    return lines.join(as_lookup(counted_headers(games)), "game_id")
 
 
-def fact_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The fact rows of counted ``lines`` and ``headers``. Lines without a header give none."""
-    return lines.join(headers, "game_id").select(
+def game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
+    """The fact of the raw tables. Both are deduplicated before the join, so repeats never multiply."""
+    return with_header(counted_lines(details), games).select(
         "game_id",
         F.col("game_date_est").alias("dim_game_date"),
         *(F.col(c).alias(f"dim_{c}") for c in ("season", "team_id", "player_id", "player_name", "start_position")),
@@ -78,11 +79,6 @@ def fact_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
-    """The fact of the raw tables. Both are deduplicated before the join, so repeats never multiply."""
-    return fact_rows(counted_lines(details), counted_headers(games))
-
-
 def sides(headers: DataFrame) -> DataFrame:
     """Each header twice, as ``side`` 'home' and 'away', with that side's ``team_id``, ``points`` and ``conceded``."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.box_score import ABSENCE_CODES, clock_minutes, has_any_code, has_code
 from tallyloom.operators.runs import find_runs
-from tallyloom.plans.games.model import counted_headers, counted_lines, game_dates, line_points, sides
+from tallyloom.plans.games.model import counted_headers, counted_lines, line_points, sides, with_header
 
 GRAINS = {
     "player_team": ("player_id", "team_id"),
@@ -31,8 +31,7 @@ def rollups(details: DataFrame, games: DataFrame) -> DataFrame:
         left_out = int("".join("0" if dimension in used else "1" for dimension in dimensions), 2)
         grain = F.when(F.grouping_id() == left_out, name).otherwise(grain)
     totals = (
-        line_points(details)
-        .join(counted_headers(games), "game_id")
+        with_header(line_points(details), games)
         .groupingSets([list(used) for used in GRAINS.values()], *dimensions)
         .agg(
             grain.alias("grain"),
@@ -49,8 +48,7 @@ def availability(details: DataFrame, games: DataFrame) -> DataFrame:
     """How often each player was listed and sat out, for which reasons, and the minutes they played."""
     comment = F.col("comment_text")
     return (
-        counted_lines(details, through="min_text")
-        .join(games.select("game_id").distinct(), "game_id", "left_semi")
+        with_header(counted_lines(details, through="min_text"), games)
         .groupBy("player_id")
         .agg(
             F.count("*").alias("listed"),
@@ -63,10 +61,11 @@ def availability(details: DataFrame, games: DataFrame) -> DataFrame:
 
 def top_scorers(details: DataFrame, games: DataFrame, places: int = 10) -> DataFrame:
     """The first ``places`` by points in every season; ties share a place. Each task passes on only its own best."""
-    scores = line_points(details.dropna(subset="pts"), ["game_id", "player_id"])
+    scores = line_points(details.where("pts IS NOT NULL"), ["game_id", "player_id"])
     place = F.rank().over(Window.partitionBy("season").orderBy(F.desc("points")))
     return (
-        scores.join(counted_headers(games).dropna(subset="season"), "game_id")
+        with_header(scores, games)
+        .where("season IS NOT NULL")
         .groupBy("season", "player_id")
         .agg(F.sum("pts").alias("points"), F.count("*").alias("num_games"))
         .select("season", "player_id", place.alias("place"), "points", "num_games")
@@ -102,7 +101,7 @@ def standings(games: DataFrame) -> DataFrame:
 def team_stints(details: DataFrame, games: DataFrame) -> DataFrame:
     """A type-2 history of team membership: one row per unbroken run of a player's games with one team."""
     listed = counted_lines(details.select("game_id", "player_id", "team_id", "pts"), ["game_id", "player_id"])
-    dated = listed.join(game_dates(games), "game_id")
+    dated = with_header(listed, games)
     runs = find_runs(dated, ["player_id"], ["game_date_est", "game_id"], "team_id", F.trunc("game_date_est", "month"))
     return runs.select(
         "player_id",

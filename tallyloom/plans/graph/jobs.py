@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.partitioning import as_lookup
 from tallyloom.plans.graph import model
 from tallyloom.plans.graph.model import EDGES, PAIR_TOTALS, PLAYER_EDGE_TYPES, VERTICES
 from tallyloom.plans.steps import Step, complete_run
@@ -89,7 +90,7 @@ def season_games(games: DataFrame, season: int) -> DataFrame:
 
 def load_edges_before(warehouse: Warehouse, details: DataFrame, games: DataFrame, season: int) -> None:
     """Store the player edges of all games but those of ``season``, as the base to merge that season into."""
-    earlier = details.join(season_games(games, season), "game_id", "left_anti")
+    earlier = details.join(as_lookup(season_games(games, season)), "game_id", "left_anti")
     warehouse.write(EDGES, _all_player_edges(earlier), PLAYER_EDGE_TYPES, {MERGED_SEASONS: [season, season - 1]})
 
 
@@ -104,7 +105,7 @@ def merge_season(warehouse: Warehouse, details: DataFrame, games: DataFrame, sea
         raise ValueError(f"the stored player edges are not a base for season {season}")
     counted = games.where(F.col("season").between(first, last))
     new_games = season_games(games, season).join(counted, "game_id", "left_anti")
-    added = model.pair_totals(details.join(new_games, "game_id", "left_semi"))
+    added = model.pair_totals(details.join(as_lookup(new_games), "game_id", "left_semi"))
     stored = model.stored_pair_totals(warehouse.read(EDGES, PLAYER_EDGE_TYPES))
     action = F.when(F.bool_and("is_new"), "insert").when(F.bool_or("is_new"), "update").otherwise("keep")
     merged = materialize(

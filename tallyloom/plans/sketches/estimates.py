@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.plans.games.model import counted_headers, line_points
+from tallyloom.plans.games.model import line_points, with_header
 from tallyloom.plans.hosts.model import host_events
 from tallyloom.sources.warehouse import Table
 
@@ -81,7 +81,7 @@ def audience_overlap(events: DataFrame, hosts: int = 20) -> DataFrame:
 
 def points_quantiles(details: DataFrame, games: DataFrame) -> DataFrame:
     """The estimated median and upper percentiles of a player's points in a game, by season and team."""
-    scores = line_points(details.dropna(subset="pts")).join(counted_headers(games).dropna(subset="season"), "game_id")
+    scores = with_header(line_points(details.where("pts IS NOT NULL")), games).where("season IS NOT NULL")
     estimates = F.percentile_approx("pts", list(QUANTILES.values()), QUANTILE_ACCURACY)
     named = (estimates[position].alias(name) for position, name in enumerate(QUANTILES))
     return scores.groupBy("season", "team_id").agg(F.count("*").alias("value_count"), *named)

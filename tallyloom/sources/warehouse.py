@@ -15,6 +15,7 @@ import json
 import threading
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.dedupe import replace_by_key
-from tallyloom.operators.quality import require_valid
+from tallyloom.operators.quality import ValidationError, require_valid
 from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import scratch_folder
 
@@ -68,7 +69,7 @@ class Table:
         names = {f"{self.folder_column}={NULL_PARTITION if value is None else value}" for value in partitions}
         if names and not all(f"/{self.folder_column}=" in folder for folder in folders):
             raise ValueError(f"{self.name} is not stored by {self.folder_column}; replace it whole to change that")
-        return [folder for folder in folders if folder.rpartition("/")[2] in names]
+        return [folder for folder in folders if unquote(folder.rpartition("/")[2]) in names]
 
 
 @dataclass(frozen=True)
@@ -124,16 +125,18 @@ class Warehouse:
     def stage(
         self, table: Table, rows: DataFrame, replaces: Sequence | None = None, marks: Marks = None, step: str = ""
     ) -> Load:
-        """Write and audit ``rows``, to take the place of the partitions ``replaces`` (None: the whole table).
+        """Write and audit ``rows``, to take the place of the partitions ``replaces``.
 
-        A load with a ``step`` name leaves a receipt. A job that stops and restarts before its next publication
-        gets that load back instead of computing it again.
+        None replaces the whole table, and an empty list appends. A load with a ``step`` name leaves a receipt: a job
+        that stops and restarts before its next publication gets that load back instead of computing it again.
         """
         receipt = f"_receipts/{self.version}-{table.name}-{step}.json" if step else None
         if receipt and self.folder.exists(receipt):
             folders = json.loads(self.folder.read_text(receipt))
             return Load(table, folders, self._scan(table, folders), replaces, marks)
         folders = self._write_files(table, rows, gather=table.gather and len(replaces or ()) != 1)
+        if replaces and table.folders_of(folders, replaces) != folders:
+            raise ValidationError(f"some rows for {table.name} lie outside the partitions {list(replaces)}")
         written = self._scan(table, folders)
         if table.key:
             require_valid(written, table.name, table.key, table.domains)
@@ -211,13 +214,14 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = table.schema
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / table.name)
         return reader.parquet(*(self.folder / folder for folder in folders)).select(schema.names)
 
 
 def _partition_values(folders: Iterable[str]) -> list[str]:
-    return sorted({folder.rpartition("=")[2] for folder in folders})
+    return sorted({unquote(folder.rpartition("=")[2]) for folder in folders})
 
 
 def _manifest_name(version: int) -> str:

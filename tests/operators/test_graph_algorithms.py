@@ -81,3 +81,13 @@ def test_communities_come_close_to_louvain_without_any_planted_structure(spark):
     labels = label_communities(vertices, edges).select("vertex", "label")
     graph = graphs.graph_of_groups(groups)
     assert graphs.modularity(graph, dict(labels.collect())) >= 0.85 * graphs.modularity(graph, graphs.louvain(graph))
+
+
+def test_communities_of_a_chain_in_which_every_vertex_prefers_the_next(spark):
+    edges = [(vertex + 1, vertex, 1000 + vertex) for vertex in range(400)]
+    graph = {vertex: {} for vertex in range(401)}
+    for a, b, weight in edges:
+        graph[a][b] = graph[b][a] = weight
+    table = spark.createDataFrame(edges, "a BIGINT, b BIGINT, weight BIGINT")
+    labels = label_communities(spark.range(401).toDF("vertex"), table).select("vertex", "label")
+    assert graphs.modularity(graph, dict(labels.collect())) >= 0.95 * graphs.modularity(graph, graphs.louvain(graph))

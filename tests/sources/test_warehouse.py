@@ -85,3 +85,16 @@ def test_a_changed_bucket_count_is_refused(warehouse, rows):
     assert_rows(warehouse.read(bucketed), [FIRST[0], ("nut", 1999, "b"), FIRST[2]])
     with pytest.raises(ValueError, match="not stored by"):
         warehouse.upsert(replace(bucketed, buckets=5), rows(*FIRST))
+
+
+def test_rows_outside_the_replaced_partitions_are_refused(stocked, rows):
+    with pytest.raises(ValidationError, match="outside the partitions"):
+        stocked.write(STOCK, rows(*FIRST), replaces=[2020])
+
+
+def test_partition_values_may_hold_any_characters(warehouse, rows):
+    by_item = replace(STOCK, partition="item")
+    for grade in "ab":
+        warehouse.upsert(by_item, rows(("3/4 = 75%", 2020, grade)))
+    assert_rows(warehouse.read(by_item), [("3/4 = 75%", 2020, "b")])
+    assert warehouse.partitions(by_item) == ["3/4 = 75%"]

@@ -4,12 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans.actors import jobs as actor_jobs
 from tallyloom.plans.actors import model as actors
+from tallyloom.plans.games import model as games
 from tallyloom.plans.games import queries as game_queries
 from tallyloom.plans.graph import model as graph
 from tallyloom.plans.hosts import jobs as host_jobs
+from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, daily_metrics
 from tallyloom.plans.users import jobs as user_jobs
 from tallyloom.plans.users import queries as user_queries
 from tallyloom.sources.raw import read_source, read_sources
@@ -69,10 +72,28 @@ def test_events_are_reduced_before_they_meet_devices(spark, odd_sources, plan_of
 
 def test_repeated_lines_are_dropped_before_the_shuffle(spark, odd_sources, plan_of):
     steps = operators(plan_of(game_queries.fact_with_teams(spark, odd_sources)))
-    assert {before for before, step in zip(steps, steps[1:]) if step == "Exchange"} == {"WindowGroupLimit"}
+    lines, headers, counted_headers = (before for before, step in zip(steps, steps[1:]) if step == "Exchange")
+    assert (lines, headers, counted_headers) == ("WindowGroupLimit", "WindowGroupLimit", "Project")
 
 
 def test_ordinary_games_are_paired_without_a_join(spark, sample_sources, plan_of):
     plan = plan_of(graph.pair_totals(read_source(spark, sample_sources, "game_details")))
     assert operators(plan).count("Exchange") == 2
     assert "Join" not in plan and "comment_text" not in plan
+
+
+def test_a_hot_game_is_split_when_the_headers_are_too_large_to_broadcast(spark, sample_sources, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    headers = read_source(session, sample_sources, "games")
+    game_id = F.when(F.col("id") > 100, headers.first().game_id).otherwise(F.col("id"))
+    joined = games.with_header(session.range(20_000).withColumn("game_id", game_id), headers)
+    joined.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_the_first_day_of_a_month_needs_no_nested_loop(spark, warehouse, odd_sources, plan_of):
+    daily = daily_metrics(read_source(spark, odd_sources, "web_events"))
+    assert "NestedLoop" not in plan_of(HOST_ARRAYS.patch(warehouse.read(HOST_ACTIVITY_REDUCED), daily, F.lit(1)))
