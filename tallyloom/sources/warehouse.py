@@ -71,6 +71,10 @@ class Table:
             raise ValueError(f"{self.name} is not stored by {self.folder_column}; replace it whole to change that")
         return [folder for folder in folders if unquote(folder.rpartition("/")[2]) in names]
 
+    def other_folders(self, folders: Collection[str], partitions: Iterable | None) -> set[str]:
+        """Those ``folders`` that hold none of the given partitions."""
+        return set(folders).difference(self.folders_of(folders, partitions))
+
 
 @dataclass(frozen=True)
 class Load:
@@ -135,8 +139,8 @@ class Warehouse:
             folders = json.loads(self.folder.read_text(receipt))
             return Load(table, folders, self._scan(table, folders), replaces, marks)
         folders = self._write_files(table, rows, gather=table.gather and len(replaces or ()) != 1)
-        if replaces and table.folders_of(folders, replaces) != folders:
-            raise ValidationError(f"some rows for {table.name} lie outside the partitions {list(replaces)}")
+        if replaces:
+            self._require_no_mixing(table, folders, replaces)
         written = self._scan(table, folders)
         if table.key:
             require_valid(written, table.name, table.key, table.domains)
@@ -150,8 +154,7 @@ class Warehouse:
             latest = self._latest()
             tables, progress = dict(latest["tables"]), {**latest["marks"], **(marks or {})}
             for load in loads:
-                live = set(tables.get(load.table.name, []))
-                kept = live.difference(load.table.folders_of(live, load.replaces))
+                kept = load.table.other_folders(tables.get(load.table.name, []), load.replaces)
                 tables[load.table.name] = sorted(kept.union(load.folders))
                 progress.update(load.marks or {})
             manifest = json.dumps({"tables": tables, "marks": progress}, indent=1)
@@ -195,6 +198,12 @@ class Warehouse:
     def _live_folders(self, table: Table) -> list[str]:
         return self._latest()["tables"].get(table.name, [])
 
+    def _require_no_mixing(self, table: Table, folders: list[str], replaces: Sequence) -> None:
+        """Rows that joined a partition that stays could repeat its keys, which the audit would not see."""
+        kept = _partition_values(table.other_folders(self._live_folders(table), replaces))
+        if mixed := set(kept).intersection(_partition_values(folders)):
+            raise ValidationError(f"rows for {table.name} lie outside the partitions to replace, in {sorted(mixed)}")
+
     def _write_files(self, table: Table, rows: DataFrame, gather: bool) -> list[str]:
         schema = table.schema
         rows = rows.select(schema.names)

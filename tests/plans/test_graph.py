@@ -2,9 +2,9 @@ from collections import defaultdict
 
 import pytest
 
-from tallyloom.plans.graph import jobs, queries, reports, sql
+from tallyloom.plans.graph import jobs, model, queries, reports, sql
 from tallyloom.plans.graph.model import EDGES, PLAYER_EDGE_TYPES, VERTICES
-from tallyloom.sources.raw import read_sources
+from tallyloom.sources.raw import read_source, read_sources
 from tests.support import graphs
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.sources import write_sources
@@ -79,6 +79,26 @@ def test_distances_can_start_from_any_player(spark, tmp_path):
     assert_rows(queries.teammate_distance(spark, sources, source=0), expected)
 
 
+def test_namesakes_and_the_nameless_only_meet_on_request(spark, tmp_path):
+    lines = [
+        {"game_id": 1, "team_id": 1, "team_abbreviation": "AAA", "player_id": player, "player_name": name}
+        for player, name in enumerate(["Ana", "Ana", None])
+    ]
+    details = read_source(spark, write_sources(tmp_path, game_details=lines), "game_details")
+    assert_rows(model.pair_totals(details), [])
+    expected = [(*pair, "shares_team", 1, None, None) for pair in [(1, 0), (2, 0), (2, 1)]]
+    assert_rows(model.pair_totals(details, distinct_names=False), expected)
+
+
+def test_best_scores_come_highest_first_after_those_without_any(spark, tmp_path):
+    lines = [
+        {"game_id": 1, "team_id": 1, "player_id": player, "player_name": str(player), "pts": points}
+        for player, points in enumerate([9, None, 10])
+    ]
+    found = queries.max_points(spark, write_sources(tmp_path, game_details=lines)).collect()
+    assert found == [("1", None), ("2", 10), ("0", 9)]
+
+
 def test_reloading_a_part_leaves_the_other_types_alone(spark, warehouse, odd_sources):
     jobs.build_graph(spark, odd_sources, warehouse.folder.path, parts=list(jobs.PARTS))
     before = {table.name: warehouse.read(table) for table in (VERTICES, EDGES)}

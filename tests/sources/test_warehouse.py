@@ -87,9 +87,11 @@ def test_a_changed_bucket_count_is_refused(warehouse, rows):
         warehouse.upsert(replace(bucketed, buckets=5), rows(*FIRST))
 
 
-def test_rows_outside_the_replaced_partitions_are_refused(stocked, rows):
+def test_a_load_may_open_new_partitions_but_not_join_those_that_stay(stocked, rows):
     with pytest.raises(ValidationError, match="outside the partitions"):
         stocked.write(STOCK, rows(*FIRST), replaces=[2020])
+    stocked.write(STOCK, rows(("bolt", 2030, "a")), replaces=[2020])
+    assert_rows(stocked.read(STOCK), [("bolt", 2030, "a"), *FIRST[1:]])
 
 
 def test_partition_values_may_hold_any_characters(warehouse, rows):
