@@ -12,14 +12,16 @@ DELIVERIES = 3
 
 
 def delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    """Which of about equal parts each row belongs to: by load day where that splits the rows, otherwise by hash."""
+    """Which of about equal parts each row belongs to: by load day if that splits them, else by place in its file."""
     if "loaded_at" in rows.columns:
         day = F.unix_date(F.to_date("loaded_at"))
         shares = [part / deliveries for part in range(1, deliveries + 1)]
         (last_days,) = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()
         if len(set(last_days or ())) == deliveries:
             return sum(F.when(day > last, 1).otherwise(0) for last in last_days)
-    return F.pmod(F.xxhash64(*rows.columns), deliveries)
+    place = F.col("_metadata.row_index")
+    (last_place,) = rows.agg(F.max(place)).first()
+    return F.floor(place * deliveries / ((last_place or 0) + 1))
 
 
 def replay(job: StreamJob, sources: str, deliveries: int = DELIVERIES) -> DataFrame:
