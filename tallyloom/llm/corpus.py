@@ -1,12 +1,18 @@
 """What the operators share: the tables, the identity of a document, and stored intermediate results."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.files import TemporaryFolder
+from tallyloom.sources.scratch import scratch_folder, scratch_scope, shared_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is just those six characters.
+WORD = r"\S+"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,12 +58,33 @@ def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return one_row_each(keyed_rows(documents), "doc").join(keys.select("doc"), "doc", "left_semi").select("row.*")
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back; the shuffle files that led to them are released."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back; the shuffle files that led to them are released."""
+    spark = rows.sparkSession
+    path, before = f"{folder or scratch_folder(spark, 'rows')}/data", spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(path)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` the result of ``compute``, and discard whatever that stored on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return store(compute(), folder)
+
+
+def run_stages(documents: DataFrame, stages: Iterable[tuple[str, Stage]], tables: str) -> DataFrame:
+    """Pass ``documents`` through the named stages. Each result is stored, and discarded once the next one is."""
+    spark, previous = documents.sparkSession, None
+    for name, stage in stages:
+        folder = TemporaryFolder(spark, shared_folder(spark), name)
+        with scratch_scope():
+            documents = store(stage(spark, documents, tables), folder.path)
+        if previous:
+            previous.discard()
+        previous = folder
+    return documents

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import document_key, keyed_rows, or_empty, store
+from tallyloom.llm.spans import merge_runs
 from tallyloom.llm.winnowing import fingerprints, gram_hashes, starts
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -109,6 +110,8 @@ def _sifted_fingerprints(documents: DataFrame, wanted: DataFrame, window: int, g
 
 def _runs(numbers: Column) -> Column:
     """The first and last of each run of consecutive values in a sorted array."""
-    firsts = F.filter(numbers, lambda number, index: ~F.get(numbers, index - 1).eqNullSafe(number - 1))
-    lasts = F.filter(numbers, lambda number, index: ~F.get(numbers, index + 1).eqNullSafe(number + 1))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+    return merge_runs(
+        numbers,
+        lambda previous, number: number == previous + 1,
+        lambda first, last: F.struct(first.alias("first"), last.alias("last")),
+    )

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import WHITE_SPACE, document_key, keep_documents, or_empty, store
+from tallyloom.llm.corpus import WHITE_SPACE, document_key, keep_documents, or_empty, store, store_only
 from tallyloom.operators.partitioning import as_lookup, task_count
 
 # A bucket of fewer rows is never worth spreading over several tasks.
@@ -29,9 +29,12 @@ def exact_groups(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
-    blocks = store(_blocks(documents, block_bytes))
-    members = blocks.where("position = 0").select("row", "about.*")
-    members = store(members.join(_identities(blocks.drop("about")), "row"))
+
+    def identified() -> DataFrame:
+        blocks = store(_blocks(documents, block_bytes))
+        return blocks.where("position = 0").select("row", "about.*").join(_identities(blocks.drop("about")), "row")
+
+    members = store_only(documents.sparkSession, identified)
     preference = F.struct((-F.col("n_chars")).alias("shortness"), "doc", "row", "doc_id")
     groups = members.groupBy("identity").agg(F.count("*").alias("group_size"), F.min(preference).alias("best"))
     return members.join(as_lookup(groups), "identity").select(

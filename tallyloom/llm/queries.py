@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import read_table
+from tallyloom.llm.corpus import or_empty, read_table
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.exact_dedup import exact_groups
+from tallyloom.llm.html_extraction import extract_main_text
+from tallyloom.llm.jaccard_join import similarity_components
 from tallyloom.llm.language_id import language_of, learn_profiles
 from tallyloom.llm.line_dedup import remove_repeated_runs
+from tallyloom.llm.mixing import plan_mix
+from tallyloom.llm.substring_dedup import remove_repeated_spans
+from tallyloom.llm.warc import index_captures, read_warc, write_warc
+from tallyloom.sources.scratch import scratch_folder
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    articles = extract_main_text(read_table(spark, folder, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +28,21 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, with revisits for repeated payloads, and list what reading the archives back yields."""
+    archives = scratch_folder(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archives)
+    captures = index_captures(read_warc(spark, archives))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many words lie in repeated windows of 35, and a digest of the others."""
+    rows = remove_repeated_spans(read_table(spark, folder, "documents"))
+    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"\s(?:\s+|(?<! ))", " "))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles learned without the fifth that is ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
@@ -24,6 +51,23 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return documents.withColumn("language", language).select("doc_id", "held_out", "language.*")
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its component among those whose five-word shingles are 75% alike or more."""
+    return similarity_components(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """The words ``taken`` from each document when sources weighing 5, 2, 1, ... share 150% of the corpus."""
+    return plan_mix(read_table(spark, folder, "documents")).selection.select(
+        "doc_id",
+        "size",
+        F.col("source_sizes")[0].alias("source_size"),
+        F.col("targets")[0].alias("target"),
+        (F.col("copies") * F.col("size")).alias("taken"),
+        F.col("sources")[0].alias("source"),
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three or more lines that came before."""
     rows = remove_repeated_runs(read_table(spark, folder, "documents"))
