@@ -31,8 +31,8 @@ class Template:
     """A turn is ``role_open``, the role, ``role_close``, a line feed, the text, ``turn_end`` and a line feed.
 
     Inside a text, the first character of these markers and of the ``reserved`` strings is written as a numeric
-    reference, as in ``&#60;/s>``; so is that of ``&#``, which makes the escaping reversible. Inside a role, all such
-    characters are. No marker may contain a digit or one of ``&#;``.
+    reference, as in ``&#60;/s>``; so is that of ``&#``, which makes the escaping reversible. Inside a role, every
+    character that begins or ends a marker is. No marker may contain a digit or one of ``&#;``.
     """
 
     role_open: str = "<|"
@@ -49,10 +49,10 @@ class Template:
         return _replace_all(text, {marker: _reference(marker[0]) + marker[1:] for marker in self._markers()})
 
     def unescape(self, text: Column) -> Column:
-        return _replace_all(text, {_reference(first): first for first in reversed(self._first_characters())})
+        return _replace_all(text, {_reference(edge): edge for edge in reversed(self._edge_characters())})
 
     def header(self, role: Column) -> Column:
-        safe = _replace_all(role, {first: _reference(first) for first in self._first_characters()})
+        safe = _replace_all(role, {edge: _reference(edge) for edge in self._edge_characters()})
         return F.concat(F.lit(self.role_open), safe, F.lit(f"{self.role_close}\n"))
 
     def read_turns(self, formatted: Column) -> Column:
@@ -84,8 +84,8 @@ class Template:
     def _markers(self) -> list[str]:
         return ["&#", self.role_open, self.role_close, self.turn_end, *self.reserved]
 
-    def _first_characters(self) -> list[str]:
-        return list(dict.fromkeys(marker[0] for marker in self._markers()))
+    def _edge_characters(self) -> list[str]:
+        return ["&", *dict.fromkeys(marker[end] for marker in self._markers()[1:] for end in (0, -1))]
 
 
 def fold_events(log: DataFrame) -> DataFrame:
