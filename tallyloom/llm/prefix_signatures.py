@@ -49,7 +49,7 @@ class PrefixScheme:
         smallest_partner = -(-self.percent * size // 100)
         for tier in range(smallest_partner.bit_length() - 1, size.bit_length()):
             overlap = -(-self.percent * (size + max(smallest_partner, 2**tier)) // (100 + self.percent))
-            lanes = max(2**tier * min(self.percent, 100 - self.percent) // 200, 1)
+            lanes = self._lanes(tier)
             arity = np.minimum(classes, self._greatest_arity(tier, lanes))
             lane = arity * lanes + (tokens % lanes).view(np.int64)
             by_lane = np.argsort(lane, kind="stable")
@@ -61,6 +61,11 @@ class PrefixScheme:
             for last, hashes in _combinations(tokens[by_lane] + tier, earlier, ends, arity[by_lane][ends]):
                 yield hashes.view(np.int64), reach[last]
 
+    def _lanes(self, tier: int) -> int:
+        """Enough lanes for the longest prefix of the tier to put about five tokens into each."""
+        longest_prefix = 2 ** (tier + 1) * (100 - self.percent) / self.percent
+        return max(round(longest_prefix * 3 / 16), 1)
+
     def _greatest_arity(self, tier: int, lanes: int) -> int:
         """Small sets need small combinations, or their whole overlap could go into tokens that complete none."""
         arities = range(1, len(self.class_limits) + 2)
