@@ -58,6 +58,15 @@ def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return one_row_each(keyed_rows(documents), "doc").join(keys.select("doc"), "doc", "left_semi").select("row.*")
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark per-document ``findings`` for a join to the texts.
+
+    They grow with the corpus, so they are never broadcast; but they are small enough to hash in each task, which
+    spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back; the shuffle files that led to them are released."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ costs one row per occurrence. Overlapping windows add up to the whole repeated r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import WHITE_SPACE, document_key, keyed_rows, or_empty, store, store_only
+from tallyloom.llm.corpus import WHITE_SPACE, beside_texts, document_key, keyed_rows, or_empty, store, store_only
 from tallyloom.llm.winnowing import fingerprints
 from tallyloom.operators.partitioning import as_lookup
 
@@ -29,7 +29,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int = 2
         documents.sparkSession,
         lambda: _later_lines(_shared_windows(_line_fingerprints(documents, min_lines, gram), min_lines)),
     )
-    rows = keyed_rows(documents).join(removed, "doc", "left")
+    rows = keyed_rows(documents).join(beside_texts(removed), "doc", "left")
     rows = rows.withColumn("lines", F.split(or_empty("row.text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(1), F.size("lines")), "removed")
     shortened = F.array_join(F.transform(remaining, lambda number: F.element_at("lines", number)), "\n")
