@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import document_key, keyed_rows, or_empty, store
+from tallyloom.llm.corpus import beside_texts, document_key, keyed_rows, or_empty, store
 from tallyloom.llm.spans import merge_runs
 from tallyloom.llm.winnowing import fingerprints, gram_hashes, starts
 
@@ -45,7 +45,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
     contaminated = store(_hits(documents, benchmark, window, gram).select("doc"))
-    return keyed_rows(documents).join(contaminated, "doc", "left_anti").select("row.*")
+    return keyed_rows(documents).join(beside_texts(contaminated), "doc", "left_anti").select("row.*")
 
 
 def _words() -> Column:

@@ -60,8 +60,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe(), source: str = "sou
     """Decide how often the mix takes each document. The column ``source`` holds one name or an array of them.
 
     A source's target stops at ``max_epochs`` times its size, and the excess goes to the others by weight. Sources that
-    overlap too much to meet all targets get as much as can be routed. Documents are never cut, so a pattern falls
-    short of its flow by less than one of them.
+    overlap too much to meet all targets get as much as can be routed. Documents are never cut, so a pattern misses
+    its flow by less than one of them.
 
     Null is a source like any other; a document whose array is null or empty belongs to none. Such a document, and one
     without words, is never taken. Repeated rows count separately. Reruns agree, however the input is partitioned.
@@ -84,9 +84,10 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe(), source: str = "sou
 
     orders = documents.sparkSession.createDataFrame(_orders(sizes, source_sizes, targets, flows))
     rows = rows.join(F.broadcast(orders), "sources")
-    extras = _draw(rows, recipe.seed).withColumn("extra", F.lit(1))
-    copies = F.when(F.col("size") > 0, F.col("epochs") + F.coalesce("extra", F.lit(0))).otherwise(0)
-    selection = rows.join(extras, "row", "left").select(
+    drawn = _draw(rows, recipe.seed).withColumn("is_drawn", F.lit(True))
+    change = F.when(F.col("is_drawn"), F.col("direction")).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("epochs") + change).otherwise(0)
+    selection = rows.join(drawn, "row", "left").select(
         "doc_id", "doc", "sources", "source_sizes", "targets", "size", copies.alias("copies")
     )
     return Mix(dict(source_sizes), targets, flows, selection)
@@ -123,25 +124,30 @@ def _orders(
     targets: Mapping[Source, Fraction],
     flows: Mapping[Source, Counter],
 ) -> pa.Table:
-    """For each pattern, the whole ``epochs`` that it supplies and the ``gap`` in words that is left to fill."""
+    """For each pattern, the nearest number of whole ``epochs``, and the ``gap`` to its flow in some ``direction``.
+
+    At most half of a pattern is then drawn, to be added or left out, so plenty remains to close the gap with.
+    """
     supplied = Counter()
     for givers in flows.values():
         supplied.update(givers)
-    parts = [divmod(supplied[pattern], size or 1) for pattern, size in sizes.items()]
+    epochs = [round(Fraction(supplied[pattern], size or 1)) for pattern, size in sizes.items()]
+    gaps = [supplied[pattern] - whole * size for whole, (pattern, size) in zip(epochs, sizes.items())]
     return pa.table(
         {
             "sources": pa.array(list(sizes), pa.list_(pa.string())),
             "pattern": pa.array(range(len(sizes)), pa.int32()),
             "source_sizes": pa.array([[source_sizes[name] for name in each] for each in sizes], pa.list_(pa.int64())),
             "targets": pa.array([[float(targets[name]) for name in each] for each in sizes], pa.list_(pa.float64())),
-            "epochs": pa.array([epochs for epochs, _ in parts], pa.int64()),
-            "gap": pa.array([gap for _, gap in parts], pa.int64()),
+            "epochs": pa.array(epochs, pa.int64()),
+            "gap": pa.array([abs(gap) for gap in gaps], pa.int64()),
+            "direction": pa.array([1 if gap > 0 else -1 for gap in gaps], pa.int64()),
         }
     )
 
 
 def _draw(rows: DataFrame, seed: int) -> DataFrame:
-    """The ``row`` of each document that is taken once more, to fill its pattern's gap."""
+    """The ``row`` of each document that is drawn to close its pattern's gap."""
     lot = F.xxhash64(F.lit(seed), "doc")
     waiting = rows.where("size > 0").select("row", "pattern", "size", "gap", lot.alias("lot"))
     drawn = []
