@@ -6,17 +6,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.sources.scratch import checkpoint
 
-# With fewer examples than this for each feature, a model would only learn noise.
-MIN_EXAMPLES_PER_FEATURE = 5
-
-# A slight ridge penalty keeps the fit unique when features are constant or move together.
-RIDGE = 1e-4
+# The precision of a normal prior on each standardised coefficient. It keeps a fit to few examples moderate and unique,
+# and fades by itself as they grow.
+RIDGE = 2.0
 
 
 def is_finite(value: Column) -> Column:
@@ -25,22 +23,27 @@ def is_finite(value: Column) -> Column:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The least-squares prediction of ``label``; null where it isn't finite or if too little can be learned."""
+    """The ridge prediction of ``label``; null where it isn't finite, or if there is no example at all."""
     training = _training_set(examples, features, label, weight=None)
-    if not _is_learnable(training, features):
-        return F.lit(None).cast("double")
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
+    count, lowest, highest = _evidence(training)
+    if lowest == highest:
+        return F.lit(lowest).cast("double")
+    model = LinearRegression(solver="normal", regParam=RIDGE / count).fit(training)
     return _linear_form(features, model.coefficients, model.intercept)
 
 
 def fit_logistic(
     examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
 ) -> Column:
-    """The predicted probability of a true ``label``; null if there is too little to learn from."""
+    """The predicted probability of a true ``label``, each example counting ``weight`` times.
+
+    If all examples agree, this is their mean smoothed by one example of each kind; without any example it is null.
+    """
     training = _training_set(examples, features, label, weight)
-    if not _is_learnable(training, features):
-        return F.lit(None).cast("double")
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4, weightCol="weight").fit(training)
+    count, lowest, highest = _evidence(training)
+    if lowest == highest:
+        return F.lit(count and (lowest * count + 1) / (count + 2)).cast("double")
+    model = LogisticRegression(regParam=RIDGE / count, tol=1e-4, weightCol="weight").fit(training)
     return 1 / (1 + F.exp(-_linear_form(features, model.coefficients, model.intercept)))
 
 
@@ -74,9 +77,9 @@ def _training_set(examples: DataFrame, features: Sequence[Column], label: Column
     return checkpoint(usable.select(_vector(features).alias("features"), label.alias("label"), weight.alias("weight")))
 
 
-def _is_learnable(training: DataFrame, features: Sequence[Column]) -> bool:
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    return count >= MIN_EXAMPLES_PER_FEATURE * len(features) and lowest < highest
+def _evidence(training: DataFrame) -> Row:
+    """The total weight of the examples, and their lowest and highest label; all null without examples."""
+    return training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
 
 
 def _linear_form(features: Sequence[Column], coefficients: Sequence[float], intercept: float) -> Column:

@@ -44,17 +44,18 @@ def actor_ratings(films: DataFrame, year: int) -> DataFrame:
     )
 
 
-def player_points(seasons: DataFrame, season: int) -> DataFrame:
+def player_points(seasons: DataFrame, season: int, max_age: int = 25) -> DataFrame:
     """Forecast points per game for ``season`` of the players who have points in it and in an earlier one.
 
     The model blends the last season with the recent level, and bends that level by a curve over the career's age.
+    The curve stays flat after ``max_age`` seasons.
     """
     career = Window.partitionBy("player_name").orderBy("season")
     history = {
         "last_pts": F.lag("pts").over(career),
         "recent_pts": F.avg("pts").over(career.rowsBetween(-3, -1)),
         "career_pts": F.avg("pts").over(career.rowsBetween(Window.unboundedPreceding, -1)),
-        "age": F.least(F.col("season").cast("double") - F.min("season").over(career), F.lit(25)),
+        "age": F.least(F.col("season").cast("double") - F.min("season").over(career), F.lit(max_age)),
     }
     played = season_points(seasons.where(F.isnotnull("pts") & (F.col("season") <= season)))
     played = checkpoint(played.withColumns(history).where("last_pts IS NOT NULL"))

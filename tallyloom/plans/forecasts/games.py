@@ -9,18 +9,17 @@ from tallyloom.sources.scratch import checkpoint
 
 STYLE_FIGURES = ("pts", "reb", "ast", "stl", "blk")
 
-# A player's form is their mean over this many earlier game days, pulled towards 0 as if by a few blank games.
-FORM_DAYS = 40
+# A player's form is pulled towards 0 as if by this many blank games.
 PRIOR_GAMES = 3
 MEASURES = ("pts", "plus_minus", "margin")
 FORM_COLUMNS = (*MEASURES, "novelty")
 
 
-def home_wins(details: DataFrame, games: DataFrame, season: int) -> DataFrame:
+def home_wins(details: DataFrame, games: DataFrame, season: int, form_days: int = 40) -> DataFrame:
     """For each decided game of ``season``, the probability of a home win by a model of the seasons before.
 
-    Its features are the differences in form between the two lists of players. Form only looks at earlier dates, so
-    nothing of a game but its date, teams and lists enters its prediction.
+    Its features are the differences in form between the two lists of players. A player's form is their mean over
+    ``form_days`` earlier game days, so nothing of a game but its date, teams and lists enters its prediction.
     """
     headers = checkpoint(counted_headers(games))
     side = F.when(F.col("team_id") == F.col("home_team_id"), 1).when(F.col("team_id") == F.col("visitor_team_id"), -1)
@@ -40,7 +39,7 @@ def home_wins(details: DataFrame, games: DataFrame, season: int) -> DataFrame:
     )
     at_home, away = F.col("side") == 1, F.col("side") == -1
     leads = [(F.avg(F.when(at_home, F.col(m))) - F.avg(F.when(away, F.col(m)))).alias(m) for m in FORM_COLUMNS]
-    matchups = listed.drop(*MEASURES).join(_form(listed), ["player_id", "game_date_est"]).groupBy("game_id")
+    matchups = listed.drop(*MEASURES).join(_form(listed, form_days), ["player_id", "game_date_est"]).groupBy("game_id")
     decided = checkpoint(
         headers.where(F.col("home_team_wins").isin(0, 1) & (F.col("season") <= season))
         .select("game_id", "season", (F.col("home_team_wins") == 1).alias("home_won"))
@@ -52,9 +51,9 @@ def home_wins(details: DataFrame, games: DataFrame, season: int) -> DataFrame:
     return decided.where(F.col("season") == season).select("game_id", "home_won", probability)
 
 
-def _form(listed: DataFrame) -> DataFrame:
+def _form(listed: DataFrame, form_days: int) -> DataFrame:
     """Each player's form before each of their game days, and as ``novelty`` how much of it is only the prior."""
-    earlier = Window.partitionBy("player_id").orderBy("game_date_est").rowsBetween(-FORM_DAYS, -1)
+    earlier = Window.partitionBy("player_id").orderBy("game_date_est").rowsBetween(-form_days, -1)
     evidence = F.count("*").over(earlier) + PRIOR_GAMES
     days = listed.groupBy("player_id", "game_date_est").agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
     form = {measure: F.coalesce(F.sum(measure).over(earlier), F.lit(0)) / evidence for measure in MEASURES}

@@ -54,15 +54,15 @@ def user_returns(events: DataFrame, cutoff: date) -> DataFrame:
     return users.select("user_id", recent_days.alias("recent_days"), "returned", probability)
 
 
-def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
+def host_hits(events: DataFrame, cutoff: date, level_spans: Sequence[int] = LEVEL_SPANS) -> DataFrame:
     """Forecast each known host's hits for the seven days after ``cutoff``, beside the actual ones and last week's.
 
     A forecast is the host's level times a weekday factor that is learned from all hosts. The level is a median of
     recent days, which one-day bursts don't move. How many days serve best is learned by forecasting the week before
-    the cutoff with each of the ``LEVEL_SPANS``.
+    the cutoff with each of the ``level_spans``, so the model looks back a week more than the longest of them.
     """
     day, earlier = F.col("date"), cutoff - timedelta(WEEK)
-    in_reach = day > earlier - timedelta(max(LEVEL_SPANS))
+    in_reach = day > earlier - timedelta(max(level_spans))
     hosts = checkpoint(
         host_events(events)
         .where(day <= cutoff + timedelta(WEEK))
@@ -75,9 +75,9 @@ def host_hits(events: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     factors = _weekday_factors(hosts, cutoff)
-    errors = (F.sum(F.abs(F.col(f"by_{span}") - F.col("actual_hits"))) for span in LEVEL_SPANS)
-    backtest = _week_after(hosts, earlier, factors, LEVEL_SPANS).agg(*errors).first()
-    _, span = min((error or 0, span) for error, span in zip(backtest, LEVEL_SPANS))
+    errors = (F.sum(F.abs(F.col(f"by_{span}") - F.col("actual_hits"))) for span in level_spans)
+    backtest = _week_after(hosts, earlier, factors, level_spans).agg(*errors).first()
+    _, span = min((error or 0, span) for error, span in zip(backtest, level_spans))
     return _week_after(hosts, cutoff, factors, [span]).withColumnRenamed(f"by_{span}", "predicted_hits")
 
 

@@ -1,5 +1,7 @@
 """The models: accuracy on held-out periods, no leaks from those periods, and sane output on any input."""
 
+from datetime import date, timedelta
+
 import duckdb
 import numpy as np
 import pytest
@@ -105,6 +107,25 @@ def test_ratings_that_are_not_numbers_still_give_finite_forecasts(spark, tmp_pat
     assert len(result) == len(ratings) and np.isfinite(result.predicted_rating).all()
 
 
+@pytest.mark.parametrize("training_games", [5, 19, 20])
+def test_a_few_games_give_a_fitted_but_moderate_model(spark, tmp_path, training_games):
+    games, lines = [], []
+    for game in range(training_games + 2):
+        home, season, day = game % 2, 2021 + (game >= training_games), date(2022, 1, 1) + timedelta(game)
+        teams = {"home_team_id": home, "visitor_team_id": 1 - home}
+        games.append({"game_id": game, "game_date_est": day, "season": season, "home_team_wins": home, **teams})
+        lines += [{"game_id": game, "team_id": team, "player_id": team, "pts": 10 + 20 * team} for team in (0, 1)]
+    rows = queries.home_wins(spark, write_sources(tmp_path, games=games, game_details=lines)).collect()
+    probability = {row.home_won: row.home_win_probability for row in rows}
+    assert 0.02 < probability[False] < 0.4 and 0.6 < probability[True] < 0.98
+
+
+def test_the_predicted_class_is_the_band_of_the_predicted_rating(spark, sample_sources):
+    rows = queries.actor_ratings(spark, sample_sources).collect()
+    bands = [("bad", "average", "good", "star")[sum(row.predicted_rating > n for n in (6, 7, 8))] for row in rows]
+    assert [row.predicted_class for row in rows] == bands and len(set(bands)) > 2
+
+
 def test_few_distinct_players_give_as_many_styles(spark, tmp_path):
     figures = {"game_id": 1, "team_id": 1, "reb": 1, "ast": 1, "stl": 1, "blk": 1}
     lines = [{**figures, "player_id": player, "pts": points} for player, points in enumerate([0] * 40 + [5, 9])]
