@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.edges import follow_labels, relabel
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, supersede
 
 # How many Arrow batches of edges, 10,000 each by default, a task holds at a time.
 BATCHES_PER_CHUNK = 100
@@ -34,7 +34,7 @@ def label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         offers = _firsts_within_chunks(edges, salt=len(relabellings))
         labels = materialize(offers.groupBy("vertex").agg(F.min_by("first", "rank").alias("label")))
-        edges = materialize(relabel(edges, labels).where("a <> b").distinct())
+        edges = supersede(edges, relabel(edges, labels).where("a <> b").distinct())
         relabellings.append(labels)
     return follow_labels(vertices, relabellings)
 

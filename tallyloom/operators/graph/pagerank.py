@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.cliques import cliques_of_sets, store_cliques
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, supersede
 
 STEPS_PER_PLAN = 8
 
@@ -39,9 +39,10 @@ def pagerank(vertices: DataFrame, cliques: DataFrame, damping: float = 0.85, tol
     members = _members(linked, cliques)
     scores, residual = linked.select("vertex", "strength", F.lit(1.0).alias("score")), 1.0
     while residual and residual > tolerance * base:
+        previous = scores
         for length in [*_chebyshev_lengths(*spectrum, tolerance * base / residual), 1.0]:
             scores = _step(scores, members, base, damping, length)
-        scores = materialize(scores)
+        scores = supersede(previous, scores)
         (residual,) = scores.agg(F.max(F.abs("residual"))).first()
     scored = vertices.join(scores.drop("strength"), "vertex", "left")
     return scored.select("vertex", "strength", "score").fillna({"score": base})

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Refreshes, streams and graph loops run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Remove a checkpoint's files once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

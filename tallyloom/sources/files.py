@@ -56,16 +56,27 @@ class Folder:
         self.move(draft, name)
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made under a new random name, and lives until it is discarded or the application ends."""
+class NewFolder(Folder):
+    """A folder with a new random name. Whatever comes to lie in it is this run's own, so it may be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._made = self._hadoop_path(self.path)
+
+    def discard(self) -> None:
+        """Remove the folder."""
+        self._system.delete(self._made, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new, empty folder that lives until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-")
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
 
     def discard(self) -> None:
-        """Remove the folder that this object made."""
         self._system.cancelDeleteOnExit(self._made)
-        self._system.delete(self._made, True)
+        super().discard()

@@ -4,12 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyloom-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "tallyloom").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -27,10 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lives until the scratch scope or else the application ends."""
+    return _new_scratch(spark, purpose).path
+
+
+def _new_scratch(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), purpose)
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -58,6 +64,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Dearer than a checkpoint, but later plans can prune columns and know the true size. A checkpoint keeps the
     size estimate of its plan, and such estimates multiply without limit in a loop that joins its own results.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    folder = _new_scratch(rows.sparkSession, "rows")
+    rows.write.parquet(folder / "data")
+    stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder / "data")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Discard the files of ``rows``, if ``materialize`` returned them. Nothing may read them afterwards."""
+    if folder := _materialized.pop(rows, None):
+        folder.discard()
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and release the ``previous`` one."""
+    stored = materialize(rows)
+    release(previous)
+    return stored

@@ -6,9 +6,9 @@ manifest make them visible::
     <warehouse>/<table>/load=<id>/<partition>=<value>/part-*.parquet
     <warehouse>/_manifests/<version>.json       the live folders of each table, and the jobs' progress marks
 
-Nothing is overwritten or deleted. So a job can read the table that it replaces, a failed job leaves the tables as
-they were, and several tables and their progress marks change in one step. One application writes to a warehouse
-at a time; any number may read it.
+Nothing is overwritten. So a job can read the table that it replaces, a failed job leaves the tables as they were, and
+several tables and their progress marks change in one step. One application writes to a warehouse at a time; any
+number may read it.
 """
 
 import json
@@ -16,7 +16,6 @@ import threading
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.dedupe import replace_by_key
 from tallyloom.operators.quality import ValidationError, require_valid
-from tallyloom.sources.files import Folder
+from tallyloom.sources.files import Folder, NewFolder
 from tallyloom.sources.scratch import scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -93,11 +92,20 @@ class Load:
 
 
 class Warehouse:
-    """A folder of modelled tables."""
+    """A folder of modelled tables.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep_versions``, a load that this object wrote is removed once none of that many latest publications names
+    it, which keeps a long-running job's disk use level. Staged loads and those of other runs are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("keep_versions must be positive")
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._keep_versions = keep_versions
+        self._own_loads: dict[str, NewFolder] = {}
+        self._last_named: dict[str, int] = {}
         self._lock = threading.RLock()
         versions = [name.removesuffix(".json") for name in self.folder.children("_manifests")]
         self._version = max((int(version) for version in versions if version.isdigit()), default=1) - 1
@@ -118,6 +126,10 @@ class Warehouse:
         """The published rows of a table, or of some partitions. Later writes don't change the DataFrame."""
         return self._scan(table, table.folders_of(self._live_folders(table), partitions))
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been published, be it without rows."""
+        return table.name in self._latest()["tables"]
+
     def partitions(self, table: Table) -> list[str]:
         """The values, as text, of the published partitions of a partitioned table."""
         return _partition_values(self._live_folders(table))
@@ -159,6 +171,8 @@ class Warehouse:
                 progress.update(load.marks or {})
             manifest = json.dumps({"tables": tables, "marks": progress}, indent=1)
             self.folder.create_text(_manifest_name(self._version + 1), manifest)
+            if self._keep_versions:
+                self._expire()
 
     def write(self, table: Table, rows: DataFrame, replaces: Sequence | None = None, marks: Marks = None) -> DataFrame:
         """Stage and publish one load, and return its rows as stored."""
@@ -195,6 +209,14 @@ class Warehouse:
                 self._version += 1
             return self._manifest
 
+    def _expire(self) -> None:
+        live = {folder.split("/")[1] for folders in self._latest()["tables"].values() for folder in folders}
+        self._last_named |= {name: self._version for name in live if name in self._own_loads}
+        for name, version in list(self._last_named.items()):
+            if version <= self._version - self._keep_versions:
+                del self._last_named[name]
+                self._own_loads.pop(name).discard()
+
     def _live_folders(self, table: Table) -> list[str]:
         return self._latest()["tables"].get(table.name, [])
 
@@ -210,7 +232,10 @@ class Warehouse:
         if rows.schema.simpleString() != schema.simpleString():
             raise TypeError(f"{table.name} is declared as {schema.simpleString()}, not {rows.schema.simpleString()}")
         # The letter keeps Spark's partition discovery from taking the id for a number.
-        load = f"{table.name}/load=x{uuid4().hex}"
+        made = NewFolder(self.spark, self.folder / table.name, "load=x")
+        if self._keep_versions:
+            self._own_loads[made.name] = made
+        load = f"{table.name}/{made.name}"
         if not table.partition:
             rows.write.parquet(self.folder / load)
             return [load]

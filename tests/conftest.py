@@ -9,6 +9,12 @@ from tallyloom.sources.warehouse import Warehouse
 from tests.support.sources import odd_tables, write_sources
 
 
+def given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, memory="4g")
@@ -24,12 +30,12 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_sources():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sources():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

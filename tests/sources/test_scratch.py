@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tallyloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder, supersede
 
 
 def session_with(master, configured=None):
@@ -32,3 +32,12 @@ def test_a_scope_discards_only_the_folders_made_within_it(spark):
         assert inner.is_dir()
     assert not inner.exists()
     assert kept.count() == 3
+
+
+def test_a_pass_of_a_loop_is_discarded_once_the_next_is_stored(spark):
+    first = materialize(spark.range(3))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    second = supersede(first, first.where("id > 0"))
+    assert not any(file.exists() for file in files)
+    assert second.count() == 2

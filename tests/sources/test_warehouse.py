@@ -100,3 +100,16 @@ def test_partition_values_may_hold_any_characters(warehouse, rows):
         warehouse.upsert(by_item, rows(("3/4 = 75%", 2020, grade)))
     assert_rows(warehouse.read(by_item), [("3/4 = 75%", 2020, "b")])
     assert warehouse.partitions(by_item) == ["3/4 = 75%"]
+
+
+def test_expiry_keeps_disk_use_level_and_spares_live_staged_and_foreign_loads(spark, stocked, rows):
+    foreign = stocked.read(STOCK)
+    expiring, unaudited = Warehouse(spark, stocked.folder.path, keep_versions=2), replace(STOCK, key=())
+    expiring.write(unaudited, rows(("bolt", 2020, "b"), ("nut", 2021, "b")))
+    staged = expiring.stage(unaudited, rows(("pin", 2022, "a")), [2022])
+    for batch in range(20):
+        expiring.write(unaudited, spark.sql(f"SELECT 'nut {batch}' AS item, 2021 AS year, 'a' AS grade"), [2021])
+        assert len(expiring.folder.children(STOCK.name)) <= 5
+    expiring.publish(staged)
+    assert_rows(expiring.read(STOCK), [("bolt", 2020, "b"), ("nut 19", 2021, "a"), ("pin", 2022, "a")])
+    assert_rows(foreign, FIRST)
