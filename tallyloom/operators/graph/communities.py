@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.edges import both_directions, follow_labels, relabel
-from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.scratch import checkpoint, materialize, release
 
 
 def label_communities(vertices: DataFrame, edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each ``vertex`` with the ``label`` of its community. Labels only travel along edges.
 
+    A vertex may stand for several, with a loop that holds the weight between them.
+
     First whole communities merge, on a graph that shrinks with every pass. Then single vertices move, which undoes
     early mistakes. A pass is only kept if it raises the modularity, and a phase ends once a pass adds less than the
     share ``min_gain``.
@@ -28,6 +30,8 @@ def label_communities(vertices: DataFrame, edges: DataFrame, min_gain: float = 0
         new_volumes, reached = _measure(merged)
         improving = reached - modularity > min_gain * abs(reached)
         if reached > modularity:
+            if graph is not edges:
+                release(graph)
             graph, volumes, modularity, merges = merged, new_volumes, reached, [*merges, merge]
 
     labels = materialize(follow_labels(strengths.select("vertex"), merges))
@@ -37,6 +41,7 @@ def label_communities(vertices: DataFrame, edges: DataFrame, min_gain: float = 0
         new_volumes, reached = _measure(relabel(edges, moved))
         improving = reached - modularity > min_gain * abs(reached)
         if reached > modularity:
+            release(labels)
             labels, volumes, modularity = moved, new_volumes, reached
     return follow_labels(vertices, [labels])
 
@@ -94,7 +99,7 @@ def _merges(graph: DataFrame, volumes: DataFrame, salt: int) -> DataFrame:
 
 def _moves(edges: DataFrame, labels: DataFrame, strengths: DataFrame, volumes: DataFrame) -> DataFrame:
     """For each vertex, the label among its own and its neighbours' under which it adds most to the modularity."""
-    offers = both_directions(edges).join(labels.withColumnRenamed("vertex", "neighbour"), "neighbour")
+    offers = both_directions(edges.where("a <> b")).join(labels.withColumnRenamed("vertex", "neighbour"), "neighbour")
     staying = labels.select("vertex", "label", F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
     options = (
         offers.select("vertex", "label", "weight", F.lit(False).alias("is_own"))

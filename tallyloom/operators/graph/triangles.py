@@ -1,42 +1,49 @@
 """Triangle counts and local clustering."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.edges import both_directions
+from tallyloom.operators.graph.twins import class_degrees
 from tallyloom.sources.scratch import materialize
 
 
-def count_triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def count_triangles(classes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with its ``degree``, the ``triangles`` through it and its local ``clustering`` coefficient.
 
-    Every edge is directed towards its end of higher degree. A vertex then points to at most sqrt(2 * edges) others,
+    A vertex of ``classes`` stands for ``size`` twins, and the results hold for each of them. Triangles with two twins
+    are counted by formula, and one of three classes counts once for each choice of members.
+
+    Every edge is directed towards its end with more edges. A vertex then points to at most sqrt(2 * edges) others,
     however many point to it, and each triangle is found once: as a common target of the two ends of an edge.
     """
     edges = materialize(edges.select("a", "b"))
-    degrees = materialize(both_directions(edges).groupBy("vertex").agg(F.count("*").alias("degree")))
-    ranked = edges.join(degrees.toDF("a", "a_degree"), "a").join(degrees.toDF("b", "b_degree"), "b")
-    a_is_lower = F.array("a_degree", "a") < F.array("b_degree", "b")
-    source, target = (F.when(a_is_lower, F.col(one)).otherwise(F.col(other)) for one, other in ("ab", "ba"))
-    pointing = materialize(ranked.groupBy(source.alias("low")).agg(F.collect_list(target).alias("targets")))
+    degrees = materialize(class_degrees(classes, edges))
+    ranks = degrees.select("vertex", F.struct("links", "vertex", "size"))
+    ranked = edges.join(ranks.toDF("a", "a_rank"), "a").join(ranks.toDF("b", "b_rank"), "b")
+    directed = ranked.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high"))
+    with_twins = F.when(F.col("high.size") > 1, F.struct("high.vertex", "high.size"))
+    pointing = materialize(
+        directed.groupBy(F.col("low.vertex").alias("low"), F.col("low.size").alias("low_size")).agg(
+            F.collect_list("high.vertex").alias("targets"),
+            F.map_from_entries(F.collect_list(with_twins)).alias("sizes"),
+        )
+    )
 
+    def size_of(target: Column) -> Column:
+        return F.coalesce(F.try_element_at("sizes", target), F.lit(1))
+
+    tops, low, middle = F.col("all_tops"), F.col("low_size"), F.col("middle_size")
     closing = (
         pointing.withColumn("middle", F.explode("targets"))
-        .join(pointing.toDF("middle", "middle_targets"), "middle")
-        .select("low", "middle", F.array_intersect("targets", "middle_targets").alias("tops"))
-    )
-    credit = F.when(F.col("position") < 2, F.col("closed")).otherwise(1)
-    corners = F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("position", "vertex")
-    counts = (
-        closing.withColumn("closed", F.size("tops"))
-        .select("closed", corners)
-        .groupBy("vertex")
-        .agg(F.sum(credit).alias("triangles"))
+        .join(pointing.selectExpr("low AS middle", "low_size AS middle_size", "targets AS middle_targets"), "middle")
+        .withColumn("tops", F.array_intersect("targets", "middle_targets"))
+        .withColumn("all_tops", F.aggregate("tops", F.lit(0).cast("bigint"), lambda total, top: total + size_of(top)))
     )
-    possible = F.col("degree") * (F.col("degree") - 1.0) / 2
-    return (
-        vertices.join(degrees, "vertex", "left")
-        .join(counts, "vertex", "left")
-        .withColumn("clustering", F.try_divide("triangles", possible))
-        .fillna(0, ["degree", "triangles", "clustering"])
+    credit = F.when(F.col("corner") == 0, middle * tops).when(F.col("corner") == 1, low * tops).otherwise(low * middle)
+    corners = F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "vertex")
+    counts = closing.select(tops, low, middle, corners).groupBy("vertex").agg(F.sum(credit).alias("across"))
+    triangles = F.coalesce("across", F.lit(0)) + F.col("twin_pairs")
+    clustering = F.coalesce(F.try_divide(triangles, F.col("degree") * (F.col("degree") - 1.0) / 2), F.lit(0.0))
+    return degrees.join(counts, "vertex", "left").select(
+        "vertex", "degree", triangles.alias("triangles"), clustering.alias("clustering")
     )

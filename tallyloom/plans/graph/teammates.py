@@ -1,10 +1,11 @@
 """The teammate network: two players are linked if they were listed for one team in one game.
 
 A link's weight is the number of such games. The network is held as lineups rather than as pairs. Components,
-distances and PageRank work on lineups directly; the other analyses pair up each distinct lineup only once.
+distances and PageRank work on lineups directly; the other analyses first fold players with the same lineups into
+one class, and pair up only the classes.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.cliques import clique_edges, cliques_of_groups, cliques_of_sets, store_cliques
@@ -14,6 +15,7 @@ from tallyloom.operators.graph.distance import distances
 from tallyloom.operators.graph.edges import both_directions, name_groups
 from tallyloom.operators.graph.pagerank import pagerank
 from tallyloom.operators.graph.triangles import count_triangles
+from tallyloom.operators.graph.twins import class_degrees, find_twins, pairs_among
 from tallyloom.operators.pairs import BLOCK_SIZE, meetings
 from tallyloom.operators.partitioning import split_groups
 from tallyloom.sources.scratch import materialize
@@ -76,39 +78,77 @@ def _lineups_of_any_size(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cliques_of_groups(members, LINEUP), cliques_of_sets(as_sets)
 
 
+class _Classes:
+    """The players, folded into classes of twins. A class is a vertex, named after its smallest player."""
+
+    def __init__(self, details: DataFrame):
+        self.players = find_twins(details.withColumnRenamed("player_id", "vertex"), LINEUP)
+        self.sizes = self.players.where("vertex = first").select("vertex", "size")
+        firsts = self.sizes.select(F.col("vertex").alias("player_id"))
+        self.lines = materialize(details.select("player_id", *LINEUP).join(firsts, "player_id", "left_semi"))
+
+    def edges(self) -> DataFrame:
+        """The links between classes, with the weight that any two of their players have."""
+        return clique_edges(teammate_cliques(self.lines))
+
+    def listings(self) -> DataFrame:
+        """Each class's ``size``, and the distinct games, teams and ``lineups`` of each of its players."""
+        lineups = self.lines.distinct().groupBy(F.col("player_id").alias("vertex"))
+        counts = (F.count_distinct(f"{kind}_id").alias(f"num_{kind}s") for kind in ("game", "team"))
+        return lineups.agg(*counts, F.count("*").alias("lineups")).join(self.sizes, "vertex")
+
+    def for_players(self, per_class: DataFrame) -> DataFrame:
+        """Repeat each class's row for every ``player_id`` in it. Storing them first lets Spark split a large class."""
+        members = self.players.selectExpr("vertex AS player_id", "first AS vertex")
+        return members.join(materialize(per_class), "vertex").drop("vertex")
+
+
 def top_partners(details: DataFrame, places: int = 3) -> DataFrame:
-    """Each player's most frequent teammates, the smaller id first on ties."""
-    place = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("weight"), "neighbour"))
-    ranked = both_directions(clique_edges(teammate_cliques(details))).select("vertex", place, "neighbour", "weight")
-    return ranked.toDF("player_id", "place", "partner_id", "num_games").where(F.col("place") <= places)
+    """Each player's most frequent teammates, the smaller id first on ties.
+
+    Twins tie, so only the few smallest ids of the few best classes can be among them; one of those may be the player.
+    """
+    classes = _Classes(details)
+
+    def best(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= places + 1).drop("_place")
+
+    among_twins = classes.listings().selectExpr("vertex", "vertex AS neighbour", "num_games AS weight")
+    nearest = best(both_directions(classes.edges()).unionByName(among_twins), "vertex", F.desc("weight"), "neighbour")
+    smallest = best(classes.players, "first", "vertex").selectExpr("first AS neighbour", "vertex AS partner_id")
+    offer = F.struct(-F.col("weight"), "partner_id", F.col("weight").alias("num_games"))
+    by_class = nearest.join(smallest, "neighbour").groupBy("vertex")
+    ranked = classes.for_players(by_class.agg(F.sort_array(F.collect_list(offer)).alias("offers")))
+    others = F.slice(F.filter("offers", lambda offer: offer["partner_id"] != F.col("player_id")), 1, places)
+    listed = ranked.select("player_id", F.posexplode(others).alias("index", "offer"))
+    return listed.selectExpr("player_id", "index + 1 AS place", "offer.partner_id", "offer.num_games")
 
 
 def neighbour_counts(details: DataFrame) -> DataFrame:
     """Each player's distinct games, teams, teammates, opponents, and people met in both roles."""
-    same_team = F.col("high.team") == F.col("low.team")
-    relations = _by_pair(meetings(details, ["game_id"], "player_id", _appearances)).agg(
+    classes, same_team = _Classes(details), F.col("high.team") == F.col("low.team")
+    relations = _by_pair(meetings(classes.lines, ["game_id"], "player_id", _appearances)).agg(
         F.bool_or(F.coalesce(same_team, F.arrays_overlap("high.teams", "low.teams"))).alias("with"),
         F.bool_or(F.coalesce(~same_team, F.lit(True))).alias("against"),
     )
-    people = (
-        both_directions(relations)
-        .groupBy(F.col("vertex").alias("player_id"))
-        .agg(
-            F.count_if("with").alias("teammates"),
-            F.count_if("against").alias("opponents"),
-            F.count_if(F.col("with") & F.col("against")).alias("both_roles"),
-        )
+    others = both_directions(relations).join(classes.sizes.toDF("neighbour", "size"), "neighbour")
+    # Twins are opponents too if some game lists them for more than one team.
+    twins = classes.listings().withColumns(
+        {"size": F.col("size") - 1, "with": F.lit(True), "against": F.col("lineups") > F.col("num_games")}
     )
-    listings = details.groupBy("player_id").agg(
-        F.count_distinct("game_id").alias("num_games"), F.count_distinct("team_id").alias("num_teams")
+    roles = {"teammates": F.col("with"), "opponents": F.col("against"), "both_roles": F.col("with") & F.col("against")}
+    people = others.unionByName(twins, allowMissingColumns=True).groupBy("vertex").agg(
+        *(F.max(name).alias(name) for name in ("num_games", "num_teams")),
+        *(F.sum(F.when(holds, F.col("size")).otherwise(0)).alias(name) for name, holds in roles.items()),
     )
-    return listings.join(people, "player_id", "left").fillna(0, ["teammates", "opponents", "both_roles"])
+    return classes.for_players(people)
 
 
 def triangles(details: DataFrame) -> DataFrame:
     """Degree, triangles and local clustering per player. Those who link squads have a low clustering."""
-    counted = count_triangles(_players(details), clique_edges(teammate_cliques(details)))
-    return counted.withColumnRenamed("vertex", "player_id")
+    classes = _Classes(details)
+    return classes.for_players(count_triangles(classes.sizes, classes.edges()))
 
 
 def components(details: DataFrame) -> DataFrame:
@@ -118,8 +158,14 @@ def components(details: DataFrame) -> DataFrame:
 
 
 def communities(details: DataFrame) -> DataFrame:
-    """Close-knit communities of players, each named after its smallest id."""
-    labelled = label_communities(_players(details), clique_edges(teammate_cliques(details)))
+    """Close-knit communities of players, each named after its smallest id. Twins stay together."""
+    classes = _Classes(details)
+    sized = classes.edges().join(classes.sizes.toDF("a", "a_size"), "a").join(classes.sizes.toDF("b", "b_size"), "b")
+    loops = classes.listings().where("size > 1")
+    edges = sized.selectExpr("a", "b", "weight * a_size * b_size AS weight").union(
+        loops.select("vertex", "vertex", F.col("num_games") * pairs_among(F.col("size")))
+    )
+    labelled = classes.for_players(label_communities(classes.sizes.select("vertex"), edges)).toDF("vertex", "label")
     return name_groups(labelled).toDF("player_id", "community_id", "community_size")
 
 
@@ -135,8 +181,8 @@ def separation(details: DataFrame, source: int | None = None) -> DataFrame:
     """
     players, cliques = _players(details), teammate_cliques(details)
     if source is None:
-        mentions = both_directions(clique_edges(cliques)).select("vertex").unionByName(players)
-        best = mentions.groupBy("vertex").count().orderBy(F.desc("count"), "vertex").first()
+        classes = _Classes(details)
+        best = class_degrees(classes.sizes, classes.edges()).orderBy(F.desc("degree"), "vertex").first()
         source = best and best.vertex
     reached = players.join(distances(cliques, source), "vertex", "left")
     return reached.select("vertex", "hops", "via").toDF("player_id", "hops", "via_player_id")

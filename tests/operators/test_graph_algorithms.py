@@ -69,7 +69,8 @@ def test_triangles_around_a_hub(spark):
     vertices, members = memberships(spark, groups)
     graph = graphs.graph_of_groups(groups)
     closed = {vertex: sum(b in graph[a] for a, b in combinations(graph[vertex], 2)) for vertex in graph}
-    found = count_triangles(vertices, clique_edges(cliques_of_groups(members, ["number"]))).drop("clustering")
+    singles = vertices.withColumn("size", F.lit(1).cast("bigint"))
+    found = count_triangles(singles, clique_edges(cliques_of_groups(members, ["number"]))).drop("clustering")
     assert_rows(found, [(vertex, len(graph[vertex]), closed[vertex]) for vertex in graph])
 
 
