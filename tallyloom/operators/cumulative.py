@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Period = int | date
 
+# How many consecutive snapshots of an entity one task expands.
+PERIODS_PER_BAND = 6
+
 
 @dataclass(frozen=True)
 class Cumulative:
@@ -28,14 +31,24 @@ class Cumulative:
     carried: tuple[str, ...] = ()
     recency: str | None = None
 
-    def snapshots(self, activity: DataFrame, through: Period) -> DataFrame:
-        """Every snapshot from each entity's first period ``through`` the last: a backfill, without a loop."""
-        states = self._running_states(activity, through).withColumnRenamed(self.period, "_since")
+    def snapshots(self, activity: DataFrame, through: int) -> DataFrame:
+        """Every snapshot from each entity's first period ``through`` the last: a backfill, without a loop.
+
+        Snapshots repeat their past, so they are many times the size of the activity. An entity is therefore shuffled
+        as one compact row per band of periods, and expanded only afterwards. That also spreads a large entity over
+        several tasks, and lets each task write to few periods.
+        """
+        period, first = F.col(self.period), F.col("_states")[0]["_since"]
+        band_ends = F.sequence(F.lit(through), first, F.lit(-PERIODS_PER_BAND))
+        banded = self._careers(activity, through).withColumn("_band", F.explode(band_ends)).hint("rebalance", "_band")
+        start, end = F.greatest("_since", F.col("_band") - PERIODS_PER_BAND + 1), F.least("_until", "_band")
+        states = banded.select(*self.key, *self.appended, "_band", F.inline("_states")).where(start <= end)
         return (
-            states.withColumn(self.period, F.explode(F.sequence("_since", "_until")))
-            .withColumn("is_active", F.col(self.period) == F.col("_since"))
-            .transform(self._with_recency, F.col(self.period) - F.col("_since"))
-            .drop("_since", "_until")
+            states.withColumns({c: F.slice(c, 1, F.col(f"_{c}_size")) for c in self.appended})
+            .withColumn(self.period, F.explode(F.sequence(start, end)))
+            .withColumn("is_active", period == F.col("_since"))
+            .transform(self._with_recency, period - F.col("_since"))
+            .drop("_band", "_since", "_until", *(f"_{c}_size" for c in self.appended))
         )
 
     def spans(self, activity: DataFrame, through: Period, start: str, end: str) -> DataFrame:
@@ -49,12 +62,11 @@ class Cumulative:
     def snapshot(self, activity: DataFrame, at: Period) -> DataFrame:
         """The snapshot of one period, straight from the activity up to it."""
         period = F.col(self.period)
-        arrays = [F.flatten(F.sort_array(F.collect_list(F.struct(period, c)))[c]).alias(c) for c in self.appended]
         latest = [F.max_by(c, F.when(F.isnotnull(c), period)).alias(c) for c in self.carried]
         return (
             activity.where(period <= at)
             .groupBy(*self.key)
-            .agg(*arrays, *latest, F.max(period).alias("_since"))
+            .agg(*self._joined_arrays(), *latest, F.max(period).alias("_since"))
             .withColumns({self.period: F.lit(at), "is_active": F.col("_since") == at})
             .transform(self._with_recency, period - F.col("_since"))
             .drop("_since")
@@ -78,14 +90,24 @@ class Cumulative:
     def _with_recency(self, rows: DataFrame, periods: Column) -> DataFrame:
         return rows.withColumn(self.recency, periods) if self.recency else rows
 
+    def _careers(self, activity: DataFrame, through: int) -> DataFrame:
+        """One row per entity, with its whole arrays and its ``_states`` in order."""
+        since, sizes = F.col(self.period).alias("_since"), (f"_{c}_size" for c in self.appended)
+        states = F.sort_array(F.collect_list(F.struct(since, "_until", *sizes, *self.carried))).alias("_states")
+        return self._running_states(activity, through).groupBy(*self.key).agg(*self._joined_arrays(), states)
+
+    def _joined_arrays(self) -> list[Column]:
+        return [F.flatten(F.sort_array(F.collect_list(F.struct(self.period, c)))[c]).alias(c) for c in self.appended]
+
     def _running_states(self, activity: DataFrame, through: Period) -> DataFrame:
-        """The state after each active period, and the last period ``_until`` which it holds."""
+        """Each active period with the carried values and array sizes after it, and ``_until`` when they hold."""
         in_order = Window.partitionBy(*self.key).orderBy(self.period)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return activity.where(F.col(self.period) <= through).select(
             *self.key,
             self.period,
-            *(F.flatten(F.collect_list(c).over(so_far)).alias(c) for c in self.appended),
+            *self.appended,
+            *(F.sum(F.size(c)).over(so_far).cast("int").alias(f"_{c}_size") for c in self.appended),
             *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in self.carried),
             F.coalesce(F.lead(self.period).over(in_order) - 1, F.lit(through)).alias("_until"),
         )
