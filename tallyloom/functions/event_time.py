@@ -1,8 +1,8 @@
 """When a web event happened, and whether it arrived in time. Neither depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOWED_DELAY = timedelta(hours=24)
@@ -16,3 +16,10 @@ def event_date() -> Column:
 def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
     """Whether the event was loaded more than ``allowed_delay`` after it happened; null if it has no time."""
     return F.col("loaded_at") > F.col("event_time") + F.expr(f"INTERVAL {allowed_delay.total_seconds():.0f} SECONDS")
+
+
+def late_events(events: DataFrame, loaded_after: datetime | None = None) -> DataFrame:
+    """The late ones of all ``events``, or of those ``loaded_after`` a time; that bound reaches the scan."""
+    if loaded_after:
+        events = events.where(F.col("loaded_at") > F.lit(loaded_after.isoformat()).cast("timestamp_ntz"))
+    return events.where(is_late())

@@ -1,5 +1,7 @@
 """Jobs that keep the actor tables of a warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ def refresh_actors(
     target_year: int,
     backfill_through: int | None = None,
     stop_after: tuple[str, int] | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Entry point: bring ``actors`` and its history in ``output`` up to ``target_year``, from wherever they are."""
-    history = history_loader(Warehouse(spark, output), read_source(spark, sources, "actor_films"))
+    history = history_loader(Warehouse(spark, output, keep_versions), read_source(spark, sources, "actor_films"))
     refresh([history.source, history], target_year, backfill_through, stop_after)
 
 
@@ -48,3 +51,9 @@ def restate_history(
     unaffected = stored.join(late_actors, "actorid", "left_anti")
     warehouse.publish(warehouse.stage(ACTOR_HISTORY, unaffected.unionByName(restated)), *history.source.stage_repair())
     return RANGES.changes(stored.join(late_actors, "actorid", "left_semi"), restated)
+
+
+def restate_actors(spark: SparkSession, sources: str, output: str, loaded_after: date) -> DataFrame:
+    """Entry point: ``restate_history`` in ``output`` for the credits that were delivered after a day."""
+    films = read_source(spark, sources, "actor_films")
+    return restate_history(Warehouse(spark, output), films, films.where(F.to_date("loaded_at") > loaded_after))

@@ -40,9 +40,7 @@ def collapsed_history_backfill(spark: SparkSession, sources: str, through: int =
 
 def history_increment(spark: SparkSession, sources: str, year: int = LAST_YEAR) -> DataFrame:
     """Store the history as of the previous year, merge the snapshot of ``year`` into it, and return the result."""
-    history = jobs.history_loader(Warehouse.scratch(spark), _films(spark, sources))
-    history.backfill(year - 1)
-    return history.advance(year)
+    return jobs.history_loader(Warehouse.scratch(spark), _films(spark, sources)).merge_afresh(year)
 
 
 def late_restatement(spark: SparkSession, sources: str, through: int = LAST_YEAR - 1) -> DataFrame:
@@ -62,14 +60,9 @@ def yearly_refresh(spark: SparkSession, sources: str, target_year: int = LAST_YE
     job = (spark, sources, warehouse.folder.path, target_year, since)
     jobs.refresh_actors(*job, stop_after=(model.ACTORS.name, target_year - 1))
     jobs.refresh_actors(*job)
-
-    recent_years = F.explode(F.sequence(F.greatest("start_date", F.lit(since)), "end_date")).alias("current_year")
-    ranges = warehouse.read(model.ACTOR_HISTORY).where(F.col("end_date") >= since)
-    return (
-        warehouse.read(model.ACTORS, range(since, target_year + 1))
-        .select("actorid", "current_year", F.size("films").alias("film_count"), "quality_class", "is_active")
-        .join(ranges.select("actorid", recent_years, "start_date", "end_date"), ["actorid", "current_year"])
-    )
+    stored = jobs.history_loader(warehouse, _films(spark, sources)).snapshots_in_ranges(since)
+    film_count = F.size("films").alias("film_count")
+    return stored.select("actorid", "current_year", film_count, "quality_class", "is_active", "start_date", "end_date")
 
 
 def yearly_quality(spark: SparkSession, sources: str) -> DataFrame:

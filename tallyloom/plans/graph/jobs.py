@@ -2,21 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.operators.partitioning import as_lookup
 from tallyloom.plans.graph import model
-from tallyloom.plans.graph.model import EDGES, PAIR_TOTALS, PLAYER_EDGE_TYPES, VERTICES
+from tallyloom.plans.graph.model import COUNTED_GAMES, EDGES, PAIR_TOTALS, PLAYER_EDGE_TYPES, STAY_TOTALS, VERTICES
 from tallyloom.plans.steps import Step, complete_run
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.warehouse import Load, Marks, Table, Warehouse
-
-# The progress mark with the first and the last season that were merged into the stored player edges.
-MERGED_SEASONS = "edges.merged_seasons"
+from tallyloom.sources.warehouse import Load, Table, Warehouse
 
 
 class Part(NamedTuple):
@@ -26,11 +25,16 @@ class Part(NamedTuple):
     types: tuple[str, ...]
     source: str
     derive: Callable[[DataFrame], DataFrame]
-    marks: Marks = None
 
     def stage(self, warehouse: Warehouse, sources: str) -> list[Load]:
-        rows = self.derive(read_source(warehouse.spark, sources, self.source))
-        return [warehouse.stage(self.table, rows, self.types, self.marks)]
+        return self.stage_from(warehouse, read_source(warehouse.spark, sources, self.source))
+
+    def stage_from(self, warehouse: Warehouse, rows: DataFrame) -> list[Load]:
+        """Stage the types as derived from ``rows``; the edges between players along with the games they count."""
+        stages = [lambda: warehouse.stage(self.table, self.derive(rows), self.types)]
+        if self.types == PLAYER_EDGE_TYPES:
+            stages.append(lambda: warehouse.stage(COUNTED_GAMES, rows.select("game_id").distinct()))
+        return map_concurrently(warehouse.spark, call, stages)
 
 
 def _all_player_edges(details: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def _all_player_edges(details: DataFrame) -> DataFrame:
 
 
 PARTS = {
-    "player_edges": Part(EDGES, PLAYER_EDGE_TYPES, "game_details", _all_player_edges, {MERGED_SEASONS: None}),
+    "player_edges": Part(EDGES, PLAYER_EDGE_TYPES, "game_details", _all_player_edges),
     "plays_in_edges": Part(EDGES, ("plays_in",), "game_details", model.plays_in_edges),
     "plays_on_edges": Part(EDGES, ("plays_on",), "game_details", model.plays_on_edges),
     "player_vertices": Part(VERTICES, ("player",), "game_details", model.player_vertices),
@@ -52,9 +56,9 @@ CORE_PARTS = tuple(name for name in PARTS if name != "plays_on_edges")
 
 def load_part(warehouse: Warehouse, sources: str, name: str) -> DataFrame:
     """Replace one of the ``PARTS``, leaving all other types alone, and return its stored rows."""
-    (load,) = PARTS[name].stage(warehouse, sources)
-    warehouse.publish(load)
-    return load.rows
+    loads = PARTS[name].stage(warehouse, sources)
+    warehouse.publish(*loads)
+    return loads[0].rows
 
 
 def graph_steps(warehouse: Warehouse, sources: str, parts: Sequence[str] = CORE_PARTS) -> dict[str, Step]:
@@ -91,30 +95,54 @@ def season_games(games: DataFrame, season: int) -> DataFrame:
 def load_edges_before(warehouse: Warehouse, details: DataFrame, games: DataFrame, season: int) -> None:
     """Store the player edges of all games but those of ``season``, as the base to merge that season into."""
     earlier = details.join(as_lookup(season_games(games, season)), "game_id", "left_anti")
-    warehouse.write(EDGES, _all_player_edges(earlier), PLAYER_EDGE_TYPES, {MERGED_SEASONS: [season, season - 1]})
+    warehouse.publish(*PARTS["player_edges"].stage_from(warehouse, earlier))
+
+
+def uncounted_lines(warehouse: Warehouse, details: DataFrame) -> DataFrame:
+    """The lines of those games that the stored edges between players don't count yet."""
+    if not warehouse.holds(COUNTED_GAMES):
+        raise LookupError(f"the table {COUNTED_GAMES.name} is not stored; load the player edges first")
+    return details.join(warehouse.read(COUNTED_GAMES), "game_id", "left_anti")
+
+
+def stage_new_edges(warehouse: Warehouse, new_lines: DataFrame, step: str) -> list[Load]:
+    """Stage every stored type of edge with the games of ``new_lines`` added, none of which may be counted yet."""
+    stages = [
+        lambda: _stage_sums(warehouse, _all_player_edges(new_lines), PLAYER_EDGE_TYPES, PAIR_TOTALS, f"{step}-pairs"),
+        lambda: warehouse.stage(EDGES, model.plays_in_edges(new_lines), replaces=[], step=f"{step}-games"),
+        lambda: _stage_as_counted(warehouse, new_lines, step),
+    ]
+    if "plays_on" in warehouse.partitions(EDGES):
+        stays = model.plays_on_edges(new_lines)
+        stages.append(lambda: _stage_sums(warehouse, stays, ["plays_on"], STAY_TOTALS, f"{step}-teams"))
+    return map_concurrently(warehouse.spark, call, stages)
 
 
 def merge_season(warehouse: Warehouse, details: DataFrame, games: DataFrame, season: int) -> DataFrame:
     """Add a season's games to the totals of the stored player edges, and return all edges with their totals.
 
-    ``action`` tells whether an edge was an ``insert``, an ``update`` or a ``keep``. The seasons merged so far are
-    published with the totals. No game is added twice: not by a rerun, nor if its headers name two seasons.
+    ``action`` tells whether an edge was an ``insert``, an ``update`` or a ``keep``. The games are published with the
+    totals, so none is added twice: not by a rerun, nor if its headers name two seasons. To bring a whole graph up to
+    date, use ``add_season`` instead.
     """
-    first, last = warehouse.mark(MERGED_SEASONS) or (None, None)
-    if first is None or not first <= season <= last + 1:
-        raise ValueError(f"the stored player edges are not a base for season {season}")
-    counted = games.where(F.col("season").between(first, last))
-    new_games = season_games(games, season).join(counted, "game_id", "left_anti")
-    added = model.pair_totals(details.join(as_lookup(new_games), "game_id", "left_semi"))
-    stored = model.stored_pair_totals(warehouse.read(EDGES, PLAYER_EDGE_TYPES))
-    action = F.when(F.bool_and("is_new"), "insert").when(F.bool_or("is_new"), "update").otherwise("keep")
-    merged = materialize(
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(added.withColumn("is_new", F.lit(True)))
-        .groupBy("subject_id", "object_id", "edge_type")
-        .agg(*(F.sum(total).alias(total) for total in PAIR_TOTALS), action.alias("action"))
-    )
-    if season > last:
-        warehouse.write(EDGES, model.player_edges(merged), PLAYER_EDGE_TYPES, {MERGED_SEASONS: [first, season]})
+    in_season = details.join(as_lookup(season_games(games, season)), "game_id", "left_semi")
+    new_lines = uncounted_lines(warehouse, in_season)
+    added = materialize(model.pair_totals(new_lines))
+    merged = _stage_sums(warehouse, model.player_edges(added), PLAYER_EDGE_TYPES, PAIR_TOTALS)
+    warehouse.publish(merged, _stage_as_counted(warehouse, new_lines))
+
+    pair = ["subject_id", "object_id", "edge_type"]
+    rows = model.stored_pair_totals(merged.rows).join(added.selectExpr(*pair, "num_games AS new_games"), pair, "left")
+    action = F.when(F.isnull("new_games"), "keep").when(F.col("new_games") == F.col("num_games"), "insert")
     identifiers = (F.col(f"{end}_id").cast("string").alias(f"{end}_identifier") for end in ("subject", "object"))
-    return merged.select(*identifiers, "edge_type", *PAIR_TOTALS, "action")
+    return rows.select(*identifiers, "edge_type", *PAIR_TOTALS, action.otherwise("update").alias("action"))
+
+
+def _stage_sums(
+    warehouse: Warehouse, added: DataFrame, types: Sequence[str], totals: Sequence[str], step: str = ""
+) -> Load:
+    return warehouse.stage(EDGES, model.add_up_edges(warehouse.read(EDGES, types), added, totals), types, step=step)
+
+
+def _stage_as_counted(warehouse: Warehouse, new_lines: DataFrame, step: str = "") -> Load:
+    return warehouse.stage(COUNTED_GAMES, new_lines.select("game_id").distinct(), replaces=[], step=step)

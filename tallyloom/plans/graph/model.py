@@ -1,5 +1,7 @@
 """The property graph: two tables whose rows carry their details as compact JSON."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
 PLAYER_EDGE_TYPES = ("plays_against", "shares_team")
 
-# The properties of an edge between players; all of them add up over games.
+# The properties of an edge between players, and of one from a player to a team; all of them add up over games.
 PAIR_TOTALS = ("num_games", "subject_points", "object_points")
+STAY_TOTALS = ("num_games", "total_points")
 
 VERTICES = Table(
     "vertices",
@@ -31,6 +34,8 @@ EDGES = Table(
     domains={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
     partition="edge_type",
 )
+# The games that the edges between players count, which keeps a merge from adding any of them twice.
+COUNTED_GAMES = Table("edges_counted_games", "game_id BIGINT")
 
 
 def with_properties(elements: DataFrame, members: str) -> DataFrame:
@@ -62,14 +67,38 @@ def player_vertices(details: DataFrame) -> DataFrame:
 
     Every line of ``details`` counts, repeats too; pass counted lines to count each game once.
     """
-    per_team = details.groupBy("player_id", "team_id").agg(
-        F.max("player_name").alias("player_name"), F.count("*").alias("lines"), F.sum("pts").alias("pts")
-    )
-    careers = per_team.groupBy("player_id").agg(
+    return _player_vertices(_stays(details))
+
+
+def grown_player_vertices(vertices: DataFrame, details: DataFrame) -> DataFrame:
+    """The vertices of the players in ``details``, with those lines added to what the stored ``vertices`` say."""
+    known = stored_careers(vertices).join(details, "player_id", "left_semi")
+    return _player_vertices(known.unionByName(_stays(details)))
+
+
+def stored_careers(vertices: DataFrame) -> DataFrame:
+    """The id and the properties of each player vertex, as columns."""
+    players = vertices.where("type = 'player'").selectExpr("bigint(identifier) AS player_id", "properties")
+    members = "player_name STRING, number_of_games BIGINT, total_points BIGINT, teams ARRAY<BIGINT>"
+    return with_properties(players, members)
+
+
+def _stays(details: DataFrame) -> DataFrame:
+    """The part of each career that was spent with one team."""
+    totals = details.groupBy("player_id", "team_id").agg(
         F.max("player_name").alias("player_name"),
-        F.sum("lines").alias("number_of_games"),
+        F.count("*").alias("number_of_games"),
         F.sum("pts").alias("total_points"),
-        F.sort_array(F.collect_list("team_id")).alias("teams"),
+    )
+    return totals.withColumn("teams", F.array("team_id")).drop("team_id")
+
+
+def _player_vertices(parts: DataFrame) -> DataFrame:
+    careers = parts.groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"),
+        F.sum("number_of_games").alias("number_of_games"),
+        F.sum("total_points").alias("total_points"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
     )
     return _vertices(careers, "player", "player_name", "number_of_games", "total_points", "teams")
 
@@ -91,7 +120,7 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     """One edge from each player to each team they were listed for, with their games and points for it."""
     totals = F.count("*").alias("num_games"), F.sum("pts").alias("total_points")
     stays = line_points(details).groupBy("player_id", "team_id").agg(*totals)
-    properties = json_of_integers("num_games", "total_points")
+    properties = json_of_integers(*STAY_TOTALS)
     return _edges(stays, "player_id", "team_id", "team", F.lit("plays_on"), properties)
 
 
@@ -131,3 +160,19 @@ def stored_pair_totals(edges: DataFrame) -> DataFrame:
     parsed = with_properties(edges, ", ".join(f"{total} BIGINT" for total in PAIR_TOTALS))
     ids = (F.col(f"{end}_identifier").cast("bigint").alias(f"{end}_id") for end in ("subject", "object"))
     return parsed.select(*ids, "edge_type", *PAIR_TOTALS)
+
+
+def add_up_edges(stored: DataFrame, added: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Edges whose properties are all ``totals``, with those of both sides summed. Only shared edges are parsed."""
+    sides = (edges.withColumnRenamed("properties", name) for edges, name in ((stored, "old"), (added, "new")))
+    both = DataFrame.join(*sides, list(EDGES.key), "full")
+    is_shared, members = F.isnotnull("old") & F.isnotnull("new"), ", ".join(f"{total} BIGINT" for total in totals)
+    parsed = both.withColumns({f"{s}_totals": F.when(is_shared, F.from_json(s, members)) for s in ("old", "new")})
+
+    def summed(total: str) -> Column:
+        old, new = F.col("old_totals")[total], F.col("new_totals")[total]
+        return F.coalesce(old + new, old, new)
+
+    properties = F.when(is_shared, json_of_integers(*totals)).otherwise(F.coalesce("old", "new"))
+    rows = parsed.withColumns({total: summed(total) for total in totals})
+    return rows.select(*EDGES.key, properties.alias("properties"))

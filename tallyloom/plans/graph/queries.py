@@ -1,7 +1,6 @@
 """The graph jobs and analyses, each run end to end on a folder of sources. Tables go to a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.plans.graph import jobs, model, reports, teammates
 from tallyloom.plans.periods import LAST_GAME_SEASON
@@ -60,7 +59,7 @@ def vertex_type_counts(spark: SparkSession, sources: str) -> DataFrame:
     """The number of vertices of each type that the sources give."""
     details, games, teams = read_sources(spark, sources, "game_details", "games", "teams")
     vertices = model.player_vertices(details).union(model.game_vertices(games)).union(model.team_vertices(teams))
-    return vertices.groupBy("type").agg(F.count("*").alias("vertices"))
+    return reports.vertex_type_counts(vertices)
 
 
 def player_pairs(spark: SparkSession, sources: str) -> DataFrame:

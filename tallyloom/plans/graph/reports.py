@@ -11,6 +11,11 @@ def _subjects(vertices: DataFrame, members: str) -> DataFrame:
     return with_properties(players, members)
 
 
+def vertex_type_counts(vertices: DataFrame) -> DataFrame:
+    """The number of vertices of each type."""
+    return vertices.groupBy("type").agg(F.count("*").alias("vertices"))
+
+
 def player_pairs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Every edge between players, with the subject's name and games per point (per 1 if they never scored)."""
     points = F.col("total_points")

@@ -1,11 +1,11 @@
 """Jobs that keep the host tables of a warehouse."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.event_time import is_late
+from tallyloom.functions.event_time import late_events
 from tallyloom.operators.month_arrays import days_in_month
 from tallyloom.plans.hosts.model import (
     HOST_ACTIVITY_REDUCED,
@@ -14,16 +14,21 @@ from tallyloom.plans.hosts.model import (
     HOST_LISTS,
     daily_metrics,
     host_days,
+    host_events,
 )
-from tallyloom.plans.loaders import Coverage, MonthArrayLoader, SnapshotLoader
+from tallyloom.plans.loaders import Coverage, MonthArrayLoader, SnapshotLoader, restated_lists
 from tallyloom.plans.periods import FIRST_DAY
-from tallyloom.sources.scratch import checkpoint
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.warehouse import Load, Warehouse
+
+# The mark with the latest day of a load whose arrays go on to the end of their months.
+WHOLE_MONTHS = f"{HOST_ACTIVITY_REDUCED.name}.whole_months"
 
 
 def lists_loader(warehouse: Warehouse, events: DataFrame, first_day: date = FIRST_DAY) -> SnapshotLoader:
     """The loader of ``host_cumulated``, counting activity from ``first_day``."""
-    return SnapshotLoader(warehouse, HOST_CUMULATED, HOST_LISTS, host_days(events).where(F.col("date") >= first_day))
+    activity = host_days(events).where(F.col("date") >= first_day)
+    return SnapshotLoader(warehouse, HOST_CUMULATED, HOST_LISTS, activity, since=first_day)
 
 
 def arrays_loader(warehouse: Warehouse, events: DataFrame, first_day: date | None = None) -> MonthArrayLoader:
@@ -31,39 +36,76 @@ def arrays_loader(warehouse: Warehouse, events: DataFrame, first_day: date | Non
     daily = daily_metrics(events)
     if first_day:
         daily = daily.where(F.col("date") >= first_day)
-    return MonthArrayLoader(warehouse, HOST_ACTIVITY_REDUCED, HOST_ARRAYS, daily)
+    return MonthArrayLoader(warehouse, HOST_ACTIVITY_REDUCED, HOST_ARRAYS, daily, since=first_day)
 
 
-def rebuild_arrays(warehouse: Warehouse, events: DataFrame, whole_months: bool = False) -> DataFrame:
-    """Replace ``host_activity_reduced`` with the arrays of all ``events``, and return it.
+def stage_arrays(warehouse: Warehouse, events: DataFrame, whole_months: bool = False) -> Load:
+    """Stage ``host_activity_reduced`` with the arrays of all ``events``. A daily refresh goes on after the latest.
 
     A month's arrays end with its latest day on which any host has an event or, with ``whole_months``, with its last
-    calendar day. The table then stands for no particular day, so a daily refresh starts over with a backfill.
+    calendar day.
+    """
+    months = checkpoint(HOST_ARRAYS.by_month(daily_metrics(events)))
+    lengths = months.groupBy("month").agg(F.max(F.array_max(F.map_keys("days"))).alias("length"))
+    # One row per calendar month, so the broadcast is bounded.
+    measured = months.join(F.broadcast(lengths), "month")
+    rows = HOST_ARRAYS.spread(measured, days_in_month() if whole_months else F.col("length"))
+    (latest,) = months.agg(F.max(F.date_add("month", F.array_max(F.map_keys("days")) - 1))).first()
+    coverage = Coverage(None, latest).as_marks(HOST_ACTIVITY_REDUCED) if latest else {HOST_ACTIVITY_REDUCED.name: None}
+    return warehouse.stage(HOST_ACTIVITY_REDUCED, rows, marks={**coverage, WHOLE_MONTHS: whole_months and str(latest)})
+
+
+def rebuild_arrays(warehouse: Warehouse, events: DataFrame, whole_months: bool = False) -> DataFrame:
+    """Publish what ``stage_arrays`` gives, and return it."""
+    load = stage_arrays(warehouse, events, whole_months)
+    warehouse.publish(load)
+    return load.rows
+
+
+def array_coverage(warehouse: Warehouse) -> Coverage:
+    """The days that ``host_activity_reduced`` has entries for: all, if it was last loaded in whole months."""
+    coverage = Coverage.of(warehouse, HOST_ACTIVITY_REDUCED)
+    return coverage if coverage and warehouse.mark(WHOLE_MONTHS) != str(coverage.last) else Coverage(None, date.max)
+
+
+def recount(events: DataFrame, host_dates: DataFrame) -> DataFrame:
+    """Add to the rows of ``host_dates`` that host's hits and unique visitors on that ``date``; 0 without events.
+
+    Only the span of those dates is scanned, and only those hosts' events reach the count of distinct visitors.
     """
-    if whole_months:
-        rows = HOST_ARRAYS.build(daily_metrics(events), days_in_month())
-    else:
-        months = checkpoint(HOST_ARRAYS.by_month(daily_metrics(events)))
-        lengths = months.groupBy("month").agg(F.max(F.array_max(F.map_keys("days"))).alias("length"))
-        # One row per calendar month, so the broadcast is bounded.
-        rows = HOST_ARRAYS.spread(months.join(F.broadcast(lengths), "month"), F.col("length"))
-    return warehouse.write(HOST_ACTIVITY_REDUCED, rows, marks={HOST_ACTIVITY_REDUCED.name: None})
-
-
-def repair_arrays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Recount the host days that have late events, upsert their monthly rows, and return those rows.
-
-    Visitors cannot be added up, so ``events`` must hold all events of the days to check, late or not. Months
-    without a late event are not rewritten. A table that is loaded day by day is repaired up to its latest day, any
-    other in whole months. ``action`` tells whether a row was an ``insert`` or an ``update``.
+    key = ["date", "host"]
+    first, last = host_dates.agg(F.min("date"), F.max("date")).first()
+    relevant = host_events(events).where(F.col("date").between(first, last)).join(host_dates, key, "left_semi")
+    return host_dates.join(daily_metrics(relevant.drop("date")), key, "left").fillna(0, [*HOST_ARRAYS.arrays.values()])
+
+
+def stage_repair(
+    warehouse: Warehouse, events: DataFrame, loaded_after: datetime | None = None
+) -> tuple[list[Load], DataFrame]:
+    """Stage the stored host tables as corrected for late events; return the loads and the repaired monthly rows.
+
+    Only events ``loaded_after`` the given time are looked at for being late. Visitors cannot be added up, so
+    ``events`` must hold all events of their days. Months without a late event are neither read nor rewritten.
     """
-    key, coverage = list(HOST_ACTIVITY_REDUCED.key), Coverage.of(warehouse, HOST_ACTIVITY_REDUCED)
-    through = coverage.last if coverage else date.max
-    recounted = daily_metrics(events, F.count_if(is_late()).alias("late_hits")).where(F.col("date") <= through)
-    affected = HOST_ARRAYS.by_month(recounted.where("late_hits > 0"), F.sum("late_hits").alias("late_hits"))
-    with_stored = affected.join(warehouse.read(HOST_ACTIVITY_REDUCED), key, "left").withColumn(
+    late_hits = host_events(late_events(events, loaded_after)).groupBy("date", "host").count()
+    late_hits = materialize(late_hits.withColumnRenamed("count", "late_hits"))
+    key, coverage = list(HOST_ACTIVITY_REDUCED.key), array_coverage(warehouse)
+    due = late_hits.where(coverage.counts(F.col("date")))
+    months = warehouse.touched_partitions(HOST_ACTIVITY_REDUCED, due.select(F.trunc("date", "month").alias("month")))
+    affected = HOST_ARRAYS.by_month(recount(events, due), F.sum("late_hits").alias("late_hits"))
+    with_stored = affected.join(warehouse.read(HOST_ACTIVITY_REDUCED, months), key, "left").withColumn(
         "action", F.when(F.isnull("hit_array"), "insert").otherwise("update")
     )
-    repaired = checkpoint(HOST_ARRAYS.spread(with_stored, days_in_month(through)))
-    warehouse.upsert(HOST_ACTIVITY_REDUCED, repaired)
-    return repaired.select(*key, "action", "late_hits", *HOST_ARRAYS.arrays)
+    repaired = checkpoint(HOST_ARRAYS.spread(with_stored, days_in_month(coverage.last)))
+    loads = [warehouse.stage_upsert(HOST_ACTIVITY_REDUCED, repaired)] if warehouse.holds(HOST_ACTIVITY_REDUCED) else []
+    if warehouse.holds(HOST_CUMULATED):
+        restated = restated_lists(warehouse, HOST_CUMULATED, HOST_LISTS, late_hits)
+        loads.append(warehouse.stage_upsert(HOST_CUMULATED, restated))
+    return loads, repaired.select(*key, "action", "late_hits", *HOST_ARRAYS.arrays)
+
+
+def repair_arrays(warehouse: Warehouse, events: DataFrame, loaded_after: datetime | None = None) -> DataFrame:
+    """Publish ``stage_repair``, and return the monthly rows; ``action`` is ``insert`` or ``update``."""
+    loads, repaired = stage_repair(warehouse, events, loaded_after)
+    warehouse.publish(*loads)
+    return repaired

@@ -6,13 +6,13 @@ period again replaces it, and a restarted job knows where to go on.
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
-from operator import methodcaller
-from typing import NamedTuple
+from operator import call
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
@@ -21,11 +21,14 @@ from tallyloom.operators.cumulative import Cumulative, Period
 from tallyloom.operators.date_lists import DateLists
 from tallyloom.operators.month_arrays import MonthArrays, days_in_month
 from tallyloom.operators.scd import History
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.warehouse import Load, Marks, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The loads of one step that are not published yet, by the name of their table.
+Staged = Mapping[str, Load]
+
 
 def shift(period: Period, steps: int) -> Period:
     """The period that lies ``steps`` years, seasons or days later."""
@@ -33,14 +36,26 @@ def shift(period: Period, steps: int) -> Period:
 
 
 class Coverage(NamedTuple):
-    """The periods from which a table can be advanced. ``first`` is None if they go back to the very start."""
+    """The periods from which a table can be advanced. ``first`` is None if they go back to the very start.
+
+    ``since`` is the first day whose activity a daily table counts, or None if it counts all.
+    """
 
     first: Period | None
     last: Period
+    since: date | None = None
 
     def includes(self, period: Period) -> bool:
         return (self.first is None or self.first <= period) and period <= self.last
 
+    def counts(self, day: Column) -> Column:
+        """Whether a daily table takes in the activity of ``day``."""
+        return day.between(self.since, self.last) if self.since else day <= self.last
+
+    def stored_snapshots(self, snapshots: DataFrame, period: str) -> DataFrame:
+        """Those ``snapshots`` that aren't older than the first stored one."""
+        return snapshots if self.first is None else snapshots.where(F.col(period) >= self.first)
+
     def as_marks(self, table: Table) -> Marks:
         return {table.name: [period.isoformat() if isinstance(period, date) else period for period in self]}
 
@@ -56,6 +71,10 @@ class Loader(ABC):
 
     warehouse: Warehouse
     table: Table
+    since: date | None = field(default=None, kw_only=True)
+
+    # Whether the table is made from another one, whose load for the same period must be staged first.
+    is_derived: ClassVar[bool] = False
 
     @property
     def coverage(self) -> Coverage:
@@ -66,19 +85,19 @@ class Loader(ABC):
 
     def backfill(self, through: Period) -> DataFrame:
         """Replace the table with one that covers every period ``through`` the given one, and return it."""
-        return self._publish(self.stage_backfill(through))
+        return self._publish(self.stage_backfill(through, {}))
 
     def advance(self, period: Period) -> DataFrame:
         """Load one period on top of the stored one before it, and return the rows written."""
         return self._publish(self.stage_period(period, {}))
 
     @abstractmethod
-    def stage_backfill(self, through: Period, step: str = "") -> Load:
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
         """Stage the whole table."""
 
     @abstractmethod
-    def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:
-        """Stage one period. ``staged`` holds the period's unpublished loads of other tables, by name."""
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
+        """Stage one period."""
 
     def _publish(self, load: Load) -> DataFrame:
         self.warehouse.publish(load)
@@ -88,7 +107,10 @@ class Loader(ABC):
         coverage = self.coverage
         if not coverage.includes(shift(period, -1)):
             raise ValueError(f"{self.table.name} cannot load {period}: it is not stored as of {shift(period, -1)}")
-        return Coverage(coverage.first, max(coverage.last, period))
+        return coverage._replace(last=max(coverage.last, period))
+
+    def _marks(self, first: Period | None, last: Period) -> Marks:
+        return Coverage(first, last, self.since).as_marks(self.table)
 
 
 @dataclass
@@ -100,8 +122,8 @@ class SnapshotLoader(Loader):
 
     def seed(self, period: Period) -> DataFrame:
         """Start the table with the snapshot of one period, without the earlier ones that a backfill stores."""
-        marks = Coverage(period, period).as_marks(self.table)
-        return self.warehouse.write(self.table, self.shape.snapshot(self.activity, period), marks=marks)
+        rows = self.shape.snapshot(self.activity, period)
+        return self.warehouse.write(replace(self.table, gather=False), rows, marks=self._marks(period, period))
 
     def snapshot(self, period: Period) -> DataFrame:
         """The snapshot of a period: the stored one if there is one, else computed from the activity."""
@@ -110,11 +132,12 @@ class SnapshotLoader(Loader):
             return self.warehouse.read(self.table, [period])
         return self.shape.snapshot(self.activity, period)
 
-    def stage_backfill(self, through: Period, step: str = "") -> Load:
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
         rows = self.shape.snapshots(self.activity, through)
-        return self.warehouse.stage(self.table, rows, None, Coverage(None, through).as_marks(self.table), step)
+        # Snapshots are gathered before they are expanded; doing so afterwards would shuffle many times the bytes.
+        return self.warehouse.stage(replace(self.table, gather=False), rows, None, self._marks(None, through), step)
 
-    def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
         marks = self._coverage_with(period).as_marks(self.table)
         rows = self.shape.advance(self.warehouse.read(self.table, [shift(period, -1)]), self.activity, period)
         return self.warehouse.stage(self.table, rows, [period], marks, step)
@@ -124,9 +147,7 @@ class SnapshotLoader(Loader):
         coverage = Coverage.of(self.warehouse, self.table)
         if not coverage:
             return []
-        rows = self.shape.snapshots(self.activity, coverage.last)
-        if coverage.first is not None:
-            rows = rows.where(F.col(self.table.partition) >= coverage.first)
+        rows = coverage.stored_snapshots(self.shape.snapshots(self.activity, coverage.last), self.table.partition)
         return [self.warehouse.stage_upsert(self.table, materialize(rows))]
 
 
@@ -137,16 +158,31 @@ class HistoryLoader(Loader):
     shape: History
     source: SnapshotLoader
 
+    is_derived = True
+
     def ranges(self, through: Period) -> DataFrame:
         """The history as of a period, computed from the source's activity."""
         spans = self.source.shape.spans(self.source.activity, through, self.shape.start, self.shape.end)
         return self._stamp(self.shape.backfill(spans), through)
 
-    def stage_backfill(self, through: Period, step: str = "") -> Load:
-        marks = Coverage(through, through).as_marks(self.table)
-        return self.warehouse.stage(self.table, self.ranges(through), None, marks, step)
+    def merge_afresh(self, period: int) -> DataFrame:
+        """Store the history as of the period before and the snapshot of ``period``, and merge the two."""
+        starts = [lambda: self.backfill(period - 1), lambda: self.source.seed(period)]
+        map_concurrently(self.warehouse.spark, call, starts)
+        return self.advance(period)
 
-    def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:
+    def snapshots_in_ranges(self, since: int) -> DataFrame:
+        """The stored snapshots from a period on, each with the bounds of the stored range that contains it."""
+        key, period, start, end = self.shape.key, self.source.shape.period, self.shape.start, self.shape.end
+        periods = F.explode(F.sequence(F.greatest(start, F.lit(since)), end)).alias(period)
+        ranges = self.warehouse.read(self.table).where(F.col(end) >= since).select(*key, periods, start, end)
+        snapshots = self.warehouse.read(self.source.table, range(since, self.coverage.last + 1))
+        return snapshots.join(ranges, [*key, period])
+
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
+        return self.warehouse.stage(self.table, self.ranges(through), None, self._marks(through, through), step)
+
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
         marks = self._coverage_with(period)._replace(first=period - 1).as_marks(self.table)
         fresh = staged.get(self.source.table.name)
         snapshot = fresh.rows if fresh else self.source.snapshot(period)
@@ -164,11 +200,11 @@ class MonthArrayLoader(Loader):
     shape: MonthArrays
     daily: DataFrame
 
-    def stage_backfill(self, through: Period, step: str = "") -> Load:
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
         rows = self.shape.build(self.daily.where(F.col("date") <= through), days_in_month(through))
-        return self.warehouse.stage(self.table, rows, None, Coverage(None, through).as_marks(self.table), step)
+        return self.warehouse.stage(self.table, rows, None, self._marks(None, through), step)
 
-    def stage_period(self, period: Period, staged: Mapping[str, Load], step: str = "") -> Load:
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
         marks = self._coverage_with(period).as_marks(self.table)
         month = period.replace(day=1)
         stored = self.warehouse.read(self.table, [month])
@@ -176,6 +212,57 @@ class MonthArrayLoader(Loader):
         return self.warehouse.stage(self.table, rows, [month], marks, step)
 
 
+@dataclass
+class DistinctRowsLoader(Loader):
+    """A table of distinct ``rows`` with one partition per period. Rows that are stored, say by a stream, stay."""
+
+    rows: DataFrame
+
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
+        return self._stage(F.col(self.table.partition) <= through, None, self._marks(None, through), step)
+
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
+        marks = self._coverage_with(period).as_marks(self.table)
+        return self._stage(F.col(self.table.partition) == period, [period], marks, step)
+
+    def _stage(self, is_due: Column, periods: list[Period] | None, marks: Marks, step: str) -> Load:
+        rows = self.rows.where(is_due).unionByName(self.warehouse.read(self.table, periods)).distinct()
+        return self.warehouse.stage(self.table, rows, periods, marks, step)
+
+
+@dataclass
+class DerivedLoader(Loader):
+    """Feeds the loader that ``over`` makes from the warehouse's table ``source``, which is partitioned by period."""
+
+    source: Table
+    over: Callable[[DataFrame], Loader]
+
+    is_derived = True
+
+    def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
+        return self._fed(staged, None).stage_backfill(through, staged, step)
+
+    def stage_period(self, period: Period, staged: Staged, step: str = "") -> Load:
+        available = Coverage.of(self.warehouse, self.source)
+        if self.source.name not in staged and not (available and available.includes(period)):
+            raise ValueError(f"{self.table.name} cannot load {period} before {self.source.name} has")
+        return self._fed(staged, [period]).stage_period(period, staged, step)
+
+    def _fed(self, staged: Staged, periods: list[Period] | None) -> Loader:
+        fresh = staged.get(self.source.name)
+        return self.over(fresh.rows if fresh else self.warehouse.read(self.source, periods))
+
+
+def restated_lists(warehouse: Warehouse, table: Table, shape: DateLists, late_activity: DataFrame) -> DataFrame:
+    """The corrected version of each stored snapshot of a table of date lists that misses a day of ``late_activity``."""
+    coverage = Coverage.of(warehouse, table)
+    if not coverage:
+        raise ValueError(f"{table.name} has not been loaded yet")
+    counted = late_activity.where(coverage.counts(F.col("date")))
+    restated = shape.restate(warehouse.read(table, [coverage.last]), counted, coverage.last)
+    return checkpoint(coverage.stored_snapshots(restated, "date"))
+
+
 def refresh(
     loaders: Sequence[Loader],
     target: Period,
@@ -184,35 +271,39 @@ def refresh(
 ) -> None:
     """Bring several tables of one warehouse up to ``target`` together, one period after the other.
 
-    If a table is missing, all are first backfilled through ``backfill_through`` (default: the target). A period's
-    writes are published in one step after the last of them, so readers never see a part of a period. A run that
-    stops at any point is completed by the next, which picks up the unfinished period's finished writes.
-    ``stop_after``, a table name and a period, ends the run right after that write, to rehearse such a restart.
+    A table that is missing is first backfilled through ``backfill_through`` (default: the target); the others go on
+    from where they are. A period's writes are published in one step after the last of them, so readers never see a
+    part of a period. A run that stops at any point is completed by the next, which picks up the unfinished period's
+    finished writes. ``stop_after``, a table name and a period, ends the run right after that write, to rehearse such
+    a restart.
     """
     warehouse = loaders[0].warehouse
-    if not all(Coverage.of(warehouse, loader.table) for loader in loaders):
+    if missing := [loader for loader in loaders if not Coverage.of(warehouse, loader.table)]:
         through = min(backfill_through or target, target)
-        backfill = methodcaller("stage_backfill", through, f"through-{through}")
-        warehouse.publish(*map_concurrently(warehouse.spark, backfill, loaders))
+        step = f"through-{through}"
+        warehouse.publish(*_stage_all(missing, lambda loader, staged: loader.stage_backfill(through, staged, step)))
         log.info("backfilled through %s", through)
 
+    def stage_period(loader: Loader, staged: Staged) -> Load:
+        return loader.stage_period(period, staged, str(period))
+
     period = min(loader.coverage.last for loader in loaders)
     while period < target:
         period = shift(period, 1)
         due = [loader for loader in loaders if loader.coverage.last < period]
         writes = [(loader.table.name, period) for loader in due]
         if stop_after in writes:
-            _stage_period(due[: writes.index(stop_after) + 1], period)
+            _stage_all(due[: writes.index(stop_after) + 1], stage_period)
             return
-        warehouse.publish(*_stage_period(due, period))
+        warehouse.publish(*_stage_all(due, stage_period))
         log.info("published %s", period)
 
 
-def _stage_period(loaders: Sequence[Loader], period: Period) -> list[Load]:
-    """Stage a period for all ``loaders`` at once, except that histories wait for the snapshots that they merge."""
+def _stage_all(loaders: Sequence[Loader], stage: Callable[[Loader, Staged], Load]) -> list[Load]:
+    """Stage for all ``loaders`` at once, except that derived tables wait for the others."""
     staged: dict[str, Load] = {}
-    for histories in (False, True):
-        wave = [loader for loader in loaders if isinstance(loader, HistoryLoader) == histories]
-        stage = methodcaller("stage_period", period, staged, str(period))
-        staged |= {load.table.name: load for load in map_concurrently(loaders[0].warehouse.spark, stage, wave)}
+    for derived in (False, True):
+        wave = [loader for loader in loaders if loader.is_derived == derived]
+        loads = map_concurrently(loaders[0].warehouse.spark, lambda loader: stage(loader, staged), wave)
+        staged |= {load.table.name: load for load in loads}
     return list(staged.values())

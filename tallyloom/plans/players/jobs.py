@@ -32,8 +32,14 @@ def history_loader(
 
 
 def refresh_players(
-    spark: SparkSession, sources: str, output: str, target_season: int, backfill_through: int | None = None
+    spark: SparkSession,
+    sources: str,
+    output: str,
+    target_season: int,
+    backfill_through: int | None = None,
+    stop_after: tuple[str, int] | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Entry point: bring ``players`` and its history in ``output`` up to ``target_season``, from wherever they are."""
-    history = history_loader(Warehouse(spark, output), read_source(spark, sources, "player_seasons"))
-    refresh([history.source, history], target_season, backfill_through)
+    history = history_loader(Warehouse(spark, output, keep_versions), read_source(spark, sources, "player_seasons"))
+    refresh([history.source, history], target_season, backfill_through, stop_after)

@@ -42,9 +42,19 @@ def history_backfill(spark: SparkSession, sources: str, through: int = LAST_SEAS
 
 def history_increment(spark: SparkSession, sources: str, season: int = LAST_SEASON - 1) -> DataFrame:
     """Store the history as of the previous season, merge the snapshot of ``season`` into it, and return the result."""
-    history = jobs.history_loader(Warehouse.scratch(spark), _seasons(spark, sources))
-    history.backfill(season - 1)
-    return history.advance(season)
+    return jobs.history_loader(Warehouse.scratch(spark), _seasons(spark, sources)).merge_afresh(season)
+
+
+def yearly_refresh(spark: SparkSession, sources: str, target_season: int = LAST_SEASON, seasons: int = 2) -> DataFrame:
+    """Backfill, then advance some ``seasons`` with a stop between two writes and a restart.
+
+    Returns the stored snapshots since the backfill, each with the stored range that contains it.
+    """
+    warehouse, since = Warehouse.scratch(spark), target_season - seasons
+    job = (spark, sources, warehouse.folder.path, target_season, since)
+    jobs.refresh_players(*job, stop_after=(model.PLAYERS.name, target_season - 1))
+    jobs.refresh_players(*job)
+    return jobs.history_loader(warehouse, _seasons(spark, sources)).snapshots_in_ranges(since).drop(*model.ATTRIBUTES)
 
 
 def scoring_streaks(spark: SparkSession, sources: str, through: int = LAST_SEASON) -> DataFrame:

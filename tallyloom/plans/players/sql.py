@@ -71,3 +71,10 @@ SELECT season,
        (SELECT count(*) FROM debuts d WHERE d.season = s.season) AS debuts,
        (SELECT min(season) FROM player_seasons) AS first_season
 FROM series s"""
+
+YEARLY_REFRESH = f"""
+WITH {_PLAYERS}
+SELECT player_name, p.current_season, season_stats, p.scoring_class, year_since_last_season, p.is_active,
+       start_season, end_season
+FROM players p JOIN ({history(2023)}) USING (player_name)
+WHERE p.current_season >= 2021 AND p.current_season BETWEEN start_season AND end_season"""

@@ -1,15 +1,17 @@
-"""The daily refresh of the host lists, the user and browser lists, and the monthly arrays."""
+"""Upkeep of the activity tables of hosts and users: the daily refresh, and the repair after late events."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.event_time import late_events
 from tallyloom.plans.hosts import jobs as host_jobs
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS
 from tallyloom.plans.loaders import refresh
 from tallyloom.plans.periods import FIRST_DAY
+from tallyloom.plans.upkeep.purge import without_purged
 from tallyloom.plans.users import jobs as user_jobs
 from tallyloom.plans.users.model import BROWSER_LISTS, USER_DEVICES_CUMULATED
 from tallyloom.sources.raw import read_sources
@@ -24,17 +26,34 @@ def refresh_activity(
     backfill_through: date | None = None,
     first_day: date = FIRST_DAY,
     stop_after: tuple[str, date] | None = None,
+    keep_versions: int | None = None,
 ) -> None:
-    """Entry point: bring the three activity tables in ``output`` up to ``target_day``, from wherever they are."""
-    warehouse, (events, devices) = Warehouse(spark, output), read_sources(spark, sources, "web_events", "devices")
+    """Entry point: bring the four activity tables in ``output`` up to ``target_day``, from wherever they are."""
+    warehouse = Warehouse(spark, output, keep_versions)
+    events, devices = _events_and_devices(warehouse, sources)
     loaders = [
         host_jobs.lists_loader(warehouse, events, first_day),
-        user_jobs.lists_loader(warehouse, events, devices, first_day),
+        user_jobs.days_loader(warehouse, events, devices),
+        user_jobs.lists_from_days_loader(warehouse, first_day),
         host_jobs.arrays_loader(warehouse, events, first_day),
     ]
     refresh(loaders, target_day, backfill_through, stop_after)
 
 
+def repair_activity(spark: SparkSession, sources: str, output: str, loaded_after: datetime | None = None) -> None:
+    """Entry point: add late events, all or those ``loaded_after`` a time, to every stored activity table at once."""
+    warehouse = Warehouse(spark, output)
+    events, devices = _events_and_devices(warehouse, sources)
+    host_loads, _ = host_jobs.stage_repair(warehouse, events, loaded_after)
+    user_loads, _ = user_jobs.stage_repair(warehouse, late_events(events, loaded_after), devices)
+    warehouse.publish(*host_loads, *user_loads)
+
+
+def _events_and_devices(warehouse: Warehouse, sources: str) -> tuple[DataFrame, DataFrame]:
+    events, devices = read_sources(warehouse.spark, sources, "web_events", "devices")
+    return without_purged(warehouse, events), devices
+
+
 def daily_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """For each date, what the stored tables hold: known and active hosts and pairs, hits, and visitors of hosts."""
 

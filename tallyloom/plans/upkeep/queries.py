@@ -1,15 +1,26 @@
 """The entry points that span several subjects, run end to end into a scratch warehouse."""
 
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
+from tallyloom.plans.graph.jobs import season_games
+from tallyloom.plans.graph.model import VERTICES
+from tallyloom.plans.hosts import jobs as host_jobs
 from tallyloom.plans.hosts.model import HOST_CUMULATED
 from tallyloom.plans.loaders import shift
-from tallyloom.plans.periods import FIRST_DAY, LAST_DAY
+from tallyloom.plans.periods import FIRST_DAY, LAST_DAY, LAST_DEVICE_DAY, LAST_GAME_SEASON
 from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity
+from tallyloom.plans.upkeep.purge import purge_users
 from tallyloom.plans.upkeep.rebuild import rebuild_warehouse
-from tallyloom.sources.scratch import scratch_folder
+from tallyloom.plans.upkeep.season import add_season, load_games, player_summary
+from tallyloom.plans.upkeep.stored_reports import write_reports
+from tallyloom.plans.users import jobs as user_jobs
+from tallyloom.sources.raw import read_sources
+from tallyloom.sources.scratch import materialize, scratch_folder
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -28,3 +39,40 @@ def daily_refresh(spark: SparkSession, sources: str, target_day: date = LAST_DAY
 def rebuild(spark: SparkSession, sources: str) -> DataFrame:
     """Rebuild and validate all eleven modelled tables, and return the number of stored rows in each."""
     return rebuild_warehouse(spark, sources, scratch_folder(spark, "warehouse"))
+
+
+def season_refresh(spark: SparkSession, sources: str, season: int = LAST_GAME_SEASON) -> DataFrame:
+    """Store the fact and the graph without ``season``, then add it with a stop before the edges and a restart.
+
+    Returns what the refreshed tables hold of each player.
+    """
+    warehouse = Warehouse.scratch(spark)
+    details, games, teams = read_sources(spark, sources, "game_details", "games", "teams")
+    ids = materialize(season_games(games, season))
+    load_games(warehouse, *(rows.join(ids, "game_id", "left_anti") for rows in (details, games)), teams)
+    before, job = warehouse.read(VERTICES), (spark, sources, warehouse.folder.path, season)
+    add_season(*job, stop_after=VERTICES.name)
+    add_season(*job)
+    return player_summary(warehouse, before)
+
+
+def report_totals(spark: SparkSession, sources: str) -> DataFrame:
+    """Store the fact and the graph, write three reports from them alone, and return the reports' control totals."""
+    warehouse = Warehouse.scratch(spark)
+    load_games(warehouse, *read_sources(spark, sources, "game_details", "games", "teams"))
+    names = ["vertex_types", "player_pairs", "fact_with_teams"]
+    return write_reports(spark, warehouse.folder.path, names, scratch_folder(spark, "reports"), sources)
+
+
+def crawler_purge(spark: SparkSession, sources: str, marker: str = "Bot") -> DataFrame:
+    """Store the activity tables, purge all who used a browser with ``marker`` in its name, and count the changes."""
+    warehouse, (events, devices) = Warehouse.scratch(spark), read_sources(spark, sources, "web_events", "devices")
+    builds = [
+        lambda: user_jobs.load_device_days(warehouse, events, devices),
+        lambda: host_jobs.lists_loader(warehouse, events).backfill(LAST_DAY),
+        lambda: host_jobs.rebuild_arrays(warehouse, events),
+    ]
+    map_concurrently(spark, call, builds)
+    user_jobs.lists_from_days_loader(warehouse).backfill(LAST_DEVICE_DAY)
+    marked = devices.where(F.col("browser_type").contains(marker))
+    return purge_users(spark, sources, warehouse.folder.path, events.join(marked, "device_id", "left_semi"))

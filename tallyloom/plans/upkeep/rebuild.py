@@ -1,10 +1,9 @@
 """The rebuild of all eleven modelled tables from the raw sources."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.plans import periods
 from tallyloom.plans.actors import jobs as actor_jobs
@@ -12,19 +11,21 @@ from tallyloom.plans.games.jobs import stage_fact
 from tallyloom.plans.games.model import GAME_FACT
 from tallyloom.plans.graph.jobs import graph_steps
 from tallyloom.plans.hosts import jobs as host_jobs
+from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED
 from tallyloom.plans.loaders import Loader
 from tallyloom.plans.players import jobs as player_jobs
 from tallyloom.plans.steps import Step, complete_run
 from tallyloom.plans.upkeep.catalog import row_counts
+from tallyloom.plans.upkeep.purge import without_purged
 from tallyloom.plans.users import jobs as user_jobs
-from tallyloom.plans.users.model import USER_DEVICE_DAYS, USER_DEVICES_CUMULATED, device_days
+from tallyloom.plans.users.model import USER_DEVICE_DAYS
 from tallyloom.sources.raw import read_sources
-from tallyloom.sources.warehouse import Load, Warehouse
+from tallyloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Horizon:
-    """The periods that a rebuild covers. The refresh jobs can carry on from where it ends."""
+    """The periods of the snapshot tables and histories; all others cover their whole sources."""
 
     last_year: int = periods.LAST_YEAR
     last_season: int = periods.LAST_SEASON
@@ -39,22 +40,17 @@ def rebuild_phases(warehouse: Warehouse, sources: str, horizon: Horizon) -> list
     films, seasons, events, devices, details, games = read_sources(
         warehouse.spark, sources, "actor_films", "player_seasons", "web_events", "devices", "game_details", "games"
     )
+    events = without_purged(warehouse, events)
 
     def backfill(loader: Loader, through: int | date) -> dict[str, Step]:
-        return {loader.table.name: lambda: [loader.stage_backfill(through)]}
-
-    def lists_from_stored_days() -> list[Load]:
-        days = warehouse.read(USER_DEVICE_DAYS).withColumnRenamed("event_time", "date")
-        loader = user_jobs.lists_loader(warehouse, events, devices)
-        loader = replace(loader, activity=days.where(F.col("date") >= horizon.first_device_day))
-        return [loader.stage_backfill(horizon.last_device_day)]
+        return {loader.table.name: lambda: [loader.stage_backfill(through, {})]}
 
     base_tables = {
         **backfill(actor_jobs.actors_loader(warehouse, films), horizon.last_year),
         **backfill(player_jobs.players_loader(warehouse, seasons), horizon.last_season),
         **backfill(host_jobs.lists_loader(warehouse, events, horizon.first_day), horizon.last_day),
-        **backfill(host_jobs.arrays_loader(warehouse, events), horizon.last_day),
-        USER_DEVICE_DAYS.name: lambda: [warehouse.stage(USER_DEVICE_DAYS, device_days(events, devices))],
+        HOST_ACTIVITY_REDUCED.name: lambda: [host_jobs.stage_arrays(warehouse, events)],
+        USER_DEVICE_DAYS.name: lambda: [user_jobs.stage_device_days(warehouse, events, devices)],
         GAME_FACT.name: lambda: stage_fact(warehouse, details, games),
         **graph_steps(warehouse, sources, ["player_vertices", "game_vertices", "team_vertices"]),
     }
@@ -62,7 +58,7 @@ def rebuild_phases(warehouse: Warehouse, sources: str, horizon: Horizon) -> list
         **graph_steps(warehouse, sources, ["player_edges", "plays_in_edges"]),
         **backfill(actor_jobs.history_loader(warehouse, films), horizon.last_year),
         **backfill(player_jobs.history_loader(warehouse, seasons), horizon.last_season),
-        USER_DEVICES_CUMULATED.name: lists_from_stored_days,
+        **backfill(user_jobs.lists_from_days_loader(warehouse, horizon.first_device_day), horizon.last_device_day),
     }
     return [base_tables, dependent_tables]
 

@@ -1,4 +1,4 @@
-"""What the daily refresh and the rebuild report, in DuckDB SQL."""
+"""What the entry points that span several subjects report, in DuckDB SQL."""
 
 from tallyloom.plans.actors import sql as actors
 from tallyloom.plans.games import sql as games
@@ -29,7 +29,7 @@ REBUILT_TABLES = {
     "players": players.CUMULATIVE_BACKFILL,
     "players_scd": players.history(2023),
     "host_cumulated": hosts.LISTS_BACKFILL,
-    "host_activity_reduced": hosts.arrays_through("2023-01-31"),
+    "host_activity_reduced": hosts.ARRAYS_BACKFILL,
     "user_device_days": users.DEVICE_DAYS,
     "user_devices_cumulated": users.LISTS_BACKFILL,
     "fact_game_details": games.FACT,
@@ -40,3 +40,49 @@ REBUILT_TABLES = {
 REBUILD = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})" for name, rows in REBUILT_TABLES.items()
 )
+
+_MEETINGS = f"""
+SELECT subject_identifier, count(*) AS edges, sum(num_games)::BIGINT AS games, sum(subject_points)::BIGINT AS points
+FROM ({graph.PLAYER_EDGES_MERGE}) GROUP BY ALL"""
+
+SEASON_REFRESH = f"""
+WITH listed AS (
+    SELECT *, game_id IN (SELECT game_id FROM games WHERE season = 2022) AS is_new,
+           game_id IN (SELECT game_id FROM games) AS has_header
+    FROM game_details),
+careers AS (
+    SELECT player_id, CASE WHEN bool_and(is_new) THEN 'insert' WHEN bool_or(is_new) THEN 'update' ELSE 'keep' END
+               AS action,
+           max(player_name) AS player_name, count(*) AS number_of_games, sum(pts)::BIGINT AS total_points,
+           list_sort(list(DISTINCT team_id)) AS teams, count(DISTINCT game_id) AS plays_in,
+           count(DISTINCT game_id) FILTER (has_header) AS linked_games,
+           count(DISTINCT (game_id, team_id)) FILTER (has_header) AS fact_rows
+    FROM listed GROUP BY player_id)
+SELECT careers.*, coalesce(games, 0) AS meetings, coalesce(edges, 0) AS pair_edges
+FROM careers LEFT JOIN ({_MEETINGS}) ON subject_identifier = player_id::VARCHAR"""
+
+REPORT_TOTALS = f"""
+SELECT 'vertex_types' AS report, type AS item, count(*) AS row_count, NULL::BIGINT AS points
+FROM ({REBUILT_TABLES["vertices"]}) GROUP BY type
+UNION ALL SELECT 'player_pairs', subject_identifier, edges, points FROM ({_MEETINGS})
+UNION ALL SELECT 'fact_with_teams', team_id::VARCHAR, count(*), sum(m_pts)::BIGINT
+FROM ({games.FACT_WITH_TEAMS}) GROUP BY team_id"""
+
+
+def _purge_changes(table: str, key: str, date: str, value: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {date} AS date, count(*) FILTER (after IS NULL) AS deleted,
+           count(*) FILTER (after <> before) AS updated, count(*) FILTER (after = before) AS unchanged
+    FROM (SELECT {key}, {date}, {value} AS before FROM ({REBUILT_TABLES[table]}))
+    LEFT JOIN (WITH web_events AS (FROM spared) SELECT {key}, {date}, {value} AS after FROM ({REBUILT_TABLES[table]}))
+        USING ({key}, {date})
+    GROUP BY {date}"""
+
+
+CRAWLER_PURGE = f"""
+WITH crawlers AS (SELECT user_id FROM web_events JOIN devices USING (device_id) WHERE contains(browser_type, 'Bot')),
+spared AS (FROM web_events ANTI JOIN crawlers USING (user_id))
+{_purge_changes("user_device_days", "user_id, browser_type", "event_time", "row_num")}
+UNION ALL {_purge_changes("user_devices_cumulated", "user_id, browser_type", "date", "device_activity_datelist")}
+UNION ALL {_purge_changes("host_cumulated", "host", "date", "host_activity_datelist")}
+UNION ALL {_purge_changes("host_activity_reduced", "host", "month", "list_sum(hit_array)")}"""

@@ -1,45 +1,104 @@
 """Jobs that keep the user tables of a warehouse."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.loaders import SnapshotLoader
+from tallyloom.plans.loaders import Coverage, DerivedLoader, DistinctRowsLoader, SnapshotLoader, restated_lists
 from tallyloom.plans.periods import FIRST_DEVICE_DAY
 from tallyloom.plans.users import model
-from tallyloom.sources.scratch import checkpoint
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.plans.users.model import BROWSER_LISTS, USER_ACTIVITY_WORDS, USER_DEVICE_DAYS, USER_DEVICES_CUMULATED
+from tallyloom.sources.scratch import materialize
+from tallyloom.sources.warehouse import Load, Warehouse
+
+
+def stage_device_days(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> Load:
+    """Stage ``user_device_days`` with the days of all ``events``. A daily refresh goes on after the latest."""
+    load = warehouse.stage(USER_DEVICE_DAYS, model.device_days(events, devices), marks={USER_DEVICE_DAYS.name: None})
+    if not load.partitions:
+        return load
+    return replace(load, marks=Coverage(None, date.fromisoformat(load.partitions[-1])).as_marks(USER_DEVICE_DAYS))
 
 
 def load_device_days(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> DataFrame:
     """Replace ``user_device_days`` with the days of all ``events``, and return it."""
-    return warehouse.write(model.USER_DEVICE_DAYS, model.device_days(events, devices))
+    load = stage_device_days(warehouse, events, devices)
+    warehouse.publish(load)
+    return load.rows
+
+
+def days_loader(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> DistinctRowsLoader:
+    """The loader of ``user_device_days``."""
+    return DistinctRowsLoader(warehouse, USER_DEVICE_DAYS, model.device_days(events, devices))
 
 
 def lists_loader(
     warehouse: Warehouse, events: DataFrame, devices: DataFrame, first_day: date = FIRST_DEVICE_DAY
 ) -> SnapshotLoader:
-    """The loader of ``user_devices_cumulated``, counting activity from ``first_day``."""
-    activity = model.browser_activity(events, devices).where(F.col("date") >= first_day)
-    return SnapshotLoader(warehouse, model.USER_DEVICES_CUMULATED, model.BROWSER_LISTS, activity)
+    """The loader of ``user_devices_cumulated`` from raw events, counting activity from ``first_day``."""
+    return _lists_over(warehouse, model.browser_activity(events, devices), first_day)
+
+
+def lists_from_days_loader(warehouse: Warehouse, first_day: date = FIRST_DEVICE_DAY) -> DerivedLoader:
+    """The loader of ``user_devices_cumulated`` from ``user_device_days``, counting activity from ``first_day``."""
+
+    def over(days: DataFrame) -> SnapshotLoader:
+        return _lists_over(warehouse, days.withColumnRenamed("event_time", "date"), first_day)
+
+    return DerivedLoader(warehouse, USER_DEVICES_CUMULATED, USER_DEVICE_DAYS, over)
+
+
+def _lists_over(warehouse: Warehouse, activity: DataFrame, first_day: date) -> SnapshotLoader:
+    counted = activity.where(F.col("date") >= first_day)
+    return SnapshotLoader(warehouse, USER_DEVICES_CUMULATED, BROWSER_LISTS, counted, since=first_day)
 
 
 def words_loader(warehouse: Warehouse, events: DataFrame) -> SnapshotLoader:
     """The loader of ``user_activity_words``."""
-    return SnapshotLoader(warehouse, model.USER_ACTIVITY_WORDS, model.USER_WORDS, model.user_events(events))
+    return SnapshotLoader(warehouse, USER_ACTIVITY_WORDS, model.USER_WORDS, model.user_events(events))
+
+
+def stage_new_days(warehouse: Warehouse, days: DataFrame) -> Load:
+    """Stage, as an append to ``user_device_days``, those of the stored rows ``days`` that it lacks."""
+    stored = warehouse.read(USER_DEVICE_DAYS, warehouse.touched_partitions(USER_DEVICE_DAYS, days))
+    return warehouse.stage(USER_DEVICE_DAYS, days.join(stored, list(USER_DEVICE_DAYS.key), "left_anti"), replaces=[])
 
 
-def repair_lists(
-    warehouse: Warehouse, late_events: DataFrame, devices: DataFrame, first_day: date = FIRST_DEVICE_DAY
-) -> DataFrame:
-    """Upsert every stored snapshot row that lacks a day of ``late_events``, and return those rows.
+def stage_repair(
+    warehouse: Warehouse, late_events: DataFrame, devices: DataFrame
+) -> tuple[list[Load], DataFrame | None]:
+    """Stage the stored user tables with the days of ``late_events``; return the loads and any restated list rows.
 
-    A missed day is wrong in all later snapshots too. Days that the lists already hold change nothing, so the same
+    A missed day is wrong in all later snapshots too. Days that a table already holds change nothing, so the same
     events can be applied any number of times.
     """
-    late = lists_loader(warehouse, late_events, devices, first_day)
-    last = late.coverage.last
-    restated = checkpoint(model.BROWSER_LISTS.restate(warehouse.read(late.table, [last]), late.activity, last))
-    warehouse.upsert(late.table, restated)
+    days, loads, restated = materialize(model.device_days(late_events, devices)), [], None
+    if warehouse.holds(USER_DEVICE_DAYS):
+        coverage = Coverage.of(warehouse, USER_DEVICE_DAYS)
+        loads.append(stage_new_days(warehouse, days.where(coverage.counts(F.col("event_time"))) if coverage else days))
+    if warehouse.holds(USER_DEVICES_CUMULATED):
+        activity = days.withColumnRenamed("event_time", "date")
+        restated = restated_lists(warehouse, USER_DEVICES_CUMULATED, BROWSER_LISTS, activity)
+        loads.append(warehouse.stage_upsert(USER_DEVICES_CUMULATED, restated))
+    if warehouse.holds(USER_ACTIVITY_WORDS):
+        loads.append(_stage_late_bits(words_loader(warehouse, late_events)))
+    return loads, restated
+
+
+def _stage_late_bits(late: SnapshotLoader) -> Load:
+    coverage, word = late.coverage, late.shape.column
+    bits = materialize(coverage.stored_snapshots(late.shape.snapshots(late.activity, coverage.last), "date"))
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(bits).groupBy(*late.table.key).agg(F.bit_or(word).alias(word))
+
+    return late.warehouse.stage_merge(late.table, bits, combine)
+
+
+def repair_lists(warehouse: Warehouse, late_events: DataFrame, devices: DataFrame) -> DataFrame | None:
+    """Publish ``stage_repair``, and return the restated rows of ``user_devices_cumulated`` if that is stored."""
+    loads, restated = stage_repair(warehouse, late_events, devices)
+    warehouse.publish(*loads)
     return restated

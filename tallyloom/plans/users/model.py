@@ -36,6 +36,7 @@ USER_ACTIVITY_WORDS = Table(
     key=("user_id", "date"),
     partition="date",
 )
+PURGED_USERS = Table("purged_users", "user_id BIGINT", key=("user_id",))
 
 BROWSER_LISTS = DateLists(PAIR, "device_activity_datelist")
 USER_WORDS = ActivityWords(("user_id",), "datelist_int")

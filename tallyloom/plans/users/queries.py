@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.event_time import is_late
-from tallyloom.plans.loaders import shift
+from tallyloom.plans.loaders import refresh, shift
 from tallyloom.plans.periods import FIRST_DAY, FIRST_DEVICE_DAY, LAST_DAY, LAST_DEVICE_DAY
 from tallyloom.plans.users import identity, jobs, model, reports
 from tallyloom.sources.raw import read_source, read_sources
@@ -22,6 +22,22 @@ def device_days_load(spark: SparkSession, sources: str) -> DataFrame:
     return jobs.load_device_days(Warehouse.scratch(spark), *_events_and_devices(spark, sources))
 
 
+def device_days_refresh(
+    spark: SparkSession, sources: str, target_day: date = LAST_DEVICE_DAY, days: int = 2
+) -> DataFrame:
+    """Store the deduplicated days and the lists made from them, then advance both by some ``days`` to ``target_day``.
+
+    Returns the deduplicated table; ``listed_days`` is the length of the pair's list on that day, if it has one.
+    """
+    warehouse = Warehouse.scratch(spark)
+    deduplicated = jobs.days_loader(warehouse, *_events_and_devices(spark, sources))
+    refresh([deduplicated, jobs.lists_from_days_loader(warehouse)], target_day, shift(target_day, -days))
+    lengths = warehouse.read(model.USER_DEVICES_CUMULATED).select(
+        *model.PAIR, F.col("date").alias("event_time"), F.size(model.BROWSER_LISTS.column).alias("listed_days")
+    )
+    return warehouse.read(model.USER_DEVICE_DAYS).join(lengths, list(model.USER_DEVICE_DAYS.key), "left")
+
+
 def first_seen(spark: SparkSession, sources: str) -> DataFrame:
     """One row per user and browser over all time, with the first day seen."""
     return model.first_seen(*_events_and_devices(spark, sources))

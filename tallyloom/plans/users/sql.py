@@ -83,3 +83,10 @@ SELECT browser_type, d::DATE AS date, count(DISTINCT user_id) FILTER (day = d) A
 FROM pair_days JOIN generate_series(DATE '2023-01-01', DATE '2023-01-31', INTERVAL 1 DAY) s(d)
     ON day BETWEEN d::DATE - 30 AND d
 GROUP BY browser_type, d"""
+
+DEVICE_DAYS_REFRESH = f"""
+WITH {PAIR_DAYS}
+SELECT user_id, browser_type, day AS event_time, 1 AS row_num,
+       nullif(count(*) FILTER (day >= DATE '2023-01-21') OVER so_far, 0)::INT AS listed_days
+FROM pair_days WHERE day <= DATE '2023-02-01'
+WINDOW so_far AS (PARTITION BY user_id, browser_type ORDER BY day)"""
