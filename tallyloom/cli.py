@@ -5,20 +5,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.actors.jobs import refresh_actors
+from tallyloom.plans.actors.jobs import refresh_actors, restate_actors
 from tallyloom.plans.graph.jobs import CORE_PARTS, PARTS, build_graph
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.plans.players.jobs import refresh_players
 from tallyloom.plans.upkeep.catalog import register_views
-from tallyloom.plans.upkeep.daily import refresh_activity
+from tallyloom.plans.upkeep.daily import refresh_activity, repair_activity
+from tallyloom.plans.upkeep.purge import purge_users
 from tallyloom.plans.upkeep.rebuild import Horizon, rebuild_warehouse
+from tallyloom.plans.upkeep.season import add_season
+from tallyloom.plans.upkeep.stored_reports import REPORTS, write_reports
 from tallyloom.session import build_session
-from tallyloom.sources.raw import read_source
+from tallyloom.sources.raw import read_sources
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.actors import ActorHistoryStream
 from tallyloom.streaming.games import GameFactStream
@@ -55,11 +58,29 @@ def run_rebuild(spark: SparkSession, sources: str, output: str, run: str, **hori
 
 
 def run_stream(
-    spark: SparkSession, sources: str, output: str, name: str, every: str | None, files_per_batch: int | None
+    spark: SparkSession,
+    sources: str,
+    output: str,
+    name: str,
+    every: str | None,
+    files_per_batch: int | None,
+    buckets: int | None,
+    seed_from: str | None,
+    keep_versions: int | None,
 ) -> None:
-    job, static = STREAMS[name]
-    tables = (read_source(spark, sources, table) for table in static)
-    job(Warehouse(spark, output), *tables).start(sources, every, files_per_batch).awaitTermination()
+    kind, static = STREAMS[name]
+    for option, value, needed in ("--buckets", buckets, "buckets"), ("--seed-from", seed_from, "seed"):
+        if value and not hasattr(kind, needed):
+            raise SystemExit(f"the stream {name} takes no {option}")
+    layout = {"buckets": buckets} if buckets else {}
+    job = kind(Warehouse(spark, output, keep_versions), *read_sources(spark, sources, *static), **layout)
+    if seed_from:
+        job.seed(*read_sources(spark, seed_from, *job.inputs))
+    job.start(sources, every, files_per_batch).awaitTermination()
+
+
+def run_purge(spark: SparkSession, sources: str, output: str, users: str) -> DataFrame:
+    return purge_users(spark, sources, output, spark.read.parquet(users))
 
 
 def run_query(spark: SparkSession, sources: str, output: str | None, name: str) -> DataFrame | None:
@@ -84,10 +105,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    def add_expiry(sub: argparse.ArgumentParser) -> None:
+        purpose = "remove this run's own loads once none of so many latest publications names them (default: never)"
+        sub.add_argument("--keep-versions", type=int, help=purpose)
+
     def refresh_command(name: str, job: Callable, tables: str, unit: str, parse: Callable) -> argparse.ArgumentParser:
         sub = command(name, job, f"bring {tables} up to a target {unit}, resuming after a stop")
         sub.add_argument(f"--target-{unit}", type=parse, required=True)
         sub.add_argument("--backfill-through", type=parse, help="where the first run's backfill ends (default: target)")
+        add_expiry(sub)
         return sub
 
     run_help = "name of this run: repeat it to complete a stopped run, change it to load everything afresh"
@@ -107,10 +133,29 @@ def build_parser() -> argparse.ArgumentParser:
     activity = refresh_command("refresh-activity", refresh_activity, "the activity tables", "day", date.fromisoformat)
     activity.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="default: %(default)s")
 
+    season = command("add-season", add_season, "add a season to the game fact and the graph, resuming after a stop")
+    season.add_argument("--season", type=int, required=True)
+    restate = command("restate-actors", restate_actors, "correct the actor tables for credits that came late")
+    restate.add_argument("--loaded-after", type=date.fromisoformat, required=True, help="the last day already applied")
+    repair = command("repair-activity", repair_activity, "correct the activity tables for events that came late")
+    repair.add_argument("--loaded-after", type=datetime.fromisoformat, help="when the last repair ran (default: never)")
+    purge = command("purge-users", run_purge, "take users out of the activity tables")
+    purge.add_argument("--users", required=True, help="Parquet table with their user_id")
+
     stream = command("stream", run_stream, "keep a table current as source files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes' (default: catch up once)")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, help="number of folders of a table without a time partition")
+    stream.add_argument("--seed-from", help="for game-fact: folder of the raw tables from before the stream")
+    add_expiry(stream)
+
+    report = commands.add_parser("report", help="write reports from the stored tables and print their control totals")
+    report.add_argument("names", nargs="+", choices=REPORTS)
+    report.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    report.add_argument("--output", required=True, help="folder in which each report gets a new folder")
+    report.add_argument("--sources", help="folder of the raw tables, for teams")
+    report.set_defaults(job=write_reports)
 
     sql = commands.add_parser("sql", help="run Spark SQL on the modelled tables and print the first rows")
     sql.add_argument("statement")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as source files arrive.
 
 No row is ever too late, so no job sets a watermark. What has to be remembered for ever is kept on disk: in the
-result table where that is enough, and otherwise in RocksDB state. Every final table is independent of arrival
+warehouse or, for running means, in RocksDB state. Every final table is independent of arrival
 order, batch boundaries and restarts.
 """

@@ -10,13 +10,14 @@ from tallyloom.operators.cumulative import Cumulative
 from tallyloom.plans.actors.model import UNNAMED_RANGES, quality_class
 from tallyloom.plans.periods import FIRST_YEAR, LAST_YEAR
 from tallyloom.sources.warehouse import Load, Table
-from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
+from tallyloom.streaming.job import DEFAULT_BUCKETS
+from tallyloom.streaming.versions import VersionedJob
 
 CLASS_BY_YEAR = Cumulative(("actorid",), "film_year", carried=("quality_class",))
 
 
 @dataclass
-class ActorHistoryStream(StreamJob):
+class ActorHistoryStream(VersionedJob):
     """Keeps every actor's ranges of class and activity, splitting and rejoining them when an old year changes.
 
     The stream's state is a running mean per actor and year. An actor's other years are read back from their stored
@@ -28,17 +29,19 @@ class ActorHistoryStream(StreamJob):
     buckets: int = DEFAULT_BUCKETS
 
     inputs = ("actor_films",)
+    entity = ("actorid",)
     keeps_state = True
 
     @property
     def table(self) -> Table:
         return Table(
             "live_actors_history",
-            "actorid STRING, quality_class STRING, is_active BOOLEAN, start_date INT, end_date INT",
+            "actorid STRING, quality_class STRING, is_active BOOLEAN, start_date INT, end_date INT, version BIGINT",
             key=("actorid", "start_date"),
             domains={"quality_class": CLASSES},
             partition="actorid",
             buckets=self.buckets,
+            gather=True,
         )
 
     def transform(self, films: DataFrame) -> DataFrame:
@@ -47,19 +50,14 @@ class ActorHistoryStream(StreamJob):
 
     def stage(self, batch: DataFrame) -> list[Load]:
         changes = self.settle(batch)
-        touched = changes.select("actorid")
-
-        def combine(stored: DataFrame) -> DataFrame:
-            years = (
-                stored.where("is_active")
-                .join(touched, "actorid", "left_semi")
-                .select("actorid", F.explode(F.sequence("start_date", "end_date")).alias("film_year"), "quality_class")
-                .unionByName(changes, allowMissingColumns=True)
-                .repartition("actorid")
-                .groupBy("actorid", "film_year")
-                .agg(F.coalesce(F.max("new_class"), F.max("quality_class")).alias("quality_class"))
-            )
-            ranges = UNNAMED_RANGES.backfill(CLASS_BY_YEAR.spans(years, self.last_year, "start_date", "end_date"))
-            return stored.join(touched, "actorid", "left_anti").unionByName(ranges)
-
-        return [self.warehouse.stage_merge(self.table, changes, combine)]
+        years = (
+            self.current_of(changes)
+            .where("is_active")
+            .select("actorid", F.explode(F.sequence("start_date", "end_date")).alias("film_year"), "quality_class")
+            .unionByName(changes, allowMissingColumns=True)
+            .repartition("actorid")
+            .groupBy("actorid", "film_year")
+            .agg(F.coalesce(F.max("new_class"), F.max("quality_class")).alias("quality_class"))
+        )
+        spans = CLASS_BY_YEAR.spans(years, self.last_year, "start_date", "end_date")
+        return [self.stage_version(UNNAMED_RANGES.backfill(spans))]

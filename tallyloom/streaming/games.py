@@ -2,43 +2,61 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.plans.games.model import GAME_FACT, game_fact
 from tallyloom.sources.raw import SCHEMAS
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Load, Table
-from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
+from tallyloom.streaming.versions import VersionedJob
 
-# This many consecutive game ids share a bucket, so a batch of recent games reads few buckets.
+# This many consecutive game ids share a folder, so a batch of recent games reads few.
 GAMES_PER_RANGE = 4096
 
 
+def _id_range() -> Column:
+    return F.expr(f"game_id DIV {GAMES_PER_RANGE}")
+
+
 @dataclass
-class GameFactStream(StreamJob):
-    """Keeps ``fact_game_details`` while lines and headers arrive in any order and correct each other.
+class GameFactStream(VersionedJob):
+    """Keeps ``live_fact_game_details`` while lines and headers arrive in any order and correct each other.
 
     Both are appended to tables of their own as they come, so a line waits for its header for as long as it takes.
-    A batch derives the games that it touches again, from the ``buckets`` that hold them, and rewrites the seasons
-    that any of their headers has named.
+    A batch derives and writes only the games that it touches. All three tables are filed by range of game ids, in at
+    most ``buckets`` folders. The batch-loaded fact is never changed; ``seed`` lets the stream go on from its sources.
     """
 
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int = 1024
 
     inputs = ("game_details", "games")
-    table = GAME_FACT
+    entity = ("game_id",)
+
+    @property
+    def table(self) -> Table:
+        return self._by_range(f"live_{GAME_FACT.name}", f"{GAME_FACT.columns}, version BIGINT", GAME_FACT.key)
+
+    def seed(self, details: DataFrame, games: DataFrame) -> None:
+        """Take in the lines and headers that came before the stream. Doing so twice changes no result."""
+        with scratch_scope():
+            self.warehouse.publish(*self.stage(self.transform(details, games)))
+
+    def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        if self.warehouse.holds(GAME_FACT) and not self.warehouse.holds(self.table):
+            raise ValueError(f"seed the stream with the sources of {GAME_FACT.name}, or it would lack those games")
+        return super().start(landing, every, files_per_batch)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         details, games = (stream.withColumn("source", F.lit(name)) for stream, name in zip(streams, self.inputs))
         both = details.unionByName(games, allowMissingColumns=True)
-        return both.withColumn("id_range", F.expr(f"game_id DIV {GAMES_PER_RANGE}"))
+        return both.withColumn("id_range", _id_range())
 
     def stage(self, batch: DataFrame) -> list[Load]:
         def append(source: str) -> Load:
-            columns = f"{SCHEMAS[source]}, id_range BIGINT"
-            arrived = Table(f"arrived_{source}", columns, partition="id_range", buckets=self.buckets)
+            arrived = self._by_range(f"arrived_{source}", SCHEMAS[source])
             return self.warehouse.stage(arrived, batch.where(F.col("source") == source), replaces=[])
 
         new_lines, new_headers = map_concurrently(self.warehouse.spark, append, self.inputs)
@@ -48,9 +66,11 @@ class GameFactStream(StreamJob):
             self.warehouse.read(load.table, buckets).union(load.rows).join(touched, "game_id", "left_semi")
             for load in (new_lines, new_headers)
         )
+        fact = game_fact(details, games).withColumn("id_range", _id_range())
+        return [new_lines, new_headers, self.stage_version(fact)]
 
-        def combine(stored: DataFrame) -> DataFrame:
-            return stored.join(touched, "game_id", "left_anti").unionByName(game_fact(details, games))
+    def result(self) -> DataFrame:
+        return super().result().drop("id_range")
 
-        seasons = games.select(F.col("season").alias("dim_season"))
-        return [new_lines, new_headers, self.warehouse.stage_merge(self.table, seasons, combine)]
+    def _by_range(self, name: str, columns: str, key: tuple[str, ...] = ()) -> Table:
+        return Table(name, f"{columns}, id_range BIGINT", key, partition="id_range", buckets=self.buckets, gather=True)

@@ -1,6 +1,6 @@
 """Hosts' hits and exact unique visitors from a stream of web events."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,31 +15,29 @@ EXACT_ARRAYS = replace(HOST_ARRAYS, element_type="bigint")
 
 
 class HostDayStream(StreamJob):
-    """Its changes are the host days that a batch touches, with all their hits so far and the batch's new visitors.
+    """Adds to its table the hits and the new visitors that a batch brings to each host day.
 
-    A single aggregation keeps a count per host day, and per visitor of that day the first and the latest batch with
-    an event. A visitor is new when the two agree. Unlike dropping duplicates, this combines a crawler's events
-    before they are shuffled.
+    Each day's visitors are kept in a table of their own, to which a batch appends those that it finds missing. A
+    crawler's events are combined before they are shuffled.
     """
 
     inputs = ("web_events",)
-    keeps_state = True
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return (
-            host_events(events)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupingSets([["date", "host"], ["date", "host", "user_id"]], "date", "host", "user_id")
-            .agg(F.count("*").alias("hits"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+    @abstractmethod
+    def stage_gains(self, gains: DataFrame) -> Load:
+        """Stage the table with the ``daily_hits`` and ``daily_unique_visitors`` of ``gains`` added."""
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """One row per touched host day. No visitor has more hits than the day, so the greatest count is the day's."""
-        days = batch.groupBy("date", "host").agg(
-            F.max("hits").alias("daily_hits"),
-            F.count_if(F.col("is_new") & F.isnotnull("user_id")).alias("daily_unique_visitors"),
-        )
-        return self.settle(days)
+    def stage(self, batch: DataFrame) -> list[Load]:
+        columns = "date DATE, host STRING, user_id BIGINT"
+        visitors = Table(f"{self.table.name}_visitors", columns, partition="date", gather=True)
+        key = visitors.schema.names
+        visits = self.settle(host_events(batch).groupBy(*key).count())
+        stored = self.warehouse.read(visitors, self.warehouse.touched_partitions(visitors, visits))
+        unseen = visits.dropna().join(stored.join(visits, key, "left_semi"), key, "left_anti")
+        newcomers = self.warehouse.stage(visitors, unseen, replaces=[])
+        by_day = visits.unionByName(newcomers.rows, allowMissingColumns=True).groupBy("date", "host")
+        gains = F.sum("count").alias("daily_hits"), F.count_if(F.isnull("count")).alias("daily_unique_visitors")
+        return [newcomers, self.stage_gains(self.settle(by_day.agg(*gains)))]
 
 
 class DailyMetricsStream(HostDayStream):
@@ -53,15 +51,12 @@ class DailyMetricsStream(HostDayStream):
         gather=True,
     )
 
-    def stage(self, batch: DataFrame) -> list[Load]:
-        changes = self.changes(batch)
-
+    def stage_gains(self, gains: DataFrame) -> Load:
         def combine(stored: DataFrame) -> DataFrame:
-            hits, visitors = "daily_hits", "daily_unique_visitors"
-            days = stored.unionByName(changes).groupBy("date", "host")
-            return days.agg(F.max(hits).alias(hits), F.sum(visitors).alias(visitors))
+            totals = (F.sum(measure).alias(measure) for measure in HOST_ARRAYS.arrays.values())
+            return stored.unionByName(gains).groupBy("date", "host").agg(*totals)
 
-        return [self.warehouse.stage_merge(self.table, changes, combine)]
+        return self.warehouse.stage_merge(self.table, gains, combine)
 
 
 class MonthArraysStream(HostDayStream):
@@ -77,19 +72,18 @@ class MonthArraysStream(HostDayStream):
         partition="month",
     )
 
-    def stage(self, batch: DataFrame) -> list[Load]:
-        arrays = EXACT_ARRAYS.build(self.changes(batch), days_in_month())
+    def stage_gains(self, gains: DataFrame) -> Load:
+        arrays = EXACT_ARRAYS.build(gains, days_in_month())
 
-        def merged(array: str, rule: Callable[[Column, Column], Column]) -> Column:
+        def summed(array: str) -> Column:
             old, new = f"old.{array}", f"new.{array}"
-            return F.coalesce(F.zip_with(old, new, rule), old, new).alias(array)
+            return F.coalesce(F.zip_with(old, new, lambda left, right: left + right), old, new).alias(array)
 
         def combine(stored: DataFrame) -> DataFrame:
             both = stored.alias("old").join(arrays.alias("new"), list(self.table.key), "full")
-            hits = merged("hit_array", lambda old, new: F.greatest(old, new))
-            return both.select(*self.table.key, hits, merged("unique_visitors", lambda old, new: old + new))
+            return both.select(*self.table.key, *map(summed, EXACT_ARRAYS.arrays))
 
-        return [self.warehouse.stage_merge(self.table, arrays, combine)]
+        return self.warehouse.stage_merge(self.table, arrays, combine)
 
     def result(self) -> DataFrame:
         return super().result().withColumns({array: F.col(array).cast("array<float>") for array in HOST_ARRAYS.arrays})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.partitioning import SHUFFLE_PARTITIONS, task_count
+from tallyloom.plans.upkeep.purge import without_purged
 from tallyloom.sources.raw import stream_source
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Load, Table, Warehouse
@@ -65,6 +66,8 @@ class StreamJob(ABC):
         """Fold one batch into the table, unless that has been done before."""
         mark = f"stream.{self.table.name}"
         if batch_id > self.warehouse.mark(mark, -1):
+            if self.inputs == ("web_events",):
+                batch = without_purged(self.warehouse, batch)
             with scratch_scope():
                 self.warehouse.publish(*self.stage(batch), marks={mark: batch_id})
         elif self.keeps_state:

@@ -4,15 +4,18 @@ Each result table is its job's whole state. Batches are reduced per user before
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.streaks import streak_summary
 from tallyloom.operators.sessions import merge_sessions, session_pieces
+from tallyloom.plans.users.jobs import stage_new_days
 from tallyloom.plans.users.model import BROWSER_LISTS, PAIR, USER_DEVICE_DAYS, browser_activity, device_days
 from tallyloom.sources.warehouse import Load, Table
 from tallyloom.streaming.job import DEFAULT_BUCKETS, StreamJob
+from tallyloom.streaming.versions import VersionedJob
 
 SESSION_KEY = ("user_id", "host")
 
@@ -27,77 +30,86 @@ class DeviceDaysStream(StreamJob):
     table = USER_DEVICE_DAYS
 
     def stage(self, batch: DataFrame) -> list[Load]:
-        changes = self.settle(device_days(batch, self.devices))
-        stored = self.warehouse.read(self.table, self.warehouse.touched_partitions(self.table, changes))
-        return [self.warehouse.stage(self.table, changes.join(stored, list(self.table.key), "left_anti"), replaces=[])]
+        return [stage_new_days(self.warehouse, self.settle(device_days(batch, self.devices)))]
 
 
 @dataclass
-class DateListStream(StreamJob):
+class DateListStream(VersionedJob):
     """Keeps each user and browser's active days and current streak.
 
-    A batch merges the lists of its own pairs, and rewrites those of the table's hash ``buckets`` that hold them.
+    A batch reads the hash ``buckets`` of its own pairs, and writes only the lists that gain a day.
     """
 
     devices: DataFrame
     buckets: int = DEFAULT_BUCKETS
 
     inputs = ("web_events",)
+    entity = PAIR
 
     @property
     def table(self) -> Table:
         columns = """user_id STRING, browser_type STRING, device_activity_datelist ARRAY<DATE>, last_active DATE,
-        current_streak INT"""
-        return Table("live_user_device_datelist", columns, key=PAIR, partition="user_id", buckets=self.buckets)
+        current_streak INT, version BIGINT"""
+        return Table("live_user_device_datelist", columns, PAIR, partition="user_id", buckets=self.buckets, gather=True)
 
     def stage(self, batch: DataFrame) -> list[Load]:
         days = BROWSER_LISTS.column
         arrived = self.settle(BROWSER_LISTS.collect(browser_activity(batch, self.devices)))
-
-        def combine(stored: DataFrame) -> DataFrame:
-            known = stored.join(arrived, list(PAIR), "left_semi").select(*PAIR, F.col(days).alias("known"))
-            merged = (
-                arrived.join(known, list(PAIR), "left")
-                .withColumn(days, F.coalesce(F.sort_array(F.array_union(days, "known")), days))
-                .withColumn("last_active", F.array_max(days))
-                .withColumn("current_streak", streak_summary(F.col(days)).current_streak)
-            )
-            return stored.join(arrived, list(PAIR), "left_anti").unionByName(merged.drop("known"))
-
-        return [self.warehouse.stage_merge(self.table, arrived, combine)]
+        known = self.current_of(arrived).select(*PAIR, F.col(days).alias("known"))
+        grown = (
+            arrived.join(known, list(PAIR), "left")
+            .withColumn(days, F.coalesce(F.sort_array(F.array_union(days, "known")), days))
+            .where(~F.col(days).eqNullSafe(F.col("known")))
+            .withColumn("last_active", F.array_max(days))
+            .withColumn("current_streak", streak_summary(F.col(days)).current_streak)
+        )
+        return [self.stage_version(grown)]
 
 
 @dataclass
-class SessionStream(StreamJob):
+class SessionStream(VersionedJob):
     """Keeps each user's visits to each host; a pause of more than ``gap_minutes`` ends one.
 
-    Sessions are filed under the day on which they end. One that ended more than the gap before a batch's earliest
-    event cannot change, so a batch only rewrites the days from there on.
+    A session goes by its end, and is filed under that day. A batch merges only those sessions of its own users and
+    hosts that lie within the gap of their new events, and writes only the ones that change. A session that is
+    extended or absorbed leaves a version without hits behind.
     """
 
     gap_minutes: int = 30
 
     inputs = ("web_events",)
+    entity = (*SESSION_KEY, "session_end")
     table = Table(
         "live_user_sessions",
         """user_id BIGINT, host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, hits BIGINT,
-        end_day DATE""",
-        key=(*SESSION_KEY, "session_start"),
+        end_day DATE, version BIGINT""",
+        key=entity,
         partition="end_day",
         gather=True,
     )
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        return super().current(rows).where("hits > 0")
+
     def stage(self, batch: DataFrame) -> list[Load]:
-        counted = batch.dropna(subset=[*SESSION_KEY, "event_time"])
-        changes = self.settle(session_pieces(counted, SESSION_KEY, "event_time", self.gap_minutes))
-        reach = F.min("session_start") - F.expr(f"INTERVAL {self.gap_minutes:d} MINUTES")
-        (since,) = changes.agg(reach.cast("date").cast("string")).first()
-        if since is None:
+        counted, gap = batch.dropna(subset=[*SESSION_KEY, "event_time"]), F.lit(timedelta(minutes=self.gap_minutes))
+        pieces = self.settle(session_pieces(counted, SESSION_KEY, "event_time", self.gap_minutes))
+        since, until = (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
+        (first_day,) = pieces.agg(since.cast("date").cast("string")).first()
+        if first_day is None:
             return []
-        open_days = [day for day in self.warehouse.partitions(self.table) if day >= since]
-        intervals = self.warehouse.read(self.table, open_days).drop("end_day").unionByName(changes)
-        sessions = merge_sessions(intervals, SESSION_KEY, self.gap_minutes)
-        return [self.warehouse.stage(self.table, sessions.withColumn("end_day", F.to_date("session_end")), open_days)]
+        days = [day for day in self.warehouse.partitions(self.table) if day >= first_day]
+        reach = pieces.groupBy(*SESSION_KEY).agg(since, until)
+        stored = self.warehouse.read(self.table, days).join(reach, list(SESSION_KEY)).where("session_end >= since")
+        near = self.settle(self.current(stored).where("session_start <= until").select(pieces.columns))
+        merged = merge_sessions(near.unionByName(pieces), SESSION_KEY, self.gap_minutes)
+        changed = (
+            merged.unionByName(near.withColumnRenamed("hits", "old_hits"), allowMissingColumns=True)
+            .groupBy(*self.entity)
+            .agg(F.min("session_start").alias("session_start"), *(F.sum(c).alias(c) for c in ("hits", "old_hits")))
+            .where("hits IS DISTINCT FROM old_hits")
+        )
+        return [self.stage_version(changed.fillna({"hits": 0}).withColumn("end_day", F.to_date("session_end")))]
 
     def result(self) -> DataFrame:
         return super().result().drop("end_day")

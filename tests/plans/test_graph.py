@@ -1,13 +1,16 @@
 from collections import defaultdict
+from math import comb
 
 import pytest
 
-from tallyloom.plans.graph import jobs, model, queries, reports, sql
+from tallyloom.operators.graph import cliques
+from tallyloom.operators.pairs import BLOCK_SIZE, meetings
+from tallyloom.plans.graph import jobs, model, queries, reports, sql, teammates
 from tallyloom.plans.graph.model import EDGES, PLAYER_EDGE_TYPES, VERTICES
 from tallyloom.sources.raw import read_source, read_sources
 from tests.support import graphs
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
-from tests.support.sources import write_sources
+from tests.support.sources import odd_tables, without_season, write_sources
 
 EXPECTED = {
     queries.game_vertices_load: sql.GAME_VERTICES,
@@ -118,6 +121,61 @@ def test_a_season_is_added_to_the_edges_only_once(spark, warehouse, odd_sources)
     assert_rows(jobs.merge_season(warehouse, new_lines, games, 2022).select("action").distinct(), [("keep",)])
     assert_matches_sql(warehouse.read(EDGES, PLAYER_EDGE_TYPES), odd_sources, sql.PLAYER_EDGES)
 
-    jobs.load_part(warehouse, odd_sources, "player_edges")
-    with pytest.raises(ValueError, match="not a base"):
+
+def test_a_built_graph_takes_a_new_season(spark, warehouse, tmp_path):
+    tables = odd_tables(seed=5)
+    sources = write_sources(tmp_path / "all", **tables)
+    details, games = read_sources(spark, sources, "game_details", "games")
+    with pytest.raises(LookupError, match="load the player edges first"):
         jobs.merge_season(warehouse, details, games, 2022)
+    jobs.build_graph(spark, write_sources(tmp_path / "old", **without_season(tables, 2022)), warehouse.folder.path)
+    jobs.merge_season(warehouse, details, games, 2022)
+    assert_matches_sql(warehouse.read(EDGES, PLAYER_EDGE_TYPES), sources, sql.PLAYER_EDGES)
+
+
+def lineups(folder, players_by_lineup):
+    lines = [
+        {"game_id": game, "team_id": team, "player_id": player, "player_name": str(player)}
+        for (game, team), players in players_by_lineup.items()
+        for player in players
+    ]
+    return write_sources(folder, game_details=lines)
+
+
+@pytest.mark.parametrize("query", [queries.top_partners, queries.vertex_degrees, queries.teammate_triangles])
+def test_classes_of_twins_count_as_their_players_would(spark, tmp_path, query):
+    overlapping = {(1, 1): range(9), (1, 2): range(7, 14), (2, 1): range(4, 12), (3, 3): [0, 1, 12, 13, 20]}
+    sources = lineups(tmp_path, {**overlapping, (4, 1): range(30, 37), (5, 1): [40]})
+    assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+def test_a_game_of_more_lines_than_a_block_loses_no_edge(spark, tmp_path):
+    sources = lineups(tmp_path, {(1, 1): range(BLOCK_SIZE + 10), (2, 1): range(3)})
+    assert_matches_sql(queries.player_edges_load(spark, sources), sources, sql.PLAYER_EDGES)
+
+
+HUGE = 20_000
+
+
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (queries.top_partners, [(1, 0, 1), (2, 1, 1), (3, 3, 1)]),
+        (queries.vertex_degrees, [(1, 1, HUGE - 1, 1, 0)]),
+        (queries.teammate_triangles, [(HUGE - 1, comb(HUGE - 1, 2), 1.0)]),
+        (queries.teammate_distance, [(1, 9)]),
+        (queries.player_communities, [(0, HUGE + 1)]),
+    ],
+)
+def test_a_huge_lineup_is_not_paired_up(spark, tmp_path, monkeypatch, query, expected):
+    paired = []
+
+    def counted_meetings(rows, *arguments):
+        paired.append(rows.count())
+        return meetings(rows, *arguments)
+
+    for module in (cliques, teammates):
+        monkeypatch.setattr(module, "meetings", counted_meetings)
+    sources = lineups(tmp_path, {(1, 1): range(HUGE), (1, 2): [-1], (2, 1): [9, HUGE]})
+    assert_rows(query(spark, sources).where("player_id = 2").drop("player_id"), expected)
+    assert sum(paired) < 10

@@ -11,6 +11,7 @@ EXPECTED = {
     queries.cumulative_increment: sql.CUMULATIVE_INCREMENT,
     queries.history_backfill: sql.HISTORY_BACKFILL,
     queries.history_increment: sql.HISTORY_INCREMENT,
+    queries.yearly_refresh: sql.YEARLY_REFRESH,
     queries.scoring_streaks: sql.SCORING_STREAKS,
     queries.status_changes: sql.STATUS_CHANGES,
     queries.career_growth: sql.CAREER_GROWTH,
@@ -24,8 +25,13 @@ def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
 
 
-def test_a_refresh_by_seasons_equals_a_backfill(spark, warehouse, odd_sources):
-    jobs.refresh_players(spark, odd_sources, warehouse.folder.path, 2023, backfill_through=2021)
+def test_a_stopped_refresh_shows_no_half_season_and_ends_equal_to_a_backfill(spark, warehouse, odd_sources):
+    job = (spark, odd_sources, warehouse.folder.path, 2023, 2021)
+    jobs.refresh_players(*job, stop_after=(PLAYERS.name, 2022))
+    assert warehouse.partitions(PLAYERS)[-1] == "2021"
+    for _ in range(2):
+        jobs.refresh_players(*job)
+        assert warehouse.version == len(warehouse.folder.children(PLAYERS.name)) == 3
     assert_matches_sql(warehouse.read(PLAYERS), odd_sources, sql.CUMULATIVE_BACKFILL)
     assert_matches_sql(warehouse.read(PLAYER_HISTORY), odd_sources, sql.history(2023))
 

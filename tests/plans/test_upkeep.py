@@ -1,16 +1,37 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom import cli
+from tallyloom.plans.games import sql as games_sql
+from tallyloom.plans.games.jobs import load_fact
+from tallyloom.plans.games.model import GAME_FACT
+from tallyloom.plans.graph import sql as graph_sql
+from tallyloom.plans.graph.jobs import PARTS, build_graph
+from tallyloom.plans.graph.model import EDGES, VERTICES
+from tallyloom.plans.hosts import sql as hosts_sql
+from tallyloom.plans.hosts.jobs import rebuild_arrays
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_CUMULATED
 from tallyloom.plans.steps import complete_run
 from tallyloom.plans.upkeep import catalog, queries, rebuild, sql
-from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity
+from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity, repair_activity
+from tallyloom.plans.upkeep.purge import PURGED_TABLES, purge_users
+from tallyloom.plans.upkeep.season import add_season
+from tallyloom.plans.users.jobs import words_loader
 from tallyloom.plans.users.model import USER_DEVICES_CUMULATED
+from tallyloom.sources.raw import read_source, read_sources
+from tallyloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.sources import odd_tables, without_season, write_sources
 
-EXPECTED = {queries.daily_refresh: sql.DAILY_REFRESH, queries.rebuild: sql.REBUILD}
+EXPECTED = {
+    queries.daily_refresh: sql.DAILY_REFRESH,
+    queries.rebuild: sql.REBUILD,
+    queries.season_refresh: sql.SEASON_REFRESH,
+    queries.report_totals: sql.REPORT_TOTALS,
+    queries.crawler_purge: sql.CRAWLER_PURGE,
+}
 
 
 @pytest.mark.parametrize("query", EXPECTED)
@@ -49,3 +70,73 @@ def test_only_a_new_run_name_repeats_finished_steps(warehouse):
     assert complete_run(warehouse, "monday", steps) == ["first", "second"]
     assert complete_run(warehouse, "monday", steps) == []
     assert complete_run(warehouse, "tuesday", steps) == ["first", "second"]
+
+
+def test_a_refresh_goes_on_from_rebuilt_arrays_and_keeps_their_earlier_months(spark, warehouse, odd_sources):
+    rebuild_arrays(warehouse, read_source(spark, odd_sources, "web_events").where("event_time < '2023-01-31'"))
+    refresh_activity(spark, odd_sources, warehouse.folder.path, date(2023, 1, 31))
+    assert "2022-12-01" in warehouse.partitions(HOST_ACTIVITY_REDUCED)
+    through_january = f"FROM ({hosts_sql.ARRAYS_BACKFILL}) WHERE month < DATE '2023-02-01'"
+    assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, through_january)
+
+
+@pytest.fixture
+def activity_of(spark, tmp_path):
+    """Makes sources of the odd events that a test picks, and a warehouse with all their activity tables."""
+
+    def build(name, counts):
+        tables, day = odd_tables(seed=7), date(2023, 1, 31)
+        sources = write_sources(tmp_path / name, **tables | {"web_events": [*filter(counts, tables["web_events"])]})
+        warehouse = Warehouse(spark, str(tmp_path / name / "warehouse"))
+        refresh_activity(spark, sources, warehouse.folder.path, day)
+        words_loader(warehouse, read_source(spark, sources, "web_events")).backfill(day)
+        return sources, warehouse
+
+    return build
+
+
+def test_after_one_repair_every_activity_table_equals_a_full_backfill(activity_of):
+    def is_punctual(event):
+        return not event["event_time"] or event["loaded_at"] <= event["event_time"] + timedelta(1)
+
+    (sources, complete), (_, repaired) = activity_of("all", bool), activity_of("punctual", is_punctual)
+    version = repaired.version
+    folders = ["--sources", sources, "--output", repaired.folder.path]
+    cli.main(["repair-activity", *folders, "--loaded-after", "2020-01-01"])
+    assert repaired.version == version + 1
+    for table in PURGED_TABLES:
+        assert_rows(repaired.read(table), complete.read(table))
+
+
+def test_purged_users_leave_no_trace_and_never_come_back(spark, activity_of):
+    sources, purged = activity_of("all", bool)
+    ids = sorted({event.get("user_id") for event in odd_tables(seed=7)["web_events"]} - {None})[::2]
+    _, expected = activity_of("spared", lambda event: event.get("user_id") not in ids)
+    for some in ids[:2], ids, ids:
+        users = spark.createDataFrame([(user,) for user in [*some, None]], "user_id BIGINT")
+        changes = purge_users(spark, sources, purged.folder.path, users)
+    assert changes.where("deleted + updated > 0").isEmpty()
+    repair_activity(spark, sources, purged.folder.path)
+    for table in PURGED_TABLES:
+        assert_rows(purged.read(table), expected.read(table))
+
+
+def test_a_season_that_is_stopped_restarted_and_repeated_gives_a_full_build(spark, warehouse, odd_sources, tmp_path):
+    earlier = write_sources(tmp_path / "earlier", **without_season(odd_tables(seed=7), 2022))
+    build_graph(spark, earlier, warehouse.folder.path, parts=list(PARTS))
+    load_fact(warehouse, *read_sources(spark, earlier, "game_details", "games"))
+    version = warehouse.version
+    add_season(spark, odd_sources, warehouse.folder.path, 2022, stop_after=VERTICES.name)
+    assert warehouse.version == version
+    for _ in range(2):
+        cli.main(["add-season", "--sources", odd_sources, "--output", warehouse.folder.path, "--season", "2022"])
+    assert_matches_sql(warehouse.read(GAME_FACT), odd_sources, games_sql.FACT)
+    assert_matches_sql(warehouse.read(VERTICES), odd_sources, sql.REBUILT_TABLES["vertices"])
+    all_edges = f"{sql.REBUILT_TABLES['edges']} UNION ALL ({graph_sql.PLAYS_ON_EDGES})"
+    assert_matches_sql(warehouse.read(EDGES), odd_sources, all_edges)
+
+
+def test_a_report_names_the_table_that_it_lacks(warehouse, tmp_path):
+    with pytest.raises(LookupError, match="vertices"):
+        cli.main(["report", "vertex_types", "--warehouse", warehouse.folder.path, "--output", str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()

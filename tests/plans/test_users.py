@@ -12,6 +12,7 @@ from tests.support.sources import write_sources
 
 EXPECTED = {
     queries.device_days_load: sql.DEVICE_DAYS,
+    queries.device_days_refresh: sql.DEVICE_DAYS_REFRESH,
     queries.first_seen: sql.FIRST_SEEN,
     queries.lists_backfill: sql.LISTS_BACKFILL,
     queries.lists_increment: sql.LISTS_INCREMENT,

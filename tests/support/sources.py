@@ -61,6 +61,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
+def without_season(tables: dict[str, list[dict]], season: int) -> dict[str, list[dict]]:
+    """The tables without the headers and lines of any game that a header places in ``season``."""
+    left_out = {game["game_id"] for game in tables["games"] if game.get("season") == season}
+    rest = {name: [row for row in tables[name] if row["game_id"] not in left_out] for name in ("games", "game_details")}
+    return tables | rest
+
+
 def _maybe(rng: random.Random, values, null_share: float = 0.12):
     return None if rng.random() < null_share else rng.choice(values)
 

@@ -97,3 +97,17 @@ def test_a_hot_game_is_split_when_the_headers_are_too_large_to_broadcast(spark,
 def test_the_first_day_of_a_month_needs_no_nested_loop(spark, warehouse, odd_sources, plan_of):
     daily = daily_metrics(read_source(spark, odd_sources, "web_events"))
     assert "NestedLoop" not in plan_of(HOST_ARRAYS.patch(warehouse.read(HOST_ACTIVITY_REDUCED), daily, F.lit(1)))
+
+
+def test_snapshots_are_expanded_after_the_last_shuffle(spark, odd_sources, plan_of):
+    plan = plan_of(actors.CAREER.snapshots(actors.active_years(read_source(spark, odd_sources, "actor_films")), 2022))
+    after_last_shuffle = " ".join(operators(plan)).rpartition("Exchange")[2]
+    assert after_last_shuffle.count("Generate") == 2
+    assert "hashpartitioning(_band" in plan
+
+
+def test_a_recount_scans_only_its_days_and_counts_only_its_hosts(spark, odd_sources, plan_of):
+    wanted = spark.createDataFrame([(DAY, "a.example")], "date DATE, host STRING")
+    plan = plan_of(host_jobs.recount(read_source(spark, odd_sources, "web_events"), wanted))
+    assert "GreaterThanOrEqual(event_time,2023-01-31T00:00)" in plan and "LessThan(event_time,2023-02-01T00:00)" in plan
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_count(1)")
