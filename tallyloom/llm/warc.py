@@ -1,14 +1,17 @@
 """Write pages to ``.warc.gz`` files, and read such files record by record.
 
-A gzip stream can't be split, so each file is one task's work, and it is streamed rather than loaded. Folders may be on
-any shared file system that PyArrow can open: a mounted one, HDFS, S3 or GCS.
+A gzip stream can't be split, so each file is one task's work. Tasks stream files to and from any shared file system
+that PyArrow can open: a mounted one, HDFS, S3 or GCS. From a store that only Spark reaches, files can still be read,
+each as one value of up to 2 GB.
 """
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from io import BytesIO
 from itertools import chain
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -48,7 +51,8 @@ def write_warc(
     last. Rows that repeat id, url and html give identical records. The id is kept in the header ``Page-ID``; that
     header, or the target URI, is left out if null. Other columns are ignored, and no rows give no files.
 
-    ``folder`` must be new or empty. A file appears whole or not at all, and a retried task leaves no second copy.
+    ``folder``, an absolute path or a URI, must be new or empty. A file appears whole or not at all, and a retried task
+    leaves no second copy.
     """
     target = Folder(pages.sparkSession, folder)
     if target.children(""):
@@ -66,7 +70,8 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
     and ``error``. Damage fails the job if ``strict``; otherwise it gives a row with an error, and reading goes on.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(partial(_read_files, strict=strict), from_arrow_schema(_RECORDS))
+    content = F.lit(None).cast("binary") if _can_stream(folder) else F.col("content")
+    return files.select("path", content).mapInArrow(partial(_read_files, strict=strict), from_arrow_schema(_RECORDS))
 
 
 def index_captures(records: DataFrame) -> DataFrame:
@@ -121,7 +126,22 @@ def _record_id() -> Column:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     scheme, colon, rest = path.partition(":/")
-    return FileSystem.from_uri(scheme + colon + quote(rest, safe="/:@") if colon else path)
+    return FileSystem.from_uri(scheme.replace("s3a", "s3") + colon + quote(rest, safe="/:@") if colon else path)
+
+
+def _can_stream(folder: str) -> bool:
+    try:
+        _locate(folder)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _open(path: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return BytesIO(content)
+    files, name = _locate(path)
+    return files.open_input_file(name)
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
@@ -159,9 +179,8 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
 
 def _read_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        files, name = _locate(path)
-        with files.open_input_file(name) as stream:
+    for path, content in (file.values() for batch in batches for file in batch.to_pylist()):
+        with _open(path, content) as stream:
             for record in read_records(stream):
                 if strict and record.error:
                     raise WarcError(f"{path} at byte {record.offset}: {record.error}")

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyloom.llm import queries, sql
+from tallyloom.llm.__main__ import main
 from tests.llm.support import assert_matches_corpus_sql
 
 EXPECTED = {
@@ -16,3 +17,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, sample_sources, query):
     assert_matches_corpus_sql(query(spark, sample_sources), sample_sources, EXPECTED[query])
+
+
+def test_the_command_writes_a_whole_result(spark, sample_sources, tmp_path):
+    main(["warc_round_trip", "--tables", sample_sources, "--output", str(tmp_path / "result")])
+    assert_matches_corpus_sql(spark.read.parquet(str(tmp_path / "result")), sample_sources, sql.WARC_CAPTURES)

@@ -79,6 +79,13 @@ def test_damage_fails_a_strict_read(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_files_are_read_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(record(b"first") + record(b"second"))
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.archive.link./in", tmp_path.as_uri())
+    assert [row.payload for row in read_warc(session, "viewfs://archive/in").collect()] == [b"first", b"second"]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, [], COLUMNS), str(tmp_path)).isEmpty()
     assert index_captures(read_warc(spark, str(tmp_path))).isEmpty()
