@@ -105,12 +105,19 @@ def uncounted_lines(warehouse: Warehouse, details: DataFrame) -> DataFrame:
     return details.join(warehouse.read(COUNTED_GAMES), "game_id", "left_anti")
 
 
-def stage_new_edges(warehouse: Warehouse, new_lines: DataFrame, step: str) -> list[Load]:
-    """Stage every stored type of edge with the games of ``new_lines`` added, none of which may be counted yet."""
+def unlinked_lines(warehouse: Warehouse, details: DataFrame) -> DataFrame:
+    """The lines of those games that no stored edge leads to, and that the player vertices therefore don't count."""
+    linked = warehouse.read(EDGES, ["plays_in"]).selectExpr("bigint(object_identifier) AS game_id").distinct()
+    return details.join(as_lookup(linked), "game_id", "left_anti")
+
+
+def stage_new_edges(warehouse: Warehouse, lines: DataFrame, new_lines: DataFrame, step: str) -> list[Load]:
+    """Stage every stored type of edge with the games of ``lines`` added; ``new_lines`` are their ``unlinked_lines``."""
+    unpaired = uncounted_lines(warehouse, lines)
     stages = [
-        lambda: _stage_sums(warehouse, _all_player_edges(new_lines), PLAYER_EDGE_TYPES, PAIR_TOTALS, f"{step}-pairs"),
+        lambda: _stage_sums(warehouse, _all_player_edges(unpaired), PLAYER_EDGE_TYPES, PAIR_TOTALS, f"{step}-pairs"),
         lambda: warehouse.stage(EDGES, model.plays_in_edges(new_lines), replaces=[], step=f"{step}-games"),
-        lambda: _stage_as_counted(warehouse, new_lines, step),
+        lambda: _stage_as_counted(warehouse, unpaired, step),
     ]
     if "plays_on" in warehouse.partitions(EDGES):
         stays = model.plays_on_edges(new_lines)
@@ -122,8 +129,8 @@ def merge_season(warehouse: Warehouse, details: DataFrame, games: DataFrame, sea
     """Add a season's games to the totals of the stored player edges, and return all edges with their totals.
 
     ``action`` tells whether an edge was an ``insert``, an ``update`` or a ``keep``. The games are published with the
-    totals, so none is added twice: not by a rerun, nor if its headers name two seasons. To bring a whole graph up to
-    date, use ``add_season`` instead.
+    totals, so none is added twice: not by a rerun, nor if its headers name two seasons. ``add_season`` does this too,
+    along with the rest of the graph.
     """
     in_season = details.join(as_lookup(season_games(games, season)), "game_id", "left_semi")
     new_lines = uncounted_lines(warehouse, in_season)

@@ -271,15 +271,16 @@ def refresh(
 ) -> None:
     """Bring several tables of one warehouse up to ``target`` together, one period after the other.
 
-    A table that is missing is first backfilled through ``backfill_through`` (default: the target); the others go on
-    from where they are. A period's writes are published in one step after the last of them, so readers never see a
-    part of a period. A run that stops at any point is completed by the next, which picks up the unfinished period's
-    finished writes. ``stop_after``, a table name and a period, ends the run right after that write, to rehearse such
-    a restart.
+    A table that is missing is first backfilled through ``backfill_through`` (default: the target), but not past any
+    stored one; those go on from where they are. A period's writes are published in one step after the last of them, so
+    readers never see a part of a period. A run that stops at any point is completed by the next, which picks up the
+    unfinished period's finished writes. ``stop_after``, a table name and a period, ends the run right after that
+    write, to rehearse such a restart.
     """
     warehouse = loaders[0].warehouse
-    if missing := [loader for loader in loaders if not Coverage.of(warehouse, loader.table)]:
-        through = min(backfill_through or target, target)
+    coverages = [Coverage.of(warehouse, loader.table) for loader in loaders]
+    if missing := [loader for loader, coverage in zip(loaders, coverages) if not coverage]:
+        through = min(backfill_through or target, target, *(coverage.last for coverage in coverages if coverage))
         step = f"through-{through}"
         warehouse.publish(*_stage_all(missing, lambda loader, staged: loader.stage_backfill(through, staged, step)))
         log.info("backfilled through %s", through)

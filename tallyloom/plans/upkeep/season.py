@@ -44,7 +44,7 @@ def add_season(spark: SparkSession, sources: str, output: str, season: int, stop
     details, games, teams = read_sources(spark, sources, "game_details", "games", "teams")
     ids = materialize(graph_jobs.season_games(games, season))
     headers, lines = (materialize(rows.join(ids, "game_id", "left_semi")) for rows in (games, details))
-    new_lines = graph_jobs.uncounted_lines(warehouse, lines)
+    new_lines = materialize(graph_jobs.unlinked_lines(warehouse, lines))
 
     def stage_fact() -> list[Load]:
         seasons = warehouse.touched_partitions(GAME_FACT, headers.select(F.col("season").alias("dim_season")))
@@ -59,7 +59,7 @@ def add_season(spark: SparkSession, sources: str, output: str, season: int, stop
         return [warehouse.stage(VERTICES, replace_by_key(stored, changes, VERTICES.key), step=step)]
 
     def stage_edges() -> list[Load]:
-        return graph_jobs.stage_new_edges(warehouse, new_lines, step)
+        return graph_jobs.stage_new_edges(warehouse, lines, new_lines, step)
 
     loads = []
     for table, stage in (GAME_FACT, stage_fact), (VERTICES, stage_vertices), (EDGES, stage_edges):

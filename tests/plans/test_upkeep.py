@@ -8,7 +8,7 @@ from tallyloom.plans.games import sql as games_sql
 from tallyloom.plans.games.jobs import load_fact
 from tallyloom.plans.games.model import GAME_FACT
 from tallyloom.plans.graph import sql as graph_sql
-from tallyloom.plans.graph.jobs import PARTS, build_graph
+from tallyloom.plans.graph.jobs import PARTS, build_graph, merge_season
 from tallyloom.plans.graph.model import EDGES, VERTICES
 from tallyloom.plans.hosts import sql as hosts_sql
 from tallyloom.plans.hosts.jobs import rebuild_arrays
@@ -18,7 +18,7 @@ from tallyloom.plans.upkeep import catalog, queries, rebuild, sql
 from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity, repair_activity
 from tallyloom.plans.upkeep.purge import PURGED_TABLES, purge_users
 from tallyloom.plans.upkeep.season import add_season
-from tallyloom.plans.users.jobs import words_loader
+from tallyloom.plans.users.jobs import load_device_days, words_loader
 from tallyloom.plans.users.model import USER_DEVICES_CUMULATED
 from tallyloom.sources.raw import read_source, read_sources
 from tallyloom.sources.warehouse import Warehouse
@@ -80,6 +80,13 @@ def test_a_refresh_goes_on_from_rebuilt_arrays_and_keeps_their_earlier_months(sp
     assert_matches_sql(warehouse.read(HOST_ACTIVITY_REDUCED), odd_sources, through_january)
 
 
+def test_lists_are_not_backfilled_past_the_stored_days_that_feed_them(spark, warehouse, odd_sources):
+    events, devices = read_sources(spark, odd_sources, "web_events", "devices")
+    load_device_days(warehouse, events.where("event_time < '2023-01-31'"), devices)
+    refresh_activity(spark, odd_sources, warehouse.folder.path, date(2023, 1, 31))
+    assert_matches_sql(daily_summary(warehouse, date(2023, 1, 1), date(2023, 1, 31)), odd_sources, sql.DAILY_REFRESH)
+
+
 @pytest.fixture
 def activity_of(spark, tmp_path):
     """Makes sources of the odd events that a test picks, and a warehouse with all their activity tables."""
@@ -121,10 +128,13 @@ def test_purged_users_leave_no_trace_and_never_come_back(spark, activity_of):
         assert_rows(purged.read(table), expected.read(table))
 
 
-def test_a_season_that_is_stopped_restarted_and_repeated_gives_a_full_build(spark, warehouse, odd_sources, tmp_path):
+@pytest.mark.parametrize("merged", [False, True])
+def test_a_stopped_and_repeated_season_gives_a_full_build(spark, warehouse, odd_sources, tmp_path, merged):
     earlier = write_sources(tmp_path / "earlier", **without_season(odd_tables(seed=7), 2022))
     build_graph(spark, earlier, warehouse.folder.path, parts=list(PARTS))
     load_fact(warehouse, *read_sources(spark, earlier, "game_details", "games"))
+    if merged:
+        merge_season(warehouse, *read_sources(spark, odd_sources, "game_details", "games"), 2022)
     version = warehouse.version
     add_season(spark, odd_sources, warehouse.folder.path, 2022, stop_after=VERTICES.name)
     assert warehouse.version == version
