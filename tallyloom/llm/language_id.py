@@ -84,8 +84,11 @@ def language_of(spark: SparkSession, text: Column, profiles: Profiles) -> Column
     return identify(text.cast("string"))
 
 
-def keep_known_languages(documents: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose score is above ``min_score``. If no language was learned, those with a letter."""
+def keep_known_languages(documents: DataFrame, profiles: Profiles, min_score: float = 1 / 3) -> DataFrame:
+    """The rows, unchanged, whose score is above ``min_score``. If no language was learned, those with a letter.
+
+    The default keeps texts that mix several known languages, and rejects other scripts and most random letters.
+    """
     if not profiles.languages:
         return documents.where(or_empty("text").rlike(r"\p{L}"))
     return documents.where(language_of(documents.sparkSession, F.col("text"), profiles)["score"] > min_score)
