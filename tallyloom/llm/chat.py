@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.corpus import or_empty
 from tallyloom.operators.partitioning import as_lookup
 
-_RESETS = ("message", "edit", "regenerate", "delete")
+_KINDS = ["message", "edit", "regenerate", "delete", "delta"]
+_LAST_PLACE = 2**63 - 1
 _PAGE_CHARS = 1024
 
 
@@ -95,28 +96,33 @@ def fold_events(log: DataFrame) -> DataFrame:
     deltas last, then by text; those without one apply after all others. Unknown kinds and other columns are ignored.
     Null is an id like any other, and a null text is empty. The role is the first that an event names, or else empty.
     """
-    kind = F.col("kind")
-    precedence = F.array_position(F.lit([*_RESETS, "delta"]), kind)
-    events = log.where(kind.isin(*_RESETS, "delta")).select(
+    kind, seq = F.col("kind"), F.col("seq")
+    events = log.where(kind.isin(*_KINDS)).select(
         F.struct("conv_id", "message_id").alias("key"),
-        "seq",
-        "kind",
+        seq,
+        F.coalesce(seq.cast("long"), F.lit(_LAST_PLACE)).alias("place"),
+        kind,
         F.col("role").cast("string"),
-        F.struct(F.col("seq").isNull(), "seq", precedence, "kind", or_empty("text").alias("text")).alias("event"),
+        or_empty("text").alias("text"),
+    )
+    outlines = events.groupBy("key").agg(
+        F.min(seq).alias("opened"),
+        F.min(F.when(F.isnotnull("role"), F.struct("place", "role")))["role"].alias("first_role"),
+        F.max(F.when(kind != "delta", F.col("place"))).alias("restarted"),
+    )
+    # Only the events that make up the final text are gathered, however often a message was started over.
+    final = events.join(as_lookup(outlines), "key").where("restarted IS NULL OR place >= restarted")
+    event = F.struct("place", F.array_position(F.lit(_KINDS), kind), kind, "text")
+    messages = final.groupBy("key", "opened", "first_role").agg(
+        F.max(F.when(kind != "delta", event)).alias("start"),
+        F.sort_array(F.collect_set(F.when(kind == "delta", event))).alias("deltas"),
     )
-    naming = F.struct(F.col("seq").isNull(), "seq", "role")
-    messages = events.groupBy("key").agg(
-        F.min("seq").alias("seq"),
-        F.min(F.when(F.col("role").isNotNull(), naming))["role"].alias("role"),
-        F.max(F.when(kind != "delta", F.col("event"))).alias("reset"),
+    return messages.where(~F.col("start.kind").eqNullSafe("delete")).select(
+        "key.*",
+        F.col("opened").alias("seq"),
+        or_empty("first_role").alias("role"),
+        F.concat_ws("", "start.text", "deltas.text").alias("text"),
     )
-    # Only the deltas that make up the final text are gathered, however often a message was started over.
-    deltas = events.where(kind == "delta").join(as_lookup(messages.select("key", "reset")), "key")
-    deltas = deltas.where(F.col("reset").isNull() | (F.col("event") > F.col("reset")))
-    streamed = deltas.groupBy("key").agg(F.sort_array(F.collect_set("event"))["text"].alias("pieces"))
-    live = messages.where(~F.col("reset.kind").eqNullSafe("delete")).join(streamed, "key", "left")
-    text = F.concat_ws("", "reset.text", "pieces")
-    return live.select("key.*", "seq", or_empty("role").alias("role"), text.alias("text"))
 
 
 def render_turns(messages: DataFrame, template: Template = Template()) -> DataFrame:
