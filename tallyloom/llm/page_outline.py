@@ -105,8 +105,9 @@ class PageOutline:
         parent = self._open[-1]
         classes, words, is_hidden = _read_attributes(attributes) if attributes else ([], set(), False)
         is_page_header = (tag == "header" or "header" in words) and not parent.in_article
-        is_marked = tag in _BOILERPLATE or tag != "main" and not words.isdisjoint(_BOILERPLATE_WORDS)
-        is_boilerplate = parent.is_boilerplate or is_hidden or is_page_header or is_marked
+        is_marked = is_page_header or tag in _BOILERPLATE or not words.isdisjoint(_BOILERPLATE_WORDS)
+        # Some sites wrap everything in a form or a "sidebar-layout", so the main element overrules its surroundings.
+        is_boilerplate = is_hidden or tag != "main" and (parent.is_boilerplate or is_marked)
         container = parent.container
         if tag in _CONTAINERS and not is_boilerplate:
             container = self._containers.setdefault((container, ".".join([tag, *classes])), len(self._containers))

@@ -38,9 +38,10 @@ def alone(html):
         ("<p>before</p><script>never closed<p>inside", ["before"]),
         ("<article><h1>Head</h1><div>A body far longer than it</div></article>", ["Head", "A body far longer than it"]),
         ("<div>" * 30_000 + "deep", ["deep"]),
+        ("<form><div class='sidebar-layout'>Aside<main>Wrapped</main>After</div></form>", ["Wrapped"]),
         ("<nav>only a menu</nav>", []),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_one_page(html, blocks):
     assert alone(html) == "\n\n".join(blocks)
