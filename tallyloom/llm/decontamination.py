@@ -60,7 +60,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     wanted = store(_item_windows(benchmark, window, gram))
     # However many items share a fingerprint, it can lie in a window in only a few ways.
     shapes = wanted.select("fingerprint", "offset", F.size("passage").alias("length")).distinct()
-    matches = _sifted_fingerprints(documents, wanted, window, gram).join(store(shapes), "fingerprint")
+    matches = _sifted_fingerprints(documents, wanted, window).join(store(shapes), "fingerprint")
     extended = matches.withColumn("start", F.col("position") - F.col("offset")).where("start >= around_start")
     passage = F.slice("around", F.greatest(F.col("start") - F.col("around_start") + 1, F.lit(1)), F.col("length"))
     found = extended.select("doc", "start", passage.alias("passage")).join(wanted, "passage")
@@ -74,28 +74,32 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
 def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """Each distinct ``passage`` to look for, with its ``item_id`` and the ``offset`` of its ``fingerprint``.
 
-    A short item needs denser fingerprints. Its ``guarantee`` is the window, halved until it fits into the item.
+    For a very short item, the ``gram`` is halved until it fits.
     """
     words, length = F.col("words"), F.least(F.size("words"), F.lit(window))
     items = benchmark.select("item_id", _words().alias("words")).where(F.size(words) > 0)
     windows = items.withColumn("start", F.explode(starts(words, length)))
     passages = windows.select("item_id", F.slice(words, F.col("start"), length).alias("passage")).distinct()
-    halvings = F.lit([window >> times for times in range(window.bit_length())])
+    halvings = F.lit([gram >> times for times in range(gram.bit_length())])
     return (
-        passages.withColumn("guarantee", F.array_max(F.filter(halvings, lambda size: size <= F.size("passage"))))
-        .withColumn("grams", gram_hashes(F.col("passage"), F.least("guarantee", F.lit(gram))))
+        passages.withColumn("gram", F.array_max(F.filter(halvings, lambda size: size <= F.size("passage"))))
+        .withColumn("grams", gram_hashes(F.col("passage"), F.col("gram")))
         .withColumn("fingerprint", F.array_min("grams"))
         .withColumn("offset", (F.array_position("grams", F.col("fingerprint")) - 1).cast("int"))
         .drop("grams")
     )
 
 
-def _sifted_fingerprints(documents: DataFrame, wanted: DataFrame, window: int, gram: int) -> DataFrame:
-    """The documents' fingerprints that the benchmark may share, each with the words ``around`` its ``position``."""
-    guarantees = sorted(row.guarantee for row in wanted.select("guarantee").distinct().collect()) or [window]
+def _sifted_fingerprints(documents: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """The documents' fingerprints that the benchmark may share, each with the words ``around`` its ``position``.
+
+    Documents are winnowed once for each length of k-gram in use, as densely as its shortest passage requires.
+    """
+    shortest = wanted.groupBy("gram").agg(F.min(F.size("passage"))).collect() or [(1, window)]
+    schemes = F.create_map(*(F.lit(number) for scheme in shortest for number in scheme))
     rows = documents.select(document_key().alias("doc"), _words().alias("words"))
-    rows = rows.withColumn("guarantee", F.explode(F.lit(guarantees)))
-    chosen = fingerprints(rows, "words", F.least("guarantee", F.lit(gram)), F.col("guarantee"))
+    rows = rows.select("*", F.explode(schemes).alias("gram", "guarantee"))
+    chosen = fingerprints(rows, "words", F.col("gram"), F.col("guarantee"))
     slot = F.pmod("fingerprint", F.lit(SIEVE_SLOTS))
     sieve = F.broadcast(wanted.select(slot.alias("slot")).distinct())
     first = F.greatest(F.col("position") - window + 1, F.lit(1))
