@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by token-combination prefixes.
 
-Equal texts are folded into one vertex. Sets that share a prefix signature, and pass the size and position bounds, are
-candidates, and each candidate is verified on the whole sets. Shingles are compared by their 64-bit hashes.
+Equal texts are folded into one vertex. Sets that share a prefix signature, and pass exact bounds from size, position
+and parity, are candidates, and each is verified on the whole sets. Shingles are compared by their 64-bit hashes.
 
 A group of near copies has a number of links that is quadratic in its size, but a tree of them connects it. So for
 components, each set first tries the hub of its signatures, and only candidates that are still in different
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import document_key, keep_documents, or_empty, store, store_only
 from tallyloom.llm.prefix_signatures import PrefixScheme
-from tallyloom.llm.shingle_sets import shingle_sets
+from tallyloom.llm.shingle_sets import PARITY_WORDS, shingle_sets
 from tallyloom.operators.graph.components import label_components
 from tallyloom.operators.partitioning import as_lookup
 
+# Listing this many pairs for each posting costs about as much as one more attempt at hubs.
+PAIRS_PER_POSTING = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,7 +51,8 @@ def similarity_components(documents: DataFrame, similarity: Similarity = Similar
 
     def labelled() -> DataFrame:
         index = _Index(documents, similarity)
-        return label_components(index.members(), index.spanning_links())
+        rows = index.members().join(index.labels(), "vertex", "left")
+        return rows.withColumn("label", F.coalesce("label", "vertex"))
 
     members = store_only(documents.sparkSession, labelled)
     firsts = members.where("size > 0").groupBy("label").agg(F.min(F.struct("doc", "doc_id")).alias("first"))
@@ -93,9 +97,10 @@ class _Index:
             texts.withColumns({"vertex": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")})
         )
         self._sets = shingle_sets(self._texts, similarity.words, similarity.percent)
+        self._hopeful = self._sets.where("tokens IS NOT NULL")
         scheme = PrefixScheme(similarity.percent, similarity.class_limits)
         schema = "signature BIGINT, reach BIGINT, vertex BIGINT, size BIGINT"
-        self.postings = store(self._sets.where("tokens IS NOT NULL").mapInArrow(scheme.postings, schema))
+        self.postings = store(self._hopeful.drop("parities").mapInArrow(scheme.postings, schema))
 
     def members(self) -> DataFrame:
         """The ``vertex`` and set ``size`` of each document."""
@@ -103,39 +108,57 @@ class _Index:
         rows = self._documents.select("doc_id", document_key().alias("doc"), _digest())
         return rows.join(vertices, "digest").drop("digest")
 
-    def spanning_links(self) -> DataFrame:
-        """Links between vertices ``a`` and ``b`` that connect just what all links would.
+    def labels(self) -> DataFrame:
+        """For each ``vertex`` that could have a link, a ``label`` that it shares with just its component.
 
-        Hubs are tried while the pairs left outnumber the postings, and for as long as that halves them.
+        Hubs are tried once, and again for as long as the pairs left far outnumber the postings and are being halved.
         """
+        labels = self._hopeful.selectExpr("vertex", "vertex AS label")
         postings = self.postings.withColumn("label", F.col("vertex"))
-        links = self.postings.selectExpr("vertex AS a", "vertex AS b").limit(0)
-        affordable, pairs_before = self.postings.count(), float("inf")
+        affordable, pairs_before = PAIRS_PER_POSTING * self.postings.count(), 0.0
         for attempt in count():
             postings, pairs = self._unsettled(postings, attempt)
             if not pairs:
-                return links
-            if pairs <= affordable or pairs > pairs_before / 2:
-                return links.union(self.verified(self.candidates(postings)).select("a", "b"))
-            links = links.union(store(self.verified(self._towards_hubs(postings)).select("a", "b")))
-            postings, pairs_before = store(label_components(postings.drop("label", "hub"), links)), pairs
+                return labels
+            if attempt and not affordable < pairs <= pairs_before / 2:
+                return self._merged(labels, self.candidates(postings))
+            labels = store(self._merged(labels, self._towards_hubs(postings)))
+            postings, pairs_before = postings.drop("label", "hub").join(labels, "vertex"), pairs
 
     def candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs of vertices with different labels that meet at a signature within their bounds."""
-        parts = postings.groupBy("signature", "label").agg(F.max("reach").alias("reach"), F.min("size").alias("size"))
-        can_link = self._can_link(F.least("a_reach", "b_reach"), F.col("a_size") + F.col("b_size"))
-        meetings = _as_side(postings, "a").join(_as_side(as_lookup(parts), "b"), "signature")
-        meetings = meetings.where((F.col("a_label") < F.col("b_label")) & can_link).drop("b_reach", "b_size")
-        pairs = meetings.join(_as_side(postings, "b"), ["signature", "b_label"]).where(can_link)
-        return pairs.selectExpr("a_vertex AS a", "b_vertex AS b").distinct()
+        """The pairs of vertices with different labels that meet at a signature within their bounds.
+
+        The components at a signature are paired first, so the members of one never meet each other.
+        """
+        parts = postings.groupBy("signature", "label").agg(
+            F.count("*").alias("count"), F.max("reach").alias("reach"), F.min("size").alias("size")
+        )
+        sizes = F.col("a_size") + F.col("b_size")
+        within_reach = self._can_link(F.least("a_reach", "b_reach"), sizes)
+        smaller_first = F.array("a_count", "a_label") < F.array("b_count", "b_label")
+        pairs = _as_side(parts, "a").join(_as_side(parts, "b"), "signature").where(smaller_first & within_reach)
+        pairs = pairs.select("signature", "a_label", "b_label")
+        sketched = postings.join(self._hopeful.select("vertex", "parities", F.size("tokens").alias("held")), "vertex")
+        for side in "ab":
+            pairs = pairs.join(_as_side(sketched, side), ["signature", f"{side}_label"])
+        unlike = (F.col("a_parities")[word].bitwiseXOR(F.col("b_parities")[word]) for word in range(PARITY_WORDS))
+        most_common = F.shiftright(F.col("a_held") + F.col("b_held") - sum(map(F.bit_count, unlike)), 1)
+        pairs = pairs.where(within_reach & self._can_link(most_common, sizes))
+        return pairs.selectExpr("a_vertex AS a", "b_vertex AS b", "a_label", "b_label").distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those ``pairs`` that link, with their ``jaccard`` similarity."""
-        sets = self._sets.where("tokens IS NOT NULL").select("vertex", "size", "tokens")
+        """Those ``pairs`` of vertices ``a`` and ``b`` that link, with their ``jaccard`` similarity."""
+        sets, rows = self._hopeful.select("vertex", "size", "tokens"), pairs
         for end in "ab":
-            pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_tokens"), end)
+            rows = rows.join(sets.toDF(end, f"{end}_size", f"{end}_tokens"), end)
         common, sizes = F.size(F.array_intersect("a_tokens", "b_tokens")), F.col("a_size") + F.col("b_size")
-        return pairs.where(self._can_link(common, sizes)).select("a", "b", (common / (sizes - common)).alias("jaccard"))
+        jaccard = (common / (sizes - common)).alias("jaccard")
+        return rows.where(self._can_link(common, sizes)).select(*pairs.columns, jaccard)
+
+    def _merged(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The labels after joining the components of those ``pairs`` that link."""
+        links = self.verified(pairs).selectExpr("a_label AS a", "b_label AS b")
+        return label_components(labels.toDF("member", "vertex"), links).selectExpr("member AS vertex", "label")
 
     def _can_link(self, common: Column, sizes: Column) -> Column:
         return (100 + self._percent) * common.cast("long") >= self._percent * sizes
@@ -166,8 +189,9 @@ class _Index:
         """For each vertex ``a``, the hub ``b`` of another component that it meets at the most signatures."""
         can_link = self._can_link(F.least("reach", "hub.reach"), F.col("size") + F.col("hub.size"))
         meetings = postings.where((F.col("label") != F.col("hub.label")) & can_link)
-        counted = meetings.groupBy(F.col("vertex").alias("a"), F.col("hub.vertex").alias("b")).count()
-        return counted.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
+        ends = meetings.selectExpr("vertex AS a", "label AS a_label", "hub.vertex AS b", "hub.label AS b_label")
+        by_vertex = ends.groupBy(ends.columns).count().groupBy("a", "a_label")
+        return by_vertex.agg(F.max(F.struct("count", "b", "b_label")).alias("best")).select("a", "a_label", "best.*")
 
 
 def _digest() -> Column:

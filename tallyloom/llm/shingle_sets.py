@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.llm.corpus import store
 from tallyloom.llm.word_hashes import hash_grams, hash_words, small_batches
@@ -21,6 +22,13 @@ from tallyloom.operators.partitioning import spread, task_count
 CHUNK_BYTES = 2**21
 BUCKET_BYTES = 2**22
 
+PARITY_WORDS = 16
+
+_NUMBERS = pa.list_(pa.int64())
+_SETS = pa.schema(
+    {"vertex": pa.int64(), "size": pa.int64(), "tokens": _NUMBERS, "frequencies": _NUMBERS, "parities": _NUMBERS}
+)
+
 
 def shingle_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """For each ``vertex`` of ``texts``: the ``size`` of its set, its repeated ``tokens`` and their ``frequencies``.
@@ -28,6 +36,8 @@ def shingle_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     ``texts`` has ``text``, ``n_bytes`` and a ``vertex`` that counts up within each file. Tokens are 64-bit hashes of
     shingles, rarest first. They are null if they make up less than ``percent`` of the set, which then resembles no
     other. Frequencies are counted on fewer bits and may be too high, but a token has the same one in every set.
+
+    Each token flips one bit of the ``parities``, so two sets differ in at least as many tokens as those do in bits.
     """
     count, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     counting = _Counting(words, percent, max(task_count(texts.sparkSession), n_bytes // BUCKET_BYTES))
@@ -37,8 +47,7 @@ def shingle_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     answers = spread(questions, ["bucket"]).groupBy("bucket")
     answers = store(answers.applyInArrow(_answer, "bucket BIGINT, chunk BIGINT, tags BINARY, counts BINARY"))
     met = spread(chunks, ["chunk"]).groupBy("chunk").cogroup(spread(answers, ["chunk"]).groupBy("chunk"))
-    schema = "vertex BIGINT, size BIGINT, tokens ARRAY<BIGINT>, frequencies ARRAY<BIGINT>"
-    return store(met.applyInArrow(lambda chunk, answered: counting.order(chunk, answered), schema))
+    return store(met.applyInArrow(lambda chunk, answered: counting.order(chunk, answered), from_arrow_schema(_SETS)))
 
 
 @dataclass(frozen=True)
@@ -63,22 +72,15 @@ class _Counting:
         tags, totals, lengths = _unpacked(answers)
         known, firsts = np.unique(np.repeat(answers["bucket"].to_numpy(), lengths) << 32 | tags, return_index=True)
         known, totals = np.append(known, np.iinfo(np.int64).max), np.append(totals[firsts], 0)
-        sets, tokens, frequencies = self._sets(chunk.to_batches()), [], []
-        for own in sets:
+        rows = []
+        for vertex, own in zip(chunk["vertex"].to_pylist(), self._sets(chunk.to_batches())):
+            rows.append({"vertex": vertex, "size": len(own)})
             slots = self._slots(own)
             found = np.searchsorted(known, slots)
             repeats = known[found] == slots
-            if not len(own) or 100 * np.count_nonzero(repeats) < self.percent * len(own):
-                tokens.append(None)
-                frequencies.append(None)
-                continue
-            counts = totals[found[repeats]]
-            rarest_first = np.argsort(counts, kind="stable")
-            tokens.append(own[repeats][rarest_first].view(np.int64))
-            frequencies.append(counts[rarest_first])
-        sizes, numbers = [len(own) for own in sets], pa.list_(pa.int64())
-        columns = [chunk["vertex"], sizes, pa.array(tokens, numbers), pa.array(frequencies, numbers)]
-        return pa.table(columns, ["vertex", "size", "tokens", "frequencies"])
+            if 100 * np.count_nonzero(repeats) >= self.percent * len(own) > 0:
+                rows[-1] |= _described(own[repeats].view(np.int64), totals[found[repeats]])
+        return pa.Table.from_pylist(rows, _SETS)
 
     def _sets(self, batches: list[pa.RecordBatch]) -> list[np.ndarray]:
         """The sorted distinct tokens of each text. Zeros after a text fill up the one shingle of a short one."""
@@ -97,6 +99,12 @@ class _Counting:
         return ((tokens >> 32) * self.buckets >> 32 << 32 | tokens & 0xFFFFFFFF).view(np.int64)
 
 
+def _described(tokens: np.ndarray, frequencies: np.ndarray) -> dict[str, np.ndarray]:
+    rarest_first, bits = np.argsort(frequencies, kind="stable"), 64 * PARITY_WORDS
+    parities = np.packbits(np.bincount(tokens % bits, minlength=bits) % 2).view(np.int64)
+    return {"tokens": tokens[rarest_first], "frequencies": frequencies[rarest_first], "parities": parities}
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     """Add up one bucket's counts, and tell each chunk the totals of those of its tags that repeat."""
     tags, counts, lengths = _unpacked(questions)
