@@ -10,6 +10,7 @@ components after that are listed. No link that could change the result is left o
 
 from dataclasses import dataclass
 from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,19 +112,20 @@ class _Index:
     def labels(self) -> DataFrame:
         """For each ``vertex`` that could have a link, a ``label`` that it shares with just its component.
 
-        Hubs are tried once, and again for as long as the pairs left far outnumber the postings and are being halved.
+        Hubs are tried once, and again while the pairs left far outnumber the postings and two attempts halve them.
         """
         labels = self._hopeful.selectExpr("vertex", "vertex AS label")
         postings = self.postings.withColumn("label", F.col("vertex"))
-        affordable, pairs_before = PAIRS_PER_POSTING * self.postings.count(), 0.0
+        affordable, earlier = PAIRS_PER_POSTING * self.postings.count(), [inf, inf]
         for attempt in count():
             postings, pairs = self._unsettled(postings, attempt)
             if not pairs:
                 return labels
-            if attempt and not affordable < pairs <= pairs_before / 2:
+            if attempt and not affordable < pairs <= earlier[-2] / 2:
                 return self._merged(labels, self.candidates(postings))
             labels = store(self._merged(labels, self._towards_hubs(postings)))
-            postings, pairs_before = postings.drop("label", "hub").join(labels, "vertex"), pairs
+            postings = postings.drop("label", "hub").join(labels, "vertex")
+            earlier.append(pairs)
 
     def candidates(self, postings: DataFrame) -> DataFrame:
         """The pairs of vertices with different labels that meet at a signature within their bounds.
