@@ -28,26 +28,27 @@ def meetings(
     Either way a task holds about two blocks at a time, whatever the size of a group, and no pair is lost.
     """
     small, large = split_groups(rows, group, F.count("*") > block_size)
-    pairs = _pairs_by_group(to_members(spread(small, group)), group)
+    pairs = _pairs_by_group(to_members(spread(small, group)), group, member)
     if large is not None:
         pairs = pairs.unionByName(_pairs_by_tile(materialize(to_members(large)), group, member, block_size))
-    return pairs.where(F.col("high")[member] > F.col("low")[member])
+    return pairs
 
 
-def _member(members: DataFrame, group: Sequence[str]) -> Column:
-    return F.struct(*(column for column in members.columns if column not in group))
+def _member(members: DataFrame, group: Sequence[str], member: str) -> Column:
+    return F.struct(member, *members.drop(member, *group).columns)
 
 
-def _pairs_by_group(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    blocks = members.groupBy(*group).agg(F.collect_list(_member(members, group)).alias("_members"))
-    return blocks.withColumn("high", F.explode("_members")).select(*group, "high", F.explode("_members").alias("low"))
+def _pairs_by_group(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(_member(members, group, member))).alias("_members")
+    highs = members.groupBy(*group).agg(in_order).select("*", F.posexplode("_members").alias("_lower", "high"))
+    return highs.select(*group, "high", F.explode(F.slice("_members", 1, F.col("_lower"))).alias("low"))
 
 
 def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     sizes = materialize(members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")))
     placed = members.join(sizes, list(group)).select(
         *group,
-        _member(members, group).alias("_member"),
+        _member(members, group, member).alias("_member"),
         F.pmod(F.xxhash64(member), "_blocks").alias("_block"),
         F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
     )
@@ -60,5 +61,6 @@ def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_
         .select("*", F.inline("_members").alias("_high_block", "high"))
         .select("*", F.inline("_members").alias("_low_block", "low"))
         .where("_first_block = _second_block OR _high_block <> _low_block")
+        .where(F.col("high")[member] > F.col("low")[member])
         .select(*group, "high", "low")
     )
