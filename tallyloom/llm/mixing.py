@@ -24,6 +24,7 @@ from tallyloom.operators.partitioning import task_count
 # The first pass takes documents until one doesn't fit; each further one goes on with those small enough for the gap.
 FILL_PASSES = 3
 _SLICES_PER_TASK = 16
+_BITS_PER_LEVEL = 8
 
 
 @dataclass(frozen=True)
@@ -150,9 +151,9 @@ def _draw(rows: DataFrame, seed: int) -> DataFrame:
     """The ``row`` of each document that is drawn to close its pattern's gap."""
     lot = F.xxhash64(F.lit(seed), "doc")
     waiting = rows.where("size > 0").select("row", "pattern", "size", "gap", lot.alias("lot"))
-    drawn = []
+    drawn, slice_bits = [], (_SLICES_PER_TASK * task_count(rows.sparkSession)).bit_length()
     for _ in range(FILL_PASSES):
-        queued = store(_with_running_total(waiting.where("size <= gap")))
+        queued = store(_with_running_total(waiting.where("size <= gap"), slice_bits))
         fitting = queued.where("total <= gap")
         gaps = fitting.groupBy("pattern").agg(F.min(F.col("gap") - F.col("total")).alias("gap"))
         waiting = queued.where("total > gap").drop("gap", "total").join(F.broadcast(gaps), "pattern")
@@ -160,15 +161,18 @@ def _draw(rows: DataFrame, seed: int) -> DataFrame:
     return reduce(DataFrame.union, drawn)
 
 
-def _with_running_total(rows: DataFrame) -> DataFrame:
+def _with_running_total(rows: DataFrame, slice_bits: int) -> DataFrame:
     """Add the ``total`` size of a pattern's rows up to each, in the order of their lots.
 
-    Each pattern is cut into many slices, which are summed up apart, so a large one is spread over all tasks.
+    A pattern is cut into slices by the leading bits of the lots, so that a large one is spread over all tasks. The
+    totals before each slice are found in the same way, with fewer bits.
     """
-    slice_bits = (_SLICES_PER_TASK * task_count(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("slice", F.shiftright("lot", 64 - slice_bits))
-    slices = rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("pattern").orderBy("slice")) - F.col("size")
-    within = Window.partitionBy("pattern", "slice").orderBy("lot", "row").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.join(slices.select("pattern", "slice", before.alias("before")), ["pattern", "slice"])
+    if slice_bits <= 0:
+        return rows.withColumn("total", F.sum("size").over(Window.partitionBy("pattern").orderBy("lot", "row")))
+    rows = rows.withColumn("slice", F.col("lot").bitwiseAND(-1 << 64 - slice_bits))
+    slices = rows.groupBy("pattern", F.col("slice").alias("lot"))
+    slices = slices.agg(F.sum("size").alias("size"), F.min("row").alias("row"))
+    starts = _with_running_total(slices, slice_bits - _BITS_PER_LEVEL)
+    placed = rows.join(starts.selectExpr("pattern", "lot AS slice", "total - size AS before"), ["pattern", "slice"])
+    within = Window.partitionBy("pattern", "slice").orderBy("lot", "row")
     return placed.withColumn("total", F.col("before") + F.sum("size").over(within)).drop("slice", "before")

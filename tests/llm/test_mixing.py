@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import queries
+from tallyloom.llm import mixing, queries
 from tallyloom.llm.mixing import Recipe, mix_documents, plan_mix
 from tallyloom.llm.token_flow import COST_STEPS_PER_EPOCH, route_tokens, share_out
 from tests.llm.support import ODD_DOCUMENTS, frame, words_of
@@ -52,13 +52,15 @@ def test_shared_documents_relieve_the_source_that_would_repeat_most(spark):
     assert_rows(taken, [(["news"], 2400, 2), (["news", "web"], 2400, 2), (["web"], 4800, 2), ([], 0, 0)])
 
 
-def test_the_draw_depends_on_the_seed_but_not_on_the_partitioning(spark):
+def test_the_draw_depends_on_the_seed_but_not_on_the_partitioning(spark, monkeypatch):
     table = frame(spark, [(n, "word " * (1 + n % 40), "hot" if n % 3 else "cold") for n in range(600)], COLUMNS)
 
     def draw(rows, seed):
         return set(plan_mix(rows, Recipe(seed=seed)).selection["doc_id", "copies"].collect())
 
-    assert draw(table.repartition(3), 0) == draw(table, 0) != draw(table, 1)
+    first = draw(table, 0)
+    monkeypatch.setattr(mixing, "_BITS_PER_LEVEL", 4)
+    assert draw(table.repartition(3), 0) == first != draw(table, 1)
 
 
 def test_odd_rows_are_mixed_with_their_columns(spark):
