@@ -10,6 +10,10 @@ a ``kind``, and a ``role`` and ``text``.
 ``regenerate``  starts the message over, with a first text that may be empty
 ``delete``      withdraws the message, unless a later event sets it anew
 ==============  ============================================================
+
+Folding is associative, so each stretch of sequence numbers is folded by itself first. That spreads a busy conversation
+over many tasks, and only one fragment per message and stretch moves on. A log that is already partitioned by
+conversation, such as a bucketed table, is not shuffled at all.
 """
 
 import re
@@ -20,7 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import or_empty
-from tallyloom.operators.partitioning import as_lookup
+
+# How many sequence numbers are folded together. It changes the work, but not the messages.
+STRETCH = 4096
 
 _KINDS = ["message", "edit", "regenerate", "delete", "delta"]
 _LAST_PLACE = 2**63 - 1
@@ -89,47 +95,18 @@ class Template:
         return ["&", *dict.fromkeys(marker[end] for marker in self._markers()[1:] for end in (0, -1))]
 
 
-def fold_events(log: DataFrame) -> DataFrame:
+def fold_events(log: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """The final messages: ``conv_id``, ``message_id``, ``role``, ``text``, and the ``seq`` of their first event.
 
     An event that was delivered twice counts once. Events with the same ``seq`` apply in the order of the table above,
     deltas last, then by text; those without one apply after all others. Unknown kinds and other columns are ignored.
     Null is an id like any other, and a null text is empty. The role is the first that an event names, or else empty.
     """
-    kind, seq = F.col("kind"), F.col("seq")
-    events = log.where(kind.isin(*_KINDS)).select(
-        F.struct("conv_id", "message_id").alias("key"),
-        seq,
-        F.coalesce(seq.cast("long"), F.lit(_LAST_PLACE)).alias("place"),
-        kind,
-        F.col("role").cast("string"),
-        or_empty("text").alias("text"),
-    )
-    outlines = events.groupBy("key").agg(
-        F.min(seq).alias("opened"),
-        F.min(F.when(F.isnotnull("role"), F.struct("place", "role")))["role"].alias("first_role"),
-        F.max(F.when(kind != "delta", F.col("place"))).alias("restarted"),
-    )
-    # Only the events that make up the final text are gathered, however often a message was started over.
-    final = events.join(as_lookup(outlines), "key").where("restarted IS NULL OR place >= restarted")
-    event = F.struct("place", F.array_position(F.lit(_KINDS), kind), kind, "text")
-    messages = final.groupBy("key", "opened", "first_role").agg(
-        F.max(F.when(kind != "delta", event)).alias("start"),
-        F.sort_array(F.collect_set(F.when(kind == "delta", event))).alias("deltas"),
-    )
-    return messages.where(~F.col("start.kind").eqNullSafe("delete")).select(
-        "key.*",
-        F.col("opened").alias("seq"),
-        or_empty("first_role").alias("role"),
-        F.concat_ws("", "start.text", "deltas.text").alias("text"),
-    )
+    return _messages(_fragments(log, stretch))
 
 
 def render_turns(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """Each message as its ``piece`` of the conversation, with the ``start`` and ``length`` of any trained text in it.
-
-    This needs no shuffle, and so serves conversations too long to be one string.
-    """
+    """Each message as its ``piece`` of the conversation, with the ``start`` and ``length`` of any trained text."""
     header, body = template.header(or_empty("role")), template.escape(or_empty("text"))
     parts = messages.select("conv_id", "seq", "message_id", "role", header.alias("header"), body.alias("body"))
     return parts.select(
@@ -142,19 +119,73 @@ def render_turns(messages: DataFrame, template: Template = Template()) -> DataFr
     )
 
 
-def format_conversations(log: DataFrame, template: Template = Template()) -> DataFrame:
+def format_conversations(log: DataFrame, template: Template = Template(), stretch: int = STRETCH) -> DataFrame:
     """For each conversation that has a message left: ``conv_id``, the ``formatted`` text and its ``loss_spans``.
 
     Messages stand in the order of their first events, then by id. A span is the ``start``, from 0, and the ``length``
     in code points of one text of a trained role. ``fold_events`` says how odd events are treated.
     """
-    order = F.struct(F.col("seq").isNull(), "seq", "message_id")
-    so_far = Window.partitionBy("conv_id").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    messages = _messages(_fragments(log, stretch).repartition("conv_id"))
+    return _assemble(render_turns(messages, template), "conv_id")
+
+
+def format_in_parts(log: DataFrame, template: Template = Template(), stretch: int = STRETCH) -> DataFrame:
+    """``format_conversations`` for conversations too long to be one string, with a row for each ``part``.
+
+    A part holds the messages that were opened in one ``stretch`` of sequence numbers, and its spans count from its own
+    start. In ascending order, the parts make up the conversation. They are spread over the tasks.
+    """
+    turns = render_turns(fold_events(log, stretch), template)
+    return _assemble(turns.withColumn("part", _stretch_number(stretch)), "conv_id", "part")
+
+
+def _place() -> Column:
+    return F.coalesce(F.col("seq").cast("long"), F.lit(_LAST_PLACE))
+
+
+def _stretch_number(stretch: int) -> Column:
+    if stretch < 1:
+        raise ValueError("stretch must be positive")
+    return F.call_function("div", _place(), F.lit(stretch))
+
+
+def _fragments(log: DataFrame, stretch: int) -> DataFrame:
+    """What each ``stretch`` does to a message: the ``text`` that it adds after its last ``restart``, if it has one."""
+    kind, role, text = F.col("kind"), F.col("role").cast("string"), or_empty("text").alias("text")
+    event = F.struct(_place().alias("place"), F.array_position(F.lit(_KINDS), kind), kind, text)
+    events = log.where(kind.isin(*_KINDS))
+    gathered = events.groupBy("conv_id", "message_id", _stretch_number(stretch).alias("stretch")).agg(
+        F.min("seq").alias("seq"),
+        F.min(F.when(role.isNotNull(), F.struct(_place(), role.alias("role")))).alias("first_named"),
+        F.max(F.when(kind != "delta", event)).alias("start"),
+        F.sort_array(F.collect_set(F.when(kind == "delta", event))).alias("deltas"),
+    )
+    lasting = F.filter("deltas", lambda delta: F.isnull("start") | (delta["place"] >= F.col("start.place")))
+    folded = {"restart": F.col("start.kind"), "text": F.concat_ws("", "start.text", lasting["text"])}
+    return gathered.withColumns(folded).drop("start", "deltas")
+
+
+def _messages(fragments: DataFrame) -> DataFrame:
+    """Join each message's fragments from its last restart on. The texts of earlier ones are never gathered."""
+    restart = F.when(F.isnotnull("restart"), F.struct("stretch", "restart"))
+    marked = fragments.withColumn("last", F.max(restart).over(Window.partitionBy("conv_id", "message_id")))
+    lasting = F.when(F.isnull("last") | (F.col("stretch") >= F.col("last.stretch")), F.struct("stretch", "text"))
+    standing = marked.where(~F.col("last.restart").eqNullSafe("delete"))
+    return standing.groupBy("conv_id", "message_id").agg(
+        F.min("seq").alias("seq"),
+        F.coalesce(F.min("first_named")["role"], F.lit("")).alias("role"),
+        F.array_join(F.sort_array(F.collect_list(lasting))["text"], "").alias("text"),
+    )
+
+
+def _assemble(turns: DataFrame, *key: str) -> DataFrame:
+    """The ``formatted`` text and the ``loss_spans`` of the rendered turns of each ``key``."""
+    so_far = Window.partitionBy(*key).orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.sum(F.length("piece")).over(so_far) - F.length("piece")
-    turns = render_turns(fold_events(log), template).withColumn("order", order)
+    turns = turns.withColumn("order", F.struct(F.col("seq").isNull(), "seq", "message_id"))
     turns = turns.withColumn("start", (F.col("start") + offset).cast("int"))
     span = F.when(F.col("start").isNotNull(), F.struct("start", "length"))
-    return turns.groupBy("conv_id").agg(
+    return turns.groupBy(*key).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("order", "piece")))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

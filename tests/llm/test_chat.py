@@ -1,15 +1,17 @@
 """All conversations here are made up for the tests."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.chat import Template, fold_events, format_conversations
+from tallyloom.llm.chat import Template, fold_events, format_conversations, format_in_parts
 from tests.llm.support import frame
 from tests.support.compare import assert_rows
 
 COLUMNS = "conv_id BIGINT, seq BIGINT, message_id BIGINT, kind STRING, role STRING, text STRING"
+KINDS = ["message", "edit", "regenerate", "delete", "delta"]
 
 
 def test_deltas_edits_and_regenerations_are_folded_in_sequence(spark):
@@ -46,6 +48,60 @@ def test_nulls_and_ties(spark):
     assert_rows(fold_events(frame(spark, events, COLUMNS)), expected)
 
 
+def random_log(seed):
+    """Events with ties, repeats, and negative and missing sequence numbers."""
+    chance = random.Random(seed)
+    events = [
+        (
+            chance.choice([None, *range(20)]),
+            chance.choice([None, *range(-10, 60)]),
+            chance.choice([None, *range(5)]),
+            chance.choice([*KINDS, *["delta"] * 8]),
+            chance.choice([None, "user", "assistant"]),
+            chance.choice([None, "", "a", "b", "</s>"]),
+        )
+        for _ in range(1500)
+    ]
+    return events + events[::7]
+
+
+def replayed(events):
+    """The final messages, by applying one event after the other."""
+    steps, named = set(), {}
+    for conversation, seq, message, kind, role, text in events:
+        place, key = math.inf if seq is None else seq, (conversation, message)
+        steps.add((place, KINDS.index(kind), text or "", seq, key))
+        if role:
+            named.setdefault(key, []).append((place, role))
+    roles = {key: min(names)[1] for key, names in named.items()}
+    opened, texts, withdrawn = {}, {}, {}
+    for _, kind, text, seq, key in sorted(steps, key=lambda step: step[:3]):
+        opened.setdefault(key, seq)
+        if KINDS[kind] == "delta":
+            texts[key] = texts.get(key, "") + text
+        else:
+            texts[key], withdrawn[key] = text, KINDS[kind] == "delete"
+    return [(*key, opened[key], roles.get(key, ""), text) for key, text in texts.items() if not withdrawn.get(key)]
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 4096])
+def test_any_stretch_folds_like_a_replay(spark, stretch):
+    events = random_log(seed=4)
+    assert_rows(fold_events(frame(spark, events, COLUMNS), stretch), replayed(events))
+
+
+def test_parts_add_up_to_the_conversation_whatever_other_columns_there_are(spark):
+    log, template = frame(spark, random_log(seed=5), COLUMNS), Template()
+    clashing = log.withColumns(dict.fromkeys(["stretch", "part", "place", "start", "last", "order"], F.lit("x")))
+    parts, joined = template.read_masked(format_in_parts(clashing, stretch=3)).orderBy("part").collect(), {}
+    for part in parts:
+        formatted, masked = joined.get(part.conv_id, ("", []))
+        joined[part.conv_id] = formatted + part.formatted, masked + part.masked_texts
+    whole = template.read_masked(format_conversations(log)).collect()
+    assert joined == {row.conv_id: (row.formatted, row.masked_texts) for row in whole}
+    assert len(parts) > 2 * len(whole)
+
+
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "<eot>", ("</s>",))])
 def test_any_text_reads_back_and_forges_no_marker(spark, template):
     chance = random.Random(9)

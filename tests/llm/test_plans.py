@@ -33,7 +33,17 @@ def test_winnowing_needs_no_python_and_no_cross_join(spark, sample_sources, plan
     assert "source#" not in plans.rpartition("== Physical Plan ==")[0]
 
 
-def test_chat_formatting_needs_no_python(spark, plans_of):
+@pytest.fixture
+def log(spark):
     columns = "conv_id INT, seq INT, message_id INT, kind STRING, role STRING, text STRING"
-    plans = plans_of(lambda: format_conversations(frame(spark, [(1, 1, 1, "delta", None, None)], columns)))
+    return frame(spark, [(1, 1, 1, "delta", None, None)], columns)
+
+
+def test_chat_formatting_needs_no_python(log, plans_of):
+    plans = plans_of(lambda: format_conversations(log))
     assert "collect_list" in plans and not re.search("Python|Pandas|Arrow|SinglePartition", plans)
+
+
+def test_a_log_that_is_partitioned_by_conversation_is_not_shuffled_again(log, plans_of):
+    assert plans_of(lambda: format_conversations(log)).count("Exchange") == 2
+    assert plans_of(lambda: format_conversations(log.repartition("conv_id"))).count("Exchange") == 1
