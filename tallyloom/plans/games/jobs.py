@@ -21,6 +21,15 @@ def fact_findings(fact: DataFrame, details: DataFrame) -> DataFrame:
     return shared.unionByName(unreadable)
 
 
+def grown_findings(stored: DataFrame, fact: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The ``stored`` findings after ``new_lines`` were added. ``fact`` must hold all rows, old and new, of their dates.
+
+    A shared key is thus counted afresh and can only have grown, while the counts of unreadable times add up.
+    """
+    count = F.when(F.col("finding") == "shared_declared_key", F.max("row_count")).otherwise(F.sum("row_count"))
+    return stored.unionByName(fact_findings(fact, new_lines)).groupBy(*FACT_FINDINGS.key).agg(count.alias("row_count"))
+
+
 def stage_fact(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> list[Load]:
     """Stage ``fact_game_details`` and its findings."""
     fact = warehouse.stage(GAME_FACT, game_fact(details, games))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.operators.dedupe import replace_by_key
-from tallyloom.plans.games.model import GAME_FACT, game_fact
+from tallyloom.plans.games.jobs import grown_findings
+from tallyloom.plans.games.model import FACT_FINDINGS, GAME_FACT, game_fact
 from tallyloom.plans.graph import jobs as graph_jobs
 from tallyloom.plans.graph import model
 from tallyloom.plans.graph.model import EDGES, PLAYER_EDGE_TYPES, VERTICES
@@ -35,7 +36,7 @@ def add_season(spark: SparkSession, sources: str, output: str, season: int, stop
 
     All tables change in one publication, and a game that they already count is not added again. A run that stops is
     completed by the next, which picks up its finished writes. ``stop_after``, a table name, ends the run right after
-    that table is written, to rehearse such a restart.
+    that table is written, to rehearse such a restart. The fact's findings, if they are stored, are kept current too.
     """
     warehouse, step = Warehouse(spark, output), f"season-{season}"
     for table in GAME_FACT, VERTICES, EDGES:
@@ -48,9 +49,15 @@ def add_season(spark: SparkSession, sources: str, output: str, season: int, stop
 
     def stage_fact() -> list[Load]:
         seasons = warehouse.touched_partitions(GAME_FACT, headers.select(F.col("season").alias("dim_season")))
-        rows = warehouse.read(GAME_FACT, seasons)
-        rows = rows.unionByName(game_fact(lines, headers).join(rows, "game_id", "left_anti"))
-        return [warehouse.stage(GAME_FACT, rows, seasons, step=step)]
+        stored = warehouse.read(GAME_FACT, seasons)
+        added = game_fact(lines, headers).join(stored, "game_id", "left_anti")
+        loads = [warehouse.stage(GAME_FACT, stored.unionByName(added), seasons, step=step)]
+        if warehouse.holds(FACT_FINDINGS):
+            dates = headers.agg(F.min("game_date_est"), F.max("game_date_est")).first()
+            of_dates = warehouse.read(GAME_FACT).where(F.col("dim_game_date").between(*dates)).unionByName(added)
+            findings = grown_findings(warehouse.read(FACT_FINDINGS), of_dates, new_lines)
+            loads.append(warehouse.stage(FACT_FINDINGS, findings, step=step))
+        return loads
 
     def stage_vertices() -> list[Load]:
         stored = warehouse.read(VERTICES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom import cli
 from tallyloom.plans.games import sql as games_sql
 from tallyloom.plans.games.jobs import load_fact
-from tallyloom.plans.games.model import GAME_FACT
+from tallyloom.plans.games.model import FACT_FINDINGS, GAME_FACT
 from tallyloom.plans.graph import sql as graph_sql
 from tallyloom.plans.graph.jobs import PARTS, build_graph, merge_season
 from tallyloom.plans.graph.model import EDGES, VERTICES
@@ -141,6 +141,7 @@ def test_a_stopped_and_repeated_season_gives_a_full_build(spark, warehouse, odd_
     for _ in range(2):
         cli.main(["add-season", "--sources", odd_sources, "--output", warehouse.folder.path, "--season", "2022"])
     assert_matches_sql(warehouse.read(GAME_FACT), odd_sources, games_sql.FACT)
+    assert_matches_sql(warehouse.read(FACT_FINDINGS), odd_sources, games_sql.FACT_FINDINGS)
     assert_matches_sql(warehouse.read(VERTICES), odd_sources, sql.REBUILT_TABLES["vertices"])
     all_edges = f"{sql.REBUILT_TABLES['edges']} UNION ALL ({graph_sql.PLAYS_ON_EDGES})"
     assert_matches_sql(warehouse.read(EDGES), odd_sources, all_edges)
