@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.event_time import late_events
 from tallyloom.plans.hosts import jobs as host_jobs
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS
-from tallyloom.plans.loaders import refresh
+from tallyloom.plans.loaders import Loader, refresh
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.plans.upkeep.purge import without_purged
 from tallyloom.plans.users import jobs as user_jobs
@@ -30,14 +30,20 @@ def refresh_activity(
 ) -> None:
     """Entry point: bring the four activity tables in ``output`` up to ``target_day``, from wherever they are."""
     warehouse = Warehouse(spark, output, keep_versions)
-    events, devices = _events_and_devices(warehouse, sources)
-    loaders = [
+    loaders = activity_loaders(warehouse, *_events_and_devices(warehouse, sources), first_day)
+    refresh(loaders, target_day, backfill_through, stop_after)
+
+
+def activity_loaders(
+    warehouse: Warehouse, events: DataFrame, devices: DataFrame, first_day: date = FIRST_DAY
+) -> list[Loader]:
+    """The loaders of the four activity tables, each after the one that feeds it."""
+    return [
         host_jobs.lists_loader(warehouse, events, first_day),
         user_jobs.days_loader(warehouse, events, devices),
         user_jobs.lists_from_days_loader(warehouse, first_day),
         host_jobs.arrays_loader(warehouse, events, first_day),
     ]
-    refresh(loaders, target_day, backfill_through, stop_after)
 
 
 def repair_activity(spark: SparkSession, sources: str, output: str, loaded_after: datetime | None = None) -> None:

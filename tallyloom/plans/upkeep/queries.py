@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
+from tallyloom.functions.event_time import is_late
 from tallyloom.plans.graph.jobs import season_games
 from tallyloom.plans.graph.model import VERTICES
 from tallyloom.plans.hosts import jobs as host_jobs
 from tallyloom.plans.hosts.model import HOST_CUMULATED
-from tallyloom.plans.loaders import shift
+from tallyloom.plans.loaders import refresh, shift
 from tallyloom.plans.periods import FIRST_DAY, LAST_DAY, LAST_DEVICE_DAY, LAST_GAME_SEASON
-from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity
+from tallyloom.plans.upkeep.daily import activity_loaders, daily_summary, refresh_activity, repair_activity
 from tallyloom.plans.upkeep.purge import purge_users
 from tallyloom.plans.upkeep.rebuild import rebuild_warehouse
 from tallyloom.plans.upkeep.season import add_season, load_games, player_summary
@@ -36,6 +37,17 @@ def daily_refresh(spark: SparkSession, sources: str, target_day: date = LAST_DAY
     return daily_summary(warehouse, FIRST_DAY, target_day)
 
 
+def late_repair(spark: SparkSession, sources: str, last_day: date = LAST_DAY) -> DataFrame:
+    """Store the activity tables from the punctual events, then add the late ones to all of them in one publication.
+
+    Returns a summary of each date, read from the repaired tables.
+    """
+    warehouse, (events, devices) = Warehouse.scratch(spark), read_sources(spark, sources, "web_events", "devices")
+    refresh(activity_loaders(warehouse, events.where(~is_late()), devices), last_day, last_day)
+    repair_activity(spark, sources, warehouse.folder.path)
+    return daily_summary(warehouse, FIRST_DAY, last_day)
+
+
 def rebuild(spark: SparkSession, sources: str) -> DataFrame:
     """Rebuild and validate all eleven modelled tables, and return the number of stored rows in each."""
     return rebuild_warehouse(spark, sources, scratch_folder(spark, "warehouse"))

@@ -27,6 +27,7 @@ from tests.support.sources import odd_tables, without_season, write_sources
 
 EXPECTED = {
     queries.daily_refresh: sql.DAILY_REFRESH,
+    queries.late_repair: sql.DAILY_REFRESH,
     queries.rebuild: sql.REBUILD,
     queries.season_refresh: sql.SEASON_REFRESH,
     queries.report_totals: sql.REPORT_TOTALS,
