@@ -19,9 +19,10 @@ _BLOCKS = _CONTAINERS | _ENDED_BY_SIBLING | set(
 )
 # Words in a class, id or role that mark an element as no part of the article.
 _BOILERPLATE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright footer gdpr masthead menu menubar modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sidebar signup social sponsor
+    sponsored subscribe toolbar topbar""".split()
 )
 
 _MARKUP = re.compile(
@@ -29,8 +30,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Classes such as "has-sidebar" or "tag-social" tell about an element's surroundings or topic, not what it is.
-_INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+# Classes such as "has-sidebar", "tag-social" or "comments-open" tell of an element's setting, not what it is.
+_INCIDENTAL_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|(?:ads?|comments)[-_](?:closed|enabled|free|open)(?!\S))"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 
 class _Element(NamedTuple):
@@ -51,6 +55,7 @@ class PageOutline:
     def __init__(self, html: str):
         self._containers: dict[tuple[int, str], int] = {(0, ""): 0}
         self._blocks: list[tuple[int, str, int]] = []
+        self._headlines: set[int] = set()
         self._open, self._open_tags = [_Element("", "", 0, False, False, False)], Counter()
         self._pieces, self._linked = [], 0
         for is_end, tag, attributes, text_before in _tokens(html):
@@ -83,7 +88,10 @@ class PageOutline:
         return " ".join(steps)
 
     def text_under(self, path: str) -> str:
-        """The blocks inside the containers at ``path``, in page order and a blank line apart."""
+        """The blocks inside the containers at ``path``, in page order and a blank line apart.
+
+        If they have no headline, one that stands right before them is theirs.
+        """
         top = 0
         for step in path.split():
             top = self._containers.get((top, step), -1)
@@ -91,7 +99,10 @@ class PageOutline:
         for (parent, _), container in self._containers.items():
             if parent in inside:
                 inside.add(container)
-        return "\n\n".join(text for container, text, _ in self._blocks if container in inside)
+        chosen = [number for number, (container, _, _) in enumerate(self._blocks) if container in inside]
+        if chosen and chosen[0] - 1 in self._headlines and self._headlines.isdisjoint(chosen):
+            chosen.insert(0, chosen[0] - 1)
+        return "\n\n".join(self._blocks[number][1] for number in chosen)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self._open[-1].block_tag == "p":
@@ -129,6 +140,8 @@ class PageOutline:
         text = " ".join(words)
         unlinked = len(text) - len(words) + 1 - self._linked
         if words and (unlinked or where.in_article):
+            if where.block_tag == "h1":
+                self._headlines.add(len(self._blocks))
             self._blocks.append((where.container, text, max(unlinked, 1) * (2 if where.in_article else 1)))
         self._pieces, self._linked = [], 0
 
@@ -148,10 +161,15 @@ def _tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
 
 def _read_attributes(source: str) -> tuple[list[str], set[str], bool]:
     """An element's generalised classes, the words that describe it, and whether it is hidden."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     if values.keys().isdisjoint(("class", "hidden", "id", "role", "style")):
         return [], set(), False
-    classes = _INCIDENTAL_CLASS.sub("", values.get("class", ""))
-    words = set(re.findall("[a-z]+", f"{classes} {values.get('id', '')} {values.get('role', '')}"))
-    is_hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+    classes = _INCIDENTAL_CLASS.sub("", _hyphenated(values.get("class", "")))
+    names = f"{classes} {_hyphenated(values.get('id', ''))} {values.get('role', '').lower()}"
+    words = set(re.findall("[a-z]+", f"{names} {names.replace('-', '')}"))
+    is_hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "").lower()))
     return sorted(set(re.sub(r"\d+", "", classes).split())), words, is_hidden
+
+
+def _hyphenated(names: str) -> str:
+    return _CAMEL_HUMP.sub("-", names).lower()

@@ -40,8 +40,12 @@ def alone(html):
         ("<div>" * 30_000 + "deep", ["deep"]),
         ("<form><div class='sidebar-layout'>Aside<main>Wrapped</main>After</div></form>", ["Wrapped"]),
         ("<nav>only a menu</nav>", []),
+        ("<p>Story<div class=cookieBanner>Yes</div><div ID=commentList>Hi</div><div id=sideBar>Tip</div>", ["Story"]),
+        ("<article class='post comments-open hasSidebar'>Story<p class=comments>Hi</article>", ["Story"]),
+        ("<div><h1>Head</h1><div class=text>A body far longer</div></div>", ["Head", "A body far longer"]),
+        ("<h1>Site</h1><div><h1>Head</h1><p>A body far longer</div>", ["Head", "A body far longer"]),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_one_page(html, blocks):
     assert alone(html) == "\n\n".join(blocks)
