@@ -15,6 +15,7 @@ from tallyloom.llm.spans import merge_runs
 from tallyloom.llm.winnowing import fingerprints, gram_hashes, starts
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # The benchmark's fingerprints are broadcast modulo this number, which bounds the broadcast for any benchmark.
 SIEVE_SLOTS = 2**22
@@ -30,7 +31,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     are lower-cased. Items and documents without words match nothing. Repeated items count once; an item without an id
     hits words but is not listed. Repeated documents each get the same result.
     """
-    sizes = documents.select("doc_id", document_key().alias("doc"), F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
+    sizes = documents.select("doc_id", document_key().alias("doc"), n_words.alias("n_words"))
     rows = sizes.join(_hits(documents, benchmark, window, gram), "doc", "left")
     return rows.select(
         "doc_id",

@@ -65,6 +65,13 @@ def test_clean_rows_stay_with_their_columns(spark):
     assert_rows(kept["doc_id", "text"], [row for row in ODD_DOCUMENTS if row[1] != "two rows share an id"])
 
 
+def test_words_end_at_just_the_ascii_separators(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(300), 0x2028, 0x1F600]] + [(-1, "a\U0001f600é" * 200_000)]
+    expected = [(code, 2 if 0 <= code < 128 and not chr(code).isalnum() else 1) for code, _ in rows]
+    found = find_contamination(documents(spark, rows), frame(spark, [(1, "b")], "item_id BIGINT, text STRING"))
+    assert_rows(found["doc_id", "n_words", "n_hit"], [(code, words, words - 1) for code, words in expected])
+
+
 def test_empty_tables(spark):
     check(spark, [], [(1, "an item")])
     check(spark, ODD_DOCUMENTS, [])
