@@ -29,7 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that came before, and documents of which that leaves nothing.
+    """Delete lines that came before, but for chance repeats of a short one, and documents of which nothing is left.
 
     Null and empty texts pass unchanged, and so do rows whose only copy has the same id.
     """

@@ -3,18 +3,37 @@
 Fingerprints that occur at several positions are extended both ways to every window of lines that can hold them. Each
 such window is compared with the earliest of its kind, not with all others, so a run that a third of the corpus shares
 costs one row per occurrence. Overlapping windows add up to the whole repeated run.
+
+A line is often a whole paragraph or notice, so each is also its own fingerprint. Short lines repeat by chance, though:
+the shorter one is, the more documents must share it before it counts as a run by itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import WHITE_SPACE, beside_texts, document_key, keyed_rows, or_empty, store, store_only
+from tallyloom.llm.corpus import (
+    WHITE_SPACE,
+    beside_texts,
+    document_key,
+    keyed_rows,
+    or_empty,
+    store,
+    store_only,
+    word_count,
+)
 from tallyloom.llm.winnowing import fingerprints
 from tallyloom.operators.partitioning import as_lookup
 
+_LONG_LINE_CHARS = 40
+_SHARED_WORDS = 20
+
 
-def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also begins earlier: by id, then within the document.
+def remove_repeated_runs(documents: DataFrame, min_lines: int | None = None, gram: int = 1) -> DataFrame:
+    """Delete every run of lines that also begins earlier: by id, then within the document.
+
+    Runs of two or more lines always go. A single line goes if it has 40 characters or more; if its words times the
+    documents that hold it reach 20; or if it is the only line both of its document and of an earlier one. With
+    ``min_lines`` given, length in lines alone decides: runs of at least that many go, and shorter ones stay.
 
     Returns, for every input row: ``doc_id``; the remaining ``text``; ``n_lines``; ``removed_lines``, numbered from 1;
     and the input as the struct ``row``.
@@ -23,12 +42,16 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int = 2
     run nor break it, and go only from inside one. Runs are judged on the input. A null text stays null and, like an
     empty one, has no lines. Rows that repeat both id and text stand at the same place, so they get the same result.
     """
-    if not 1 <= gram <= min_lines:
-        raise ValueError("gram must lie between 1 and min_lines")
-    removed = store_only(
-        documents.sparkSession,
-        lambda: _later_lines(_shared_windows(_line_fingerprints(documents, min_lines, gram), min_lines)),
-    )
+    window = 2 if min_lines is None else min_lines
+    if not 1 <= gram <= window:
+        raise ValueError("gram must lie between 1 and min_lines, or 2 if that is not given")
+
+    def later_lines() -> DataFrame:
+        lines = _hashed_lines(documents)
+        places = _later_windows(_shared_windows(_line_fingerprints(lines, window, gram), window))
+        return _lines_at(places.unionByName(_later_single_lines(lines)) if min_lines is None else places)
+
+    removed = store_only(documents.sparkSession, later_lines)
     rows = keyed_rows(documents).join(beside_texts(removed), "doc", "left")
     rows = rows.withColumn("lines", F.split(or_empty("row.text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(1), F.size("lines")), "removed")
@@ -42,7 +65,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int = 2
     )
 
 
-def without_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
+def without_repeated_runs(documents: DataFrame, min_lines: int | None = None, gram: int = 1) -> DataFrame:
     """The documents after ``remove_repeated_runs``, with all their columns and any ``n_chars`` brought up to date.
 
     A document that loses all its words goes; one that had none stays.
@@ -56,14 +79,24 @@ def without_repeated_runs(documents: DataFrame, min_lines: int = 3, gram: int =
     return kept.select(F.when(is_untouched, F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
-def _line_fingerprints(documents: DataFrame, min_lines: int, gram: int) -> DataFrame:
-    """Each ``fingerprint`` of each ``doc``, with the number and hash of the lines ``around`` it."""
-    numbered = F.transform(
-        F.transform(F.split(or_empty("text"), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE))),
-        lambda line, index: F.when(line != "", F.struct((index + 1).alias("number"), F.xxhash64(line).alias("hash"))),
-    )
-    rows = documents.select(document_key().alias("doc"), F.array_compact(numbered).alias("lines"))
-    chosen = fingerprints(rows.withColumn("hashes", F.col("lines.hash")), "hashes", gram, min_lines)
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """The ``lines`` of each ``doc`` that are not blank: number, hash, and the documents ``needed`` to go alone."""
+
+    def described(line: Column, index: Column) -> Column:
+        needed = F.when(F.length(line) >= _LONG_LINE_CHARS, 1).otherwise(F.ceil(_SHARED_WORDS / word_count(line)))
+        fields = (index + 1).alias("number"), F.xxhash64(line).alias("hash"), needed.alias("needed")
+        return F.when(line != "", F.struct(*fields))
+
+    trimmed = F.transform(F.split(or_empty("text"), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    lines = F.array_compact(F.transform(trimmed, described))
+    return store(documents.select(document_key().alias("doc"), lines.alias("lines")))
+
+
+def _line_fingerprints(rows: DataFrame, min_lines: int, gram: int) -> DataFrame:
+    """Each ``fingerprint`` of each ``doc``, with the lines ``around`` it."""
+    # Spark would inline a plain ``lines.hash`` into the loop over grams, and build the array again for every line.
+    hashes = F.transform("lines", lambda line: line["hash"])
+    chosen = fingerprints(rows.withColumn("hashes", hashes), "hashes", gram, min_lines)
     first = F.greatest(F.col("position") - (min_lines - gram), F.lit(1))
     around = F.slice("lines", first, F.col("position") + min_lines - first)
     return store(chosen.select("doc", "fingerprint", around.alias("around")))
@@ -82,9 +115,29 @@ def _shared_windows(prints: DataFrame, min_lines: int) -> DataFrame:
     return store(windows.select(F.col("lines.hash").alias("hashes"), place.alias("place")))
 
 
-def _later_lines(windows: DataFrame) -> DataFrame:
-    """For each ``doc``, the lines ``removed`` because they lie in a window that is not the earliest of its kind."""
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """The ``place`` of each window that is not the earliest of its kind."""
     earliest = windows.groupBy("hashes").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    later = windows.join(as_lookup(earliest.where("count > 1")), "hashes").where("place > earliest")
-    lines = later.select("place.doc", F.explode(F.sequence("place.first", "place.last")).alias("line"))
+    return windows.join(as_lookup(earliest.where("count > 1")), "hashes").where("place > earliest").select("place")
+
+
+def _later_single_lines(rows: DataFrame) -> DataFrame:
+    """The ``place`` of each line that repeats an earlier one, and not by chance."""
+    place = F.struct("doc", F.col("number").alias("first"), F.col("number").alias("last"))
+    lines = rows.select("doc", (F.size("lines") == 1).alias("is_whole"), F.inline("lines"))
+    lines = lines.select("hash", "needed", "is_whole", place.alias("place"))
+    kinds = lines.groupBy("hash", "needed").agg(
+        F.min("place").alias("earliest"),
+        F.min(F.when(F.col("is_whole"), F.col("place"))).alias("earliest_whole"),
+        F.count_distinct("place.doc").alias("documents"),
+        F.count("*").alias("count"),
+    )
+    repeats = lines.join(as_lookup(kinds.where("count > 1")), ["hash", "needed"])
+    is_later = "(documents >= needed AND place > earliest) OR (is_whole AND place > earliest_whole)"
+    return repeats.where(is_later).select("place")
+
+
+def _lines_at(places: DataFrame) -> DataFrame:
+    """For each ``doc``, the lines ``removed`` because they lie in one of the places."""
+    lines = places.select("place.doc", F.explode(F.sequence("place.first", "place.last")).alias("line"))
     return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))

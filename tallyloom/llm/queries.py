@@ -69,7 +69,7 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came before."""
+    """Every document without the lines that came before, but for chance repeats of a short line."""
     rows = remove_repeated_runs(read_table(spark, folder, "documents"))
     return rows.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
 

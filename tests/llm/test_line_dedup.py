@@ -1,20 +1,41 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyloom.llm import queries
 from tallyloom.llm.corpus import WHITE_SPACE
 from tallyloom.llm.line_dedup import remove_repeated_runs, without_repeated_runs
 from tallyloom.llm.winnowing import fingerprints, gram_hashes
-from tests.llm.support import ODD_DOCUMENTS, documents, frame, read_rows
+from tests.llm.support import ODD_DOCUMENTS, documents, frame, read_rows, words_of
 from tests.support.compare import assert_rows
 
 
-def brute_force(rows, min_lines):
+def in_order(rows):
+    return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
+
+
+def later_single_lines(rows):
+    texts = {row: [line.strip(WHITE_SPACE) for line in (row[1] or "").split("\n")] for row in in_order(rows)}
+    holders = Counter(line for lines in texts.values() for line in set(lines))
+    seen, seen_whole, later = set(), set(), {row: set() for row in texts}
+    for row, lines in texts.items():
+        whole = tuple(filter(None, lines))
+        is_copy = whole in seen_whole
+        for number, line in enumerate(lines):
+            if line and line in seen and (is_copy or len(line) >= 40 or len(words_of(line)) * holders[line] >= 20):
+                later[row].add(number)
+            seen.add(line)
+        seen_whole.add(whole)
+    return later
+
+
+def brute_force(rows, min_lines, single_lines=None):
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        lines, removed = text.split("\n") if text else [], set()
+    for doc_id, text in in_order(rows):
+        lines, removed = text.split("\n") if text else [], set(single_lines[doc_id, text] if single_lines else ())
         filled = [(number, line.strip(WHITE_SPACE)) for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
         for start in range(len(filled) - min_lines + 1):
             numbers, window = zip(*filled[start : start + min_lines])
@@ -54,6 +75,31 @@ def test_a_very_long_text_and_a_run_in_most_documents(spark):
     check(spark, [(0, long), *((n, f"own {n}\nall\nrights\nreserved") for n in range(1, 2000))])
 
 
+def test_short_runs_and_single_lines_go_but_chance_repeats_stay(spark):
+    # These texts are made up for the test. Each stands beside what should be left of it.
+    long, unspaced = " ".join(["word"] * 51), "字" * 40
+    first = f"a\nb\n{long}\nYes.\n{unspaced}\nAll rights reserved.\nShare\n{unspaced[1:]}"
+    cases = [(first, first), ("pair\na\n\nb", "pair"), (f"x\n {long}\r\ny", "x\ny"), (f"{unspaced}\nz", "z")]
+    cases += [(f"{long} too\nbetween\n{long} too", f"{long} too\nbetween"), (long, "")]
+    cases += [("Yes.", "Yes."), ("Yes.\n", ""), (f"{unspaced[1:]}\nw",) * 2]
+    cases += [(f"notice {n}\nAll rights reserved.", f"notice {n}") for n in range(6)]
+    cases += [(f"button {n}\nShare", f"button {n}") for n in range(19)]
+    cases += [(f"No.\nquestion {n}\nNo.",) * 2 for n in range(19)]
+    numbered = [*enumerate(cases), (len(cases) - 1, cases[-1])]
+    table = documents(spark, [(n, text) for n, (text, _) in numbered])
+    expected = [(n, left) for n, (_, left) in numbered]
+    assert_rows(remove_repeated_runs(table)["doc_id", "text"], expected)
+    assert_rows(corpus_pipeline.dedup_lines(spark, table, "")["doc_id", "text"], [row for row in expected if row[1]])
+
+
+def test_runs_and_single_lines_together_match_brute_force(spark):
+    chance = random.Random(4)
+    lines = [f"w{n} " * chance.choice([1, 2, 4, 12]) for n in range(150)] + ["", " "] * 10
+    rows = [(n, "\n".join(chance.choices(lines, k=chance.randrange(12)))) for n in range(200)] + ODD_DOCUMENTS
+    found = remove_repeated_runs(documents(spark, rows)).select("doc_id", "n_lines", F.size("removed_lines"), "text")
+    assert_rows(found, brute_force(rows, 2, later_single_lines(rows)))
+
+
 def test_emptied_documents_go_and_columns_are_kept_up_to_date(spark):
     table = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "new\na\n\nb\nc"), (4, None), (5, "")])
     table = table.withColumn("n_chars", F.lit(99).cast("long"))
@@ -68,4 +114,4 @@ def test_empty_table(spark):
 
 def test_query_matches_brute_force(spark, sample_sources):
     rows = read_rows(sample_sources, "documents", "doc_id", "text")
-    assert_rows(queries.line_dedup(spark, sample_sources), brute_force(rows, 3))
+    assert_rows(queries.line_dedup(spark, sample_sources), brute_force(rows, 2, later_single_lines(rows)))
