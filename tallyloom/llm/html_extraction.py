@@ -2,7 +2,8 @@
 
 A page alone can mislead: a short article loses to a long list of replies that no markup gives away. But the pages of a
 host share their templates. Each page votes for the path of its best-scoring container, and all pages are then
-extracted again by the paths that won on their host.
+extracted again by the paths that won on their host. A vote descends only past blocks that look like boilerplate, on the
+page itself or because the host repeats them.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import or_empty, store
-from tallyloom.llm.page_outline import PageOutline
+from tallyloom.llm.page_outline import PageOutline, digest
+
+# Two texts with the same lead may be two versions of one article.
+_TEMPLATE_TEXTS = 3
+_BALLOT = "host STRING, path STRING, content BIGINT, outside MAP<BIGINT, INT>"
 
 
 def winning_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
@@ -20,21 +25,14 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
 
     Equal votes are ordered by path. Pages without a host, without text or without a leading container don't vote.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must lie above 0 and at most at 1")
-    ballots = pages.select(_host(), or_empty("html").alias("html")).where("host <> ''")
-    votes = ballots.mapInArrow(_vote, "host STRING, path STRING").where("path <> ''")
-    votes = store(votes.groupBy("host", "path").count())
-    turnout = store(votes.groupBy("host").agg(F.sum("count").alias("turnout")))
-    winners = votes.join(turnout, "host").where(F.col("count") >= min_share * F.col("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    return _layouts(pages, min_share).select("host", "paths")
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     """For every row of ``pages``: ``page_id``, ``url``, the article's ``text`` and the ``path`` that it was found at.
 
-    The first of the host's ``winning_paths`` that has text on the page is used, or else the page's own best. Menus,
+    The first of the host's ``winning_paths`` that has text on the page is used, or else the page's own best. It
+    is widened where it would leave out a title, lead or other text of the page's own, later containers aside. Menus,
     page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     References are decoded, white space within a block becomes one space, and blocks are a blank line apart.
 
@@ -42,32 +40,67 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     and are returned each time, and other columns are ignored.
     """
     rows = pages.select("page_id", F.col("url").cast("string"), _host(), or_empty("html").alias("html"))
-    rows = rows.join(store(winning_paths(pages, min_share)), "host", "left")
+    rows = rows.join(store(_layouts(pages, min_share)), "host", "left")
     return rows.mapInArrow(_extract, rows.select("page_id", "url").schema.add("text", "string").add("path", "string"))
 
 
+def _layouts(pages: DataFrame, min_share: float) -> DataFrame:
+    """For each ``host``, its winning ``paths`` and its ``template``, which is null if empty.
+
+    The template has the digests of the blocks that stand beside several texts, and on ``min_share`` of the pages.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must lie above 0 and at most at 1")
+    voters = pages.select(_host(), or_empty("html").alias("html")).where("host <> ''")
+    ballots = store(voters.mapInArrow(_vote, _BALLOT).where("path <> ''"))
+    turnout = store(ballots.groupBy("host").agg(F.count("*").alias("turnout")))
+
+    def common(counts: DataFrame) -> DataFrame:
+        return store(counts).join(turnout, "host").where(F.col("count") >= min_share * F.col("turnout"))
+
+    blocks = ballots.select("host", "content", F.explode(F.map_keys("outside")).alias("block"))
+    counts = F.count("*").alias("count"), F.count_distinct("content").alias("texts")
+    repeated = common(blocks.groupBy("host", "block").agg(*counts).where(F.col("texts") >= _TEMPLATE_TEXTS))
+    templates = store(repeated.groupBy("host").agg(F.collect_list("block").alias("template")))
+
+    own = F.map_filter("outside", lambda block, _: F.isnull("template") | ~F.array_contains("template", block))
+    widened = F.array_join(F.slice(F.split("path", " "), 1, F.array_min(F.map_values(own))), " ")
+    votes = ballots.join(templates, "host", "left").groupBy("host", F.coalesce(widened, "path").alias("path")).count()
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
+    return common(votes).groupBy("host").agg(ranked["path"].alias("paths")).join(templates, "host", "left")
+
+
 def _host() -> Column:
     authority = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
     return F.lower(F.regexp_extract(or_empty("url"), authority, 1)).alias("host")
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fields = {"path": pa.string(), "content": pa.int64(), "outside": pa.map_(pa.int64(), pa.int32())}
     for batch in batches:
-        paths = [PageOutline(html.as_py()).best_path() for html in batch["html"]]
-        yield pa.record_batch({"host": batch["host"], "path": pa.array(paths, pa.string())})
+        ballots = pa.array([_ballot(html.as_py()) for html in batch["html"]], pa.struct(fields))
+        yield pa.record_batch([batch["host"], *ballots.flatten()], ["host", *fields])
+
+
+def _ballot(html: str) -> tuple[str, int | None, list[tuple[int, int]]]:
+    outline = PageOutline(html)
+    path = outline.narrowest_path() or ""
+    outside = outline.blocks_outside(path)
+    return path, digest(outline.text_under(path)) if outside else None, list(outside.items())
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_article(html.as_py(), paths.as_py() or []) for html, paths in zip(batch["html"], batch["paths"])]
+        found = [
+            _article(html.as_py(), paths.as_py() or [], set(template.as_py() or []))
+            for html, paths, template in zip(batch["html"], batch["paths"], batch["template"])
+        ]
         texts, paths = pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()})).flatten()
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths})
 
 
-def _article(html: str, winners: list[str]) -> tuple[str, str]:
+def _article(html: str, winners: list[str], template: set[int]) -> tuple[str, str]:
     outline = PageOutline(html)
-    for path in winners:
-        if text := outline.text_under(path):
-            return text, path
-    own = outline.best_path() or ""
-    return outline.text_under(own), own
+    winner = next((path for path in winners if outline.text_under(path)), None)
+    path = (outline.best_path(template) or "") if winner is None else outline.widened(winner, template)
+    return outline.text_under(path, template), path

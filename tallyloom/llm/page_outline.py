@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -35,6 +36,8 @@ _INCIDENTAL_CLASS = re.compile(
     r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|(?:ads?|comments)[-_](?:closed|enabled|free|open)(?!\S))"
 )
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
+# One short word in a container of its own, such as "Sponsored", is a label. Scripts without spaces can't be judged so.
+_LABEL = re.compile(r"[!-~]{1,15}")
 
 
 class _Element(NamedTuple):
@@ -46,6 +49,16 @@ class _Element(NamedTuple):
     in_link: bool
 
 
+class _Outside(NamedTuple):
+    """A block that a path leaves out; the first ``depth`` steps still hold it."""
+
+    number: int
+    depth: int
+    digest: int
+    is_boilerplate: bool
+    in_later_container: bool
+
+
 class PageOutline:
     """A path is a sequence of steps ``tag.class``, without digits in the classes, so like siblings share one.
 
@@ -56,6 +69,7 @@ class PageOutline:
         self._containers: dict[tuple[int, str], int] = {(0, ""): 0}
         self._blocks: list[tuple[int, str, int]] = []
         self._headlines: set[int] = set()
+        self._link_heavy: set[int] = set()
         self._open, self._open_tags = [_Element("", "", 0, False, False, False)], Counter()
         self._pieces, self._linked = [], 0
         for is_end, tag, attributes, text_before in _tokens(html):
@@ -70,8 +84,11 @@ class PageOutline:
                 self._start(tag, attributes)
         self._end_block()
 
-    def best_path(self) -> str | None:
-        """The path of the narrowest container with two thirds of the page's score; an article is not narrowed."""
+    def narrowest_path(self) -> str | None:
+        """The path of the narrowest container with two thirds of the page's score.
+
+        An article is not narrowed, and a main element only to an article.
+        """
         links, scores = list(self._containers), Counter()
         for container, _, score in self._blocks:
             scores[container] += score
@@ -83,14 +100,29 @@ class PageOutline:
         for container, (_, step) in enumerate(links[1:], start=1):
             if 3 * scores[container] >= 2 * scores[0]:
                 steps.append(step)
-                if step.partition(".")[0] == "article":
-                    break
-        return " ".join(steps)
+                if _tag(step) == "article":
+                    return " ".join(steps)
+        return " ".join(steps[: _marked_depth(steps) or None])
+
+    def best_path(self, template: Container[int] = ()) -> str | None:
+        """The ``narrowest_path``, as far as it leaves out only boilerplate and the blocks of the host's template."""
+        path = self.narrowest_path()
+        return path and _holding(path, self._outside(path), template)
+
+    def widened(self, path: str, template: Container[int] = ()) -> str:
+        """A host's ``path``, cut back to hold this page's own text too, but for later containers such as replies."""
+        return _holding(path, [block for block in self._outside(path) if not block.in_later_container], template)
 
-    def text_under(self, path: str) -> str:
+    def blocks_outside(self, path: str) -> dict[int, int]:
+        """The digest of each block that ``path`` leaves out for no reason on this page, and the depth that holds it."""
+        blocks = sorted(self._outside(path), key=lambda block: -block.depth)
+        return {block.digest: block.depth for block in blocks if not block.is_boilerplate}
+
+    def text_under(self, path: str, template: Container[int] = ()) -> str:
         """The blocks inside the containers at ``path``, in page order and a blank line apart.
 
-        If they have no headline, one that stands right before them is theirs.
+        If they have no headline, one that stands right before them is theirs. What a path holds around the narrowest
+        comes without link-heavy blocks and those of the host's template.
         """
         top = 0
         for step in path.split():
@@ -102,7 +134,36 @@ class PageOutline:
         chosen = [number for number, (container, _, _) in enumerate(self._blocks) if container in inside]
         if chosen and chosen[0] - 1 in self._headlines and self._headlines.isdisjoint(chosen):
             chosen.insert(0, chosen[0] - 1)
-        return "\n\n".join(self._blocks[number][1] for number in chosen)
+        narrowest = self.narrowest_path() or ""
+        around = self._outside(narrowest) if not path or narrowest.startswith(f"{path} ") else []
+        skipped = {block.number for block in around if block.number in self._link_heavy or block.digest in template}
+        return "\n\n".join(self._blocks[number][1] for number in chosen if number not in skipped)
+
+    def _outside(self, path: str) -> list[_Outside]:
+        """The blocks that ``path`` leaves out. Those beyond a main or article element on it don't count."""
+        steps = path.split()
+        floor, chain = _marked_depth(steps), [0]
+        for step in steps:
+            chain.append(self._containers.get((chain[-1], step), -1))
+        if floor == len(steps) or chain[-1] < 0:
+            return []
+        depths = {container: depth for depth, container in enumerate(chain)}
+        for (parent, _), container in self._containers.items():
+            depths.setdefault(container, depths[parent])
+        homes = [container for container, _, _ in self._blocks]
+        first = next((number for number, container in enumerate(homes) if depths[container] == len(steps)), 0)
+        sizes, found = Counter(homes), []
+        for number, (container, text, _) in enumerate(self._blocks):
+            if floor <= (depth := depths[container]) < len(steps):
+                is_apart = container != chain[depth]
+                if number in self._headlines:
+                    # Beside a text that opens with its own headline, another one is the site's name.
+                    is_boilerplate = not floor and first in self._headlines
+                else:
+                    is_label = is_apart and sizes[container] == 1 and bool(_LABEL.fullmatch(text))
+                    is_boilerplate = is_label or number in self._link_heavy
+                found.append(_Outside(number, depth, digest(text), is_boilerplate, is_apart and number > first))
+        return found
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self._open[-1].block_tag == "p":
@@ -142,10 +203,32 @@ class PageOutline:
         if words and (unlinked or where.in_article):
             if where.block_tag == "h1":
                 self._headlines.add(len(self._blocks))
+            elif self._linked > unlinked:
+                self._link_heavy.add(len(self._blocks))
             self._blocks.append((where.container, text, max(unlinked, 1) * (2 if where.in_article else 1)))
         self._pieces, self._linked = [], 0
 
 
+def digest(text: str) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
+def _marked_depth(steps: list[str]) -> int:
+    """The number of steps up to the first main or article element; 0 if there is none."""
+    return next((depth for depth, step in enumerate(steps, start=1) if _tag(step) in ("article", "main")), 0)
+
+
+def _holding(path: str, blocks: list[_Outside], template: Container[int]) -> str:
+    """The longest beginning of ``path`` that holds all those ``blocks`` that are the page's own text."""
+    depths = [block.depth for block in blocks if not block.is_boilerplate and block.digest not in template]
+    return " ".join(path.split()[: min(depths, default=None)])
+
+
 def _tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
     """For each piece of markup: whether it is an end tag, its name if any, its attributes, and the text before it."""
     position = 0

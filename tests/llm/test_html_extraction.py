@@ -51,6 +51,38 @@ def test_one_page(html, blocks):
     assert alone(html) == "\n\n".join(blocks)
 
 
+LEAD, BODY = "A lead of some length.", " ".join(["The body holds most of the words."] * 8)
+
+
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f"<main><h1>Title</h1><p>{LEAD}</p><div class=body>{BODY}</div></main>Small print", ["Title", LEAD, BODY]),
+        (f"<main><h1>Title</h1><p>{LEAD}</p><article>{BODY}</article></main>", ["Title", LEAD, BODY]),
+        (f"<div><h1>Title</h1><div class=lead>{LEAD}</div><div class=body>{BODY}</div></div>", ["Title", LEAD, BODY]),
+        (f"<div class=one>{BODY}</div><div class=two>The last words.</div>", [BODY, "The last words."]),
+        (f"<p>{LEAD}<div>{BODY}</div><p>See <a href=/x>another long story</a>", [LEAD, BODY]),
+    ],
+    ids=range(5),
+)
+def test_text_beside_the_largest_container_is_kept(html, blocks):
+    assert alone(html) == "\n\n".join(blocks)
+
+
+def test_only_what_a_host_repeats_beside_different_texts_is_left_out(spark):
+    def page(host, number, lead, motto=""):
+        html = f"<div class=wrap><p>{motto}<p>{lead}<div class=body>{BODY} {number}</div></div>"
+        return f"https://{host}.example/{number}", html, f"{lead}\n\n{BODY} {number}".strip()
+
+    cases = [page("leads", n, f"Lead number {n}.", "News you can use") for n in range(4)]
+    cases += [page("rare", n, "" if n else LEAD, "News you can use") for n in range(8)]
+    cases += [page("copies", 0, LEAD)] * 4
+    pages = frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)], COLUMNS)
+    assert_rows(extract_main_text(pages)["page_id", "text"], [(n, text) for n, (_, _, text) in enumerate(cases)])
+    paths = {"leads": "div.wrap", "rare": "div.wrap div.body", "copies": "div.wrap"}
+    assert_rows(winning_paths(pages), [(f"{host}.example", [path]) for host, path in paths.items()])
+
+
 def test_the_host_outvotes_a_misleading_page(spark):
     def page(number, story, replies):
         return f'<div class="wrap"><div class="story post-{number}"><p>{story}</div><div class="x"><p>{replies}</div>'
