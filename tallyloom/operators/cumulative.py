@@ -35,13 +35,21 @@ class Cumulative:
         """Every snapshot from each entity's first period ``through`` the last: a backfill, without a loop.
 
         Snapshots repeat their past, so they are many times the size of the activity. An entity is therefore shuffled
-        as one compact row per band of periods, and expanded only afterwards. That also spreads a large entity over
-        several tasks, and lets each task write to few periods.
+        as one compact row per band of periods, with no more than that band needs, and expanded only afterwards. That
+        also spreads a large entity over several tasks, and lets each task write to few periods.
         """
         period, first = F.col(self.period), F.col("_states")[0]["_since"]
         band_ends = F.sequence(F.lit(through), first, F.lit(-PERIODS_PER_BAND))
-        banded = self._careers(activity, through).withColumn("_band", F.explode(band_ends)).hint("rebalance", "_band")
-        start, end = F.greatest("_since", F.col("_band") - PERIODS_PER_BAND + 1), F.least("_until", "_band")
+        band_start, band_end = F.col("_band") - PERIODS_PER_BAND + 1, F.col("_band")
+        in_band = F.filter("_states", lambda state: (state["_since"] <= band_end) & (state["_until"] >= band_start))
+        banded = (
+            self._careers(activity, through)
+            .withColumn("_band", F.explode(band_ends))
+            .withColumn("_states", in_band)
+            .withColumns({c: F.slice(c, 1, F.array_max(F.col("_states")[f"_{c}_size"])) for c in self.appended})
+            .hint("rebalance", "_band")
+        )
+        start, end = F.greatest("_since", band_start), F.least("_until", band_end)
         states = banded.select(*self.key, *self.appended, "_band", F.inline("_states")).where(start <= end)
         return (
             states.withColumns({c: F.slice(c, 1, F.col(f"_{c}_size")) for c in self.appended})

@@ -5,13 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.partitioning import mark_repeats
 
-def best_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
+
+def best_per_key(
+    rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = (), in_place: bool = False
+) -> DataFrame:
     """Keep one row per key: the first in the order ``prefer``, then the greatest, column by column, nulls smallest.
 
     That order is total, so the same row survives on every run and under every partitioning. Spark ranks within
     each map task too, so a key sends at most one row per task into the shuffle however many copies it has.
+
+    With ``in_place``, repeated keys are looked for first, and the other rows are not shuffled at all. That pays
+    where rows are wide, repeats are rare and the next step has no use for a partitioning by the key.
     """
+    if in_place:
+        marked = mark_repeats(rows, key)
+        single, others = (marked.where(side).drop("_may_repeat") for side in ("NOT _may_repeat", "_may_repeat"))
+        return single.unionByName(best_per_key(others, key, prefer))
     order = [*prefer, *(F.desc_nulls_last(column) for column in rows.columns if column not in key)]
     if not order:
         return rows.distinct()

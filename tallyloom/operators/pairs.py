@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import split_groups, spread
+from tallyloom.operators.partitioning import split_groups, spread, task_count
 from tallyloom.sources.scratch import materialize
 
 BLOCK_SIZE = 256
 
+# How many of a group's members decide which task pairs it up.
+SIGNATURE_SIZE = 4
+
 
 def meetings(
     rows: DataFrame,
@@ -23,8 +26,9 @@ def meetings(
     ``to_members`` reduces ``rows`` to one per group and member. Aggregate the result directly: it is generated after
     the last shuffle, so pairs are combined in the task that makes them.
 
-    Group sizes are checked first. For groups that fit in a block, one shuffle serves both the reduction and the
-    pairing. A larger group is hashed into blocks, and each two blocks form a tile that is shuffled on its own.
+    Group sizes are checked first. A group that fits in a block becomes one row, which is paired up in the same task
+    as groups with similar members, so that a pair that meets often leaves few tasks. A larger group is hashed into
+    blocks, and each two blocks form a tile that is shuffled on its own.
     Either way a task holds about two blocks at a time, whatever the size of a group, and no pair is lost.
     """
     small, large = split_groups(rows, group, F.count("*") > block_size)
@@ -40,10 +44,23 @@ def _member(members: DataFrame, group: Sequence[str], member: str) -> Column:
 
 def _pairs_by_group(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(_member(members, group, member))).alias("_members")
-    highs = members.groupBy(*group).agg(in_order).select("*", F.posexplode("_members").alias("_lower", "high"))
+    groups = _similar_together(members.groupBy(*group).agg(in_order), group, member)
+    highs = groups.select("*", F.posexplode("_members").alias("_lower", "high"))
     return highs.select(*group, "high", F.explode(F.slice("_members", 1, F.col("_lower"))).alias("low"))
 
 
+def _similar_together(groups: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Deal the groups out in even ranges of a MinHash signature, which also splits those that share a hot member.
+
+    The least hashes are hashed again, or large groups would crowd the first ranges. Finding the ranges takes a pass
+    of its own, so the groups are stored first.
+    """
+    hashes = F.sort_array(F.transform(F.col("_members")[member], lambda value: F.xxhash64(value)))
+    signature = F.transform(F.slice(hashes, 1, SIGNATURE_SIZE), lambda least: F.xxhash64(least))
+    stored = materialize(groups.withColumn("_signature", signature))
+    return stored.repartitionByRange(task_count(groups.sparkSession), "_signature", *group).drop("_signature")
+
+
 def _pairs_by_tile(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     sizes = materialize(members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")))
     placed = members.join(sizes, list(group)).select(

@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.sources.scratch import materialize
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The most 64-bit words that a bitmap of repeated keys has.
+BITMAP_WORDS = 1 << 19
+
 
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions; one per core on a single machine that leaves the setting open."""
@@ -43,3 +47,25 @@ def split_groups(rows: DataFrame, group: Sequence[str], is_unusual: Column) -> t
         return rows, None
     unusual = materialize(unusual)
     return rows.join(unusual, list(group), "left_anti"), rows.join(unusual, list(group), "left_semi")
+
+
+def mark_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
+    """Add ``_may_repeat``, which is false only where a key occurs once, without shuffling the rows.
+
+    This counts 8-byte hashes of the keys now, and notes the repeated ones in a bitmap of at most ``words`` rows, so its
+    broadcast is bounded. A key that merely shares its bit with a repeated one is marked too.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), words)
+
+    def bit(hashed: Column) -> Column:
+        return hashed.bitwiseAND(63).cast("int")
+
+    of_row, of_group = F.xxhash64(*key), F.col("_hash")
+    repeated = rows.groupBy(of_row.alias("_hash")).count().where("count > 1")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(of_group)))
+    bitmap = materialize(repeated.groupBy(word(of_group).alias("_word")).agg(bits.alias("_bits")))
+    probed = rows.join(F.broadcast(bitmap), word(of_row) == F.col("_word"), "left")
+    is_marked = F.bit_get(F.coalesce("_bits", F.lit(0)), bit(of_row)) == 1
+    return probed.withColumn("_may_repeat", is_marked).drop(*bitmap.columns)

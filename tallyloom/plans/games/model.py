@@ -44,16 +44,19 @@ def counted_headers(games: DataFrame) -> DataFrame:
     return best_per_key(games, ["game_id"], [F.asc("game_date_est")])
 
 
-def counted_lines(details: DataFrame, key: Sequence[str] = LINE_KEY, through: str | None = None) -> DataFrame:
+def counted_lines(
+    details: DataFrame, key: Sequence[str] = LINE_KEY, through: str | None = None, in_place: bool = False
+) -> DataFrame:
     """One line per ``key``: the one with most points, then the greatest.
 
     A later column never decides about an earlier one. A caller that needs only ``pts`` and the columns ``through``
-    some column can therefore say so, and the rest are neither read nor shuffled.
+    some column can therefore say so, and the rest are neither read nor shuffled. With ``in_place``, lines that are
+    alone under their key stay where they are.
     """
     if through:
         leading = details.columns[: details.columns.index(through) + 1]
         details = details.select(*dict.fromkeys([*leading, "pts"]))
-    return best_per_key(details, key, [F.desc("pts")])
+    return best_per_key(details, key, [F.desc("pts")], in_place)
 
 
 def line_points(details: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -68,7 +71,7 @@ def with_header(lines: DataFrame, games: DataFrame) -> DataFrame:
 
 def game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
     """The fact of the raw tables. Both are deduplicated before the join, so repeats never multiply."""
-    return with_header(counted_lines(details), games).select(
+    return with_header(counted_lines(details, in_place=True), games).select(
         "game_id",
         F.col("game_date_est").alias("dim_game_date"),
         *(F.col(c).alias(f"dim_{c}") for c in ("season", "team_id", "player_id", "player_name", "start_position")),

@@ -111,7 +111,7 @@ def team_vertices(teams: DataFrame) -> DataFrame:
 
 def plays_in_edges(details: DataFrame) -> DataFrame:
     """One edge from each player to each game they are listed in, with position, points and team."""
-    lines = counted_lines(details, ["game_id", "player_id"], through="start_position")
+    lines = counted_lines(details, ["game_id", "player_id"], through="start_position", in_place=True)
     properties = json_object("start_position", "pts", "team_id", "team_abbreviation")
     return _edges(lines, "player_id", "game_id", "game", F.lit("plays_in"), properties)
 

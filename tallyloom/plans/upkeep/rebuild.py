@@ -46,7 +46,8 @@ def rebuild_phases(warehouse: Warehouse, sources: str, horizon: Horizon) -> list
         return {loader.table.name: lambda: [loader.stage_backfill(through, {})]}
 
     base_tables = {
-        **backfill(actor_jobs.actors_loader(warehouse, films), horizon.last_year),
+        # All credits of an actor end up in one row, so one shuffle serves both their years and their career.
+        **backfill(actor_jobs.actors_loader(warehouse, films.repartition("actorid")), horizon.last_year),
         **backfill(player_jobs.players_loader(warehouse, seasons), horizon.last_season),
         **backfill(host_jobs.lists_loader(warehouse, events, horizon.first_day), horizon.last_day),
         HOST_ACTIVITY_REDUCED.name: lambda: [host_jobs.stage_arrays(warehouse, events)],

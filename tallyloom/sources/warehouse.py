@@ -28,6 +28,11 @@ from tallyloom.sources.scratch import scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How loads are written where the session leaves it open. A task sorts its rows by folder, and spills them if they are
+# many, only once it has this many files open.
+CODEC_SETTING, CODEC = "spark.sql.parquet.compression.codec", "zstd"
+OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+
 Marks = Mapping[str, object] | None
 
 
@@ -236,13 +241,18 @@ class Warehouse:
         if self._keep_versions:
             self._own_loads[made.name] = made
         load = f"{table.name}/{made.name}"
+        settings = rows.sparkSession.conf
+        codec = settings.get(CODEC_SETTING, CODEC)
         if not table.partition:
-            rows.write.parquet(self.folder / load)
+            rows.write.parquet(self.folder / load, compression=codec)
             return [load]
         rows = table.with_folder_column(rows)
         if gather:
             rows = rows.hint("rebalance", table.folder_column)
-        rows.write.partitionBy(table.folder_column).parquet(self.folder / load)
+        # Spark has no such option for a single write, and taking the setting back would break writes under way.
+        if settings.get(OPEN_FILES_SETTING, None) is None:
+            settings.set(OPEN_FILES_SETTING, OPEN_FILES)
+        rows.write.partitionBy(table.folder_column).parquet(self.folder / load, compression=codec)
         return [f"{load}/{name}" for name in self.folder.children(load) if name.startswith(f"{table.folder_column}=")]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:

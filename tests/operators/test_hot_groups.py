@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.dedupe import best_per_key
 from tallyloom.operators.pairs import meetings
+from tallyloom.operators.partitioning import mark_repeats
 from tallyloom.operators.runs import find_runs
 from tallyloom.operators.sessions import merge_sessions, session_pieces
 from tests.support.compare import assert_rows
@@ -31,6 +32,38 @@ def test_the_pairs_of_a_hot_group_are_made_by_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_a_pair_that_meets_often_is_made_by_few_tasks(spark):
+    members = spark.range(1000).selectExpr("id AS game", "explode(sequence(id % 50 * 3, id % 50 * 3 + 2)) AS id")
+    made = meetings(members, ["game"], "id").select("low.id", "high.id", F.spark_partition_id()).collect()
+    assert len(made) == 1000 * 3
+    assert len(set(made)) < 1.2 * 50 * 3
+
+
+def test_groups_with_the_same_members_are_still_paired_by_many_tasks(spark):
+    members = spark.range(1000).selectExpr("id AS game", "explode(array(1, 2)) AS id")
+    per_task = meetings(members, ["game"], "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 1000
+    assert max(row["count"] for row in per_task) < 500
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_every_repeat_is_marked_however_small_the_bitmap(spark, words):
+    repeated = [(None, None), (None, "a"), *((number, "a") for number in range(200))]
+    rows = repeated * 2 + [(number, "b") for number in range(200)]
+    marked = mark_repeats(spark.createDataFrame(rows, "id INT, kind STRING"), ["id", "kind"], words)
+    assert_rows(marked.drop("_may_repeat"), rows)
+    assert_rows(marked.where("kind IS DISTINCT FROM 'b'"), [(*key, True) for key in repeated] * 2)
+
+
+def test_choosing_in_place_gives_the_same_rows_and_moves_only_repeats(spark):
+    keys = "CASE WHEN id < 2 THEN NULL WHEN id < 5 THEN 2 ELSE id END AS key"
+    table = spark.range(0, 400, numPartitions=4).selectExpr(keys, "nullif(id, 4) AS points")
+    kept = best_per_key(table, ["key"], [F.desc("points")], in_place=True)
+    assert_rows(kept, [(None, 1), (2, 3), *((number, number) for number in range(5, 400))])
+    placed = kept.select("points", F.spark_partition_id()).collect()
+    assert all(task == points // 100 for points, task in placed if points >= 5)
+
+
 @pytest.mark.parametrize("chunk_size", [1, 7, 1000])
 def test_runs_are_joined_up_across_chunks(spark, chunk_size):
     rng = random.Random(chunk_size)

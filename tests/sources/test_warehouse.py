@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.quality import ValidationError
-from tallyloom.sources.warehouse import Table, Warehouse
+from tallyloom.sources.warehouse import CODEC_SETTING, OPEN_FILES_SETTING, Table, Warehouse
 from tests.support.compare import assert_rows
 
 STOCK = Table(
@@ -113,3 +113,18 @@ def test_expiry_keeps_disk_use_level_and_spares_live_staged_and_foreign_loads(sp
     expiring.publish(staged)
     assert_rows(expiring.read(STOCK), [("bolt", 2020, "b"), ("nut 19", 2021, "a"), ("pin", 2022, "a")])
     assert_rows(foreign, FIRST)
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec", "open_files"),
+    [({}, "zstd", "32"), ({CODEC_SETTING: "snappy", OPEN_FILES_SETTING: "0"}, "snappy", "0")],
+)
+def test_loads_are_dense_and_unsorted_unless_the_session_says_otherwise(spark, tmp_path, settings, codec, open_files):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    values = [(f"item {number}", 1980 + number % 40, "a") for number in range(120)]
+    stored = Warehouse(session, str(tmp_path)).write(STOCK, session.createDataFrame(values, STOCK.columns).coalesce(1))
+    assert_rows(stored, values)
+    assert [name.split(".")[-2] for name in stored.inputFiles()] == [codec] * 40
+    assert session.conf.get(OPEN_FILES_SETTING) == open_files

@@ -76,6 +76,14 @@ def test_repeated_lines_are_dropped_before_the_shuffle(spark, odd_sources, plan_
     assert (lines, headers, counted_headers) == ("WindowGroupLimit", "WindowGroupLimit", "Project")
 
 
+def test_lines_without_a_repeat_pass_by_the_shuffle(spark, odd_sources, plan_of):
+    details, headers = read_sources(spark, odd_sources, "game_details", "games")
+    for rows in (games.game_fact(details, headers), graph.plays_in_edges(details)):
+        plan = plan_of(rows)
+        assert "Union" in operators(plan)
+        assert plan.index("bit_get") < plan.index("hashpartitioning(game_id")
+
+
 def test_ordinary_games_are_paired_without_a_join(spark, sample_sources, plan_of):
     plan = plan_of(graph.pair_totals(read_source(spark, sample_sources, "game_details")))
     assert operators(plan).count("Exchange") == 2
@@ -106,6 +114,12 @@ def test_snapshots_are_expanded_after_the_last_shuffle(spark, odd_sources, plan_
     assert "hashpartitioning(_band" in plan
 
 
+def test_a_band_is_shuffled_without_the_years_after_it(spark, odd_sources, plan_of):
+    plan = plan_of(actors.CAREER.snapshots(actors.active_years(read_source(spark, odd_sources, "actor_films")), 2022))
+    before_shuffle = plan.partition("hashpartitioning(_band")[0]
+    assert "slice(films" in before_shuffle and "filter(_states" in before_shuffle
+
+
 def test_a_recount_scans_only_its_days_and_counts_only_its_hosts(spark, odd_sources, plan_of):
     wanted = spark.createDataFrame([(DAY, "a.example")], "date DATE, host STRING")
     plan = plan_of(host_jobs.recount(read_source(spark, odd_sources, "web_events"), wanted))
