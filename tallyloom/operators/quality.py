@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.partitioning import mark_repeats
 from tallyloom.sources.scratch import materialize
 
 EXAMPLES_IN_ERROR = 3
@@ -38,9 +39,14 @@ def require_valid(rows: DataFrame, name: str, key: Sequence[str], domains: Mappi
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values that are repeated or hold a null, with ``row_count``, ``distinct_rows`` and ``has_null``."""
+    """Key values that are repeated or hold a null, with ``row_count``, ``distinct_rows`` and ``has_null``.
+
+    Hashes of the keys are counted now. Only rows that may break the key are then shuffled and compared in full.
+    """
     return (
-        rows.groupBy(*rows.columns)
+        mark_repeats(rows, key)
+        .where(F.col("_may_repeat") | _any_null(key))
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

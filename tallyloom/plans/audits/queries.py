@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.functions.box_score import has_any_code, is_clock
 from tallyloom.functions.json_text import json_array
 from tallyloom.operators import quality
+from tallyloom.operators.dedupe import best_per_key
 from tallyloom.plans.games.model import GAME_FACT, LINE_KEY, with_header
 from tallyloom.sources.raw import read_source, read_sources
 
@@ -39,13 +41,15 @@ def key_violations(spark: SparkSession, sources: str) -> DataFrame:
     """Key values that are repeated or hold a null, in the sources and under the game fact's declared key."""
     checked = {name: (read_source(spark, sources, name), key) for name, key in SOURCE_KEYS.items()}
     details, games = read_sources(spark, sources, "game_details", "games")
-    fact_keys = with_header(details.select(*LINE_KEY).distinct(), games)
+    fact_keys = with_header(best_per_key(details.select(*LINE_KEY), LINE_KEY, in_place=True), games)
     checked[GAME_FACT.name] = (fact_keys, ("game_date_est", "team_id", "player_id"))
-    findings = []
-    for name, (rows, key) in checked.items():
+
+    def findings(name: str) -> DataFrame:
+        rows, key = checked[name]
         labels = F.lit(name).alias("table_name"), json_array(*key).alias("key_value")
-        findings.append(quality.key_violations(rows, key).select(*labels, "row_count", "distinct_rows", "has_null"))
-    return reduce(DataFrame.unionByName, findings)
+        return quality.key_violations(rows, key).select(*labels, "row_count", "distinct_rows", "has_null")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, findings, checked))
 
 
 def domain_violations(spark: SparkSession, sources: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
+from tallyloom.operators.quality import key_violations
 from tallyloom.plans.audits import queries, sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows
 
 EXPECTED = {
     queries.key_violations: sql.KEY_VIOLATIONS,
@@ -13,3 +14,10 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, sources, query):
     assert_matches_sql(query(spark, sources), sources, EXPECTED[query])
+
+
+def test_keys_are_told_apart_by_value_where_their_hashes_are_equal(spark):
+    # A hash skips nulls, so the first two keys share theirs.
+    rows = [(1, None, "a"), (None, 1, "a"), (None, 2, "a"), (3, 3, "a"), (3, 3, "a"), (3, 3, None), (4, 4, "a")]
+    found = key_violations(spark.createDataFrame(rows, "x INT, y INT, note STRING"), ["x", "y"])
+    assert_rows(found, [(1, None, 1, 1, True), (None, 1, 1, 1, True), (None, 2, 1, 1, True), (3, 3, 3, 2, False)])

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators.quality import key_violations
 from tallyloom.plans.actors import jobs as actor_jobs
 from tallyloom.plans.actors import model as actors
 from tallyloom.plans.games import model as games
@@ -84,6 +85,13 @@ def test_lines_without_a_repeat_pass_by_the_shuffle(spark, odd_sources, plan_of)
         assert plan.index("bit_get") < plan.index("hashpartitioning(game_id")
 
 
+def test_a_key_audit_groups_only_the_rows_that_may_break_the_key(spark, odd_sources, plan_of):
+    plan = plan_of(key_violations(read_source(spark, odd_sources, "game_details"), games.LINE_KEY))
+    before_grouping = re.split(r"^\(\d+\) HashAggregate", plan, flags=re.MULTILINE)[0]
+    assert re.search(r"Condition : .*bit_get", before_grouping)
+    assert "Exchange" not in operators(before_grouping)
+
+
 def test_ordinary_games_are_paired_without_a_join(spark, sample_sources, plan_of):
     plan = plan_of(graph.pair_totals(read_source(spark, sample_sources, "game_details")))
     assert operators(plan).count("Exchange") == 2
