@@ -68,15 +68,19 @@ def array_coverage(warehouse: Warehouse) -> Coverage:
     return coverage if coverage and warehouse.mark(WHOLE_MONTHS) != str(coverage.last) else Coverage(None, date.max)
 
 
-def recount(events: DataFrame, host_dates: DataFrame) -> DataFrame:
+def recount(events: DataFrame, host_dates: DataFrame, folded: bool = False) -> DataFrame:
     """Add to the rows of ``host_dates`` that host's hits and unique visitors on that ``date``; 0 without events.
 
     Only the span of those dates is scanned, and only those hosts' events reach the count of distinct visitors.
+    Events ``folded`` by ``fold_events`` need no such count: the map tasks add them up, a hot host's too.
     """
     key = ["date", "host"]
     first, last = host_dates.agg(F.min("date"), F.max("date")).first()
-    relevant = host_events(events).where(F.col("date").between(first, last)).join(host_dates, key, "left_semi")
-    return host_dates.join(daily_metrics(relevant.drop("date")), key, "left").fillna(0, [*HOST_ARRAYS.arrays.values()])
+    relevant = host_events(events).where(F.col("date").between(first, last))
+    if not folded:
+        relevant = relevant.join(host_dates, key, "left_semi")
+    counted = daily_metrics(relevant.drop("date"), folded=folded)
+    return host_dates.join(counted, key, "left").fillna(0, [*HOST_ARRAYS.arrays.values()])
 
 
 def stage_repair(

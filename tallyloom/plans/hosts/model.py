@@ -35,10 +35,24 @@ def host_days(events: DataFrame) -> DataFrame:
     return host_events(events).select("host", "date").distinct()
 
 
-def daily_metrics(events: DataFrame, *more: Column) -> DataFrame:
+def fold_events(events: DataFrame) -> DataFrame:
+    """One event per host, user and day, with the number of ``hits`` that it stands for. Anonymous ones fold too."""
+    visits = host_events(events).groupBy("date", "host", "user_id").agg(F.count("*").alias("hits"))
+    return visits.withColumnRenamed("date", "event_time")
+
+
+def daily_metrics(events: DataFrame, *more: Column, folded: bool = False) -> DataFrame:
     """Hits and exact unique visitors per day and host, and any ``more`` aggregates of the events.
 
     Spark first groups by day, host and user, which spreads a hot host and folds a crawler into one row per task.
+    ``folded`` says that ``fold_events`` has done that already.
     """
-    hits, visitors = F.count("*").alias("daily_hits"), F.count_distinct("user_id").alias("daily_unique_visitors")
-    return host_events(events).groupBy("date", "host").agg(hits, visitors, *more)
+    hits = F.sum("hits") if folded else F.count("*")
+    visitors = F.count("user_id") if folded else F.count_distinct("user_id")
+    by_day = host_events(events).groupBy("date", "host")
+    return by_day.agg(hits.alias("daily_hits"), visitors.alias("daily_unique_visitors"), *more)
+
+
+def one_event_a_day(daily: DataFrame) -> DataFrame:
+    """An event for each host and day with hits in the ``daily`` metrics: all that a list of active days needs."""
+    return daily.where("daily_hits > 0").select("host", F.col("date").alias("event_time"))

@@ -1,6 +1,7 @@
 """Taking users, such as crawlers or people who ask for it, out of the activity tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.plans.hosts.jobs import array_coverage, recount
-from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS, host_days
+from tallyloom.plans.hosts.model import (
+    HOST_ACTIVITY_REDUCED,
+    HOST_ARRAYS,
+    HOST_CUMULATED,
+    HOST_LISTS,
+    fold_events,
+    host_days,
+)
 from tallyloom.plans.users.model import PURGED_USERS, USER_ACTIVITY_WORDS, USER_DEVICE_DAYS, USER_DEVICES_CUMULATED
 from tallyloom.sources.raw import read_source
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, release
 from tallyloom.sources.warehouse import Load, Table, Warehouse
 
 USER_TABLES = (USER_DEVICE_DAYS, USER_DEVICES_CUMULATED, USER_ACTIVITY_WORDS)
@@ -34,16 +42,27 @@ def purge_users(spark: SparkSession, sources: str, output: str, users: DataFrame
     before = [warehouse.read(table) for table in PURGED_TABLES]
     ids = users.select(F.col("user_id").cast("bigint")).dropna().distinct()
     ids = materialize(without_purged(warehouse, ids))
+    rewritten = {}
     if not ids.isEmpty():
-        warehouse.publish(*_stage_purge(warehouse, without_purged(warehouse, events), ids))
-    changes = (_changes(table, rows, warehouse.read(table)) for table, rows in zip(PURGED_TABLES, before))
+        loads = list(_stage_purge(warehouse, without_purged(warehouse, events), ids))
+        warehouse.publish(*loads)
+        rewritten = {load.table.name: load.replaces for load in loads}
+    changes = (
+        _changes(table, rows, warehouse.read(table), rewritten.get(table.name, []))
+        for table, rows in zip(PURGED_TABLES, before)
+    )
     return reduce(DataFrame.unionByName, changes)
 
 
 def _stage_purge(warehouse: Warehouse, events: DataFrame, ids: DataFrame) -> Iterator[Load]:
-    """Only the partitions that the users had a part in are rewritten."""
-    fed = materialize(host_days(events.join(ids, "user_id", "left_semi")))
-    recounted = materialize(recount(events.join(ids, "user_id", "left_anti"), fed))
+    """Only the partitions that the users had a part in are rewritten.
+
+    The events are read once, and folded before any join, so a crawler is one row per host and day in all of them.
+    """
+    visits = materialize(fold_events(events))
+    fed = materialize(host_days(visits.join(ids, "user_id", "left_semi")))
+    recounted = materialize(recount(visits.join(ids, "user_id", "left_anti"), fed, folded=True))
+    release(visits)
 
     def stage(table: Table) -> Load:
         if table is HOST_CUMULATED:
@@ -84,12 +103,18 @@ def _stage_host_arrays(warehouse: Warehouse, recounted: DataFrame) -> Load:
     return warehouse.stage_merge(HOST_ACTIVITY_REDUCED, months, lowered)
 
 
-def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    old, new = (rows.select(*table.key, F.struct("*").alias(name)) for rows, name in ((before, "old"), (after, "new")))
-    by_date = old.join(new, list(table.key), "left").groupBy(F.col(table.partition).alias("date"))
+def _changes(table: Table, before: DataFrame, after: DataFrame, rewritten: Sequence[date]) -> DataFrame:
+    """Rows are compared in the ``rewritten`` partitions. The others are the same files as before, and only counted."""
+    day, is_rewritten = F.col(table.partition).alias("date"), F.col(table.partition).isin(*rewritten)
+    content = F.struct(*before.drop(*table.key).columns)
+    old = before.where(is_rewritten).select(*table.key, content.alias("old"))
+    new = after.where(is_rewritten).select(*table.key, content.alias("new"))
+    compared = old.join(new, list(table.key), "left").select(day, (F.col("new") == F.col("old")).alias("is_same"))
+    untouched = before.where(~is_rewritten).select(day, F.lit(True).alias("is_same"))
+    by_date = compared.unionByName(untouched).groupBy("date")
     counts = by_date.agg(
-        F.count_if(F.isnull("new")).alias("deleted"),
-        F.count_if(F.col("new") != F.col("old")).alias("updated"),
-        F.count_if(F.col("new") == F.col("old")).alias("unchanged"),
+        F.count_if(F.isnull("is_same")).alias("deleted"),
+        F.count_if(~F.col("is_same")).alias("updated"),
+        F.count_if("is_same").alias("unchanged"),
     )
     return counts.select(F.lit(table.name).alias("table_name"), "*")

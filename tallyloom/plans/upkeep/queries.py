@@ -11,7 +11,7 @@ from tallyloom.functions.event_time import is_late
 from tallyloom.plans.graph.jobs import season_games
 from tallyloom.plans.graph.model import VERTICES
 from tallyloom.plans.hosts import jobs as host_jobs
-from tallyloom.plans.hosts.model import HOST_CUMULATED
+from tallyloom.plans.hosts.model import HOST_ARRAYS, HOST_CUMULATED, one_event_a_day
 from tallyloom.plans.loaders import refresh, shift
 from tallyloom.plans.periods import FIRST_DAY, LAST_DAY, LAST_DEVICE_DAY, LAST_GAME_SEASON
 from tallyloom.plans.upkeep.daily import activity_loaders, daily_summary, refresh_activity, repair_activity
@@ -79,11 +79,12 @@ def report_totals(spark: SparkSession, sources: str) -> DataFrame:
 def crawler_purge(spark: SparkSession, sources: str, marker: str = "Bot") -> DataFrame:
     """Store the activity tables, purge all who used a browser with ``marker`` in its name, and count the changes."""
     warehouse, (events, devices) = Warehouse.scratch(spark), read_sources(spark, sources, "web_events", "devices")
-    builds = [
-        lambda: user_jobs.load_device_days(warehouse, events, devices),
-        lambda: host_jobs.lists_loader(warehouse, events).backfill(LAST_DAY),
-        lambda: host_jobs.rebuild_arrays(warehouse, events),
-    ]
+
+    def load_hosts() -> None:
+        daily = HOST_ARRAYS.to_daily(host_jobs.rebuild_arrays(warehouse, events))
+        host_jobs.lists_loader(warehouse, one_event_a_day(daily)).backfill(LAST_DAY)
+
+    builds = [lambda: user_jobs.load_device_days(warehouse, events, devices), load_hosts]
     map_concurrently(spark, call, builds)
     user_jobs.lists_from_days_loader(warehouse).backfill(LAST_DEVICE_DAY)
     marked = devices.where(F.col("browser_type").contains(marker))

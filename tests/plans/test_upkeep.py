@@ -1,6 +1,7 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyloom import cli
@@ -129,6 +130,45 @@ def test_purged_users_leave_no_trace_and_never_come_back(spark, activity_of):
         assert_rows(purged.read(table), expected.read(table))
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Tells how many times one of the odd sources has been read through since the test began."""
+    tables, parquet = odd_tables(seed=7), DataFrameReader.parquet
+    rows_read = {f"{name}.parquet": spark.sparkContext.accumulator(0) for name in tables}
+
+    def counting(reader, *paths):
+        rows, counter = parquet(reader, *paths), rows_read.get(paths[0].rpartition("/")[2])
+        if counter is None:
+            return rows
+        return rows.where(F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    return lambda name: rows_read[f"{name}.parquet"].value / len(tables[name])
+
+
+def test_a_crawler_purge_scans_the_events_once_per_purpose(spark, odd_sources, scans_of):
+    changes = queries.crawler_purge(spark, odd_sources, marker="Neil")
+    assert_matches_sql(changes, odd_sources, sql.CRAWLER_PURGE.replace("'Bot'", "'Neil'"))
+    # For the user tables, for the host tables, to find the crawlers, and to purge them.
+    assert scans_of("web_events") == 4
+
+
+def test_a_purge_keeps_anonymous_and_repeated_hits_and_counts_untouched_months(spark, warehouse, tmp_path):
+    first, second, later = datetime(2023, 1, 1), datetime(2023, 1, 2), datetime(2023, 2, 1)
+    # Made up for the test: user 1 is purged, and every event comes twice.
+    hits = [(1, "", first), (2, "", first), (None, "", first), (1, "", second), (None, "", second), (1, "own", first)]
+    hits += [(2, "other", second), (2, "", later), (1, None, later), (1, "other", None)]
+    events = [{"user_id": user, "host": host, "event_time": time, "loaded_at": later} for user, host, time in hits * 2]
+    sources = write_sources(tmp_path / "sources", web_events=events)
+    rebuild_arrays(warehouse, read_source(spark, sources, "web_events"))
+    users = spark.createDataFrame([(1,), (1,), (None,), (3,)], "user_id BIGINT")
+    for in_january in (1, 1, 1), (0, 0, 2):
+        changes = purge_users(spark, sources, warehouse.folder.path, users)
+        assert_rows(changes.drop("table_name"), [(first.date(), *in_january), (later.date(), 0, 0, 1)])
+    expected = [("", [4.0, 2.0], [1.0, 0.0]), ("other", [0.0, 2.0], [0.0, 1.0]), ("", [2.0], [1.0])]
+    assert_rows(warehouse.read(HOST_ACTIVITY_REDUCED).drop("month"), expected)
+
+
 @pytest.mark.parametrize("merged", [False, True])
 def test_a_stopped_and_repeated_season_gives_a_full_build(spark, warehouse, odd_sources, tmp_path, merged):
     earlier = write_sources(tmp_path / "earlier", **without_season(odd_tables(seed=7), 2022))
