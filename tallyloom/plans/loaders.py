activity_daily_refresh: share event scans between tables and days

Symptom: Three tables each scanned web_events for the backfill and again for every day, and devices were deduplicated anew each day.
Evidence: On 4.08M events, a stopped run and its restart made 12 event scans and 4 device scans; events were 49.0M of 58.7M rows read.
Fix: A run derives host metrics and user days once for all days that are due, and keeps them by day in scratch space until it ends. Each load reads only its days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1001 -> 914 s, shuffle 2.06 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.34 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3314 -> 2992 s, shuffle 12.69 -> 13.20 GB, spill 0.62 -> 0.62 GB, read 31.55 -> 13.85 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 1080 -> 1030 s, shuffle 2.47 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.39 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 605 -> 672 MB.

@@ -214,7 +214,7 @@ class MonthArrayLoader(Loader):
 
 @dataclass
 class DistinctRowsLoader(Loader):
-    """A table of distinct ``rows`` with one partition per period. Rows that are stored, say by a stream, stay."""
+    """A table of ``rows``, given without repeats, with one partition per period. Stored rows, say a stream's, stay."""
 
     rows: DataFrame
 
@@ -226,7 +226,9 @@ class DistinctRowsLoader(Loader):
         return self._stage(F.col(self.table.partition) == period, [period], marks, step)
 
     def _stage(self, is_due: Column, periods: list[Period] | None, marks: Marks, step: str) -> Load:
-        rows = self.rows.where(is_due).unionByName(self.warehouse.read(self.table, periods)).distinct()
+        rows, stored = self.rows.where(is_due), self.warehouse.read(self.table, periods)
+        if stored.inputFiles():
+            rows = rows.unionByName(stored).distinct()
         return self.warehouse.stage(self.table, rows, periods, marks, step)
 
 

@@ -1,22 +1,36 @@
 """Upkeep of the activity tables of hosts and users: the daily refresh, and the repair after late events."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
 from tallyloom.functions.event_time import late_events
 from tallyloom.plans.hosts import jobs as host_jobs
-from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS
-from tallyloom.plans.loaders import Loader, refresh
+from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, HOST_CUMULATED, HOST_LISTS, one_event_a_day
+from tallyloom.plans.loaders import Coverage, Loader, refresh
 from tallyloom.plans.periods import FIRST_DAY
 from tallyloom.plans.upkeep.purge import without_purged
 from tallyloom.plans.users import jobs as user_jobs
-from tallyloom.plans.users.model import BROWSER_LISTS, USER_DEVICES_CUMULATED
+from tallyloom.plans.users.model import BROWSER_LISTS, USER_DEVICE_DAYS, USER_DEVICES_CUMULATED
 from tallyloom.sources.raw import read_sources
+from tallyloom.sources.scratch import scratch_scope
 from tallyloom.sources.warehouse import Table, Warehouse
 
+# What a refresh derives from the events and keeps in scratch space, by day, until it ends.
+DUE_HOST_METRICS = Table(
+    "due_host_metrics",
+    "date DATE, host STRING, daily_hits BIGINT, daily_unique_visitors BIGINT",
+    partition="date",
+    gather=True,
+)
+DUE_DEVICE_DAYS = replace(USER_DEVICE_DAYS, name="due_device_days", key=())
+
 
 def refresh_activity(
     spark: SparkSession,
@@ -31,7 +45,9 @@ def refresh_activity(
     """Entry point: bring the four activity tables in ``output`` up to ``target_day``, from wherever they are."""
     warehouse = Warehouse(spark, output, keep_versions)
     loaders = activity_loaders(warehouse, *_events_and_devices(warehouse, sources), first_day)
-    refresh(loaders, target_day, backfill_through, stop_after)
+    with scratch_scope():
+        loaders = _sharing_scans(loaders, target_day, min(backfill_through or target_day, target_day))
+        refresh(loaders, target_day, backfill_through, stop_after)
 
 
 def activity_loaders(
@@ -46,6 +62,38 @@ def activity_loaders(
     ]
 
 
+def _sharing_scans(loaders: Sequence[Loader], target_day: date, backfill_through: date) -> list[Loader]:
+    """The ``activity_loaders``, fed by one scan of the events for hosts and one for users, however many days are due.
+
+    Rows that several loads need are derived now and set aside by day, so that each load reads only its own days.
+    """
+    host_lists, days, user_lists, arrays = loaders
+    warehouse = arrays.warehouse
+    scratch = Warehouse.scratch(warehouse.spark)
+
+    def set_aside(table: Table, rows: DataFrame, *readers: Loader) -> DataFrame:
+        coverages = [Coverage.of(warehouse, reader.table) for reader in readers]
+        starts = [coverage.last if coverage else backfill_through for coverage in coverages]
+        backfills, advances = coverages.count(None), sum(max((target_day - start).days, 0) for start in starts)
+        if backfills + advances <= 1:
+            return rows
+        day = F.col(table.partition)
+        due = rows if backfills else rows.where(day > min(starts))
+        return scratch.write(table, due.where(day <= target_day))
+
+    scans = [
+        lambda: set_aside(DUE_HOST_METRICS, arrays.daily, host_lists, arrays),
+        lambda: set_aside(DUE_DEVICE_DAYS, days.rows, days),
+    ]
+    metrics, device_days = map_concurrently(warehouse.spark, call, scans)
+    return [
+        host_jobs.lists_loader(warehouse, one_event_a_day(metrics), host_lists.since),
+        replace(days, rows=device_days),
+        user_lists,
+        replace(arrays, daily=metrics),
+    ]
+
+
 def repair_activity(spark: SparkSession, sources: str, output: str, loaded_after: datetime | None = None) -> None:
     """Entry point: add late events, all or those ``loaded_after`` a time, to every stored activity table at once."""
     warehouse = Warehouse(spark, output)

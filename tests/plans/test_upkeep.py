@@ -14,14 +14,17 @@ from tallyloom.plans.graph.model import EDGES, VERTICES
 from tallyloom.plans.hosts import sql as hosts_sql
 from tallyloom.plans.hosts.jobs import rebuild_arrays
 from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_CUMULATED
+from tallyloom.plans.loaders import refresh
 from tallyloom.plans.steps import complete_run
 from tallyloom.plans.upkeep import catalog, queries, rebuild, sql
-from tallyloom.plans.upkeep.daily import daily_summary, refresh_activity, repair_activity
+from tallyloom.plans.upkeep.daily import activity_loaders, daily_summary, refresh_activity, repair_activity
 from tallyloom.plans.upkeep.purge import PURGED_TABLES, purge_users
 from tallyloom.plans.upkeep.season import add_season
 from tallyloom.plans.users.jobs import load_device_days, words_loader
 from tallyloom.plans.users.model import USER_DEVICES_CUMULATED
+from tallyloom.sources.files import Folder
 from tallyloom.sources.raw import read_source, read_sources
+from tallyloom.sources.scratch import shared_folder
 from tallyloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.sources import odd_tables, without_season, write_sources
@@ -146,6 +149,19 @@ def scans_of(spark, monkeypatch):
     return lambda name: rows_read[f"{name}.parquet"].value / len(tables[name])
 
 
+def test_a_refresh_of_many_days_scans_the_events_twice_and_equals_a_backfill(spark, warehouse, odd_sources, scans_of):
+    day, scratch = date(2023, 2, 1), Folder(spark, shared_folder(spark))
+    before = scratch.children("")
+    refresh_activity(spark, odd_sources, warehouse.folder.path, day, date(2023, 1, 30))
+    assert (scans_of("web_events"), scans_of("devices")) == (2, 1)
+    assert scratch.children("") == before
+
+    backfilled = Warehouse.scratch(spark)
+    refresh(activity_loaders(backfilled, *read_sources(spark, odd_sources, "web_events", "devices")), day)
+    for table in PURGED_TABLES:
+        assert_rows(warehouse.read(table), backfilled.read(table))
+
+
 def test_a_crawler_purge_scans_the_events_once_per_purpose(spark, odd_sources, scans_of):
     changes = queries.crawler_purge(spark, odd_sources, marker="Neil")
     assert_matches_sql(changes, odd_sources, sql.CRAWLER_PURGE.replace("'Bot'", "'Neil'"))
