@@ -60,9 +60,10 @@ def yearly_refresh(spark: SparkSession, sources: str, target_year: int = LAST_YE
     job = (spark, sources, warehouse.folder.path, target_year, since)
     jobs.refresh_actors(*job, stop_after=(model.ACTORS.name, target_year - 1))
     jobs.refresh_actors(*job)
-    stored = jobs.history_loader(warehouse, _films(spark, sources)).snapshots_in_ranges(since)
     film_count = F.size("films").alias("film_count")
-    return stored.select("actorid", "current_year", film_count, "quality_class", "is_active", "start_date", "end_date")
+    stored = jobs.history_loader(warehouse, _films(spark, sources)).snapshots_in_ranges(since, film_count)
+    columns = ["actorid", "current_year", "film_count", "quality_class", "is_active", "start_date", "end_date"]
+    return stored.select(columns)
 
 
 def yearly_quality(spark: SparkSession, sources: str) -> DataFrame:

@@ -171,13 +171,16 @@ class HistoryLoader(Loader):
         map_concurrently(self.warehouse.spark, call, starts)
         return self.advance(period)
 
-    def snapshots_in_ranges(self, since: int) -> DataFrame:
-        """The stored snapshots from a period on, each with the bounds of the stored range that contains it."""
+    def snapshots_in_ranges(self, since: int, *derived: Column) -> DataFrame:
+        """The stored snapshots from a period on, each with the bounds of the stored range that contains it.
+
+        ``derived`` columns are added before the join, so an array that only they need is not shuffled.
+        """
         key, period, start, end = self.shape.key, self.source.shape.period, self.shape.start, self.shape.end
         periods = F.explode(F.sequence(F.greatest(start, F.lit(since)), end)).alias(period)
         ranges = self.warehouse.read(self.table).where(F.col(end) >= since).select(*key, periods, start, end)
         snapshots = self.warehouse.read(self.source.table, range(since, self.coverage.last + 1))
-        return snapshots.join(ranges, [*key, period])
+        return snapshots.select("*", *derived).join(ranges, [*key, period])
 
     def stage_backfill(self, through: Period, staged: Staged, step: str = "") -> Load:
         return self.warehouse.stage(self.table, self.ranges(through), None, self._marks(through, through), step)

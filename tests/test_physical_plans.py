@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide how a job scales, and that no result would reveal."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.quality import key_violations
 from tallyloom.plans.actors import jobs as actor_jobs
 from tallyloom.plans.actors import model as actors
+from tallyloom.plans.actors import queries as actor_queries
 from tallyloom.plans.games import model as games
 from tallyloom.plans.games import queries as game_queries
 from tallyloom.plans.graph import model as graph
@@ -17,6 +18,8 @@ from tallyloom.plans.hosts.model import HOST_ACTIVITY_REDUCED, HOST_ARRAYS, dail
 from tallyloom.plans.users import jobs as user_jobs
 from tallyloom.plans.users import queries as user_queries
 from tallyloom.sources.raw import read_source, read_sources
+from tests.support.compare import assert_rows
+from tests.support.sources import write_sources
 
 DAY = date(2023, 1, 31)
 
@@ -65,6 +68,16 @@ def test_a_history_backfill_collects_no_films_and_shuffles_only_twice(spark, odd
     assert operators(plan).count("Exchange") == 2
 
 
+def test_films_are_counted_before_snapshots_meet_their_ranges(spark, tmp_path, plan_of):
+    # Made up for the test: a repeated credit without names or rating, and one without a year.
+    credit = {"actorid": "", "filmid": "f", "loaded_at": datetime(2000, 1, 1)}
+    sources = write_sources(tmp_path, actor_films=[credit | {"film_year": year} for year in (1970, 1970, None)])
+    rows = actor_queries.yearly_refresh(spark, sources, target_year=1971, years=0)
+    plan = plan_of(rows)
+    assert plan.rindex("films#") < plan.index("Join type")
+    assert_rows(rows, [("", 1971, 2, "bad", False, 1971, 1971)])
+
+
 def test_events_are_reduced_before_they_meet_devices(spark, odd_sources, plan_of):
     steps = operators(plan_of(user_queries.activity_bits(spark, odd_sources)))
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
